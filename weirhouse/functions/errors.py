@@ -29,6 +29,10 @@ SCHEMA_MISMATCH = "Schema does not match"
 COLUMNS_MISMATCH = "schema does not match in the columns: "
 UNKNOWN_ERROR = "Unknown error"
 
+# The beginnings of complaints about settings; the offending value follows.
+NO_STRATEGY = "No strategy found for entity: "
+INVALID_SOURCE = "Invalid source path: "
+
 # Fragments of readers' complaints and the reasons they stand for; the first that is found counts.
 PARQUET_FRAGMENTS = {
     "is not a parquet file": NOT_PARQUET,
@@ -76,6 +80,16 @@ def has_failed(errors: Column) -> Column:
     return _is_error(errors[EXECUTION_ERROR_KEY])
 
 
+def latest_run_failed() -> Column:
+    """Tell, as an aggregate over run entries, whether the one that finished last records a failure."""
+    return F.max(F.struct("finished_at", "run_id", has_failed(F.col("errors")).alias("failed")))["failed"]
+
+
+def run_status(errors: Column) -> Column:
+    """Return ``ok`` or ``failed`` for a run entry."""
+    return F.when(has_failed(errors), "failed").otherwise("ok")
+
+
 def met_bad_files(errors: Column) -> Column:
     """Tell whether a run entry holds a validation report under either key; never null."""
     return _is_error(errors[LEGACY_DATA_ERROR_KEY]) | _is_error(errors[DATA_ERROR_KEY])

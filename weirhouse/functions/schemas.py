@@ -25,6 +25,8 @@ FIELD = pa.struct(
         ("depth", pa.int32()),
         # The whole type for a leaf; "struct" or "array<struct>" for a field whose children are listed.
         ("type_text", pa.string()),
+        # A named type as it is spelled, or else "struct", "array" or "map".
+        ("type_name", pa.string()),
         ("is_leaf", pa.bool_()),
         ("is_nullable", pa.bool_()),
         # One letter for each enclosing field: "s" for a struct, "a" for an array of structs.
@@ -100,7 +102,8 @@ def flatten(schema: dict) -> list[tuple]:
             else:
                 type_text = "struct" if kind == "struct" else "array<struct>"
                 waiting.append((inner, address, f"{path}.", nesting + kind[0]))
-            listed.append((address, parent, path, len(nesting) + 1, type_text, is_leaf, field["nullable"], nesting))
+            place = (address, parent, path, len(nesting) + 1)
+            listed.append((*place, type_text, kind or type_text, is_leaf, field["nullable"], nesting))
     return listed
 
 

@@ -1,7 +1,9 @@
 """The Spark session for stand-alone runs, and the session facts that operators size their work by."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -14,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 
 def build_session(name: str = "weirhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with the recommended settings and ``settings`` on top."""
@@ -25,11 +29,21 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly per-row work, such as decoding whole files.
 
     A scan of few row groups runs in few tasks however many cores there are. One that already has more splits
     than cores is left alone, so what is shuffled here never exceeds one wave of tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *by)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+def run_together[Result](spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, so that the tail of one leaves no cores idle.
+
+    All of them run to their end; then the first failure, if there is one, is raised.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

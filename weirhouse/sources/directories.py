@@ -7,6 +7,7 @@ with ``_`` or ``.``, which are just what an inventory has to show. A location is
 
 import os
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import batched
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirhouse.session import task_count
-from weirhouse.sources.workspace import Scratch
+from weirhouse.sources.workspace import checkpoint
 
 _ENTRY = pa.schema(
     [
@@ -27,10 +28,12 @@ _ENTRY = pa.schema(
         ("is_folder", pa.bool_()),
         ("size_bytes", pa.int64()),
         ("updated_at", pa.timestamp("us")),
+        ("is_pending", pa.bool_()),
     ]
 )
 _LANDED_FILE = pa.schema([("file_path", pa.string()), ("updated_at", pa.timestamp("us")), ("file_bytes", pa.binary())])
 _ENTRIES_PER_BATCH = 10_000
+_SUBFOLDERS_PER_TASK = 200
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -42,48 +45,54 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return filesystem, path.rstrip("/")
 
 
-def _describe(folder: str, info: fs.FileInfo) -> dict:
-    return {
-        "folder": folder,
-        "entry_name": info.base_name,
-        "is_folder": info.type == fs.FileType.Directory,
-        "size_bytes": info.size if info.is_file else None,
-        "updated_at": None if info.mtime_ns is None else info.mtime_ns // 1000,
-    }
+def _walk(filesystem: fs.FileSystem, root: str, folders: Iterable[str], budget: int) -> Iterator[dict]:
+    """List ``folders`` and up to ``budget`` folders below them. Those left unlisted are marked ``is_pending``."""
+    for given in folders:
+        waiting = deque([given])
+        while waiting:
+            folder = waiting.popleft()
+            for info in filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
+                is_folder = info.type == fs.FileType.Directory
+                yield {
+                    "folder": folder,
+                    "entry_name": info.base_name,
+                    "is_folder": is_folder,
+                    "size_bytes": info.size if info.is_file else None,
+                    "updated_at": None if info.mtime_ns is None else info.mtime_ns // 1000,
+                    "is_pending": is_folder and not budget,
+                }
+                if is_folder and budget:
+                    waiting.append(f"{folder}{info.base_name}/")
+                    budget -= 1
 
 
 def list_directory(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
     """List files and folders as ``(folder, entry_name, is_folder, size_bytes, updated_at)``.
 
-    ``folder`` is the parent's path from ``location`` with a final slash, or empty at the top. The tree is listed
-    one level per job, with a level's folders shared among the tasks, and the result is stored: it shows the tree
-    as it was during this call. Raises ValueError if ``location`` is not a directory.
+    ``folder`` is the parent's path from ``location`` with a final slash, or empty at the top. Each task goes a
+    short way down from the folders that it is given; those that it does not reach are shared among the tasks of
+    the next job. The result is stored, so it shows the tree as it was during this call. Raises ValueError if
+    ``location`` is not a directory.
     """
     filesystem, root = locate(location)
     if filesystem.get_file_info(root or "/").type != fs.FileType.Directory:
         raise ValueError(f"Not a directory: {location}")
+    budget = _SUBFOLDERS_PER_TASK if recursive else 0
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (
-            _describe(folder, info)
-            for batch in batches
-            for folder in batch.column("folder").to_pylist()
-            for info in filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-        )
-        for some in batched(entries, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
-
-    scratch, levels = Scratch(spark, "listing"), []
-    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), 1
-    while n_folders:
-        if n_folders > 1:
-            folders = folders.repartition(min(n_folders, task_count(spark)), "folder")
-        entries = folders.mapInArrow(list_folders, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
-        level, counts = scratch.store_counting(entries, folders=F.count_if("is_folder"))
-        levels.append(level)
-        folders = level.where("is_folder").selectExpr("concat(folder, entry_name, '/') AS folder")
-        n_folders = counts["folders"]
-    return reduce(DataFrame.unionByName, levels)
+        folders = (folder for batch in batches for folder in batch.column("folder").to_pylist())
+        for entries in batched(_walk(filesystem, root, folders, budget), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(entries), _ENTRY)
+
+    parts, pending = [], spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+    while True:
+        listed = pending.mapInArrow(list_folders, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
+        part, counts = checkpoint(listed, pending=F.count_if("is_pending"))
+        parts.append(part.drop("is_pending"))
+        if not recursive or not counts["pending"]:
+            return reduce(DataFrame.unionByName, parts)
+        pending = part.where("is_pending").selectExpr("concat(folder, entry_name, '/') AS folder")
+        pending = pending.repartition(min(counts["pending"], task_count(spark)))
 
 
 def list_files(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:

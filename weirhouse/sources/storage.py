@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from typing import Any, Literal
 
 import pyarrow as pa
@@ -32,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is a single file."""
+    filesystem, location = hadoop_location(spark, path)
+    return filesystem.isFile(location)
+
+
 def read_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read exactly the columns of ``schema`` from a Parquet folder; one that was never written is empty."""
     declared = as_struct(schema)
@@ -47,30 +54,32 @@ def write_folder(
     *,
     mode: WriteMode = "overwrite",
     partition_by: Sequence[str] = (),
-    counts: Mapping[str, Column] | None = None,
+    measures: Mapping[str, Column] | None = None,
+    keep: Column | None = None,
     drop: Sequence[str] = (),
-) -> dict[str, int]:
-    """Write ``rows`` as Parquet and return their number under ``"rows"``, with the aggregates in ``counts``.
+) -> dict[str, Any]:
+    """Write ``rows`` as Parquet; return how many were written under ``"rows"``, and the aggregates in ``measures``.
 
-    The numbers are taken in the writing stage itself, so they need no second pass and a retried task is not
-    counted twice. Columns in ``drop`` serve those aggregates and are not stored. A partitioned write is
-    rebalanced first: small partitions become one file each and a hot one is shared among many tasks.
+    The figures are taken in the writing stage itself, so they need no second pass and a retried task is not
+    counted twice. Rows that fail ``keep`` and the columns in ``drop`` are measured but not stored. A partitioned
+    write is rebalanced first: small partitions become one file each and a hot one is shared among many tasks.
     """
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
+    keep = F.lit(True) if keep is None else keep
+    aggregates = {"rows": F.count_if(keep), **(measures or {})}
     observation = Observation()
-    aggregates = {"rows": F.count(F.lit(1)), **(counts or {})}
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     only_partitions = mode == "overwrite_partitions"
     (
-        observed.drop(*drop)
+        rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        .where(keep)
+        .drop(*drop)
         .write.mode("overwrite" if only_partitions else mode)
         .option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    measured = observation.get
-    return {name: measured[name] or 0 for name in aggregates}
+    return observation.get
 
 
 def write_record(spark: SparkSession, path: str, schema: Schema, record: Mapping[str, Any], *, replace: bool) -> None:
@@ -87,10 +96,15 @@ def write_record(spark: SparkSession, path: str, schema: Schema, record: Mapping
     if taken and not replace:
         raise FileExistsError(path)
     _, draft = hadoop_location(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = filesystem.create(target if taken else draft, True)
-    try:
+    with closing(filesystem.create(target if taken else draft, True)) as stream:
         stream.write(content.getvalue().to_pybytes())
-    finally:
-        stream.close()
     if not taken and not filesystem.rename(draft, target):
         raise FileExistsError(path)
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Return the row that ``write_record`` stored at ``path``."""
+    filesystem, location = hadoop_location(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        content = bytes(stream.readAllBytes())
+    return pq.ParquetFile(pa.BufferReader(content)).read().to_pylist(maps_as_pydicts="strict")[0]

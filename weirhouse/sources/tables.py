@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.sources.storage import Schema
+from weirhouse.sources.storage import Schema, as_struct, is_file
 
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -39,19 +39,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: Schema | None = None) -> DataFrame:
     """Read a table with its declared schema, or with ``schema`` if one is given."""
-    return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def stream_parquet(spark: SparkSession, path: str, schema: Schema, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """Read the Parquet files at ``path`` as a stream that takes each file once, however old it is on arrival."""
-    # A stream refuses the plain path of a file, but takes a pattern that matches either a file or a folder.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    literal_name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name)
-    return (
-        spark.readStream.schema(schema)
-        .options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-        .parquet(f"{parent}{slash}{{{literal_name}}}")
-    )
+    return spark.read.schema(SCHEMAS[name] if schema is None else schema).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables with their declared schemas."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: Schema, batch_bytes: int | None = MICRO_BATCH_BYTES
+) -> DataFrame:
+    """Read the Parquet files at ``path`` as a stream that takes each file once, however old it is on arrival.
+
+    Without ``batch_bytes``, all files that are waiting form one micro-batch.
+    """
+    if is_file(spark, path):
+        # A stream refuses the plain path of a file, but takes a pattern that matches it.
+        parent, slash, name = path.rpartition("/")
+        path = parent + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
+    declared = as_struct(schema)
+    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    arriving = spark.readStream.schema(declared).options(maxFileAge="36500d", **limits).parquet(path)
+    return arriving.select(*declared.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: Schema | None = None) -> DataFrame:

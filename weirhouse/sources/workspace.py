@@ -1,15 +1,17 @@
 """Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``.
 
-Intermediate results are written there as tables rather than cached, so they outlive a lost executor.
+Intermediate results are written there rather than cached, so they outlive a lost executor.
 """
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from weirhouse.sources.storage import hadoop_location, write_folder
+from weirhouse.sources.storage import write_folder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,8 +21,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="weirhouse-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="weirhouse-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -29,31 +32,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/weirhouse/{label}-{uuid.uuid4().hex}"
 
 
-class Scratch:
-    """A new folder for intermediate tables. Used in a ``with`` block, it is removed when the block ends."""
+def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute ``rows`` once; return them free of their lineage, with their count as ``"rows"`` and ``measures``."""
+    shared_root(rows.sparkSession)
+    observation = Observation()
+    aggregates = {"rows": F.count(F.lit(1)), **measures}
+    stored = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())).checkpoint()
+    return stored, observation.get
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
-        self._spark = spark
-        self._folder = new_folder(spark, label)
-        self._n_tables = 0
 
-    def store_counting(self, rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
-        """Compute ``rows`` once; return them free of their lineage, with the counts taken while writing."""
-        self._n_tables += 1
-        path = f"{self._folder}/{self._n_tables}"
-        measured = write_folder(rows, path, mode="error", counts=counts)
-        return self._spark.read.schema(rows.schema).parquet(path), measured
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them free of their lineage."""
-        return self.store_counting(rows)[0]
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        filesystem, location = hadoop_location(self._spark, self._folder)
-        filesystem.delete(location, True)
+def store(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpoint``, but as a Parquet table: later steps can prune its columns and know its true size."""
+    path = new_folder(rows.sparkSession, "step")
+    measured = write_folder(rows, path, mode="error", measures=measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
 @dataclass(frozen=True)
@@ -62,12 +54,14 @@ class JobFolders:
 
     trusted: str
     errors: str
+    verdicts: str
     report: str
     checkpoint: str
     run_log: str
+    batch_log: str
 
     @classmethod
-    def under(cls, spark: SparkSession, output_dir: str | None) -> "JobFolders":
+    def under(cls, spark: SparkSession, output_dir: str | None) -> Self:
         """Lay the folders out under ``output_dir``, or under a new shared folder if there is none."""
         root = (output_dir or new_folder(spark, "job")).rstrip("/")
-        return cls(f"{root}/trusted", f"{root}/errors", f"{root}/report", f"{root}/checkpoint", f"{root}/run_log")
+        return cls(*(f"{root}/{folder.name}" for folder in fields(cls)))
