@@ -28,14 +28,16 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert not extra and not lacking, f"{len(extra)} extra: {extra[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, lake: str) -> None:
-    """Check a result's column names and rows against a query that DuckDB runs over the same tables."""
+def assert_matches_sql(actual: DataFrame, sql: str, lake: str) -> int:
+    """Check a result's column names and rows against DuckDB's over the same tables; return the number of rows."""
     with duckdb.connect() as database:
         for table in Path(lake).glob("*.parquet"):
             database.read_parquet(f"{table}/*.parquet" if table.is_dir() else str(table)).create_view(table.stem)
         expected = database.sql(sql)
         assert actual.columns == expected.columns
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
 
 
 def records_of(lake: str, table: str) -> list[dict]:

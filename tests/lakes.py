@@ -59,7 +59,7 @@ JSON_TEXTS = [
     '{"message": "m"} trailing',
     '{"message": "m"}{"message": "n"}',
     '{"message": "m"}}',
-    '{"message": "m"},"end":null',
+    '{"message": "m"},"end":true',
     '{"message": "m",}',
     '{"message": NaN}',
     '{"message": 01}',

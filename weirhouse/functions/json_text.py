@@ -17,6 +17,7 @@ _TAG = "s"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _NO_LIMIT = str(2**31 - 1)
 _STRICT = {
+    "columnNameOfCorruptRecord": "fault",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": _NO_LIMIT,
@@ -27,10 +28,10 @@ _STRICT = {
 
 def _parse_tagged(text: Column, tagged_type: str) -> Column:
     tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
-    envelope = F.concat(F.lit('{"value":'), tagged, F.lit(',"end":null}'))
+    envelope = F.concat(F.lit('{"value":'), tagged, F.lit(',"end":true}'))
     return let(
-        F.from_json(envelope, f"map<string,{tagged_type}>", _STRICT),
-        lambda parsed: F.when(F.map_keys(parsed) == F.lit(["value", "end"]), parsed["value"]),
+        F.from_json(envelope, f"value {tagged_type}, `end` boolean, fault string", _STRICT),
+        lambda parsed: F.when(parsed["end"] & parsed["fault"].isNull(), parsed["value"]),
     )
 
 

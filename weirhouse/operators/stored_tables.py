@@ -101,19 +101,21 @@ class StoredTable:
         """Insert the new keys of ``source``, and replace the stored rows for which it has a strictly newer one.
 
         Of a key's source rows the last by ``order`` and then ``tie_break`` counts. Rows with a null key are
-        ignored. A merge that repeats the ``replay_key`` of the last commit returns that commit and does nothing.
+        ignored. A merge that repeats the last commit, as told by ``replay_key``, returns that commit.
         """
         if not self.key or not self.order:
             raise ValueError("A table needs a key and an order to be merged into")
         previous = self.last_commit()
-        if previous and replay_key and previous.replay_key == replay_key:
-            return previous
-        if previous and len(previous.folders) > self.max_merges:
+        is_replay = previous and replay_key and previous.replay_key == replay_key
+        if previous and not is_replay and len(previous.folders) > self.max_merges:
             previous = self.compact()
 
         folders = previous.folders if previous else []
         changes = self._changes(source, tie_break, self._scan(folders))
         folder, written = self._write(changes, measures={"inserted": F.count_if("_is_new")}, drop=["_is_new"])
+        # Only now: a stream saves its state as its rows are computed, so even a replay has to compute them.
+        if is_replay and not written["rows"]:
+            return previous
         metrics = {
             "numTargetRowsUpdated": written["rows"] - written["inserted"],
             "numTargetRowsInserted": written["inserted"],
