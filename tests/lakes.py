@@ -60,6 +60,7 @@ JSON_TEXTS = [
     '{"message": "m"}{"message": "n"}',
     '{"message": "m"}}',
     '{"message": "m"},"end":true',
+    '{"message": "m"},"end":null}}',
     '{"message": "m",}',
     '{"message": NaN}',
     '{"message": 01}',

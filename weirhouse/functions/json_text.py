@@ -28,11 +28,13 @@ _STRICT = {
 
 def _parse_tagged(text: Column, tagged_type: str) -> Column:
     tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
-    envelope = F.concat(F.lit('{"value":'), tagged, F.lit(',"end":true}'))
-    return let(
-        F.from_json(envelope, f"value {tagged_type}, `end` boolean, fault string", _STRICT),
-        lambda parsed: F.when(parsed["end"] & parsed["fault"].isNull(), parsed["value"]),
-    )
+    document = F.concat(F.lit('{"envelope":{"value":'), tagged, F.lit(',"end":null}}'))
+
+    def value_if_intact(parsed: Column) -> Column:
+        is_intact = parsed["fault"].isNull() & (F.map_keys(parsed["envelope"]) == F.lit(["value", "end"]))
+        return F.when(is_intact, parsed["envelope"]["value"])
+
+    return let(F.from_json(document, f"envelope map<string,{tagged_type}>, fault string", _STRICT), value_if_intact)
 
 
 def _is_string(value: Column) -> Column:
