@@ -63,9 +63,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def executed_plan(rows: DataFrame) -> str:
-    """Run a query and return its final physical plan."""
+    """Run a query and return the operators of its final physical plan, one to a line, without subqueries."""
+
+    def describe(node: Any) -> Iterator[str]:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            yield from describe(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from describe(node.plan())
+        else:
+            yield node.simpleString(100)
+            for index in range(children.size()):
+                yield from describe(children.apply(index))
+
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return "\n".join(describe(rows._jdf.queryExecution().executedPlan()))
 
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, executed_plan, settings
-from weirhouse.operators.groups import Total, find_hot_keys, join_summary, with_group_totals
+from weirhouse.operators.groups import find_hot_keys, join_summary, with_group_totals
 from weirhouse.operators.timelines import Timeline, following, previous, sum_after, sum_before
 
 N_ROWS = 9_000
@@ -43,7 +43,7 @@ def test_scans_equal_plain_windows(rows):
         F.coalesce(F.sum(value).over(before), F.lit(0)),
         F.coalesce(F.sum(value).over(after), F.lit(0)),
     )
-    timeline = Timeline.of(rows.unionAll(rows.where("id % 4 = 0")), ["key"], ["time", "id"])
+    timeline = Timeline.of(rows.unionAll(rows.where("id % 4 = 0")), ["key"], ["time", "id"]).distinct()
     scanned = timeline.scan(a=previous(value), b=following(value), c=sum_before(value), d=sum_after(value))
     assert_rows(scanned.rows(), expected.collect())
     assert timeline.sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < N_ROWS / 12
@@ -51,7 +51,7 @@ def test_scans_equal_plain_windows(rows):
 
 def test_group_totals_are_salted(rows):
     keyed = rows.fillna(-1, "key")
-    totals = {"n": Total(F.count("*"), F.sum), "lowest": Total(F.min("value"), F.min)}
+    totals = {"n": F.count("*"), "lowest": F.min("value")}
     actual, group = with_group_totals(keyed, ["key"], totals, spread_by=["id"]), Window.partitionBy("key")
     assert_rows(actual, keyed.select("*", F.count("*").over(group), F.min("value").over(group)).collect())
     assert largest_share(actual.where(F.col("n") == N_ROWS / 3)) < 0.4

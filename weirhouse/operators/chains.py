@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.sources.workspace import store
+from weirhouse.sources.workspace import checkpoint, store
 
 # Joins between two stored results. Each pass then multiplies the distance covered by four.
 _HOPS_PER_PASS = 3
+# A checkpoint keeps Spark's estimate of its size, which self-joins inflate until multiplying it stalls the planner.
+# So every few passes the result is written as a table, whose size is known.
+_PASSES_PER_TABLE = 5
 
 Combine = Callable[[Column, Column], Column]
 
@@ -23,25 +26,24 @@ def fold_chains(links: DataFrame, combine: Combine) -> DataFrame:
     This is pointer jumping: a row takes over the progress of the row that it points to. Only unfinished rows are
     written again, and a pass that finishes none proves that all the rest lead into loops.
     """
-    finished, unfinished, targets = [], links, links
-    while True:
-        for _ in range(_HOPS_PER_PASS):
-            unfinished = _hop(unfinished, targets, combine)
-        advanced, counts = store(unfinished, unfinished=F.count("next"))
-        finished.append(advanced.where(F.col("next").isNull()))
-        unfinished = advanced.where(F.col("next").isNotNull())
-        targets = reduce(DataFrame.unionByName, [*finished[:-1], advanced])
-        if counts["unfinished"] in (0, counts["rows"]):
-            return targets.select("node", F.when(F.col("next").isNull(), F.col("value")).alias("value"))
-
-
-def _hop(rows: DataFrame, targets: DataFrame, combine: Combine) -> DataFrame:
-    ahead = targets.toDF(*(f"far_{name}" for name in targets.columns))
     # A finished row looks itself up, because null keys would all be sent to one task.
-    joined = rows.join(ahead, F.coalesce("next", "node") == F.col("far_node"), "left")
-    moves = F.col("next") == F.col("far_node")
-    return joined.select(
-        "node",
+    looks_up = F.expr("coalesce(next, node) = far_node")
+    moves = F.expr("next = far_node")
+    after_hop = [
+        F.col("node"),
         F.when(moves, F.col("far_next")).alias("next"),
         F.when(moves, combine(F.col("value"), F.col("far_value"))).otherwise(F.col("value")).alias("value"),
-    )
+    ]
+
+    finished, unfinished, everything = [], links, links
+    while True:
+        ahead = everything.selectExpr("node AS far_node", "next AS far_next", "value AS far_value")
+        for _ in range(_HOPS_PER_PASS):
+            unfinished = unfinished.join(ahead, looks_up, "left").select(after_hop)
+        save = checkpoint if (len(finished) + 1) % _PASSES_PER_TABLE else store
+        advanced, counts = save(unfinished, unfinished=F.count("next"))
+        everything = reduce(DataFrame.union, [*finished, advanced])
+        if counts["unfinished"] in (0, counts["rows"]):
+            return everything.selectExpr("node", "IF(next IS NULL, value, NULL) AS value")
+        finished.append(advanced.where("next IS NULL"))
+        unfinished = advanced.where("next IS NOT NULL")

@@ -18,6 +18,9 @@ _KNEES = tuple(10.0**power for power in range(7))
 _PRIOR_RUNS = 0.25
 # The slope comes from differences within flows; those between flows decide only where there are hardly any.
 _BETWEEN_FLOWS_WEIGHT = 0.01
+# Sizes that vary less than this tell nothing about the slope, which is then 0.
+_LEAST_VARIANCE = 0.005
+_STEP = 2.0**-14
 # Beyond this, exp() would give 0 or infinity.
 _MAX_LOG_SECONDS = 700.0
 
@@ -33,8 +36,8 @@ def timed_runs(run_log: DataFrame) -> DataFrame:
 
 
 def _exact_sum(value: Column) -> Column:
-    """A sum of decimals, which unlike one of doubles does not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(28,9)")).cast("double")
+    """A sum of whole multiples of a small step. Doubles add these exactly, so the order of rows does not matter."""
+    return F.sum(F.rint(value / _STEP)) * _STEP
 
 
 def _size(knee: Column | float) -> Column:
@@ -56,12 +59,12 @@ def _best_curve(runs: DataFrame) -> Row | None:
         overall = _exact_sum(F.col(product)) - _exact_sum(x) * _exact_sum(other) / F.sum(n)
         return within_flows + _BETWEEN_FLOWS_WEIGHT * overall
 
-    # The small term keeps the slope at 0 if all inputs have the same size.
-    slope = covariation("xy", y) / (covariation("xx", x) + 1e-6 * F.sum(n))
+    with_duration, with_itself = covariation("xy", y), covariation("xx", x)
+    slope = F.when(with_itself > _LEAST_VARIANCE * F.sum(n), with_duration / with_itself).otherwise(0.0)
     curves = by_flow.groupBy("knee").agg(
         ((_exact_sum(y) - slope * _exact_sum(x)) / F.sum(n)).alias("intercept"),
         slope.alias("slope"),
-        (slope * covariation("xy", y)).alias("explained"),
+        (slope * with_duration).alias("explained"),
     )
     return curves.orderBy(F.desc("explained"), "knee").first()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.error_wording import error_wording
 from weirhouse.functions.errors import known_parquet_reason
 from weirhouse.operators.error_reports import foreign_errors
-from weirhouse.operators.groups import Total, with_group_totals
+from weirhouse.operators.groups import with_group_totals
 from weirhouse.sources.workspace import checkpoint
 
 ANY_WORD = "<*>"
@@ -65,7 +65,7 @@ def _variable_places(wordings: DataFrame) -> DataFrame:
     shared = with_group_totals(
         places,
         ["place", "of_others"],
-        {"n_variants": Total(F.count("*"), F.sum)},
+        {"n_variants": F.count("*")},
         spread_by=["example_id"],
         having=F.col("n_variants") >= _LEAST_VARIANTS,
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions import paths
 from weirhouse.functions.errors import INVALID_SOURCE, has_failed
-from weirhouse.operators.groups import Total, join_summary, with_group_totals
+from weirhouse.operators.groups import join_summary, with_group_totals
 from weirhouse.operators.listings import current_objects, data_objects, listed_uri
 from weirhouse.operators.timelines import Timeline, following, sum_after
 from weirhouse.sources.workspace import checkpoint
@@ -102,15 +102,13 @@ def plan_moves(flows: DataFrame, listing: DataFrame) -> DataFrame:
     """
     name, error_path = F.col("object_name"), F.col("error_path")
     destination = F.concat(F.rtrim(error_path, F.lit("/")), F.lit("/"), paths.last_segment(name))
-    moves = (
+    moves, _ = checkpoint(
         flow_objects(flows.where(paths.is_storage_uri(error_path)), data_objects(listing))
         .where(~paths.has_extension(name, F.col("file_format")))
         .select("entity", listed_uri().alias("source_uri"), destination.alias("destination_uri"))
     )
-    # Salted by the very value that is counted, so the distinct counts of the salts add up.
-    sharing = {"n_sharing": Total(F.count_distinct("source_uri"), F.sum)}
-    counted = with_group_totals(moves, ["destination_uri"], sharing, spread_by=["source_uri"])
-    return counted.select(*moves.columns, "n_sharing")
+    sharing = {"n_sharing": F.count_distinct("source_uri")}
+    return with_group_totals(moves, ["destination_uri"], sharing, spread_by=["entity", "source_uri"])
 
 
 def backlog(flows: DataFrame, listing: DataFrame, run_log: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Work per key that stays parallel when one key holds a large share of all rows."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.session import task_count
@@ -52,32 +51,23 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: s
     return joined.drop("_digest")
 
 
-class Total(NamedTuple):
-    """An aggregate in two steps: ``partial`` over some of a group's rows, then ``combine`` over those results."""
-
-    partial: Column
-    combine: Callable[[str], Column]
-
-
 def with_group_totals(
     rows: DataFrame,
     key: Sequence[str],
-    totals: Mapping[str, Total],
+    totals: Mapping[str, Column],
     *,
     spread_by: Sequence[str],
     having: Column | None = None,
 ) -> DataFrame:
-    """Add to each row the ``totals`` of its group, and keep the groups whose totals satisfy ``having``.
+    """Add to each row the aggregates ``totals`` of its group, and keep the groups whose totals satisfy ``having``.
 
-    A window would put each group into one task. Here groups are salted by ``spread_by``; only one row per salt
-    meets the rest of its group, and the totals go back to the rows by key and salt. Rows with a null key are dropped.
+    A window would put each group into one task. Here rows are salted by ``spread_by``, and a group's totals are
+    repeated for just the salts that occur in it and joined back by key and salt. Rows with a null key are dropped.
     """
     n_salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
-    group = Window.partitionBy(*key)
-    per_salt = (
-        salted.groupBy(*key, "_salt")
-        .agg(*(total.partial.alias(name) for name, total in totals.items()))
-        .withColumns({name: total.combine(name).over(group) for name, total in totals.items()})
-    )
-    return salted.join(per_salt if having is None else per_salt.where(having), [*key, "_salt"]).drop("_salt")
+    # Never null, so that Spark derives no filter from it and both uses of the rows can share their shuffles.
+    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)), F.lit(0)))
+    aggregates = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy(*key).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    per_salt = (groups if having is None else groups.where(having)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(per_salt, [*key, "_salt"]).select(*rows.columns, *totals)

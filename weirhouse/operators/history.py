@@ -98,9 +98,10 @@ def metrics_after_each_commit(history: DataFrame) -> DataFrame:
     commits = _data_commits(history).select(
         "table_id", *_COMMIT_ORDER, "operation", *_own_metrics(), _deletion().alias("deletion")
     )
-    timeline = Timeline.of(commits, ["table_id"], _COMMIT_ORDER).scan(earlier_deletion=previous(F.col("deletion")))
+    timeline = Timeline.of(commits, ["table_id"], _COMMIT_ORDER).distinct()
+    scanned = timeline.scan(earlier_deletion=previous(F.col("deletion"))).rows()
     metrics = _reported_metrics(F.coalesce("deletion", "earlier_deletion"))
-    return timeline.rows().select("table_id", "commit_version", "operation", *metrics)
+    return scanned.select("table_id", "commit_version", "operation", *metrics)
 
 
 def latest_metrics(history: DataFrame) -> DataFrame:

@@ -88,8 +88,10 @@ class Validation:
     def __call__(self, files: DataFrame) -> Outcome:
         name, is_invalid = self.file_format.name, F.col("message").isNotNull()
         checked = self.file_format.check(data_files(files))
-        # Cached so that each file is decoded once, and only with the bytes that go to the quarantine.
-        checked = checked.withColumn("file_bytes", F.when(is_invalid, F.col("file_bytes"))).persist()
+        if "file_bytes" in checked.columns:
+            checked = checked.withColumn("file_bytes", F.when(is_invalid, F.col("file_bytes")))
+        # Cached so that each file is decoded once. What an executor takes with it is simply computed again.
+        checked.persist()
         try:
             written = write_folder(checked.drop("file_bytes"), self.verdicts, measures={"invalid": F.count("message")})
             n_invalid = written["invalid"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions import paths
 from weirhouse.functions.times import instant, look_back_start
-from weirhouse.operators.groups import Total, with_group_totals
+from weirhouse.operators.groups import with_group_totals
 
 
 def current_objects(listing: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def later_copies(listing: DataFrame) -> DataFrame:
     copies = with_group_totals(
         candidates,
         ["checksum", "size_bytes"],
-        {"original": Total(F.min(seniority), F.min), "n_copies": Total(F.count("*"), F.sum)},
+        {"original": F.min(seniority), "n_copies": F.count("*")},
         spread_by=["bucket_name", "object_name"],
         having=F.col("n_copies") > 1,
     )

@@ -23,7 +23,8 @@ class Quarantine:
     """The quarantine at ``path``: one Parquet table with each file's bytes beside its line of the manifest.
 
     So bytes and manifest are committed together, files of the same name cannot overwrite each other, and millions
-    of small files become a few large ones. The originals are never touched.
+    of small files become a few large ones. The originals are never touched. Files that were checked where they lie
+    get only their line of the manifest; ``moves.move_files`` can take them away.
     """
 
     spark: SparkSession
@@ -41,24 +42,25 @@ class Quarantine:
         """Drop the quarantined files from landed files, or from a listing before its files are fetched."""
         if not exists(self.spark, self._folder(file_format)):
             return files
-        kept = self.manifest().where(F.col("file_format") == file_format).select(*_IDENTITY)
+        kept = self._entries(file_format).select(*_IDENTITY)
         # Spark would judge the size by the files, which hold the bytes too, and shuffle the input needlessly.
         size = kept.agg(F.sum(F.octet_length("file_path") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         return files.join(F.broadcast(kept) if size <= _BROADCAST_BYTES else kept, _IDENTITY, "left_anti")
 
+    def among(self, listed: DataFrame, file_format: str) -> DataFrame:
+        """Keep the quarantined files of a listing."""
+        return listed.join(self._entries(file_format), _IDENTITY, "left_semi")
+
     def keep(self, checked: DataFrame, file_format: str) -> tuple[DataFrame, dict[str, int]]:
         """Add the files whose verdict ``message`` is not null. Use ``leave_out`` first to add none twice.
 
         Returns their ``(file_path, message)``, and the numbers ``filesChecked`` and ``filesRejected``.
         """
         checked_at = instant(utc_now())
-        entries = checked.select(
-            *_IDENTITY,
-            F.col("message").alias("reason"),
-            checked_at.alias("checked_at"),
-            F.length("file_bytes").cast("bigint").alias("size_bytes"),
-            "file_bytes",
-        )
+        content = ["size_bytes"]
+        if "file_bytes" in checked.columns:
+            content = [F.length("file_bytes").cast("bigint").alias("size_bytes"), "file_bytes"]
+        entries = checked.select(*_IDENTITY, F.col("message").alias("reason"), checked_at.alias("checked_at"), *content)
         written = write_folder(
             entries,
             self._folder(file_format),
@@ -66,9 +68,12 @@ class Quarantine:
             measures={"checked": F.count("file_path")},
             keep=F.col("reason").isNotNull(),
         )
-        added = self.manifest().where((F.col("file_format") == file_format) & (F.col("checked_at") == checked_at))
+        added = self._entries(file_format).where(F.col("checked_at") == checked_at)
         counts = {"filesChecked": written["checked"], "filesRejected": written["rows"]}
         return added.select("file_path", F.col("reason").alias("message")), counts
 
+    def _entries(self, file_format: str) -> DataFrame:
+        return self.manifest().where(F.col("file_format") == file_format)
+
     def _folder(self, file_format: str) -> str:
         return f"{self.path}/file_format={file_format}"

@@ -9,7 +9,7 @@ from weirhouse.functions import errors
 from weirhouse.functions.json_text import labelled_lists, string_members
 from weirhouse.functions.times import hour_start, seconds_text
 from weirhouse.operators.history import daily_rows_committed
-from weirhouse.operators.timelines import Timeline, previous, stretches, sum_before
+from weirhouse.operators.timelines import Timeline, count_before, previous, stretches
 
 HOURLY_FAILURES_SCHEMA = "hour_start timestamp_ntz, n_runs bigint, n_failed bigint, n_failed_flows bigint"
 
@@ -72,7 +72,7 @@ def flat_report(run_log: DataFrame) -> DataFrame:
         F.col("operation_metrics")["rowsRead"].alias("rows_read"),
         F.col("operation_metrics")["rowsWritten"].alias("rows_written"),
     )
-    timeline = Timeline.of(flat, ["run_id"], ["finished_at", "entity"]).scan(n_earlier=sum_before(F.lit(1)))
+    timeline = Timeline.of(flat, ["run_id"], ["finished_at", "entity"]).scan(n_earlier=count_before()).distinct()
     return timeline.rows().select(
         "run_id",
         "entity",
@@ -167,6 +167,7 @@ def batch_id_regressions(run_log: DataFrame, flows: DataFrame) -> DataFrame:
     of_streams = numbered.join(flows.where("is_stream"), "entity", "left_semi")
     return (
         Timeline.of(of_streams, ["entity"], _RUN_ORDER, like=numbered)
+        .distinct()
         .scan(before=previous(F.struct("batch_id", "failed")))
         .rows()
         .where(batch_id <= before["batch_id"])

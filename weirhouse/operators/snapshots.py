@@ -28,9 +28,12 @@ def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str], compared: S
     )
 
 
-def validity_periods(rows: DataFrame, key: str, value: str, time: str, record_id: str) -> DataFrame:
-    """Return each ``value`` that a key has had, from when until when, and how many records reported it in a row."""
-    periods = stretches(rows.where(F.col(key).isNotNull()), [key], [time, record_id], value)
+def validity_periods(rows: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
+    """Return each ``value`` that a key has had, from when until when, and how many records reported it in a row.
+
+    ``order`` is the time of a record, followed by what identifies it.
+    """
+    periods, time = stretches(rows.where(F.col(key).isNotNull()), [key], order, value), order[0]
     return periods.select(
         key,
         F.col("stretch_no").cast("int").alias("version_no"),
@@ -56,11 +59,11 @@ class DailySummary:
         """Store the summary of ``rows``, unless a complete one is there already."""
         if not exists(rows.sparkSession, f"{self.path}/{SUCCESS_MARKER}"):
             summary = self.summarize(rows).withColumn("refreshed", F.lit(False))
-            write_folder(summary, self.path, partition_by=[self.day])
+            write_folder(summary, self.path, partition_by=[self.day], small_partitions=True)
 
     def refresh(self, rows: DataFrame, arrivals: DataFrame) -> None:
         """Rewrite from all ``rows`` just the days that ``arrivals`` name; the files of other days are not touched."""
         # Distinct dates of four-digit years number under four million, whatever the size of the data.
         touched = F.broadcast(arrivals.select(self.day).distinct())
         summary = self.summarize(rows.join(touched, self.day, "left_semi")).withColumn("refreshed", F.lit(True))
-        write_folder(summary, self.path, mode="overwrite_partitions", partition_by=[self.day])
+        write_folder(summary, self.path, mode="overwrite_partitions", partition_by=[self.day], small_partitions=True)

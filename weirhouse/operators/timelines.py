@@ -17,70 +17,86 @@ from weirhouse.operators.groups import find_hot_keys
 from weirhouse.session import task_count
 from weirhouse.sources.workspace import store
 
+WindowFunction = Callable[[str, WindowSpec], Column]
+
 
 @dataclass(frozen=True)
 class Running:
     """A result that a row gets from the ``value`` of the rows before it, or after it, in its key.
 
-    ``over`` computes it from a named column in a window. ``summarize`` reduces that column to the one value that
-    stands for a whole slice, given the rows' positions. ``combine`` joins the result from within a slice with the
-    one from the other slices.
+    ``within`` computes it in a slice from the named column that holds the values. ``summarize`` reduces that column
+    to what stands for a whole slice, given the rows' positions, and ``across`` computes the result over those
+    summaries. ``combine`` joins the two.
     """
 
     value: Column
-    over: Callable[[str, WindowSpec], Column]
+    within: WindowFunction
     summarize: Callable[[str, Column], Column]
+    across: WindowFunction
     combine: Callable[[Column, Column], Column]
 
 
 def previous(value: Column) -> Running:
     """The nearest non-null ``value`` among the earlier rows."""
-    return Running(
-        value,
-        over=lambda name, window: F.last(name, ignorenulls=True).over(_before(window)),
-        summarize=lambda name, position: F.max_by(name, F.when(F.col(name).isNotNull(), position)),
-        combine=F.coalesce,
-    )
+
+    def last_of_slice(name: str, position: Column) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), position))
+
+    return Running(value, _last_before, last_of_slice, _last_before, F.coalesce)
 
 
 def following(value: Column) -> Running:
     """The nearest non-null ``value`` among the later rows."""
-    return Running(
-        value,
-        over=lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
-        summarize=lambda name, position: F.min_by(name, F.when(F.col(name).isNotNull(), position)),
-        combine=F.coalesce,
-    )
+
+    def first_of_slice(name: str, position: Column) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), position))
+
+    return Running(value, _first_after, first_of_slice, _first_after, F.coalesce)
 
 
 def sum_before(value: Column) -> Running:
     """The sum of a whole-number ``value`` over the earlier rows, 0 if there are none."""
-    return Running(value, lambda name, window: _sum(name, _before(window)), lambda name, _: F.sum(name), add)
+    return Running(value, _sum_before, _sum_of_slice, _sum_before, add)
 
 
 def sum_after(value: Column) -> Running:
     """The sum of a whole-number ``value`` over the later rows, 0 if there are none."""
+    return Running(value, _sum_after, _sum_of_slice, _sum_after, add)
+
+
+def count_before() -> Running:
+    """The number of earlier rows, in which copies count once even where the timeline keeps them."""
+    return Running(F.lit(1), lambda _, window: F.dense_rank().over(window) - 1, _sum_of_slice, _sum_before, add)
+
+
+def _last_before(name: str, window: WindowSpec) -> Column:
+    return F.expr(f"lag(`{name}`) IGNORE NULLS").over(window)
+
+
+def _first_after(name: str, window: WindowSpec) -> Column:
+    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
+
 
-    # A frame that runs to the end of the key would be summed afresh for every row.
-    def over(name: str, window: WindowSpec) -> Column:
-        start = Window.unboundedPreceding
-        whole, so_far = window.rowsBetween(start, Window.unboundedFollowing), window.rowsBetween(start, 0)
-        return _sum(name, whole) - _sum(name, so_far)
+def _sum_until(name: str, window: WindowSpec, end: int) -> Column:
+    return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, end)), F.lit(0))
 
-    return Running(value, over, lambda name, _: F.sum(name), add)
 
+def _sum_before(name: str, window: WindowSpec) -> Column:
+    return _sum_until(name, window, -1)
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
+def _sum_after(name: str, window: WindowSpec) -> Column:
+    # A frame from the next row to the end of the key would be summed afresh for every row.
+    return _sum_until(name, window, Window.unboundedFollowing) - _sum_until(name, window, Window.currentRow)
 
-def _sum(name: str, frame: WindowSpec) -> Column:
-    return F.coalesce(F.sum(name).over(frame), F.lit(0))
+
+def _sum_of_slice(name: str, position: Column) -> Column:
+    return F.sum(name)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ``order`` within each ``key``. Rows that are equal in both are copies and count once."""
+    """Rows in ``order`` within each ``key``. Rows that are equal in both are copies."""
 
     key: Sequence[str]
     order: Sequence[str]
@@ -89,20 +105,33 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
-        """Arrange ``rows``. If they are costly to compute, the hot keys are looked for in ``like`` instead."""
+        """Arrange ``rows``. If they are costly to compute, the hot keys are looked for in ``like`` instead.
+
+        Hot keys lose their copies here, as no range could split them; the others keep them until ``distinct``.
+        """
         is_hot = find_hot_keys(rows if like is None else like, key)
+        # Shuffled and sorted here, or else the values that scans derive would be shuffled along with the rows.
+        ordinary = (rows if is_hot is None else rows.where(~is_hot)).repartition(*key).sortWithinPartitions(*key, *order)
         if is_hot is None:
-            return cls(key, order, _without_copies(rows, key, order))
-        hot_rows = rows.where(is_hot).dropDuplicates([*key, *order])
+            return cls(key, order, ordinary)
+        hot_rows = rows.where(is_hot).distinct()
         slices = hot_rows.repartitionByRange(task_count(rows.sparkSession), *key, *order)
         # Stored, because range bounds are sampled and would differ between two computations.
         sliced, _ = store(slices.withColumn("_slice", F.spark_partition_id()))
-        return cls(key, order, _without_copies(rows.where(~is_hot), key, order), sliced)
+        return cls(key, order, ordinary, sliced)
+
+    def distinct(self) -> Self:
+        """Keep one of each set of copies. They are neighbours, so this needs no shuffle of its own."""
+        window = Window.partitionBy(*self.key).orderBy(*self.order)
+        marked = self.ordinary.withColumn("_is_first", F.rank().over(window) == F.row_number().over(window))
+        return replace(self, ordinary=marked.where("_is_first").drop("_is_first"))
 
     def scan(self, **columns: Running) -> Self:
         """Add the named running results. All scans of a timeline share one shuffle and one sort."""
-        ordinary = _scan_within(_with_values(self.ordinary, columns), columns, self.key, self.order)
-        return replace(self, ordinary=ordinary, sliced=None if self.sliced is None else self._scan_slices(columns))
+        values = {name: running.value for name, running in columns.items()}
+        ordinary = self._scan_within(self.ordinary.withColumns(values), self.key, columns)
+        sliced = None if self.sliced is None else self._scan_slices(self.sliced.withColumns(values), columns)
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that satisfy ``condition``; later scans see only these."""
@@ -113,71 +142,57 @@ class Timeline:
         """Return all rows with the results of the scans so far."""
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop("_slice"))
 
-    def _scan_slices(self, columns: Mapping[str, Running]) -> DataFrame:
-        valued, position = _with_values(self.sliced, columns), F.struct(*self.order)
-        slice_key = [*self.key, "_slice"]
-        summaries = valued.groupBy(*slice_key).agg(
-            *(running.summarize(name, position).alias(name) for name, running in columns.items())
-        )
-        from_outside = _scan_within(summaries, columns, self.key, ["_slice"]).select(
-            F.struct(*slice_key).alias("_slice_key"), F.struct(*columns).alias("_outside")
+    def _scan_within(self, valued: DataFrame, group: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*self.order)
+        return valued.withColumns({name: running.within(name, window) for name, running in columns.items()})
+
+    def _scan_slices(self, valued: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        slice_key, position = [*self.key, "_slice"], F.struct(*self.order)
+        by_slice = Window.partitionBy(*self.key).orderBy("_slice")
+        outside = F.struct(*(running.across(name, by_slice).alias(name) for name, running in columns.items()))
+        from_outside = (
+            valued.groupBy(*slice_key)
+            .agg(*(running.summarize(name, position).alias(name) for name, running in columns.items()))
+            .select(F.struct(*slice_key).alias("_slice_key"), outside.alias("_outside"))
         )
         # Hot keys and slices each number at most the tasks, so fewer than twice as many rows are broadcast.
         return (
-            _scan_within(valued, columns, slice_key, self.order)
+            self._scan_within(valued, slice_key, columns)
             .join(F.broadcast(from_outside), F.struct(*slice_key) == F.col("_slice_key"))
             .withColumns({name: one.combine(F.col(name), F.col("_outside")[name]) for name, one in columns.items()})
             .drop("_slice_key", "_outside")
         )
 
 
-def _with_values(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-    return rows.withColumns({name: running.value for name, running in columns.items()})
-
-
-def _scan_within(
-    rows: DataFrame, columns: Mapping[str, Running], key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    window = Window.partitionBy(*key).orderBy(*order)
-    return rows.withColumns({name: running.over(name, window) for name, running in columns.items()})
-
-
-def _without_copies(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Copies are neighbours once sorted, so dropping them needs no shuffle of its own."""
-    window = Window.partitionBy(*key).orderBy(*order)
-    marked = rows.withColumn("_is_first", F.rank().over(window) == F.row_number().over(window))
-    return marked.where("_is_first").drop("_is_first")
-
-
 def stretches(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Return one row for each run of consecutive rows of a key with the same ``value``; null equals null.
 
-    The columns are the key, ``value``, ``stretch_no`` from 1 and ``n_rows``, and three structs of the order
-    columns: the stretch's ``first`` and ``last`` row, and the ``next`` row, which is null at the end of the key.
+    The columns are the key, ``value``, ``stretch_no`` from 1 and ``n_rows`` without copies, and three structs of the
+    order columns: the stretch's ``first`` and ``last`` row, and the ``next`` row, which is null at the end of the key.
     """
-    position = F.struct(*order)
-    here = F.struct(F.col(value).alias("value"), position.alias("position"))
-
-    def differs_from(neighbour: str) -> Column:
-        return F.col(neighbour).isNull() | ~F.col(neighbour)["value"].eqNullSafe(F.col(value))
-
-    opens, closes = differs_from("_before"), differs_from("_after")
-    opening = F.when(opens, F.struct(position.alias("position"), "_n_earlier"))
-    start = F.coalesce(opening, "_last_opening")
+    # In a struct, so that a neighbour whose value is null is still a neighbour.
+    own_value, position = F.struct(value), F.struct(*order)
+    opens, closes = (~F.col(neighbour).eqNullSafe(own_value) for neighbour in ("_value_before", "_value_after"))
+    first, rank_of_first = F.when(opens, position), F.when(opens, F.col("_rank"))
     return (
         Timeline.of(rows.select(*key, *order, value), key, order)
-        .scan(_before=previous(here), _after=following(here), _n_earlier=sum_before(F.lit(1)))
+        .scan(_value_before=previous(own_value), _value_after=following(own_value), _rank=count_before())
         .where(opens | closes)
-        .scan(_last_opening=previous(opening), _n_closed=sum_before(closes.cast("int")))
+        .scan(
+            _first=previous(first),
+            _rank_of_first=previous(rank_of_first),
+            _n_closed=sum_before(closes.cast("int")),
+            next=following(position),
+        )
         .where(closes)
         .rows()
         .select(
             *key,
             value,
             (F.col("_n_closed") + 1).alias("stretch_no"),
-            (F.col("_n_earlier") - start["_n_earlier"] + 1).alias("n_rows"),
-            start["position"].alias("first"),
+            (F.col("_rank") - F.coalesce(rank_of_first, "_rank_of_first") + 1).cast("bigint").alias("n_rows"),
+            F.coalesce(first, "_first").alias("first"),
             position.alias("last"),
-            F.col("_after")["position"].alias("next"),
+            "next",
         )
     )

@@ -16,7 +16,7 @@ from weirhouse.operators.snapshots import DailySummary, validity_periods
 from weirhouse.operators.transforms import add_constant, add_ingestion_time, drop_columns
 from weirhouse.plans.defaults import CUTOVER, DAYS_BACK, DESCRIPTION, MESSAGE_SCHEMA, RECORD_SCHEMA, RUN_TIME, TODAY
 from weirhouse.sources.run_log import RunLog, new_run_id
-from weirhouse.sources.storage import Schema, read_folder
+from weirhouse.sources.storage import read_folder
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.workspace import JobFolders
 
@@ -27,6 +27,8 @@ _PARSERS = {
     "user_id": lambda text: parse_digits(F.trim(text)),
     "fecha": lambda text: parse_date(F.trim(text)),
 }
+_PERIOD_SCHEMA = """comunicacion_id string, version_no int, estado string, valid_from timestamp_ntz,
+    valid_to timestamp_ntz, n_records bigint"""
 _SUMMARY_SCHEMA = "fecha date, estado string, n_records bigint, n_users bigint, refreshed boolean"
 
 
@@ -36,36 +38,39 @@ def stamping(run_time: datetime) -> list[Transform]:
 
 
 def _overwrite_trusted(
-    spark: SparkSession, data_dir: str, output_dir: str | None, schema: Schema, transforms: Sequence[Transform]
+    spark: SparkSession, data_dir: str, output_dir: str | None, transforms: Sequence[Transform]
 ) -> DataFrame:
     """Run a flow from the feed to the trusted folder, and return what the folder holds afterwards."""
     folders = JobFolders.under(spark, output_dir)
-    extract = partial(read_table, data_dir=data_dir, name="messages", schema=schema)
+    extract = partial(read_table, data_dir=data_dir, name="messages", schema=MESSAGE_SCHEMA)
     run_flow(Flow("messages", extract, transforms, write_to(folders.trusted)), RunLog(spark, folders.run_log))
     return read_folder(spark, folders.trusted, apply_transforms(extract(spark), transforms).schema)
 
 
 def batch_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the trusted folder with the feed's declared columns and a description; return its rows."""
-    return _overwrite_trusted(spark, data_dir, output_dir, MESSAGE_SCHEMA, [add_constant("descripcion", DESCRIPTION)])
+    return _overwrite_trusted(spark, data_dir, output_dir, [add_constant("descripcion", DESCRIPTION)])
 
 
 def batch_etl_chained(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Like ``batch_etl``, with a second transform that stamps each row with the time of the run."""
-    return _overwrite_trusted(spark, data_dir, output_dir, MESSAGE_SCHEMA, stamping(run_time))
+    return _overwrite_trusted(spark, data_dir, output_dir, stamping(run_time))
 
 
 def batch_etl_no_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the feed's declared columns to the trusted folder as they are; return its rows."""
-    return _overwrite_trusted(spark, data_dir, output_dir, MESSAGE_SCHEMA, [])
+    return _overwrite_trusted(spark, data_dir, output_dir, [])
 
 
 def message_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return every status that each message has had, with the period in which it held."""
-    periods = partial(validity_periods, key="comunicacion_id", value="estado", time="received_at", record_id="record_id")
-    return _overwrite_trusted(spark, data_dir, output_dir, RECORD_SCHEMA, [periods])
+    folders = JobFolders.under(spark, output_dir)
+    extract = partial(read_table, data_dir=data_dir, name="messages")
+    periods = partial(validity_periods, key="comunicacion_id", value="estado", order=["received_at", "record_id"])
+    run_flow(Flow("messages", extract, [periods], write_to(folders.trusted)), RunLog(spark, folders.run_log))
+    return read_folder(spark, folders.trusted, _PERIOD_SCHEMA)
 
 
 def entity_strategy_load(

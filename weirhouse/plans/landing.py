@@ -43,9 +43,12 @@ def _run(
     run_flow(Flow(f"{file_format.name}_files", extract, [spread, *transforms], load), RunLog(spark, folders.run_log))
 
 
-def _validate(spark: SparkSession, data_dir: str, output_dir: str | None, file_format: FileFormat) -> JobFolders:
+def _validate(
+    spark: SparkSession, data_dir: str, output_dir: str | None, file_format: FileFormat, with_report: bool = False
+) -> JobFolders:
     folders = JobFolders.under(spark, output_dir)
-    validation = Validation(file_format, Quarantine(spark, folders.errors), folders.verdicts, folders.report)
+    report = folders.report if with_report else None
+    validation = Validation(file_format, Quarantine(spark, folders.errors), folders.verdicts, report)
     _run(spark, data_dir, folders, file_format, validation)
     return folders
 
@@ -79,13 +82,13 @@ def parquet_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def csv_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ``csv_validation`` and return its report: the invalid files, grouped by what is wrong with them."""
-    report = _validate(spark, data_dir, output_dir, LANDED_CSV).report
+    report = _validate(spark, data_dir, output_dir, LANDED_CSV, with_report=True).report
     return read_folder(spark, report, ingestion.REPORT_SCHEMA).orderBy("message")
 
 
 def parquet_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ``parquet_validation`` and return its report, whose messages name the columns that differ."""
-    report = _validate(spark, data_dir, output_dir, LANDED_PARQUET).report
+    report = _validate(spark, data_dir, output_dir, LANDED_PARQUET, with_report=True).report
     return read_folder(spark, report, ingestion.REPORT_SCHEMA).orderBy("message")
 
 

@@ -10,6 +10,7 @@ from weirhouse.operators import lineage, run_reports
 from weirhouse.operators.durations import DurationModel, timed_runs
 from weirhouse.plans.defaults import TRAINING_END
 from weirhouse.sources.tables import read_table, read_tables
+from weirhouse.sources.workspace import checkpoint
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,7 @@ def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_duration_forecast(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Learn from the runs before ``training_end``; return each later run's duration beside the one to expect."""
-    runs, is_past = timed_runs(read_table(spark, data_dir, "run_log")), F.col("finished_at") < instant(training_end)
+    runs, _ = checkpoint(timed_runs(read_table(spark, data_dir, "run_log")))
+    is_past = F.col("finished_at") < instant(training_end)
     predicted = DurationModel.fit(runs.where(is_past)).predict(runs.where(~is_past))
     return predicted.select("run_id", "entity", "duration_s", "predicted_s")

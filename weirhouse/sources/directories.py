@@ -96,9 +96,13 @@ def list_directory(spark: SparkSession, location: str, recursive: bool = True) -
 
 
 def list_files(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
-    """List the files under a directory as ``(file_path, size_bytes, updated_at)``, with relative paths."""
-    files = list_directory(spark, location, recursive).where("NOT is_folder")
-    return files.selectExpr("concat(folder, entry_name) AS file_path", "size_bytes", "updated_at")
+    """List the files under a directory as ``(file_path, size_bytes, updated_at)``, with relative paths.
+
+    The files are shared evenly among the tasks, ready to be opened, even if most of them lie in one folder.
+    """
+    entries = list_directory(spark, location, recursive).where("NOT is_folder")
+    files = entries.selectExpr("concat(folder, entry_name) AS file_path", "size_bytes", "updated_at")
+    return files.repartition(task_count(spark), "file_path")
 
 
 def fetch_files(listed: DataFrame, location: str) -> DataFrame:
@@ -118,5 +122,5 @@ def fetch_files(listed: DataFrame, location: str) -> DataFrame:
                 content = None
             yield pa.RecordBatch.from_pylist([{**file, "file_bytes": content}], _LANDED_FILE)
 
-    paths = listed.select("file_path", "updated_at").repartition(task_count(listed.sparkSession), "file_path")
+    paths = listed.select("file_path", "updated_at")
     return paths.mapInArrow(fetch, from_arrow_schema(_LANDED_FILE, prefer_timestamp_ntz=True))

@@ -1,7 +1,8 @@
 """What all formats of landed files have in common.
 
 Landed files are a table ``(file_path, updated_at, file_bytes)``, with null bytes for a file that could not be
-fetched. ``directories.fetch_files`` makes such a table from a directory.
+fetched. ``directories.fetch_files`` makes such a table from a directory. Files too large for a row stay where
+they are: a format with a ``location`` takes their listing, ``(file_path, size_bytes, updated_at)``, instead.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Where a record was read. line_no counts from 1: the lines of a text file, or the rows of any other.
+# It is null where a file is split among tasks.
 ORIGIN = StructType().add("file_path", "string").add("file_updated_at", "timestamp_ntz").add("line_no", "long")
 
 

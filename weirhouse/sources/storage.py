@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from weirhouse.session import task_count
+
 Schema = StructType | str
 WriteMode = Literal["overwrite", "overwrite_partitions", "append", "error"]
 
@@ -54,6 +56,7 @@ def write_folder(
     *,
     mode: WriteMode = "overwrite",
     partition_by: Sequence[str] = (),
+    small_partitions: bool = False,
     measures: Mapping[str, Column] | None = None,
     keep: Column | None = None,
     drop: Sequence[str] = (),
@@ -61,10 +64,15 @@ def write_folder(
     """Write ``rows`` as Parquet; return how many were written under ``"rows"``, and the aggregates in ``measures``.
 
     The figures are taken in the writing stage itself, so they need no second pass and a retried task is not
-    counted twice. Rows that fail ``keep`` and the columns in ``drop`` are measured but not stored. A partitioned
-    write is rebalanced first: small partitions become one file each and a hot one is shared among many tasks.
+    counted twice. Rows that fail ``keep`` and the columns in ``drop`` are measured but not stored.
+
+    A partitioned write is rebalanced by size: small partitions become one file each and a hot one is shared among
+    many tasks. With ``small_partitions`` the cost is in creating files, so all tasks share them however few bytes
+    there are.
     """
-    if partition_by:
+    if small_partitions:
+        rows = rows.repartition(task_count(rows.sparkSession), *partition_by)
+    elif partition_by:
         rows = rows.hint("rebalance", *partition_by)
     keep = F.lit(True) if keep is None else keep
     aggregates = {"rows": F.count_if(keep), **(measures or {})}

@@ -54,6 +54,7 @@ class JobFolders:
 
     trusted: str
     errors: str
+    rejected_files: str
     verdicts: str
     report: str
     checkpoint: str
