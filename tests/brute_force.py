@@ -71,7 +71,8 @@ def all_fields(parent: Type, names: tuple = (), in_array: bool = False) -> Itera
 
 def differences(old: Type, new: Type, lost: str = "missing", gained: str = "unexpected") -> list[tuple[str, str]]:
     left, right = ({name: inner for name, inner, _ in children(side)} for side in (old, new))
-    found = [(name, lost) for name in left if name not in right] + [(name, gained) for name in right if name not in left]
+    found = [(name, lost) for name in left if name not in right]
+    found += [(name, gained) for name in right if name not in left]
     for name in left.keys() & right.keys():
         one, other = left[name], right[name]
         if one[0] == other[0] and children(one) is not None and children(other) is not None:
@@ -90,8 +91,10 @@ class LandedParquet:
     file_bytes: bytes | None
 
     def opened(self) -> pq.ParquetFile | None:
+        if not self.file_path.endswith(".parquet"):
+            return None
         try:
-            return pq.ParquetFile(pa.BufferReader(self.file_bytes or b"")) if self.file_path.endswith(".parquet") else None
+            return pq.ParquetFile(pa.BufferReader(self.file_bytes or b""))
         except (pa.ArrowException, OSError):
             return None
 

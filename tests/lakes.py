@@ -8,13 +8,15 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import count
 from pathlib import Path
 from random import Random
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+Value = TypeVar("Value")
+
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us")
 _MESSAGE = dict.fromkeys(["comunicacion_id", "user_id", "fecha", "estado"], TEXT)
 _LANDED = {"file_path": TEXT, "updated_at": TIME, "file_bytes": pa.binary()}
@@ -47,7 +49,7 @@ TIMES = [*_BOUNDS, *(bound - timedelta(microseconds=1) for bound in _BOUNDS)]
 NUMBERS = ["7", "007", " 8 ", "\t8", "8\n", "", "+5", "-5", "٣", "1e3", "1.0", "9" * 18, "9" * 19, "0" * 20 + "1", None]
 DATES = ["2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "1582-10-10", "9999-12-31", " 2024-05-01", "2024-5-1"]
 DATES += ["2024-05-01\n", "2024-05-01 00:00:00", "", None]
-STATUSES = ["Leído", "Leído", "leído", " Leído", "", None]
+STATUSES = ["Leído", "Lei\u0301do", "leído", " Leído", "", None]
 JSON_TEXTS = [
     '{"message": "m", "source": "s", "error": "e"}',
     ' \n{"message": "a\\u00f1o \\"q\\" \\ud83d\\ude00 \\\\", "source": null, "error": 5}\t',
@@ -74,10 +76,11 @@ JSON_TEXTS = [
 
 CSV_HEADER = b"comunicacion_id,user_id,fecha,estado,nota"
 GOOD_LINES = ["1,2,2024-02-29,Leído,nota", ",,,,", '"","","","",""', '"+1","-2","0001-01-01","a,b","say ""hi"""']
-GOOD_LINES += ["9223372036854775807,-9223372036854775808,,\\, x ", "0" * 25 + "1,2,,a\rb,😀", '1,2,,"""","\\"', "1,2,,\x00,"]
+GOOD_LINES += ["9223372036854775807,-9223372036854775808,,\\, x ", "0" * 25 + "1,2,,a\rb,😀"]
+GOOD_LINES += ['1,2,,"""","\\"', "1,2,,\x00,"]
 BAD_LINES = ["1,2,2024-02-29,a", "1,2,,a,b,c", "1;2;;a;b", '1,2,,"open,b', '1,2,,a"b,c', '1,2,,"a"b,c', '1,2,, "a",c']
-BAD_LINES += [" 1,2,,a,b", "9223372036854775808,x,x,a,b", "1,+,,a,b", "1,٣,,a,b", "1,2,2023-02-29,a,b", " ", "1.0,2,,a,b"]
-BAD_LINES += ["1,2,0000-01-01,a,b", "1,2,2024-5-1,a,b", CSV_HEADER.decode()]
+BAD_LINES += [" 1,2,,a,b", "9223372036854775808,x,x,a,b", "1,+,,a,b", "1,٣,,a,b", "1,2,2023-02-29,a,b"]
+BAD_LINES += [" ", "1.0,2,,a,b", "1,2,0000-01-01,a,b", "1,2,2024-5-1,a,b", CSV_HEADER.decode()]
 
 ENVIO = pa.struct([("via", TEXT), ("costo", pa.decimal128(10, 2))])
 INTENTO = pa.struct([("numero", pa.int32()), ("codigo", TEXT)])
@@ -127,16 +130,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
-def _skewed[Value](random: Random, values: Sequence[Value]) -> Value:
+def _skewed(random: Random, values: Sequence[Value]) -> Value:
     return values[0] if random.random() < 1 / 3 else random.choice(values)
 
 
-def _mostly[Value](random: Random, usual: Value, others: Sequence[Value]) -> Value:
+def _mostly(random: Random, usual: Value, others: Sequence[Value]) -> Value:
     return usual if random.random() < 0.7 else random.choice(others)
 
 
 def _some_of(random: Random, values: Mapping[str, object]) -> dict | None:
-    return _mostly(random, {name: value for name, value in values.items() if random.random() < 0.85}, [None, {}, values])
+    most = {name: value for name, value in values.items() if random.random() < 0.85}
+    return _mostly(random, most, [None, {}, values])
 
 
 def _with_repeats(random: Random, rows: list[tuple]) -> list[tuple]:
@@ -178,8 +182,9 @@ def _csv_contents(random: Random) -> list[bytes | None]:
     return [
         *(file([line]) for line in GOOD_LINES + BAD_LINES),
         *(file(random.choices(GOOD_LINES * 12 + BAD_LINES, k=6)) for _ in range(25)),
-        *(None, b"", b"\n", CSV_HEADER, b"\xff", b"\n" + good, b"\xef\xbb\xbfh\n" + good, b"h\n\r", b"h\n\r\r\n" + good),
-        *(b"h\n" + good + b"\n\xff", b"h\n" + good + b"\xe9\n", b"\xe9\n" + good, b"h\n" + good + b"\r", b"h\n\xed\xa0\x80"),
+        *(None, b"", b"\n", CSV_HEADER, b"\xff", b"\n" + good, b"\xef\xbb\xbfh\n" + good),
+        *(b"h\n\r", b"h\n\r\r\n" + good, b"h\n" + good + b"\r"),
+        *(b"h\n" + good + b"\n\xff", b"h\n" + good + b"\xe9\n", b"\xe9\n" + good, b"h\n\xed\xa0\x80"),
     ]
 
 
@@ -205,7 +210,7 @@ def _parquet_contents(random: Random) -> list[bytes | None]:
         {"envio": TEXT, "intentos": INTENTO},
         {"envio": pa.list_(ENVIO), "intentos": pa.list_(pa.list_(INTENTO))},
         {"intentos": pa.list_(pa.struct([("numero", LONG), ("más", pa.list_(ENVIO))]))},
-        {"Estado": TEXT, "😀": TEXT, "￮": TEXT},
+        {"Estado": TEXT, "😀": TEXT, "\uffee": TEXT},
         {"user_id": LONG},
         {"fecha": pa.binary()},
     ]
@@ -244,7 +249,7 @@ def _flows(random: Random) -> list[tuple]:
 
 def _objects(random: Random) -> list[tuple]:
     folders = ["a/", "", "/", "//", "a//", "a/b/", "a/b/c/", "ab/", "A/", "ñ \n/"]
-    names = ["", "_SUCCESS", "x_SUCCESS", "_success", "x.csv", "x.CSV", "x.csv ", "a", "😀", "￮"]
+    names = ["", "_SUCCESS", "x_SUCCESS", "_success", "x.csv", "x.CSV", "x.csv ", "a", "😀", "\uffee"]
     return [
         (
             _skewed(random, folders) + random.choice([random.choice(names), f"{random.randrange(40)}.parquet"]),
@@ -275,7 +280,9 @@ def _commits(random: Random) -> list[tuple]:
 def _schema_text(random: Random) -> str:
     def struct(depth: int) -> dict:
         names = random.choices(["a", "b", "A", "a.b", "ñ", ""], [5, 5, 1, 1, 1, 1], k=random.randrange(5))
-        fields = [{"name": n, "type": any_type(depth), "nullable": random.random() < 0.5, "metadata": {}} for n in names]
+        fields = [
+            {"name": name, "type": any_type(depth), "nullable": random.random() < 0.5, "metadata": {}} for name in names
+        ]
         return {"type": "struct", "fields": fields}
 
     def any_type(depth: int) -> dict | str:
@@ -329,11 +336,11 @@ def _run_entries(random: Random) -> list[tuple]:
 def _errors(random: Random) -> list[tuple]:
     texts = [None, "x IS NOT A PARQUET FILE", "is not a  parquet file", "CANNOT BE CAST TO", "y cannot be cast to z"]
     texts += ["Unable to infer schema for Parquet. It must be specified manually.", "İSTANBUL ΟΔΟΣ ÑÉ", "[x]", "%s"]
-    texts += ['tab\t "q" \\ / \b\f\r\n\x00\x1f\x7f é   😀 \\uABCD \\\\u00E9 ꯍABCD', *JSON_TEXTS]
+    texts += ['tab\t "q" \\ / \b\f\r\n\x00\x1f\x7f é \u2028 😀 \\uABCD \\\\u00E9 \uabcdABCD', *JSON_TEXTS]
     causes = [None, *(_skewed(random, [0, None, 999, *range(number)]) for number in range(1, 120))]
     causes += [*range(119, 190), 191, 193, 194, 192, 192, 195]
     return [
         (number, cause, "flow0", random.choice(TIMES), number > 119 or random.random() < 0.4)
         + (random.choice([None, "Stage", "é'"]), texts[number % len(texts)], random.choice([None, "code", "access"]))
-        for number, cause in zip(count(), causes)
+        for number, cause in enumerate(causes)
     ]

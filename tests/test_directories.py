@@ -2,7 +2,7 @@
 
 import hashlib
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -111,17 +111,19 @@ def test_a_fault_of_the_storage_is_not_blamed_on_the_file():
 
 def test_csv_files_are_judged_in_place_with_sparks_options(spark, tmp_path):
     good = b'id;day;note\n1;31/12/2023;"two\nlines"\n'
-    files = {"a+b %41/ñ.csv": good, "late.csv": good + b"2;31/13/2023;x\n", "short.csv": good + b"3\n", "empty.csv": b""}
-    files |= {"_hidden/x.csv": good, "x:y.csv": good, "x.CSV": good}
+    files = {"a+b %41/ñ.csv": good, "late.csv": good + b"2;31/13/2023;x\n", "short.csv": good + b"3\n"}
+    files |= {"empty.csv": b"", "_hidden/x.csv": good, "x:y.csv": good, "x.CSV": good}
     raw = put(put(tmp_path / "raw", files), {"old.csv": good}, OLD)
     options = {"header": "true", "sep": ";", "dateFormat": "dd/MM/yyyy", "multiLine": "true", "mode": "FAILFAST"}
     csv = CsvFolderFormat(as_struct("id int, day date, note string"), raw, options)
 
-    assert_rows(ingest_directory(spark, csv, f"{tmp_path}/out"), [("a+b %41/ñ.csv", 1, OLD.date().replace(2023, 12, 31), "two\nlines")])
+    loaded = ingest_directory(spark, csv, f"{tmp_path}/out")
+    assert_rows(loaded, [("a+b %41/ñ.csv", 1, date(2023, 12, 31), "two\nlines")])
     assert_rows(
         csv.check(list_files(spark, raw)).select("file_path", "message", "n_records", "n_bad"),
         [
-            *((name, None, n_records, 0) for name, n_records in [("a+b %41/ñ.csv", 1), ("old.csv", 1), ("empty.csv", 0)]),
+            *((name, None, 1, 0) for name in ("a+b %41/ñ.csv", "old.csv")),
+            ("empty.csv", None, 0, 0),
             *((name, "Schema does not match", 2, 1) for name in ("late.csv", "short.csv")),
             *((name, "Error while reading file", None, None) for name in ("_hidden/x.csv", "x:y.csv")),
             ("x.CSV", "They are not CSV files", None, None),
@@ -140,6 +142,7 @@ def test_more_files_need_no_more_jobs(spark, tmp_path):
     def n_jobs(n_files):
         contents = [parquet_bytes({"id": pa.int64()}, [{"id": 1}]), b"PAR1"]
         raw = put(tmp_path / str(n_files), {f"{n}.parquet": contents[n % 2] for n in range(n_files)})
-        return count_jobs(spark, lambda: ingest_directory(spark, ParquetFormat(as_struct("id long"), raw), f"{raw}-out"))
+        parquet = ParquetFormat(as_struct("id long"), raw)
+        return count_jobs(spark, lambda: ingest_directory(spark, parquet, f"{raw}-out"))
 
     assert n_jobs(1000) <= n_jobs(10) + 1

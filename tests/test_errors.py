@@ -36,7 +36,8 @@ def test_chains_are_encoded_as_the_json_module_would(spark, lake):
 
 
 def mutated_texts(n_texts):
-    random, pieces = Random(0), [*'{}[]",:\\ \n\t\x0b\x00/#*-+.0e\'é😀﻿', "null", "NaN", '"message"', "\\u00e9", ""]
+    random = Random(0)
+    pieces = [*'{}[]",:\\ \n\t\x0b\x00/#*-+.0e\'é😀\ufeff', "null", "NaN", '"message"', "\\u00e9", ""]
     for _ in range(n_texts):
         text = random.choice(JSON_TEXTS)
         for _ in range(random.randrange(3)):

@@ -72,8 +72,8 @@ def test_forecast_beats_the_median_and_is_repeatable(spark, sample_lake):
 
 def test_every_later_error_gets_a_class(spark, lake):
     later = [(row["error_id"],) for row in foreign_errors(lake) if row["raised_at"] >= TRAINING_END]
-    predicted = errors.error_triage_model(spark, lake).where("predicted_triage IS NOT NULL AND confidence BETWEEN 0 AND 1")
-    assert_rows(predicted.select("error_id"), later)
+    predicted = errors.error_triage_model(spark, lake).where("predicted_triage IS NOT NULL")
+    assert_rows(predicted.where("confidence BETWEEN 0 AND 1").select("error_id"), later)
 
 
 def test_triage_beats_the_commonest_class_without_seeing_later_labels(spark, sample_lake, tmp_path):
@@ -90,13 +90,9 @@ def test_triage_beats_the_commonest_class_without_seeing_later_labels(spark, sam
 
 def test_models_learn_from_one_row_and_predict_null_from_none(spark, tmp_path):
     before = TRAINING_END.replace(day=1)
-    lake = write_lake(
-        tmp_path,
-        {
-            "run_log": [(1, "a", {"rowsRead": 5}, None, 0, 2.0, before), (2, "b", {"rowsRead": 9}, None, 0, 3.0, TRAINING_END)],
-            "raised_errors": [(n, None, None, at, False, None, None, "code") for n, at in enumerate([before, TRAINING_END])],
-        },
-    )
+    entries = [(1, "a", {"rowsRead": 5}, None, 0, 2.0, before), (2, "b", {"rowsRead": 9}, None, 0, 3.0, TRAINING_END)]
+    raised = [(number, None, None, at, False, None, None, "code") for number, at in enumerate([before, TRAINING_END])]
+    lake = write_lake(tmp_path, {"run_log": entries, "raised_errors": raised})
     assert math.isclose(runs.run_duration_forecast(spark, lake).first().predicted_s, 2.0, rel_tol=0.01)
     assert_rows(errors.error_triage_model(spark, lake), [(1, "code", 1.0)])
     assert_rows(runs.run_duration_forecast(spark, lake, before), [(1, "a", 2.0, None), (2, "b", 3.0, None)])

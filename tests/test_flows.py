@@ -70,7 +70,11 @@ def test_a_run_goes_on_after_failures_and_returns_only_its_own_entries(flow, log
     entries = run_flows(flows, log)
     assert_rows(
         run_summary(entries).select("entity", "status", "stage_error", "num_rows"),
-        [("broken", "failed", "Error during extract stage", None), ("empty", "failed", None, None), ("numbers", "ok", None, 100)],
+        [
+            ("broken", "failed", "Error during extract stage", None),
+            ("empty", "failed", None, None),
+            ("numbers", "ok", None, 100),
+        ],
     )
     assert_rows(flat_report(entries).select("position", "entity"), [(1, "broken"), (2, "empty"), (3, "numbers")])
     assert log.read().count() == 6
@@ -98,7 +102,8 @@ def test_only_the_named_copies_run(spark, lake, tmp_path):
     sizes = {name: len(records_of(lake, name)) for name in ("messages", "table_rows")}
     expected = [(name, "ok", name == "messages", size) for name, size in sizes.items()]
     assert_rows(summary.where("duration_s >= 0").drop("duration_s"), expected)
-    assert {folder.name: spark.read.parquet(str(folder)).count() for folder in (tmp_path / "trusted").iterdir()} == sizes
+    written = (tmp_path / "trusted").iterdir()
+    assert {folder.name: spark.read.parquet(str(folder)).count() for folder in written} == sizes
 
 
 def test_nothing_starts_without_settings(spark, awkward_lake, tmp_path, monkeypatch):

@@ -29,7 +29,8 @@ def test_csv_options_and_types(spark):
     schema = as_struct("small tinyint, price decimal(4,2), ratio double, flag boolean, at timestamp_ntz, note string")
     csv = CsvFormat(schema, delimiter="|", quote="'", header=False, encoding="ISO-8859-1")
     lines = ["-128|12.5|1e3|TRUE|2024-05-01T10:00:00.5|'a|''ñ'''", "128|||||", "|100||||", "||1,5|||", "|||yes||"]
-    records = csv.read_records(landed(spark, {"a.csv": "\n".join(lines).encode("latin-1")})).orderBy("line_no").collect()
+    files = landed(spark, {"a.csv": "\n".join(lines).encode("latin-1")})
+    records = csv.read_records(files).orderBy("line_no").collect()
     assert [record.reason for record in records] == [None, "small", "price", "ratio", "flag"]
     expected = [-128, Decimal("12.50"), 1000.0, True, datetime(2024, 5, 1, 10, 0, 0, 500_000), "a|'ñ'"]
     assert [records[0][name] for name in schema.names] == expected
@@ -68,7 +69,12 @@ def test_a_quarantined_file_is_left_out_until_it_is_sent_again(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [landing.csv_validation_report, landing.csv_validated_load, landing.parquet_validation, landing.parquet_declared_read],
+    [
+        landing.csv_validation_report,
+        landing.csv_validated_load,
+        landing.parquet_validation,
+        landing.parquet_declared_read,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_the_run_entry_reports_just_the_quarantined_files(spark, awkward_lake, tmp_path, job):

@@ -17,7 +17,7 @@ def recent_valid(lake):
 
 
 def judged_files(spark, lake):
-    """Yield ``(file_format, file, is_invalid)`` for both folders. The CSV verdicts are checked against SQL elsewhere."""
+    """Yield ``(file_format, file, is_invalid)`` for both folders; other tests vouch for the CSV verdicts."""
     csv_verdicts = dict(landing.csv_validation(spark, lake).select("file_path", "message").collect())
     for file in records_of(lake, "csv_files"):
         if file["file_path"] in csv_verdicts:
@@ -55,7 +55,8 @@ def test_ingest_and_merge(spark, lake, tmp_path):
     for file in sorted(recent_valid(lake), key=lambda file: (file.updated_at, file.file_path)):
         source |= {row["comunicacion_id"]: (*(row[name] for name in DECLARED), file.updated_at) for row in file.rows()}
     table = {row["comunicacion_id"]: tuple(row.values()) for row in records_of(lake, "trusted_messages")}
-    table |= {key: row for key, row in source.items() if key is not None and (key not in table or row[4] > table[key][4])}
+    source.pop(None, None)
+    table |= {key: row for key, row in source.items() if key not in table or row[4] > table[key][4]}
     for _ in range(2):
         assert_rows(landing.parquet_ingest_and_merge(spark, lake, str(tmp_path)), table.values())
 
@@ -70,6 +71,9 @@ def test_declared_read_tolerates_drift(spark, lake):
             expected += [(file.file_path, *(row.get(found.get(name)) for name in DECLARED)) for row in rows or []]
     assert_rows(landing.parquet_declared_read(spark, lake), expected)
 
+    quarantined = {file.file_path for file in landed_parquet(lake) if file.verdict()}
+    assert_rows(landing.recover_quarantined_rows(spark, lake), [row for row in expected if row[0] in quarantined])
+
 
 def test_footer_scan(spark, lake):
     expected = [

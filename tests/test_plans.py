@@ -25,7 +25,8 @@ REPORTS = [
 
 @pytest.mark.parametrize("job", REPORTS, ids=lambda job: job.__name__)
 def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward_lake, as_if_large, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|Exchange SinglePartition", executed_plan(job(spark, awkward_lake)))
+    plan = executed_plan(job(spark, awkward_lake))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Exchange SinglePartition", plan)
 
 
 @pytest.mark.parametrize("file_format", LANDED_FORMATS, ids=lambda file_format: file_format.name)

@@ -18,9 +18,9 @@ def versions_by_table(lake):
 
 def test_field_catalog(spark, lake):
     expected = [
-        (table, version, ".".join(names), len(names), data_type if isinstance(data_type, str) else data_type[0], nullable)
+        (table, version, ".".join(names), len(names), kind if isinstance(kind, str) else kind[0], nullable)
         for table, (*_, (version, schema)) in versions_by_table(lake).items()
-        for names, data_type, nullable, _ in all_fields(schema)
+        for names, kind, nullable, _ in all_fields(schema)
     ]
     assert_rows(lake_tables.schema_field_catalog(spark, lake), expected)
 

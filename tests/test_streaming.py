@@ -55,6 +55,16 @@ def test_deliveries_and_replays_do_not_change_the_result(spark, awkward_lake, tm
         assert_rows(kept.drop("checked_at"), kept_at_once.drop("checked_at").collect())
 
 
+@pytest.mark.parametrize("job", [jobs.stream_dedup_messages, jobs.stream_run_failures_hourly])
+def test_a_delivery_that_is_sent_again_adds_nothing(spark, tmp_path, job):
+    source = SOURCE_OF_JOB[job]
+    rows = lakes.awkward_tables()[source]
+    lake = lakes.write_lake(tmp_path / "lake", {source: rows})
+    first = job(spark, lake, f"{tmp_path}/out").collect()
+    lakes.append_rows(Path(lake), source, rows)
+    assert_rows(job(spark, lake, f"{tmp_path}/out"), first)
+
+
 def test_scheduled_runs_load_only_new_files(spark, tmp_path):
     rows, raw = lakes.awkward_tables()["messages"], table_path(str(tmp_path), "messages")
     for load_run, delivery in enumerate([rows[:10], rows[10:30]], start=1):

@@ -4,5 +4,32 @@ import sys
 
 from pyspark import cloudpickle
 
+from weirhouse.operators.flows import Flow, FlowError, resume_flows, run_flow, run_flows
+from weirhouse.operators.ingestion import Ingestion, Validation
+from weirhouse.operators.quarantine import Quarantine
+from weirhouse.operators.stored_tables import StoredTable
+from weirhouse.sources.csv_files import CsvFormat
+from weirhouse.sources.csv_folders import CsvFolderFormat
+from weirhouse.sources.parquet_files import DriftingParquetFormat, ParquetFormat
+from weirhouse.sources.run_log import Outcome, RunLog
+
+__all__ = [
+    "CsvFolderFormat",
+    "CsvFormat",
+    "DriftingParquetFormat",
+    "Flow",
+    "FlowError",
+    "Ingestion",
+    "Outcome",
+    "ParquetFormat",
+    "Quarantine",
+    "RunLog",
+    "StoredTable",
+    "Validation",
+    "resume_flows",
+    "run_flow",
+    "run_flows",
+]
+
 # Task-side helpers travel with the task, so executors need pyarrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

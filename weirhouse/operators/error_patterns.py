@@ -58,9 +58,9 @@ def _variable_places(wordings: DataFrame) -> DataFrame:
     places = (
         wordings.select("example_id", hashes.alias("hashes"))
         .where(F.size("hashes") >= _LEAST_WORDS)
-        .withColumn("of_all", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda so_far, one: so_far.bitwiseXOR(one)))
+        .withColumn("of_all", F.expr("aggregate(hashes, 0L, (so_far, one) -> so_far ^ one)"))
         .select("example_id", "of_all", F.posexplode("hashes").alias("place", "own"))
-        .select("example_id", "place", F.col("of_all").bitwiseXOR(F.col("own")).alias("of_others"))
+        .select("example_id", "place", F.expr("of_all ^ own").alias("of_others"))
     )
     shared = with_group_totals(
         places,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions import paths
 from weirhouse.functions.errors import INVALID_SOURCE, has_failed
 from weirhouse.operators.groups import join_summary, with_group_totals
-from weirhouse.operators.listings import current_objects, data_objects, listed_uri
+from weirhouse.operators.listings import current_objects, data_objects, listed_uri, usage_by_parent
 from weirhouse.operators.timelines import Timeline, following, sum_after
 from weirhouse.sources.workspace import checkpoint
 
@@ -84,6 +84,18 @@ def input_sizes(flows: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def outside_all_flows(flows: DataFrame, listing: DataFrame) -> DataFrame:
+    """Return the folders with data that lie under no input, output or error folder of any flow."""
+    place = ["bucket_name", "parent"]
+    claimed = path_parts(flows).where("is_valid").selectExpr("bucket_name", "concat(object_key, '/') AS enclosing")
+    folders, _ = checkpoint(usage_by_parent(listing))
+    candidates = folders.select(*place, F.explode(paths.enclosing_folders(F.col("parent"))).alias("enclosing"))
+    owned = join_summary(candidates, claimed.distinct(), ["bucket_name", "enclosing"], "left_semi")
+    return folders.join(owned, place, "left_anti").select(
+        "bucket_name", F.col("parent").alias("folder"), "n_objects", "total_bytes", "newest_at"
+    )
+
+
 def select_inputs(flows: DataFrame, listing: DataFrame, today: date) -> DataFrame:
     """Return each flow's data objects within its own look-back, flagging those with a wrong extension."""
     age_days = F.datediff(F.lit(today), F.col("updated_at").cast("date"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse.functions.errors import NO_ERRORS, STAGE_MESSAGES
 from weirhouse.sources.run_log import Outcome, RunLog, new_run_id
@@ -19,8 +19,8 @@ logger = logging.getLogger(__name__)
 
 Extract = Callable[[SparkSession], DataFrame]
 Transform = Callable[[DataFrame], DataFrame]
-# A load writes the rows and may tell how it went. Given a stream it may instead return a writer, to be started.
-Load = Callable[[DataFrame], Outcome | DataStreamWriter | None]
+# A load writes the rows and may tell how it went. Given a stream it may instead return a writer or a query.
+Load = Callable[[DataFrame], Outcome | DataStreamWriter | StreamingQuery | None]
 
 
 @dataclass(frozen=True)
@@ -67,10 +67,9 @@ def run_flow(flow: Flow, log: RunLog, run_id: int | None = None) -> Outcome:
             rows = apply_transforms(rows, flow.transforms)
         with _stage(flow, "load"):
             result = flow.load(rows)
-        if isinstance(result, DataStreamWriter):
-            with _stage(flow, "stream"):
-                result = run_to_end(result)
-        outcome, execution_error = result if isinstance(result, Outcome) else outcome, NO_ERRORS
+        with _stage(flow, "stream"):
+            outcome = _finish(result)
+        execution_error = NO_ERRORS
         return outcome
     except FlowError as error:
         execution_error = str(error)
@@ -121,6 +120,15 @@ def apply_transforms(rows: DataFrame, transforms: Sequence[Transform]) -> DataFr
     return rows
 
 
+def _finish(result: object) -> Outcome:
+    """Turn what a load has returned into its outcome, waiting for the stream if it is one."""
+    if isinstance(result, DataStreamWriter):
+        result = result.start()
+    if isinstance(result, StreamingQuery):
+        return run_to_end(result)
+    return result if isinstance(result, Outcome) else Outcome()
+
+
 def _require_table(result: object) -> DataFrame:
     if not isinstance(result, DataFrame):
         raise TypeError(f"The stage must return a DataFrame, not {type(result).__name__}")

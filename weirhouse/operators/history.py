@@ -93,6 +93,18 @@ def operation_metrics(history: DataFrame, table_rows: DataFrame) -> DataFrame:
     return metrics.join(sizes, "table_id", "left").fillna(0, "num_rows")
 
 
+def entry_counts(history: DataFrame, rows: DataFrame) -> dict[str, int | None]:
+    """Return the counts for the run entry of a load that has just changed one table, from its history and rows."""
+    last = last_operation_metrics(newest_commits(history)).first()
+    if last is None:
+        counts = {}
+    elif last.last_operation == "MERGE":
+        counts = {"numRowsUpdated": last.num_rows_updated, "numRowsInserted": last.num_rows_inserted}
+    else:
+        counts = {"numOutputRows": last.num_output_rows, "numDeletedRows": last.num_deleted_rows}
+    return {**counts, "numRows": rows.count()}
+
+
 def metrics_after_each_commit(history: DataFrame) -> DataFrame:
     """Return for every data commit the metrics that were current right after it."""
     commits = _data_commits(history).select(
@@ -119,6 +131,7 @@ def longest_unchanged(history: DataFrame, flows: DataFrame, n_tables: int) -> Da
     last_changes = newest_commits(history).select("table_id", "commit.committed_at", "commit.operation")
     order = ["committed_at", "table_id"]
     stalest = last_changes.join(loaders, "table_id", "left").orderBy(*order).limit(n_tables)
+    # The window sees only the rows that the limit has left.
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     return stalest.select(position, "table_id", "entity", F.col("operation").alias("last_operation"), "committed_at")
 

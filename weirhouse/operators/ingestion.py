@@ -107,13 +107,20 @@ class Validation:
         return Outcome({"filesChecked": written["rows"], "filesRejected": n_invalid}, data_error)
 
 
-def sweep(files: DataFrame, file_format: FileFormat, quarantine: Quarantine) -> Outcome:
-    """Check the data files that are not in the quarantine yet, and add the invalid ones to it."""
-    candidates = quarantine.leave_out(data_files(files), file_format.name)
+def _quarantine_invalid(candidates: DataFrame, file_format: FileFormat, quarantine: Quarantine) -> Outcome:
     rejected, counts = quarantine.keep(file_format.check(candidates), file_format.name)
     return Outcome(counts, report_text(rejected, counts["filesRejected"], quarantine))
 
 
+def sweep(file_format: FileFormat, quarantine: Quarantine) -> BatchLoad:
+    """Return a load for landed files that only adds the invalid ones to the quarantine, unless they are there."""
+
+    def load(files: DataFrame) -> Outcome:
+        return _quarantine_invalid(quarantine.leave_out(data_files(files), file_format.name), file_format, quarantine)
+
+    return load
+
+
 @dataclass(frozen=True)
 class Ingestion:
     """A load for landed files that quarantines the invalid ones and hands the records of the others to ``load``."""
@@ -126,7 +133,7 @@ class Ingestion:
         candidates = self.quarantine.leave_out(data_files(files), self.file_format.name)
         # Reading vouches for each file by itself, so the load need not wait for the quarantine.
         steps = [
-            partial(sweep, files, self.file_format, self.quarantine),
+            partial(_quarantine_invalid, candidates, self.file_format, self.quarantine),
             lambda: self.load(self.file_format.read_valid(candidates)),
         ]
         swept, loaded = run_together(files.sparkSession, steps)

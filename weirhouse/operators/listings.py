@@ -33,12 +33,9 @@ def changed_since(listing: DataFrame, today: date, days_back: int) -> DataFrame:
     return recent.select("bucket_name", "object_name", listed_uri().alias("uri"), "size_bytes", "updated_at")
 
 
-def usage_by_folder(listing: DataFrame) -> DataFrame:
-    """Return the objects, bytes and newest change under every folder, at any depth.
-
-    Objects are first summed in their own folder, so only those sums are repeated for the folders above.
-    """
-    direct = (
+def usage_by_parent(listing: DataFrame) -> DataFrame:
+    """Return the objects, bytes and newest change directly in each ``parent`` folder."""
+    return (
         data_objects(listing)
         .groupBy("bucket_name", paths.parent_folder(F.col("object_name")).alias("parent"))
         .agg(
@@ -48,9 +45,17 @@ def usage_by_folder(listing: DataFrame) -> DataFrame:
             F.max("updated_at").alias("newest_at"),
         )
     )
+
+
+def usage_by_folder(listing: DataFrame) -> DataFrame:
+    """Return the objects, bytes and newest change under every folder, at any depth.
+
+    Objects are first summed in their own folder, so only those sums are repeated for the folders above.
+    """
     sums = (F.sum(name).alias(name) for name in ("n_objects", "n_empty", "total_bytes"))
     return (
-        direct.withColumn("folder", F.explode(paths.enclosing_folders(F.col("parent"))))
+        usage_by_parent(listing)
+        .withColumn("folder", F.explode(paths.enclosing_folders(F.col("parent"))))
         .groupBy("bucket_name", "folder", paths.folder_depth(F.col("folder")).alias("depth"))
         .agg(*sums, F.max("newest_at").alias("newest_at"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import instant, utc_now
+from weirhouse.operators.groups import can_broadcast
 from weirhouse.sources.storage import exists, read_folder, write_folder
 
 _SCHEMA = """file_path string, updated_at timestamp_ntz, reason string, checked_at timestamp_ntz, size_bytes bigint,
@@ -14,9 +15,6 @@ _SCHEMA = """file_path string, updated_at timestamp_ntz, reason string, checked_
 # A file that is sent again under the same path has a new change time, and is then checked again.
 _IDENTITY = ["file_path", "updated_at"]
 
-_BROADCAST_BYTES = 64 * 1024**2
-_ROW_OVERHEAD_BYTES = 64
-
 
 @dataclass(frozen=True)
 class Quarantine:
@@ -43,9 +41,7 @@ class Quarantine:
         if not exists(self.spark, self._folder(file_format)):
             return files
         kept = self._entries(file_format).select(*_IDENTITY)
-        # Spark would judge the size by the files, which hold the bytes too, and shuffle the input needlessly.
-        size = kept.agg(F.sum(F.octet_length("file_path") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        return files.join(F.broadcast(kept) if size <= _BROADCAST_BYTES else kept, _IDENTITY, "left_anti")
+        return files.join(F.broadcast(kept) if can_broadcast(kept) else kept, _IDENTITY, "left_anti")
 
     def among(self, listed: DataFrame, file_format: str) -> DataFrame:
         """Keep the quarantined files of a listing."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import utc_now
-from weirhouse.operators.groups import newest_per_key
+from weirhouse.operators.groups import can_broadcast, newest_per_key
 from weirhouse.sources.storage import Schema, as_struct, exists, read_folder, read_record, write_folder, write_record
 from weirhouse.sources.tables import SCHEMAS
 
@@ -46,6 +46,7 @@ class StoredTable:
     """The table at ``path``. To be merged into it needs a ``key``, and the ``order`` that tells the newer row.
 
     A merge writes only the rows that it changes. After ``max_merges`` of them the table is rewritten as one folder.
+    From ``large_rows`` on, a merge first looks whether its source is small, to spare the table's keys a shuffle.
     """
 
     spark: SparkSession
@@ -55,6 +56,7 @@ class StoredTable:
     order: Sequence[str] = ()
     table_id: int = 0
     max_merges: int = 24
+    large_rows: int = 20_000_000
 
     def read(self) -> DataFrame:
         """Return the current rows; a table that was never written is empty."""
@@ -111,7 +113,10 @@ class StoredTable:
             previous = self.compact()
 
         folders = previous.folders if previous else []
-        changes = self._changes(source, tie_break, self._scan(folders))
+        stored, source_keys = self._scan(folders), source.select(*self.key)
+        if previous and previous.count("numRows") >= self.large_rows and can_broadcast(source_keys):
+            stored = stored.join(F.broadcast(source_keys), list(self.key), "left_semi")
+        changes = self._changes(source, tie_break, stored)
         folder, written = self._write(changes, measures={"inserted": F.count_if("_is_new")}, drop=["_is_new"])
         # Only now: a stream saves its state as its rows are computed, so even a replay has to compute them.
         if is_replay and not written["rows"]:

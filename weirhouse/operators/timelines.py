@@ -110,8 +110,9 @@ class Timeline:
         Hot keys lose their copies here, as no range could split them; the others keep them until ``distinct``.
         """
         is_hot = find_hot_keys(rows if like is None else like, key)
+        ordinary = rows if is_hot is None else rows.where(~is_hot)
         # Shuffled and sorted here, or else the values that scans derive would be shuffled along with the rows.
-        ordinary = (rows if is_hot is None else rows.where(~is_hot)).repartition(*key).sortWithinPartitions(*key, *order)
+        ordinary = ordinary.repartition(*key).sortWithinPartitions(*key, *order)
         if is_hot is None:
             return cls(key, order, ordinary)
         hot_rows = rows.where(is_hot).distinct()

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.binding import let
 from weirhouse.functions.error_wording import error_wording
+from weirhouse.sources.workspace import checkpoint
 
-# Terms are hashed, so the size of the model does not depend on the number of errors.
+# Terms are hashed, so the model, which every task gets, has at most this many weights for this many classes.
 _N_FEATURES = 2**15
+_MAX_CLASSES = 500
 # Small, because nearly all features never occur and would otherwise outweigh those that do.
 _SMOOTHING = 0.02
 
@@ -32,14 +34,19 @@ def fit_triage(labelled: DataFrame) -> PipelineModel | None:
     Naive Bayes only counts. It needs one aggregation rather than many passes, shrugs off some wrong labels, and
     gives the same model however the rows are partitioned.
     """
-    if labelled.isEmpty():
+    examples, counts = checkpoint(
+        labelled.select("triage", _terms(F.col("error_text")).alias("terms")), classes=F.approx_count_distinct("triage")
+    )
+    if not counts["rows"]:
         return None
+    if counts["classes"] > _MAX_CLASSES:
+        raise ValueError(f"About {counts['classes']} different labels are too many to be classes")
     stages = [
         StringIndexer(inputCol="triage", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
     ]
-    return Pipeline(stages=stages).fit(labelled.withColumn("terms", _terms(F.col("error_text"))))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict_triage(model: PipelineModel | None, errors: DataFrame) -> DataFrame:

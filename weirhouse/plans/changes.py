@@ -77,7 +77,8 @@ def delete_expired_rows(
     before, is_expired = table.read(), F.col("loaded_at") < instant(keep_from)
     table.delete(is_expired)
     n_deleted = F.count_if(is_expired)
-    return before.groupBy("table_id").agg(n_deleted.alias("num_deleted_rows"), (F.count("*") - n_deleted).alias("num_rows"))
+    n_left = F.count("*") - n_deleted
+    return before.groupBy("table_id").agg(n_deleted.alias("num_deleted_rows"), n_left.alias("num_rows"))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

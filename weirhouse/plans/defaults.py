@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql.types import ArrayType, DecimalType, StructType
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StructField, StructType
 
 from weirhouse.sources.csv_files import CsvFormat
 from weirhouse.sources.parquet_files import ParquetFormat
@@ -19,9 +19,13 @@ TRAINING_END = datetime(2024, 5, 10)
 DESCRIPTION = "Holis"
 
 MESSAGE_SCHEMA = (
-    StructType().add("comunicacion_id", "string").add("user_id", "string").add("fecha", "string").add("estado", "string")
+    StructType()
+    .add("comunicacion_id", "string")
+    .add("user_id", "string")
+    .add("fecha", "string")
+    .add("estado", "string")
 )
-RECORD_SCHEMA = StructType([*StructType().add("record_id", "long"), *MESSAGE_SCHEMA]).add("received_at", "timestamp_ntz")
+RECORD_SCHEMA = StructType([StructField("record_id", LongType()), *MESSAGE_SCHEMA]).add("received_at", "timestamp_ntz")
 
 LANDED_CSV = CsvFormat(
     StructType()

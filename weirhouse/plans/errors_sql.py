@@ -52,6 +52,7 @@ WITH RECURSIVE links AS (SELECT DISTINCT error_id, cause_id, error_text FROM rai
     UNION ALL
     SELECT l.error_id, root_id, root_text, depth + 1, cause_lost FROM trees t JOIN links l ON l.cause_id = t.error_id
 )
-SELECT error_id, root_id, root_text, depth, cause_lost, nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS n_in_tree
+SELECT error_id, root_id, root_text, depth, cause_lost,
+       nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS n_in_tree
 FROM links LEFT JOIN trees USING (error_id)
 """

@@ -119,10 +119,11 @@ def append_reshaped_messages(
     feed, is_early = read_table(spark, data_dir, "messages"), F.col("received_at") < instant(cutover)
     early, late = (feed.where(period).select(*MESSAGE_SCHEMA.names) for period in (is_early, ~is_early))
     added = [add_constant("fecha_actualizacion", run_time.date()), add_constant("descripcion", "Prueba")]
+    reshaping = [drop_columns("user_id"), *added]
 
     log = RunLog(spark, folders.run_log)
     run_flow(Flow("messages", lambda _: early, load=write_to(folders.trusted)), log)
-    run_flow(Flow("messages", lambda _: late, [drop_columns("user_id"), *added], write_to(folders.trusted, "append")), log)
+    run_flow(Flow("messages", lambda _: late, reshaping, write_to(folders.trusted, "append")), log)
     return read_folder(spark, folders.trusted, apply_transforms(early, added).schema)
 
 

@@ -13,6 +13,7 @@ from weirhouse.operators.flows import Flow, Load, Transform, run_flow
 from weirhouse.operators.ingestion import Ingestion, TolerantIngestion, Validation
 from weirhouse.operators.loads import merge_into, write_to
 from weirhouse.operators.quarantine import Quarantine
+from weirhouse.operators.transforms import keep_rows
 from weirhouse.plans.changes import trusted_messages_table
 from weirhouse.plans.defaults import DAYS_BACK, LANDED_CSV, LANDED_FORMATS, LANDED_PARQUET, MESSAGE_SCHEMA, TODAY
 from weirhouse.session import run_together, spread
@@ -152,16 +153,28 @@ def csv_first_record_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the invalid files of both landing folders; return what is kept, with a checksum of its bytes."""
-    quarantine = Quarantine(spark, JobFolders.under(spark, output_dir).errors)
-    sweeps = [
-        partial(ingestion.sweep, spread(_landed(spark, data_dir, file_format)), file_format, quarantine)
-        for file_format in LANDED_FORMATS
-    ]
+    folders = JobFolders.under(spark, output_dir)
+    quarantine = Quarantine(spark, folders.errors)
+    sweeps = [partial(_run, spark, data_dir, folders, one, ingestion.sweep(one, quarantine)) for one in LANDED_FORMATS]
     run_together(spark, sweeps)
     sha256 = F.sha2("file_bytes", 256).alias("sha256")
     return quarantine.files().select("file_format", "file_path", "size_bytes", sha256, "reason")
 
 
+def recover_quarantined_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the declared columns of those quarantined Parquet files in which they are intact, and return them.
+
+    Many files are rejected for a drift or for damage in columns that the message tables do not need.
+    """
+    folders, tolerant = JobFolders.under(spark, output_dir), DriftingParquetFormat(MESSAGE_SCHEMA)
+    quarantine, schema = Quarantine(spark, folders.errors), loaded_schema(tolerant)
+    _run(spark, data_dir, folders, LANDED_PARQUET, ingestion.sweep(LANDED_PARQUET, quarantine))
+    transforms = [keep_rows(F.col("file_format") == tolerant.name), tolerant.read_valid]
+    load = write_to(folders.recovered, columns=schema.names)
+    run_flow(Flow("quarantine", lambda _: quarantine.files(), transforms, load), RunLog(spark, folders.run_log))
+    return read_folder(spark, folders.recovered, schema)
+
+
 def landing_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return per format and day how many files and bytes landed, and how many of them were invalid."""
     return ingestion.by_format(

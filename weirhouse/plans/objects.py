@@ -39,6 +39,11 @@ def prefix_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_inputs.input_sizes(*read_tables(spark, data_dir, "flows", "object_listing"))
 
 
+def unclaimed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the folders whose data no flow reads or writes: deliveries to a wrong path, or leftovers."""
+    return flow_inputs.outside_all_flows(*read_tables(spark, data_dir, "flows", "object_listing"))
+
+
 def flow_input_selection(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Return the objects that each flow has to process today, flagging those with a wrong extension."""
     return flow_inputs.select_inputs(*read_tables(spark, data_dir, "flows", "object_listing"), today)

@@ -20,8 +20,8 @@ FROM objects WHERE is_data AND updated_at >= TIMESTAMP '2024-05-25'
 """
 
 FOLDER_USAGE = f"""{_OBJECTS}, levels AS (
-    SELECT *, unnest(range(len(segments))) AS depth FROM (SELECT *, string_split(object_name, '/') AS segments FROM objects)
-    WHERE is_data
+    SELECT *, unnest(range(len(segments))) AS depth
+    FROM (SELECT *, string_split(object_name, '/') AS segments FROM objects) WHERE is_data
 )
 SELECT bucket_name, CASE WHEN depth = 0 THEN '' ELSE array_to_string(segments[1:depth], '/') || '/' END AS folder,
        depth::INTEGER AS depth, count(*) AS n_objects, count(*) FILTER (size_bytes = 0) AS n_empty,
@@ -60,7 +60,8 @@ FROM (SELECT entity, unnest(['raw', 'trusted', 'error']) AS path_role,
 """
 
 INPUT_SIZES = f"""{_OBJECTS}, sizes AS (
-    SELECT entity, count(*) AS n, sum(size_bytes)::BIGINT AS total, max(updated_at) AS newest_at FROM inputs GROUP BY ALL
+    SELECT entity, count(*) AS n, sum(size_bytes)::BIGINT AS total, max(updated_at) AS newest_at
+    FROM inputs GROUP BY ALL
 )
 SELECT entity,
        CASE WHEN regexp_matches(raw_path, {_URI}) THEN NULL
@@ -70,6 +71,16 @@ SELECT entity,
 FROM flows LEFT JOIN sizes USING (entity)
 """
 
+UNCLAIMED_FOLDERS = f"""{_OBJECTS}
+SELECT bucket_name, regexp_extract(object_name, '(?s)^.*/') AS folder, count(*) AS n_objects,
+       sum(size_bytes)::BIGINT AS total_bytes, max(updated_at) AS newest_at
+FROM objects o
+WHERE is_data AND NOT EXISTS (
+    FROM ({PATH_PARTS}) p WHERE p.bucket_name = o.bucket_name AND starts_with(o.object_name, p.object_key || '/')
+)
+GROUP BY ALL
+"""
+
 SELECTED_INPUTS = f"""{_OBJECTS}
 SELECT entity, bucket_name, object_name, size_bytes, NOT ends_with(object_name, '.' || file_format) AS wrong_extension
 FROM inputs WHERE is_data AND DATE '2024-05-30' - updated_at::DATE <= coalesce(days_back, 5)

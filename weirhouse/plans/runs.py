@@ -9,6 +9,7 @@ from weirhouse.functions.times import instant
 from weirhouse.operators import lineage, run_reports
 from weirhouse.operators.durations import DurationModel, timed_runs
 from weirhouse.plans.defaults import TRAINING_END
+from weirhouse.session import spread
 from weirhouse.sources.tables import read_table, read_tables
 from weirhouse.sources.workspace import checkpoint
 
@@ -30,7 +31,7 @@ def flow_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reported_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return a register of every file that a run has ever rejected, from the reports kept in the run log."""
-    return run_reports.bad_file_register(read_table(spark, data_dir, "run_log"))
+    return run_reports.bad_file_register(spread(read_table(spark, data_dir, "run_log")))
 
 
 def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:

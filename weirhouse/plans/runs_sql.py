@@ -86,11 +86,13 @@ QUALIFY batch_id <= previous_batch_id
 """
 
 COUNT_MISMATCHES = f"""{ENTRIES}, both_sides AS (
-    SELECT entity, finished_at::DATE AS load_date, coalesce(operation_metrics['rowsWritten'], 0) AS by_log, 0 AS by_table
+    SELECT entity, finished_at::DATE AS load_date,
+           coalesce(operation_metrics['rowsWritten'], 0) AS by_log, 0 AS by_table
     FROM entries JOIN flows USING (entity)
     UNION ALL
     SELECT entity, committed_at::DATE, 0,
-           CASE WHEN is_merge THEN coalesce(merge_updated, 0) + coalesce(merge_inserted, 0) ELSE coalesce(written, 0) END
+           CASE WHEN is_merge THEN coalesce(merge_updated, 0) + coalesce(merge_inserted, 0)
+                ELSE coalesce(written, 0) END
     FROM ({COMMITS} FROM commits) JOIN flows USING (table_id)
 )
 SELECT entity, load_date, sum(by_log)::BIGINT AS logged_rows, sum(by_table)::BIGINT AS committed_rows,

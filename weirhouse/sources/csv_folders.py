@@ -44,7 +44,7 @@ class CsvFolderFormat:
         records = self._records(files)
         # Stored, so that Spark knows the size of the list and shuffles no records while it can be broadcast.
         valid, _ = store(self._judge(files, records).where("message IS NULL").select("file_path", "updated_at"))
-        origin = ["file_path", F.col("file_updated_at"), F.lit(None).cast("bigint").alias("line_no")]
+        origin = ["file_path", "file_updated_at", F.lit(None).cast("bigint").alias("line_no")]
         return records.join(valid.toDF("file_path", "file_updated_at"), "file_path").select(*origin, *self.schema.names)
 
     def _judge(self, files: DataFrame, records: DataFrame) -> DataFrame:
@@ -60,6 +60,7 @@ class CsvFolderFormat:
     def _records(self, files: DataFrame) -> DataFrame:
         """All records of the ``.csv`` files that are at least as new as the oldest of ``files``."""
         spark, oldest = files.sparkSession, files.agg(F.min("updated_at")).first()[0]
+        changed_since = F.lit(oldest.replace(tzinfo=UTC, microsecond=0) if oldest else None)
         filesystem, root = hadoop_location(spark, self.location)
         n_root_slashes = filesystem.makeQualified(root).toString().rstrip("/").count("/") + 1
         # The reader tells a file by its URI, in which a plus is no blank.
@@ -69,7 +70,7 @@ class CsvFolderFormat:
             .options(**self.options)
             .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_MALFORMED)
             .csv(self.location, recursiveFileLookup=True, pathGlobFilter=f"*.{self.name}")
-            .where(F.col("_metadata.file_modification_time") >= F.lit(oldest and oldest.replace(tzinfo=UTC, microsecond=0)))
+            .where(F.col("_metadata.file_modification_time") >= changed_since)
             .where(~relative.contains(":"))
             .withColumn("file_path", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
         )

@@ -10,7 +10,7 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import batched
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,6 +38,8 @@ _SUBFOLDERS_PER_TASK = 200
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """Return the file system of a path or URI, and the path within it without a final slash."""
+    # Like Spark, take what follows "file:" literally rather than as an escaped URI.
+    location = re.sub(r"\Afile:/+", "/", location)
     if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", location):
         filesystem, path = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))
     else:
@@ -81,8 +83,9 @@ def list_directory(spark: SparkSession, location: str, recursive: bool = True) -
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = (folder for batch in batches for folder in batch.column("folder").to_pylist())
-        for entries in batched(_walk(filesystem, root, folders, budget), _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(entries), _ENTRY)
+        entries = _walk(filesystem, root, folders, budget)
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
     parts, pending = [], spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
     while True:

@@ -55,6 +55,7 @@ class JobFolders:
     trusted: str
     errors: str
     rejected_files: str
+    recovered: str
     verdicts: str
     report: str
     checkpoint: str

@@ -6,7 +6,6 @@ checkpoint and handles only the files that are new.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from weirhouse.functions.errors import execution_error
 from weirhouse.functions.times import month_start
 from weirhouse.operators import history, run_reports
 from weirhouse.operators.flows import Flow, Load, Transform, apply_transforms, run_flow
+from weirhouse.operators.groups import join_summary
 from weirhouse.operators.ingestion import Ingestion, Validation
 from weirhouse.operators.loads import merge_into, write_to
 from weirhouse.operators.quarantine import Quarantine
@@ -158,7 +158,8 @@ def stream_table_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     folders = JobFolders.under(spark, output_dir)
     newest = history.newest_commits(stream_table(spark, data_dir, "table_history"))
     table = StoredTable(spark, folders.report, newest.schema, ["table_id"], order=["commit", "deletion"])
-    _run("table_history", newest, each_batch(loads.merge_batch(table), folders.checkpoint, output_mode="update"), folders)
+    load = each_batch(loads.merge_batch(table), folders.checkpoint, output_mode="update")
+    _run("table_history", newest, load, folders)
     return history.last_operation_metrics(table.read())
 
 
@@ -176,8 +177,11 @@ def stream_run_failures_hourly(spark: SparkSession, data_dir: str, output_dir: s
 
     def recount(batch: MicroBatch) -> Outcome:
         remember(batch)
-        hours = batch.rows.select("hour_start").distinct()
-        touched = read_folder(spark, folders.trusted, entries.schema).join(hours, "hour_start", "left_semi")
+        touched = read_folder(spark, folders.trusted, entries.schema)
+        # Until counts have been stored, every hour is touched.
+        if table.last_commit():
+            hours = batch.rows.select("hour_start").distinct()
+            touched = join_summary(touched.where(batch.covers("hour_start")), hours, ["hour_start"], "left_semi")
         return merge_into(table, replay_key=batch.key)(run_reports.hourly_failures(touched))
 
     _run("run_log", entries, each_batch(recount, folders.checkpoint), folders)

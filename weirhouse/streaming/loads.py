@@ -44,6 +44,12 @@ class MicroBatch:
         """Return this batch's own partition of a table. Overwriting it appends to the table, once."""
         return f"{table}/micro_batch={self.key}"
 
+    def covers(self, column: str) -> Column:
+        """Return the condition that ``column`` lies in this batch's range, by which a scan can skip files."""
+        # As text, because a timestamp that has passed through Python would come back with the machine's zone.
+        bounds = self.rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        return F.col(column).between(*(F.lit(bound).cast(self.rows.schema[column].dataType) for bound in bounds))
+
 
 Handler = Callable[[MicroBatch], Outcome | None]
 
@@ -81,7 +87,7 @@ def each_batch(
                 data_error = outcome.data_error
 
         writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
-        finished = run_to_end(writer.option("checkpointLocation", checkpoint).trigger(**trigger))
+        finished = run_to_end(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
         return Outcome(dict(totals), data_error, finished.batch_id)
 
     return load
@@ -112,9 +118,8 @@ def append_unseen(path: str, key: Sequence[str]) -> Handler:
     def handle(batch: MicroBatch) -> Outcome:
         spark, unseen = batch.rows.sparkSession, batch.rows.distinct()
         if exists(spark, path):
-            lowest, highest = batch.rows.agg(F.min(key[0]), F.max(key[0])).first()
             stored = read_folder(spark, path, batch.rows.select(*key).schema.add("micro_batch", "string"))
-            seen = stored.where((F.col("micro_batch") != batch.key) & F.col(key[0]).between(lowest, highest))
+            seen = stored.where((F.col("micro_batch") != batch.key) & batch.covers(key[0]))
             unseen = unseen.join(seen, list(key), "left_anti")
         return Outcome({"rowsWritten": write_folder(unseen, batch.folder(path))["rows"]})
 

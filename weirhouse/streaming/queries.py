@@ -1,8 +1,8 @@
-"""Starting a streaming query and waiting for it."""
+"""Waiting for a streaming query."""
 
 from collections import Counter
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.sources.run_log import Outcome
 
@@ -13,9 +13,8 @@ OBSERVED_COUNTS = "counts"
 _PROGRESS_INTERVAL_S = 2
 
 
-def run_to_end(writer: DataStreamWriter) -> Outcome:
-    """Start a stream and wait until it stops; report its last micro-batch and the sums of its observed counts."""
-    query = writer.start()
+def run_to_end(query: StreamingQuery) -> Outcome:
+    """Wait until a stream stops; report its last micro-batch and the sums of its observed counts."""
     counts, last_batch_id, has_stopped = Counter(), None, False
     try:
         while not has_stopped:
