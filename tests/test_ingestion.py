@@ -1,6 +1,7 @@
 """Formats, quarantine and reports. The damaged files are made up for these tests."""
 
 import json
+from calendar import monthrange
 from datetime import datetime
 from decimal import Decimal
 
@@ -30,10 +31,27 @@ def test_csv_options_and_types(spark):
     csv = CsvFormat(schema, delimiter="|", quote="'", header=False, encoding="ISO-8859-1")
     lines = ["-128|12.5|1e3|TRUE|2024-05-01T10:00:00.5|'a|''ñ'''", "128|||||", "|100||||", "||1,5|||", "|||yes||"]
     files = landed(spark, {"a.csv": "\n".join(lines).encode("latin-1")})
-    records = csv.read_records(files).orderBy("line_no").collect()
-    assert [record.reason for record in records] == [None, "small", "price", "ratio", "flag"]
-    expected = [-128, Decimal("12.50"), 1000.0, True, datetime(2024, 5, 1, 10, 0, 0, 500_000), "a|'ñ'"]
-    assert [records[0][name] for name in schema.names] == expected
+    faults = [(2, "small"), (3, "price"), (4, "ratio"), (5, "flag")]
+    assert_rows(csv.read_bad(files).select("line_no", "reason"), faults)
+    expected = (-128, Decimal("12.50"), 1000.0, True, datetime(2024, 5, 1, 10, 0, 0, 500_000), "a|'ñ'")
+    assert_rows(csv.read_good(files).select(*schema.names), [expected])
+
+
+def test_the_quick_check_lets_no_impossible_date_through(spark):
+    days = [(year, month, day) for year in (1900, 2024) for month in range(14) for day in range(33)]
+    lines = {day: "{}-{:02}-{:02}".format(*day) for day in days}
+    impossible = [(line,) for (y, m, d), line in lines.items() if not (1 <= m <= 12 and 1 <= d <= monthrange(y, m)[1])]
+    files = landed(spark, {"a.csv": "\n".join(lines.values()).encode()})
+    assert_rows(CsvFormat(as_struct("day date"), header=False).read_bad(files).select("raw_line"), impossible)
+
+
+def test_long_fields_and_wide_records_are_read_whole(spark):
+    note = 'a "quoted", long note ' * 20_000
+    schema = as_struct(", ".join([*(f"n{index} int" for index in range(120)), "note string"]))
+    line = "7," * 120 + '"' + note.replace('"', '""') + '"'
+    files = landed(spark, {"a.csv": line.encode(), "b.csv": line[:-1].encode()})
+    read = CsvFormat(schema, header=False).read_valid(files)
+    assert_rows(read.select("file_path", "n119", "note"), [("a.csv", 7, note)])
 
 
 def test_a_byte_order_mark_is_no_part_of_the_first_record(spark):

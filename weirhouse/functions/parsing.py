@@ -22,6 +22,17 @@ _FORMS = (
     (T.TimestampType, _DATE_TIME + r"(?:Z|[+-][0-9]{2}:[0-9]{2})?"),
 )
 
+# The part of those forms that is always in range. For dates that is every day but February 29.
+_EVERYDAY_FORMS = {
+    T.ByteType(): r"[+-]?[0-9]{1,2}",
+    T.ShortType(): r"[+-]?[0-9]{1,4}",
+    T.IntegerType(): r"[+-]?[0-9]{1,9}",
+    T.LongType(): r"[+-]?[0-9]{1,18}",
+    T.DoubleType(): _DECIMAL,
+    T.BooleanType(): r"true|false",
+    T.DateType(): r"[12][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])",
+}
+
 
 def _cast_if(text: Column, form: str, data_type: T.DataType) -> Column:
     return F.when(text.rlike(rf"\A(?:{form})\z"), text.try_cast(data_type))
@@ -37,6 +48,11 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"Text cannot be read as {data_type.simpleString()}")
 
 
+def everyday_form(data_type: T.DataType) -> str:
+    """Return a pattern that matches only texts which ``parse_as`` accepts, and for common types nearly all of them."""
+    return _EVERYDAY_FORMS.get(data_type, "(?!)")
+
+
 def parse_date(text: Column) -> Column:
     """Return the real date written as ``yyyy-MM-dd``, from year 1 on."""
     return parse_as(text, T.DateType())

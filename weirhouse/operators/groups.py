@@ -12,6 +12,7 @@ HOT_KEY_ROWS_SETTING = "spark.weirhouse.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
 _SALTS_PER_TASK = 4
+_MAX_SALTS = 1024
 
 _BROADCAST_BYTES = 64 * 1024**2
 _ROW_OVERHEAD_BYTES = 64
@@ -36,9 +37,10 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
 
     sample = rows.sample(fraction, seed=0).select(F.xxhash64(*key).alias("digest"))
-    sizes = dict(sample.rollup("digest").count().orderBy(F.desc("count")).limit(n_tasks + 1).collect())
-    threshold = max(sizes.pop(None, 0) / n_tasks, least_rows * fraction)
-    hot = [digest for digest, size in sizes.items() if size > threshold]
+    large = sample.rollup("digest").count().where(F.col("count") > least_rows * fraction)
+    sizes = dict(large.orderBy(F.desc("count")).limit(n_tasks + 1).collect())
+    share = sizes.pop(None, 0) / n_tasks
+    hot = [digest for digest, size in sizes.items() if size > share]
     return F.xxhash64(*key).isin(hot) if hot else None
 
 
@@ -76,7 +78,7 @@ def with_group_totals(
     A window would put each group into one task. Here rows are salted by ``spread_by``, and a group's totals are
     repeated for just the salts that occur in it and joined back by key and salt. Rows with a null key are dropped.
     """
-    n_salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    n_salts = min(_SALTS_PER_TASK * task_count(rows.sparkSession), _MAX_SALTS)
     # Never null, so that Spark derives no filter from it and both uses of the rows can share their shuffles.
     salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)), F.lit(0)))
     aggregates = (total.alias(name) for name, total in totals.items())

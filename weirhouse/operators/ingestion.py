@@ -140,17 +140,6 @@ class Ingestion:
         return Outcome({**swept.counts, **loaded.counts}, swept.data_error)
 
 
-def good_records(files: DataFrame, csv: CsvFormat) -> DataFrame:
-    """Return the typed records that parse, also from files that hold bad ones, with ``file_path`` and ``line_no``."""
-    return csv.read_records(files).where(F.col("reason").isNull()).select("file_path", "line_no", *csv.schema.names)
-
-
-def bad_records(files: DataFrame, csv: CsvFormat) -> DataFrame:
-    """Return ``(file_path, line_no, raw_line, reason)`` for the records that do not parse."""
-    bad = csv.read_records(files).where(F.col("reason").isNotNull())
-    return bad.select("file_path", "line_no", "raw_line", "reason")
-
-
 @dataclass(frozen=True)
 class TolerantIngestion:
     """A load for landed CSV files that judges by record: good ones go to ``trusted`` and bad ones to ``errors``."""
@@ -161,8 +150,8 @@ class TolerantIngestion:
 
     def __call__(self, files: DataFrame) -> Outcome:
         writes = [
-            partial(write_folder, good_records(files, self.csv), self.trusted),
-            partial(write_folder, bad_records(files, self.csv), self.errors),
+            partial(write_folder, self.csv.read_good(files).drop("file_updated_at"), self.trusted),
+            partial(write_folder, self.csv.read_bad(files), self.errors),
         ]
         n_good, n_bad = (written["rows"] for written in run_together(files.sparkSession, writes))
         counts = {"rowsRead": n_good + n_bad, "rowsWritten": n_good, "rowsRejected": n_bad}

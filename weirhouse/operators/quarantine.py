@@ -1,5 +1,6 @@
 """The place where invalid files are kept, so that they can be inspected and later loads leave them out."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,21 +53,21 @@ class Quarantine:
 
         Returns their ``(file_path, message)``, and the numbers ``filesChecked`` and ``filesRejected``.
         """
-        checked_at = instant(utc_now())
         content = ["size_bytes"]
         if "file_bytes" in checked.columns:
             content = [F.length("file_bytes").cast("bigint").alias("size_bytes"), "file_bytes"]
-        entries = checked.select(*_IDENTITY, F.col("message").alias("reason"), checked_at.alias("checked_at"), *content)
+        finding = [F.col("message").alias("reason"), instant(utc_now()).alias("checked_at")]
+        # A folder for each check, so that what a crashed one has left half written is never committed by the next.
+        folder = f"{self._folder(file_format)}/check=c{uuid.uuid4().hex}"
         written = write_folder(
-            entries,
-            self._folder(file_format),
-            mode="append",
+            checked.select(*_IDENTITY, *finding, *content),
+            folder,
+            mode="error",
             measures={"checked": F.count("file_path")},
             keep=F.col("reason").isNotNull(),
         )
-        added = self._entries(file_format).where(F.col("checked_at") == checked_at)
-        counts = {"filesChecked": written["checked"], "filesRejected": written["rows"]}
-        return added.select("file_path", F.col("reason").alias("message")), counts
+        added = read_folder(self.spark, folder, "file_path string, reason string").toDF("file_path", "message")
+        return added, {"filesChecked": written["checked"], "filesRejected": written["rows"]}
 
     def _entries(self, file_format: str) -> DataFrame:
         return self.manifest().where(F.col("file_format") == file_format)

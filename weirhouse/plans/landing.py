@@ -141,8 +141,7 @@ def csv_tolerant_load(spark: SparkSession, data_dir: str, output_dir: str | None
 def csv_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine and return every bad CSV record with its place, text and fault, so that it can be sent again."""
     folders = JobFolders.under(spark, output_dir)
-    find_bad = partial(ingestion.bad_records, csv=LANDED_CSV)
-    _run(spark, data_dir, folders, LANDED_CSV, write_to(folders.errors), [find_bad])
+    _run(spark, data_dir, folders, LANDED_CSV, write_to(folders.errors), [LANDED_CSV.read_bad])
     return read_folder(spark, folders.errors, "file_path string, line_no bigint, raw_line string, reason string")
 
 

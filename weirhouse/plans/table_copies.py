@@ -16,6 +16,7 @@ from weirhouse.streaming.loads import append_stream
 STREAMED_TABLES = ("messages",)
 BATCH_TABLES = ("table_rows", "trusted_messages", "object_listing")
 
+# Selects messages and table_rows: a repeated name runs once, and a miscased or unknown one is ignored.
 DEFAULT_SELECTION = "table_rows,messages,Object_listing,table_rows,refunds"
 
 

@@ -5,9 +5,10 @@ with ``_`` or ``.``, which are just what an inventory has to show. A location is
 ``gs://``, ``s3://`` or ``hdfs://``, or a path that is mounted on every executor.
 """
 
+import math
 import os
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import islice
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from weirhouse.session import task_count
 from weirhouse.sources.workspace import checkpoint
 
 _ENTRY = pa.schema(
@@ -34,6 +34,8 @@ _ENTRY = pa.schema(
 _LANDED_FILE = pa.schema([("file_path", pa.string()), ("updated_at", pa.timestamp("us")), ("file_bytes", pa.binary())])
 _ENTRIES_PER_BATCH = 10_000
 _SUBFOLDERS_PER_TASK = 200
+_FILES_PER_TASK = 2_000
+_BYTES_PER_TASK = 1024**3
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -68,14 +70,8 @@ def _walk(filesystem: fs.FileSystem, root: str, folders: Iterable[str], budget:
                     budget -= 1
 
 
-def list_directory(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
-    """List files and folders as ``(folder, entry_name, is_folder, size_bytes, updated_at)``.
-
-    ``folder`` is the parent's path from ``location`` with a final slash, or empty at the top. Each task goes a
-    short way down from the folders that it is given; those that it does not reach are shared among the tasks of
-    the next job. The result is stored, so it shows the tree as it was during this call. Raises ValueError if
-    ``location`` is not a directory.
-    """
+def _list_tree(spark: SparkSession, location: str, recursive: bool) -> tuple[DataFrame, Counter[str]]:
+    """The entries of a directory, and how many ``files`` and ``bytes`` it holds."""
     filesystem, root = locate(location)
     if filesystem.get_file_info(root or "/").type != fs.FileType.Directory:
         raise ValueError(f"Not a directory: {location}")
@@ -87,25 +83,50 @@ def list_directory(spark: SparkSession, location: str, recursive: bool = True) -
         while some := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
-    parts, pending = [], spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+    measures = {
+        "pending": F.count_if("is_pending"),
+        "files": F.count("size_bytes"),
+        "bytes": F.coalesce(F.sum("size_bytes"), F.lit(0)),
+    }
+    parts, totals = [], Counter()
+    pending = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
     while True:
         listed = pending.mapInArrow(list_folders, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
-        part, counts = checkpoint(listed, pending=F.count_if("is_pending"))
+        part, counts = checkpoint(listed, **measures)
         parts.append(part.drop("is_pending"))
+        totals.update(counts)
         if not recursive or not counts["pending"]:
-            return reduce(DataFrame.unionByName, parts)
+            return reduce(DataFrame.unionByName, parts), totals
         pending = part.where("is_pending").selectExpr("concat(folder, entry_name, '/') AS folder")
-        pending = pending.repartition(min(counts["pending"], task_count(spark)))
+        pending = _share(pending, counts["pending"], counts["pending"] / _SUBFOLDERS_PER_TASK)
+
+
+def _share(rows: DataFrame, n_rows: int, work: float) -> DataFrame:
+    """Deal rows out to as many tasks as there is ``work`` for, and to all cores if there are rows enough."""
+    n_tasks = max(math.ceil(work), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(min(n_tasks, n_rows) or 1)
+
+
+def list_directory(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
+    """List files and folders as ``(folder, entry_name, is_folder, size_bytes, updated_at)``.
+
+    ``folder`` is the parent's path from ``location`` with a final slash, or empty at the top. Each task goes a
+    short way down from the folders that it is given; those that it does not reach are shared among the tasks of
+    the next job. The result is stored, so it shows the tree as it was during this call. Raises ValueError if
+    ``location`` is not a directory.
+    """
+    return _list_tree(spark, location, recursive)[0]
 
 
 def list_files(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
     """List the files under a directory as ``(file_path, size_bytes, updated_at)``, with relative paths.
 
-    The files are shared evenly among the tasks, ready to be opened, even if most of them lie in one folder.
+    The list is partitioned for opening the files: by their number and size, not by its own.
     """
-    entries = list_directory(spark, location, recursive).where("NOT is_folder")
-    files = entries.selectExpr("concat(folder, entry_name) AS file_path", "size_bytes", "updated_at")
-    return files.repartition(task_count(spark), "file_path")
+    entries, totals = _list_tree(spark, location, recursive)
+    path = F.concat("folder", "entry_name").alias("file_path")
+    files = entries.where("size_bytes IS NOT NULL").select(path, "size_bytes", "updated_at")
+    return _share(files, totals["files"], totals["files"] / _FILES_PER_TASK + totals["bytes"] / _BYTES_PER_TASK)
 
 
 def fetch_files(listed: DataFrame, location: str) -> DataFrame:
