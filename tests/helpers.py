@@ -23,7 +23,8 @@ def _comparable(value: Any) -> Any:
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Check that both hold the same rows equally often, in any order."""
-    found, wanted = Counter(map(_comparable, actual.collect())), Counter(map(_comparable, expected))
+    found = Counter(map(_comparable, actual.collect()))
+    wanted = Counter(map(_comparable, expected))
     extra, lacking = list(found - wanted), list(wanted - found)
     assert not extra and not lacking, f"{len(extra)} extra: {extra[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
 

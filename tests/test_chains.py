@@ -32,7 +32,8 @@ def test_downstream_flows_match_a_search_step_by_step(spark, seed, n_folders):
     random, folders = Random(seed), [None, *map(str, range(n_folders))]
     flows = [(f"flow{number}", random.choice(folders), random.choice(folders), number < 4) for number in range(90)]
 
-    reached, distance = {entity: (0, entity) for entity, _, _, is_cause in flows if is_cause}, 0
+    reached = {entity: (0, entity) for entity, _, _, is_cause in flows if is_cause}
+    distance = 0
     while frontier := [flow for flow in flows if flow[0] in reached and reached[flow[0]][0] == distance]:
         distance += 1
         for entity, raw_path, _, _ in flows:

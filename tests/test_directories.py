@@ -19,7 +19,9 @@ from weirhouse.sources.parquet_decoding import BATCH_ROWS, OpenedFile, StorageFa
 from weirhouse.sources.parquet_files import ParquetFormat
 from weirhouse.sources.storage import as_struct
 
-OLD, BOUND, NEW = datetime(2024, 5, 1), datetime(2024, 5, 25), datetime(2024, 5, 29)
+OLD = datetime(2024, 5, 1)
+BOUND = datetime(2024, 5, 25)
+NEW = datetime(2024, 5, 29)
 
 
 def put(root, files, changed_at=NEW):

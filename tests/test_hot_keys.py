@@ -34,8 +34,10 @@ def test_only_keys_above_a_tasks_share_are_hot(rows):
 
 
 def test_scans_equal_plain_windows(rows):
-    value, window = F.col("value"), Window.partitionBy("key").orderBy("time", "id")
-    before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
+    value = F.col("value")
+    window = Window.partitionBy("key").orderBy("time", "id")
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    after = window.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(
         "*",
         F.last(value, ignorenulls=True).over(before),
@@ -52,7 +54,8 @@ def test_scans_equal_plain_windows(rows):
 def test_group_totals_are_salted(rows):
     keyed = rows.fillna(-1, "key")
     totals = {"n": F.count("*"), "lowest": F.min("value")}
-    actual, group = with_group_totals(keyed, ["key"], totals, spread_by=["id"]), Window.partitionBy("key")
+    actual = with_group_totals(keyed, ["key"], totals, spread_by=["id"])
+    group = Window.partitionBy("key")
     assert_rows(actual, keyed.select("*", F.count("*").over(group), F.min("value").over(group)).collect())
     assert largest_share(actual.where(F.col("n") == N_ROWS / 3)) < 0.4
 

@@ -54,7 +54,8 @@ def test_a_refresh_rewrites_only_the_touched_days(spark, tmp_path):
         return record_id, "1", "1", day, "sent", "sms", None, received_at
 
     old = [message(1, "2024-05-01", datetime(2024, 5, 1)), message(2, "2024-05-02", datetime(2024, 5, 2))]
-    lake, output = write_lake(tmp_path / "lake", {"messages": old}), str(tmp_path / "out")
+    lake = write_lake(tmp_path / "lake", {"messages": old})
+    output = str(tmp_path / "out")
     feed.reload_recent_days(spark, lake, output)
     untouched = data_files_in(f"{output}/trusted/fecha=2024-05-01")
 

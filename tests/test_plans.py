@@ -38,6 +38,10 @@ def test_files_are_judged_without_a_shuffle_and_decoded_once(spark, awkward_lake
         assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == (file_format.name == "parquet")
 
 
+def test_schemas_are_parsed_once(spark, awkward_lake):
+    assert executed_plan(lake_tables.schema_evolution(spark, awkward_lake)).count("ArrowEvalPython") == 1
+
+
 def test_the_look_back_reaches_the_scan_which_reads_no_content(spark, awkward_lake):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(landing.recent_local_files(spark, awkward_lake))

@@ -49,7 +49,9 @@ def test_a_move_survives_a_loss_right_after_an_original_is_gone(spark, tmp_path)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    raw, archive, names = tmp_path / "raw", tmp_path / "archive", [str(number) for number in range(30)]
+    raw = tmp_path / "raw"
+    archive = tmp_path / "archive"
+    names = [str(number) for number in range(30)]
     raw.mkdir()
     for name in names:
         (raw / name).write_text(name)

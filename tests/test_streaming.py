@@ -40,7 +40,9 @@ def one_file_at_a_time(lake):
 
 @pytest.mark.parametrize("job", SOURCE_OF_JOB, ids=lambda job: job.__name__)
 def test_deliveries_and_replays_do_not_change_the_result(spark, awkward_lake, tmp_path, job):
-    tables, source, output = lakes.awkward_tables(), SOURCE_OF_JOB[job], tmp_path / "out"
+    tables = lakes.awkward_tables()
+    source = SOURCE_OF_JOB[job]
+    output = tmp_path / "out"
     rows = Random(0).sample(tables[source], len(tables[source]))
     lake = lakes.write_lake(tmp_path / "lake", {"trusted_messages": tables["trusted_messages"]})
     for delivery in (rows[0::3], rows[1::3], rows[2::3]):
@@ -66,7 +68,8 @@ def test_a_delivery_that_is_sent_again_adds_nothing(spark, tmp_path, job):
 
 
 def test_scheduled_runs_load_only_new_files(spark, tmp_path):
-    rows, raw = lakes.awkward_tables()["messages"], table_path(str(tmp_path), "messages")
+    rows = lakes.awkward_tables()["messages"]
+    raw = table_path(str(tmp_path), "messages")
     for load_run, delivery in enumerate([rows[:10], rows[10:30]], start=1):
         lakes.append_rows(tmp_path, "messages", delivery)
         jobs.load_new_deliveries(spark, raw, f"{tmp_path}/out", load_run)
@@ -76,7 +79,9 @@ def test_scheduled_runs_load_only_new_files(spark, tmp_path):
 
 
 def test_a_replayed_batch_replaces_its_entry(spark, tmp_path):
-    rows, raw, expected = lakes.awkward_tables()["messages"], table_path(str(tmp_path), "messages"), []
+    rows = lakes.awkward_tables()["messages"]
+    raw = table_path(str(tmp_path), "messages")
+    expected = []
     for batch_id, month in enumerate([3, 5]):
         delivery = [row for row in rows if row[-1].month == month]
         n_rejected = sum(row[1] is None for row in delivery)
@@ -92,7 +97,9 @@ def test_a_replayed_batch_replaces_its_entry(spark, tmp_path):
 
 @pytest.mark.parametrize("by_batch", [False, True])
 def test_a_run_entry_sums_its_micro_batches(spark, awkward_lake, tmp_path, by_batch):
-    trusted, checkpoint, log = f"{tmp_path}/trusted", f"{tmp_path}/checkpoint", RunLog(spark, f"{tmp_path}/log")
+    trusted = f"{tmp_path}/trusted"
+    checkpoint = f"{tmp_path}/checkpoint"
+    log = RunLog(spark, f"{tmp_path}/log")
     load = each_batch(append_batch(trusted), checkpoint) if by_batch else append_stream(trusted, checkpoint)
     flow = Flow("messages", one_file_at_a_time(awkward_lake), load=load)
     outcome = run_flow(flow, log)

@@ -1,4 +1,4 @@
-"""A local variable for column expressions."""
+"""Computing a costly expression once per row, where Spark would repeat it."""
 
 from collections.abc import Callable
 
@@ -13,3 +13,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     parses a document or splits a file.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def once(value: Column) -> Column:
+    """Return ``value`` as a column of a select, which later filters and projections use instead of repeating it.
+
+    It is the output of a generator, so nothing is rewritten in terms of it; filters on other columns still pass.
+    """
+    return F.explode_outer(F.array(value))

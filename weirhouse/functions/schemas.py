@@ -122,8 +122,7 @@ def schema_fields(schema_json: Column) -> Column:
         flattened = [_flatten_text(text) for text in distinct.dictionary.to_pylist()]
         return pa.array(flattened, FIELDS).take(distinct.indices)
 
-    # Marked so that a filter on the result is not pushed below it, which would parse every schema twice.
-    return F.arrow_udf(flatten_all, from_arrow_type(FIELDS)).asNondeterministic()(schema_json)
+    return F.arrow_udf(flatten_all, from_arrow_type(FIELDS))(schema_json)
 
 
 def fields_literal(fields: list[tuple]) -> Column:

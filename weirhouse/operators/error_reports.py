@@ -77,7 +77,9 @@ def encoded_chains(errors: DataFrame) -> DataFrame:
     def nest(near: Column, far: Column) -> Column:
         return link(F.concat(near["openings"], far["openings"]), far["innermost"], near["n_levels"] + far["n_levels"])
 
-    is_captured, source, text = F.col("is_captured"), F.col("error_source"), _text_or_empty()
+    is_captured = F.col("is_captured")
+    source = F.col("error_source")
+    text = _text_or_empty()
     located = F.concat(F.lit("Error at '"), F.coalesce(source, F.lit(_ABSENT)), F.lit("': "), text)
     message = F.when(source.isNull() & F.col("cause_id").isNull(), text).otherwise(located)
     opening = F.format_string(

@@ -25,15 +25,16 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return newest.select(*key, "_newest.*").select(*rows.columns)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> Column | None:
     """Return a condition that holds for the keys with more rows than one task's share, or None if there are none.
 
     The shares are estimated from a sample of the key columns. A wrong guess costs time and never changes a result.
-    There cannot be more such keys than tasks, which bounds what is collected.
+    There cannot be more such keys than tasks, which bounds what is collected. ``row_weight`` tells how many
+    ordinary rows one of these costs as much as.
     """
     spark = rows.sparkSession
     n_tasks = task_count(spark)
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS))) / row_weight
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
 
     sample = rows.sample(fraction, seed=0).select(F.xxhash64(*key).alias("digest"))

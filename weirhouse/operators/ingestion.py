@@ -160,7 +160,8 @@ class TolerantIngestion:
 
 def daily_quality(files: DataFrame, file_format: FileFormat) -> DataFrame:
     """Count the files and bytes that landed on each day, and the invalid ones among them."""
-    size, is_invalid = F.coalesce(F.length("file_bytes"), F.lit(0)), F.col("message").isNotNull()
+    size = F.coalesce(F.length("file_bytes"), F.lit(0))
+    is_invalid = F.col("message").isNotNull()
     return (
         file_format.check(data_files(files))
         .groupBy(F.col("updated_at").cast("date").alias("landed_on"))

@@ -56,7 +56,8 @@ def _trace_folders(marked: DataFrame) -> DataFrame:
         .groupBy(F.col("trusted_path").alias("node"))
         .agg(F.min("cause").alias("cause"), F.min("raw_path").alias("feed"), F.max("raw_path").alias("other_feed"))
     )
-    is_open, has_one_feed = F.col("cause").isNull(), F.col("feed") == F.col("other_feed")
+    is_open = F.col("cause").isNull()
+    has_one_feed = F.col("feed") == F.col("other_feed")
     junction = F.when(is_open & ~has_one_feed, F.col("node"))
     links = folders.select(
         "node",

@@ -38,7 +38,8 @@ def merge_into(table: StoredTable, tie_break: Sequence[str] = (), replay_key: st
 
     def load(rows: DataFrame) -> Outcome:
         commit = table.merge(rows, tie_break, replay_key)
-        updated, inserted = commit.count("numTargetRowsUpdated"), commit.count("numTargetRowsInserted")
+        updated = commit.count("numTargetRowsUpdated")
+        inserted = commit.count("numTargetRowsInserted")
         counts = {"numRowsUpdated": updated, "numRowsInserted": inserted, "numRows": commit.count("numRows")}
         return Outcome({"rowsWritten": updated + inserted, **counts})
 

@@ -164,13 +164,14 @@ def batch_id_regressions(run_log: DataFrame, flows: DataFrame) -> DataFrame:
     """Return the entries of streaming flows whose batch id did not advance: a ``replay``, or a ``reset`` if it fell."""
     batch_id, before = F.col("batch_id"), F.col("before")
     numbered = run_log.where(batch_id.isNotNull()).select("entity", *_RUN_ORDER, "batch_id", _failed().alias("failed"))
-    of_streams = numbered.join(flows.where("is_stream"), "entity", "left_semi")
+    # The flows are joined last: before the timeline, the join would gather a hot entity in one task.
     return (
-        Timeline.of(of_streams, ["entity"], _RUN_ORDER, like=numbered)
+        Timeline.of(numbered, ["entity"], _RUN_ORDER)
         .distinct()
         .scan(before=previous(F.struct("batch_id", "failed")))
         .rows()
         .where(batch_id <= before["batch_id"])
+        .join(flows.where("is_stream"), "entity", "left_semi")
         .select(
             "entity",
             "run_id",

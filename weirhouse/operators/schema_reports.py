@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions.binding import once
 from weirhouse.functions.schemas import differences, schema_fields
-from weirhouse.operators.groups import join_summary, newest_per_key
+from weirhouse.operators.groups import find_hot_keys, join_summary, newest_per_key
 from weirhouse.operators.timelines import Timeline, previous
 from weirhouse.sources.parquet_files import ParquetFormat, read_footers
 
+# About how many fields a schema has.
+_USUAL_FIELDS = 10
+
 
 def _well_formed(table_schemas: DataFrame) -> DataFrame:
-    fields = schema_fields(F.col("schema_json")).alias("fields")
+    fields = once(schema_fields(F.col("schema_json"))).alias("fields")
     return table_schemas.select("table_id", "commit_version", fields).where(F.col("fields").isNotNull())
 
 
@@ -29,14 +33,15 @@ def field_catalog(table_schemas: DataFrame) -> DataFrame:
 
 def unmet_requirements(flows: DataFrame, table_schemas: DataFrame) -> DataFrame:
     """Return the fields in which the table of each flow differs from the flow's ``required_schema``."""
-    required = flows.select("entity", "table_id", schema_fields(F.col("required_schema")).alias("required"))
+    required = flows.select("entity", "table_id", once(schema_fields(F.col("required_schema"))).alias("required"))
     paired = join_summary(required.where(F.col("required").isNotNull()), current_schemas(table_schemas), ["table_id"])
     return paired.select("entity", F.inline(differences(F.col("required"), F.col("fields"))))
 
 
 def changes_by_version(table_schemas: DataFrame) -> DataFrame:
     """Return the fields added, dropped and retyped by each well-formed schema, against the one before it."""
-    timeline = Timeline.of(_well_formed(table_schemas), ["table_id"], ["commit_version"], like=table_schemas)
+    is_hot = find_hot_keys(table_schemas, ["table_id"], row_weight=_USUAL_FIELDS)
+    timeline = Timeline.split(_well_formed(table_schemas), ["table_id"], ["commit_version"], is_hot)
     paired = timeline.scan(before=previous(F.struct("commit_version", "fields"))).rows()
     changes = differences(F.col("before.fields"), F.col("fields"), lost="dropped", gained="added")
     return paired.where(F.col("before").isNotNull()).select(

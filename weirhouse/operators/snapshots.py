@@ -33,7 +33,8 @@ def validity_periods(rows: DataFrame, key: str, value: str, order: Sequence[str]
 
     ``order`` is the time of a record, followed by what identifies it.
     """
-    periods, time = stretches(rows.where(F.col(key).isNotNull()), [key], order, value), order[0]
+    periods = stretches(rows.where(F.col(key).isNotNull()), [key], order, value)
+    time = order[0]
     return periods.select(
         key,
         F.col("stretch_no").cast("int").alias("version_no"),

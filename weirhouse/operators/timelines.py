@@ -19,6 +19,9 @@ from weirhouse.sources.workspace import store
 
 WindowFunction = Callable[[str, WindowSpec], Column]
 
+# Several, because slices are hashed to tasks and would otherwise be shared unevenly.
+_SLICES_PER_TASK = 3
+
 
 @dataclass(frozen=True)
 class Running:
@@ -104,19 +107,23 @@ class Timeline:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
-        """Arrange ``rows``. If they are costly to compute, the hot keys are looked for in ``like`` instead.
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Look for hot keys among ``rows`` and arrange them."""
+        return cls.split(rows, key, order, find_hot_keys(rows, key))
+
+    @classmethod
+    def split(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], is_hot: Column | None) -> Self:
+        """Arrange ``rows`` by what ``find_hot_keys`` has found, perhaps in a table that is cheaper to compute.
 
         Hot keys lose their copies here, as no range could split them; the others keep them until ``distinct``.
         """
-        is_hot = find_hot_keys(rows if like is None else like, key)
         ordinary = rows if is_hot is None else rows.where(~is_hot)
         # Shuffled and sorted here, or else the values that scans derive would be shuffled along with the rows.
         ordinary = ordinary.repartition(*key).sortWithinPartitions(*key, *order)
         if is_hot is None:
             return cls(key, order, ordinary)
         hot_rows = rows.where(is_hot).distinct()
-        slices = hot_rows.repartitionByRange(task_count(rows.sparkSession), *key, *order)
+        slices = hot_rows.repartitionByRange(_SLICES_PER_TASK * task_count(rows.sparkSession), *key, *order)
         # Stored, because range bounds are sampled and would differ between two computations.
         sliced, _ = store(slices.withColumn("_slice", F.spark_partition_id()))
         return cls(key, order, ordinary, sliced)
@@ -156,7 +163,7 @@ class Timeline:
             .agg(*(running.summarize(name, position).alias(name) for name, running in columns.items()))
             .select(F.struct(*slice_key).alias("_slice_key"), outside.alias("_outside"))
         )
-        # Hot keys and slices each number at most the tasks, so fewer than twice as many rows are broadcast.
+        # One row per slice and one more per hot key are broadcast: a few for each task, however large the data.
         return (
             self._scan_within(valued, slice_key, columns)
             .join(F.broadcast(from_outside), F.struct(*slice_key) == F.col("_slice_key"))
@@ -174,7 +181,8 @@ def stretches(rows: DataFrame, key: Sequence[str], order: Sequence[str], value:
     # In a struct, so that a neighbour whose value is null is still a neighbour.
     own_value, position = F.struct(value), F.struct(*order)
     opens, closes = (~F.col(neighbour).eqNullSafe(own_value) for neighbour in ("_value_before", "_value_after"))
-    first, rank_of_first = F.when(opens, position), F.when(opens, F.col("_rank"))
+    first = F.when(opens, position)
+    rank_of_first = F.when(opens, F.col("_rank"))
     return (
         Timeline.of(rows.select(*key, *order, value), key, order)
         .scan(_value_before=previous(own_value), _value_after=following(own_value), _rank=count_before())

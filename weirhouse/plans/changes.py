@@ -47,8 +47,10 @@ def merge_run_metrics(
     The third merge shows that a delivery which is loaded twice changes nothing.
     """
     folders = JobFolders.under(spark, output_dir)
-    table, log = trusted_messages_table(spark, data_dir, folders.trusted), RunLog(spark, folders.run_log)
-    extract, load = partial(read_table, data_dir=data_dir, name="messages"), merge_into(table, ["record_id"])
+    table = trusted_messages_table(spark, data_dir, folders.trusted)
+    log = RunLog(spark, folders.run_log)
+    extract = partial(read_table, data_dir=data_dir, name="messages")
+    load = merge_into(table, ["record_id"])
     is_early = F.col("received_at") < instant(cutover)
     run_ids = []
     for delivery in (is_early, ~is_early, ~is_early):
@@ -74,7 +76,8 @@ def delete_expired_rows(
     """Delete the rows loaded before ``keep_from`` from a stored copy of ``table_rows``; return each table's counts."""
     table = StoredTable(spark, JobFolders.under(spark, output_dir).trusted, SCHEMAS["table_rows"])
     table.create(read_table(spark, data_dir, "table_rows"))
-    before, is_expired = table.read(), F.col("loaded_at") < instant(keep_from)
+    before = table.read()
+    is_expired = F.col("loaded_at") < instant(keep_from)
     table.delete(is_expired)
     n_deleted = F.count_if(is_expired)
     n_left = F.count("*") - n_deleted

@@ -40,6 +40,7 @@ def unknown_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_triage_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Learn from the errors that operators labelled before ``training_end``; return a class for each later one."""
-    errors, is_past = read_table(spark, data_dir, "raised_errors"), F.col("raised_at") < instant(training_end)
+    errors = read_table(spark, data_dir, "raised_errors")
+    is_past = F.col("raised_at") < instant(training_end)
     model = fit_triage(error_reports.foreign_errors(errors.where(is_past & F.col("triage").isNotNull()), "triage"))
     return predict_triage(model, error_reports.foreign_errors(errors.where(~is_past))).drop("error_text")

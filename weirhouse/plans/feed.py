@@ -116,7 +116,8 @@ def append_reshaped_messages(
 ) -> DataFrame:
     """Write the rows before ``cutover`` in the old layout, append the rest in a new one, and read both as one table."""
     folders = JobFolders.under(spark, output_dir)
-    feed, is_early = read_table(spark, data_dir, "messages"), F.col("received_at") < instant(cutover)
+    feed = read_table(spark, data_dir, "messages")
+    is_early = F.col("received_at") < instant(cutover)
     early, late = (feed.where(period).select(*MESSAGE_SCHEMA.names) for period in (is_early, ~is_early))
     added = [add_constant("fecha_actualizacion", run_time.date()), add_constant("descripcion", "Prueba")]
     reshaping = [drop_columns("user_id"), *added]

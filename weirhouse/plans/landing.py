@@ -58,7 +58,8 @@ def _ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None, file_format: FileFormat, *selection: Transform
 ) -> DataFrame:
     """Overwrite the trusted folder with the records of the valid files, and return them."""
-    folders, schema = JobFolders.under(spark, output_dir), loaded_schema(file_format)
+    folders = JobFolders.under(spark, output_dir)
+    schema = loaded_schema(file_format)
     load = Ingestion(file_format, Quarantine(spark, folders.errors), write_to(folders.trusted, columns=schema.names))
     _run(spark, data_dir, folders, file_format, load, selection)
     return read_folder(spark, folders.trusted, schema)
@@ -165,8 +166,10 @@ def recover_quarantined_rows(spark: SparkSession, data_dir: str, output_dir: str
 
     Many files are rejected for a drift or for damage in columns that the message tables do not need.
     """
-    folders, tolerant = JobFolders.under(spark, output_dir), DriftingParquetFormat(MESSAGE_SCHEMA)
-    quarantine, schema = Quarantine(spark, folders.errors), loaded_schema(tolerant)
+    folders = JobFolders.under(spark, output_dir)
+    tolerant = DriftingParquetFormat(MESSAGE_SCHEMA)
+    quarantine = Quarantine(spark, folders.errors)
+    schema = loaded_schema(tolerant)
     _run(spark, data_dir, folders, LANDED_PARQUET, ingestion.sweep(LANDED_PARQUET, quarantine))
     transforms = [keep_rows(F.col("file_format") == tolerant.name), tolerant.read_valid]
     load = write_to(folders.recovered, columns=schema.names)

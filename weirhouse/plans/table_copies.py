@@ -22,7 +22,9 @@ DEFAULT_SELECTION = "table_rows,messages,Object_listing,table_rows,refunds"
 
 def copy_flows(settings: Settings) -> list[Flow]:
     """Return the flows for the settings ``raw_path``, ``trusted_path`` and ``checkpoint_path``."""
-    raw, trusted, checkpoints = settings["raw_path"], settings["trusted_path"], settings["checkpoint_path"]
+    raw = settings["raw_path"]
+    trusted = settings["trusted_path"]
+    checkpoints = settings["checkpoint_path"]
 
     def streamed(name: str) -> Flow:
         load = append_stream(f"{trusted}/{name}", f"{checkpoints}/{name}")

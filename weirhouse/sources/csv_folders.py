@@ -59,7 +59,8 @@ class CsvFolderFormat:
 
     def _records(self, files: DataFrame) -> DataFrame:
         """All records of the ``.csv`` files that are at least as new as the oldest of ``files``."""
-        spark, oldest = files.sparkSession, files.agg(F.min("updated_at")).first()[0]
+        spark = files.sparkSession
+        oldest = files.agg(F.min("updated_at")).first()[0]
         changed_since = F.lit(oldest.replace(tzinfo=UTC, microsecond=0) if oldest else None)
         filesystem, root = hadoop_location(spark, self.location)
         n_root_slashes = filesystem.makeQualified(root).toString().rstrip("/").count("/") + 1

@@ -56,7 +56,8 @@ def stream_etl_chained(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Apply the batch load's own transforms to the feed as a stream; return the trusted folder."""
-    folders, transforms = JobFolders.under(spark, output_dir), stamping(run_time)
+    folders = JobFolders.under(spark, output_dir)
+    transforms = stamping(run_time)
     feed = stream_table(spark, data_dir, "messages", MESSAGE_SCHEMA)
     _run("messages", feed, loads.append_stream(folders.trusted, folders.checkpoint), folders, transforms)
     return read_folder(spark, folders.trusted, apply_transforms(feed, transforms).schema)
@@ -127,7 +128,8 @@ def stream_merge_messages(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_csv_validated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate CSV files as they land, quarantine the invalid ones and append the others; return the records."""
-    folders, schema = JobFolders.under(spark, output_dir), loaded_schema(LANDED_CSV)
+    folders = JobFolders.under(spark, output_dir)
+    schema = loaded_schema(LANDED_CSV)
 
     def ingest(batch: MicroBatch) -> Outcome:
         append = write_to(batch.folder(folders.trusted), columns=schema.names)
