@@ -10,6 +10,7 @@ import pytest
 
 from tests.helpers import assert_rows, count_jobs, settings
 from tests.lakes import parquet_bytes
+from weirhouse.operators.quarantine import Quarantine
 from weirhouse.plans.directories import ingest_directory
 from weirhouse.sources.csv_files import CsvFormat
 from weirhouse.sources.csv_folders import CsvFolderFormat
@@ -96,6 +97,21 @@ def test_parquet_files_are_ingested_in_place_and_bad_ones_leave(spark, tmp_path)
     assert files_in(raw) == good | {"old.parquet": large}
 
 
+def test_a_folder_that_spark_wrote_and_others_spoiled(spark, tmp_path):
+    raw = f"{tmp_path}/raw"
+    messages = spark.createDataFrame([("101", "1", "Enviado")], "id string, user string, status string").coalesce(1)
+    messages.write.parquet(raw)
+    messages.drop("user").selectExpr("*", "current_date() AS day", "'x' AS note").write.mode("append").parquet(raw)
+    put(raw, {"plain.txt": b"text", "stub.parquet": b"PAR1"})
+
+    loaded = ingest_directory(spark, ParquetFormat(messages.schema, raw), f"{tmp_path}/out")
+    assert_rows(loaded.drop("file_path"), messages.collect())
+    assert_rows(
+        Quarantine(spark, f"{tmp_path}/out/errors").manifest().groupBy("reason").count(),
+        [("They are not Parquet files", 2), ("schema does not match in the columns: day, note, user", 1)],
+    )
+
+
 def test_a_fault_of_the_storage_is_not_blamed_on_the_file():
     class FailingFile:
         seek = tell = staticmethod(lambda *arguments: 100)

@@ -14,9 +14,6 @@ _SAMPLES_PER_HOT_KEY = 100
 _SALTS_PER_TASK = 4
 _MAX_SALTS = 1024
 
-_BROADCAST_BYTES = 64 * 1024**2
-_ROW_OVERHEAD_BYTES = 64
-
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by ``order``. Every task passes on one row per key, so no key can be hot."""
@@ -45,15 +42,6 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> C
     return F.xxhash64(*key).isin(hot) if hot else None
 
 
-def can_broadcast(keys: DataFrame) -> bool:
-    """Tell whether a table of keys is small enough to broadcast, by measuring it; this costs a scan but no shuffle.
-
-    Spark's own estimate goes by the size of files, which says little about one narrow column or a filtered part.
-    """
-    as_text = F.concat_ws(",", *(F.col(name).cast("string") for name in keys.columns))
-    return (keys.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= _BROADCAST_BYTES
-
-
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key, such that Spark can split the rows of a hot key.
 

@@ -130,13 +130,16 @@ class Ingestion:
     load: BatchLoad
 
     def __call__(self, files: DataFrame) -> Outcome:
-        candidates = self.quarantine.leave_out(data_files(files), self.file_format.name)
-        # Reading vouches for each file by itself, so the load need not wait for the quarantine.
-        steps = [
-            partial(_quarantine_invalid, candidates, self.file_format, self.quarantine),
-            lambda: self.load(self.file_format.read_valid(candidates)),
-        ]
-        swept, loaded = run_together(files.sparkSession, steps)
+        file_format, quarantine = self.file_format, self.quarantine
+        candidates = quarantine.leave_out(data_files(files), file_format.name)
+        set_aside = partial(_quarantine_invalid, candidates, file_format, quarantine)
+        if "file_bytes" in files.columns:
+            # Judging a file again within its row is cheaper than joining the bytes to their verdicts.
+            load_valid = partial(self.load, file_format.read_valid(candidates))
+            swept, loaded = run_together(files.sparkSession, [set_aside, load_valid])
+        else:
+            swept = set_aside()
+            loaded = self.load(file_format.read_checked(quarantine.leave_out(data_files(files), file_format.name)))
         return Outcome({**swept.counts, **loaded.counts}, swept.data_error)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import instant, utc_now
-from weirhouse.operators.groups import can_broadcast
+from weirhouse.session import can_broadcast
 from weirhouse.sources.storage import exists, read_folder, write_folder
 
 _SCHEMA = """file_path string, updated_at timestamp_ntz, reason string, checked_at timestamp_ntz, size_bytes bigint,

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import utc_now
-from weirhouse.operators.groups import can_broadcast, newest_per_key
+from weirhouse.operators.groups import newest_per_key
+from weirhouse.session import can_broadcast
 from weirhouse.sources.storage import Schema, as_struct, exists, read_folder, read_record, write_folder, write_record
 from weirhouse.sources.tables import SCHEMAS
 
@@ -85,17 +86,14 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> Commit:
         """Replace all rows. If the table has a key, ``rows`` must hold no key twice."""
         previous = self.last_commit()
-        folder, written = self._write(rows.select(*self._columns))
+        folder, written = self._write(self._with_own_types(rows).select(*self._columns))
         return self._commit(previous, "WRITE", [folder], {"numOutputRows": written["rows"], "numRows": written["rows"]})
 
     def delete(self, condition: Column) -> Commit:
         """Remove the rows for which ``condition`` is true; those for which it is null stay."""
         previous = self.last_commit()
-        # Decided in a column of its own, because a filter on the scan would hide the rows from the count.
-        judged = self._rows(previous).withColumn("_goes", condition.eqNullSafe(True))
-        folder, written = self._write(
-            judged, measures={"deleted": F.count_if("_goes")}, keep=~F.col("_goes"), drop=["_goes"]
-        )
+        goes = condition.eqNullSafe(True)
+        folder, written = self._write(self._rows(previous), measures={"deleted": F.count_if(goes)}, keep=~goes)
         metrics = {"numDeletedRows": written["deleted"], "numRows": written["rows"]}
         return self._commit(previous, "DELETE", [folder], metrics)
 
@@ -107,14 +105,15 @@ class StoredTable:
         """
         if not self.key or not self.order:
             raise ValueError("A table needs a key and an order to be merged into")
+        source = self._with_own_types(source).dropna(subset=list(self.key))
         previous = self.last_commit()
         is_replay = previous and replay_key and previous.replay_key == replay_key
         if previous and not is_replay and len(previous.folders) > self.max_merges:
             previous = self.compact()
 
-        folders = previous.folders if previous else []
+        folders, n_rows = (previous.folders, previous.count("numRows")) if previous else ([], 0)
         stored, source_keys = self._scan(folders), source.select(*self.key)
-        if previous and previous.count("numRows") >= self.large_rows and can_broadcast(source_keys):
+        if n_rows >= self.large_rows and can_broadcast(source_keys):
             stored = stored.join(F.broadcast(source_keys), list(self.key), "left_semi")
         changes = self._changes(source, tie_break, stored)
         folder, written = self._write(changes, measures={"inserted": F.count_if("_is_new")}, drop=["_is_new"])
@@ -124,7 +123,7 @@ class StoredTable:
         metrics = {
             "numTargetRowsUpdated": written["rows"] - written["inserted"],
             "numTargetRowsInserted": written["inserted"],
-            "numRows": (previous.count("numRows") if previous else 0) + written["inserted"],
+            "numRows": n_rows + written["inserted"],
         }
         return self._commit(previous, "MERGE", [*folders, folder] if written["rows"] else folders, metrics, replay_key)
 
@@ -138,9 +137,13 @@ class StoredTable:
     def _columns(self) -> list[str]:
         return as_struct(self.schema).names
 
+    def _with_own_types(self, rows: DataFrame) -> DataFrame:
+        """A folder with other types could be committed, but never read."""
+        return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in as_struct(self.schema)})
+
     def _changes(self, source: DataFrame, tie_break: Sequence[str], stored: DataFrame) -> DataFrame:
         """The source rows that win, found in one aggregation; of the stored rows only key and order are read."""
-        offered = source.dropna(subset=list(self.key)).select(
+        offered = source.select(
             *self.key,
             F.struct(*self.order, *tie_break).alias("_rank"),
             F.struct(*(name for name in self._columns if name not in self.key)).alias("_row"),

@@ -1,4 +1,4 @@
-"""The Spark session for stand-alone runs, and the session facts that operators size their work by."""
+"""The Spark session for stand-alone runs, and helpers that fit work to the cluster behind a session."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -20,6 +21,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _MAX_CONCURRENT_ACTIONS = 8
+_BROADCAST_BYTES = 64 * 1024**2
+_ROW_OVERHEAD_BYTES = 64
 
 
 def build_session(name: str = "weirhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,6 +45,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+def can_broadcast(keys: DataFrame) -> bool:
+    """Tell whether a table of keys is small enough to broadcast, by measuring it; this costs a scan but no shuffle.
+
+    Spark's own estimate goes by the size of files, which says little about one narrow column or a filtered part.
+    """
+    as_text = F.concat_ws(",", *(F.col(name).cast("string") for name in keys.columns))
+    return (keys.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= _BROADCAST_BYTES
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one leaves no cores idle.
 

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from weirhouse.functions.errors import NOT_CSV, SCHEMA_MISMATCH, UNREADABLE
 from weirhouse.functions.paths import has_extension
+from weirhouse.session import can_broadcast
 from weirhouse.sources.storage import hadoop_location
-from weirhouse.sources.workspace import store
+from weirhouse.sources.workspace import checkpoint
 
 _MALFORMED = "_malformed"
 # Paths that Spark skips as hidden or that Hadoop cannot open.
@@ -37,26 +38,31 @@ class CsvFolderFormat:
 
     def check(self, files: DataFrame) -> DataFrame:
         """Add to each file its verdict ``message``, null if it is valid, with ``n_records`` and ``n_bad``."""
-        return self._judge(files, self._records(files))
-
-    def read_valid(self, files: DataFrame) -> DataFrame:
-        """Return the typed records of the valid files, after the ``ORIGIN`` columns."""
-        records = self._records(files)
-        # Stored, so that Spark knows the size of the list and shuffles no records while it can be broadcast.
-        valid, _ = store(self._judge(files, records).where("message IS NULL").select("file_path", "updated_at"))
-        origin = ["file_path", "file_updated_at", F.lit(None).cast("bigint").alias("line_no")]
-        return records.join(valid.toDF("file_path", "file_updated_at"), "file_path").select(*origin, *self.schema.names)
-
-    def _judge(self, files: DataFrame, records: DataFrame) -> DataFrame:
         # The reader checks only the columns that a query uses, so the count is made to use them all.
         bad_record = F.when(F.col(_MALFORMED).isNotNull(), F.to_json(F.struct(*self.schema.names)))
-        tallies = records.groupBy("file_path").agg(F.count("*").alias("n_records"), F.count(bad_record).alias("n_bad"))
+        by_file = self._records(files).groupBy("file_path")
+        tallies = by_file.agg(F.count("*").alias("n_records"), F.count(bad_record).alias("n_bad"))
+
         path = F.col("file_path")
         not_read = F.when(~has_extension(path, self.name), NOT_CSV).when(path.rlike(_OUT_OF_REACH), UNREADABLE)
         counts = {name: F.when(not_read.isNull(), F.coalesce(name, F.lit(0))) for name in ("n_records", "n_bad")}
         message = not_read.when(F.col("n_bad") > 0, SCHEMA_MISMATCH)
         return files.join(tallies, "file_path", "left").withColumns({**counts, "message": message})
 
+    def read_valid(self, files: DataFrame) -> DataFrame:
+        """Return the typed records of the valid files, after the ``ORIGIN`` columns."""
+        return self.read_checked(self.check(files).where("message IS NULL"))
+
+    def read_checked(self, files: DataFrame) -> DataFrame:
+        """Like ``read_valid``, for files that ``check`` has already found valid."""
+        wanted, _ = checkpoint(files.select("file_path", "updated_at"))
+        origins = wanted.withColumnRenamed("updated_at", "file_updated_at")
+        return (
+            self._records(wanted)
+            .join(F.broadcast(origins) if can_broadcast(origins) else origins, "file_path")
+            .select(*origins.columns, F.lit(None).cast("bigint").alias("line_no"), *self.schema.names)
+        )
+
     def _records(self, files: DataFrame) -> DataFrame:
         """All records of the ``.csv`` files that are at least as new as the oldest of ``files``."""
         spark = files.sparkSession

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from weirhouse.functions.paths import SUCCESS_MARKER, last_segment
 from weirhouse.sources.workspace import checkpoint
 
 _ENTRY = pa.schema(
@@ -129,6 +130,12 @@ def list_files(spark: SparkSession, location: str, recursive: bool = True) -> Da
     return _share(files, totals["files"], totals["files"] / _FILES_PER_TASK + totals["bytes"] / _BYTES_PER_TASK)
 
 
+def list_data_files(spark: SparkSession, location: str) -> DataFrame:
+    """Like ``list_files``, but without the success markers and checksum files that writers leave beside the data."""
+    name = last_segment(F.col("file_path"))
+    return list_files(spark, location).where((name != SUCCESS_MARKER) & ~name.like(".%.crc"))
+
+
 def fetch_files(listed: DataFrame, location: str) -> DataFrame:
     """Turn listed files into landed files, ``(file_path, updated_at, file_bytes)``, ready to be checked.
 

@@ -28,6 +28,9 @@ class FileFormat(Protocol):
     def read_valid(self, files: DataFrame) -> DataFrame:
         """Return the records of the valid files, after the ``ORIGIN`` columns, and nothing of any other file."""
 
+    def read_checked(self, files: DataFrame) -> DataFrame:
+        """Like ``read_valid``, for files that ``check`` has already found valid."""
+
 
 def loaded_schema(file_format: FileFormat, origin: Sequence[str] = ("file_path",)) -> StructType:
     """Return the schema of a table of loaded records that keeps the given ``ORIGIN`` columns."""

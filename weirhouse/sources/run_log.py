@@ -65,7 +65,7 @@ class RunLog:
             "is_stream": is_stream,
             "labels": dict(outcome.labels),
         }
-        name = hashlib.sha256(f"{replay_key or run_id}/{entity}".encode()).hexdigest()
+        name = f"{replay_key or run_id}-{hashlib.sha256(entity.encode()).hexdigest()}"
         write_record(self.spark, f"{self.path}/{name}.parquet", ENTRY_SCHEMA, entry, replace=True)
 
     def read(self, run_id: int | None = None) -> DataFrame:
