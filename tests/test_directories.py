@@ -6,7 +6,9 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, count_jobs, settings
 from tests.lakes import parquet_bytes
@@ -97,6 +99,20 @@ def test_parquet_files_are_ingested_in_place_and_bad_ones_leave(spark, tmp_path)
     assert files_in(raw) == good | {"old.parquet": large}
 
 
+def test_a_large_parquet_file_is_shared_among_tasks_and_has_one_verdict(spark, tmp_path):
+    content = parquet_bytes({"id": pa.int64()}, [{"id": n} for n in range(5000)], row_group_size=300)
+    start = pq.read_metadata(pa.BufferReader(content)).row_group(11).column(0).data_page_offset
+    damaged = content[:start] + b"\xff" * 12 + content[start + 12 :]
+    raw = put(tmp_path, {"whole.parquet": content, "damaged.parquet": damaged})
+    parquet, listed = ParquetFormat(as_struct("id long"), raw, part_bytes=1000), list_files(spark, raw)
+
+    verdicts = parquet.check(listed).select("file_path", "message", "n_records")
+    assert_rows(verdicts, [("whole.parquet", None, 5000), ("damaged.parquet", "Unknown error", None)])
+    rows = parquet.read_valid(listed)
+    assert_rows(rows.select("line_no", "id"), [(n + 1, n) for n in range(5000)])
+    assert rows.groupBy(F.spark_partition_id()).count().count() > 1
+
+
 def test_a_folder_that_spark_wrote_and_others_spoiled(spark, tmp_path):
     raw = f"{tmp_path}/raw"
     messages = spark.createDataFrame([("101", "1", "Enviado")], "id string, user string, status string").coalesce(1)

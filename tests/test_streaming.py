@@ -8,6 +8,7 @@ import pytest
 from tests import lakes
 from tests.helpers import assert_rows
 from weirhouse.operators.flows import Flow, FlowError, run_flow
+from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.run_reports import failure_causes
 from weirhouse.sources.run_log import RunLog
 from weirhouse.sources.tables import SCHEMAS, stream_parquet, table_path
@@ -53,7 +54,7 @@ def test_deliveries_and_replays_do_not_change_the_result(spark, awkward_lake, tm
     at_once = job(spark, awkward_lake, str(tmp_path / "at_once"))
     assert_rows(job(spark, lake, str(output)).drop("batch_id"), at_once.drop("batch_id").collect())
     if source.endswith("_files"):
-        kept, kept_at_once = (spark.read.parquet(f"{tmp_path}/{run}/errors") for run in ("out", "at_once"))
+        kept, kept_at_once = (Quarantine(spark, f"{tmp_path}/{run}/errors").files() for run in ("out", "at_once"))
         assert_rows(kept.drop("checked_at"), kept_at_once.drop("checked_at").collect())
 
 

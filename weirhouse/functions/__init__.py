@@ -1 +1 @@
-"""Column expressions: each takes columns and returns a column, and none starts a job."""
+"""Column expressions and their helpers; none of them starts a job."""

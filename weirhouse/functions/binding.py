@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,9 +15,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def once(value: Column) -> Column:
-    """Return ``value`` as a column of a select, which later filters and projections use instead of repeating it.
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters and projections read instead of repeating ``value``.
 
-    It is the output of a generator, so nothing is rewritten in terms of it; filters on other columns still pass.
+    It passes through a generator, below which nothing that uses it can be pushed; filters on other columns still
+    are. It is computed before the generator, because a Python function inside one breaks column pruning.
     """
-    return F.explode_outer(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

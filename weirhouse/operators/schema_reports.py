@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.binding import once
+from weirhouse.functions.binding import with_costly_column
 from weirhouse.functions.schemas import differences, schema_fields
 from weirhouse.operators.groups import find_hot_keys, join_summary, newest_per_key
 from weirhouse.operators.timelines import Timeline, previous
@@ -13,9 +13,13 @@ from weirhouse.sources.parquet_files import ParquetFormat, read_footers
 _USUAL_FIELDS = 10
 
 
+def _flattened(rows: DataFrame, schema_json: str, name: str) -> DataFrame:
+    """Replace a column of schemas by their fields, and drop the rows whose schema is not well-formed."""
+    return with_costly_column(rows, name, schema_fields(F.col(schema_json))).dropna(subset=name).drop(schema_json)
+
+
 def _well_formed(table_schemas: DataFrame) -> DataFrame:
-    fields = once(schema_fields(F.col("schema_json"))).alias("fields")
-    return table_schemas.select("table_id", "commit_version", fields).where(F.col("fields").isNotNull())
+    return _flattened(table_schemas, "schema_json", "fields")
 
 
 def current_schemas(table_schemas: DataFrame) -> DataFrame:
@@ -33,8 +37,8 @@ def field_catalog(table_schemas: DataFrame) -> DataFrame:
 
 def unmet_requirements(flows: DataFrame, table_schemas: DataFrame) -> DataFrame:
     """Return the fields in which the table of each flow differs from the flow's ``required_schema``."""
-    required = flows.select("entity", "table_id", once(schema_fields(F.col("required_schema"))).alias("required"))
-    paired = join_summary(required.where(F.col("required").isNotNull()), current_schemas(table_schemas), ["table_id"])
+    required = _flattened(flows, "required_schema", "required")
+    paired = join_summary(required, current_schemas(table_schemas), ["table_id"])
     return paired.select("entity", F.inline(differences(F.col("required"), F.col("fields"))))
 
 

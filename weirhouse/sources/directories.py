@@ -108,6 +108,10 @@ def _share(rows: DataFrame, n_rows: int, work: float) -> DataFrame:
     return rows.repartition(min(n_tasks, n_rows) or 1)
 
 
+def _share_files(files: DataFrame, n_files: int, n_bytes: int) -> DataFrame:
+    return _share(files, n_files, n_files / _FILES_PER_TASK + n_bytes / _BYTES_PER_TASK)
+
+
 def list_directory(spark: SparkSession, location: str, recursive: bool = True) -> DataFrame:
     """List files and folders as ``(folder, entry_name, is_folder, size_bytes, updated_at)``.
 
@@ -127,7 +131,7 @@ def list_files(spark: SparkSession, location: str, recursive: bool = True) -> Da
     entries, totals = _list_tree(spark, location, recursive)
     path = F.concat("folder", "entry_name").alias("file_path")
     files = entries.where("size_bytes IS NOT NULL").select(path, "size_bytes", "updated_at")
-    return _share(files, totals["files"], totals["files"] / _FILES_PER_TASK + totals["bytes"] / _BYTES_PER_TASK)
+    return _share_files(files, totals["files"], totals["bytes"])
 
 
 def list_data_files(spark: SparkSession, location: str) -> DataFrame:
@@ -136,6 +140,14 @@ def list_data_files(spark: SparkSession, location: str) -> DataFrame:
     return list_files(spark, location).where((name != SUCCESS_MARKER) & ~name.like(".%.crc"))
 
 
+def in_parts(listed: DataFrame, part_bytes: int) -> DataFrame:
+    """Repeat each listed file for every ``part`` of its ``n_parts``, and deal the parts out to the tasks."""
+    divided = listed.withColumn("n_parts", F.greatest(F.ceil(F.col("size_bytes") / part_bytes), F.lit(1)))
+    n_parts, n_bytes = divided.agg(F.sum("n_parts"), F.sum("size_bytes")).first()
+    parts = divided.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+    return _share_files(parts, n_parts or 0, n_bytes or 0)
+
+
 def fetch_files(listed: DataFrame, location: str) -> DataFrame:
     """Turn listed files into landed files, ``(file_path, updated_at, file_bytes)``, ready to be checked.
 
