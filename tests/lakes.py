@@ -341,6 +341,6 @@ def _errors(random: Random) -> list[tuple]:
     causes += [*range(119, 190), 191, 193, 194, 192, 192, 195]
     return [
         (number, cause, "flow0", random.choice(TIMES), number > 119 or random.random() < 0.4)
-        + (random.choice([None, "Stage", "é'"]), texts[number % len(texts)], random.choice([None, "code", "access"]))
+        + (random.choice([None, "Stage", "é'"]), texts[number % len(texts)], random.choice([None, "code", "access", ""]))
         for number, cause in enumerate(causes)
     ]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.errors import latest_run_failed
 from weirhouse.operators.chains import fold_chains
+from weirhouse.operators.groups import join_summary
 from weirhouse.sources.workspace import checkpoint
 
 
@@ -80,8 +81,8 @@ def _junction_routes(reached: DataFrame, waiting: DataFrame) -> DataFrame:
     def offers(writers: DataFrame) -> DataFrame:
         return writers.select(F.col("trusted_path").alias("junction"), "route", F.lit(True).alias("is_new"))
 
-    connectors, _ = checkpoint(waiting.join(junctions, "trusted_path", "left_semi"))
-    candidates = offers(reached.join(junctions, "trusted_path", "left_semi"))
+    connectors, _ = checkpoint(join_summary(waiting, junctions, ["trusted_path"], "left_semi"))
+    candidates = offers(join_summary(reached, junctions, ["trusted_path"], "left_semi"))
     while True:
         best = candidates.groupBy("junction").agg(F.min(F.struct("route", "is_new")).alias("best"))
         routes, counts = checkpoint(best.select("junction", "best.*"), improved=F.count_if("is_new"))

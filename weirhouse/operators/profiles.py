@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A HyperLogLog sketch of 2**15 buckets takes 16 KB and is typically off by 0.6%.
+# A HyperLogLog sketch of 2**15 buckets takes 32 KB and is typically off by 0.6%.
 _SKETCH_LOG_BUCKETS = 15
 
 

@@ -129,11 +129,8 @@ def append_reshaped_messages(
 
 
 def _count_by_day_and_status(records: DataFrame) -> DataFrame:
-    return (
-        records.select("record_id", "fecha", "estado", "user_id")
-        .distinct()
-        .groupBy("fecha", "estado")
-        .agg(F.count("*").alias("n_records"), F.count_distinct("user_id").alias("n_users"))
+    return records.groupBy("fecha", "estado").agg(
+        F.count_distinct("record_id").alias("n_records"), F.count_distinct("user_id").alias("n_users")
     )
 
 
