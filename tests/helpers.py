@@ -1,10 +1,12 @@
 """Comparing results, and looking at what Spark did."""
 
 import math
+import os
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
@@ -46,6 +48,16 @@ def records_of(lake: str, table: str) -> list[dict]:
     return pq.read_table(f"{lake}/{table}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
+def put(root: str | Path, files: Mapping[str, bytes], changed_at: datetime = datetime(2024, 5, 29)) -> str:
+    """Write files under a folder, with a change time in UTC, and return the folder."""
+    for name, content in files.items():
+        path = Path(root, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (changed_at.replace(tzinfo=UTC).timestamp(),) * 2)
+    return str(root)
+
+
 def data_files_in(folder: str | Path) -> dict[Path, int]:
     """Return the Parquet files under a folder with their change times, to see later whether any was rewritten."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("[!.]*.parquet")}

@@ -337,10 +337,11 @@ def _errors(random: Random) -> list[tuple]:
     texts = [None, "x IS NOT A PARQUET FILE", "is not a  parquet file", "CANNOT BE CAST TO", "y cannot be cast to z"]
     texts += ["Unable to infer schema for Parquet. It must be specified manually.", "İSTANBUL ΟΔΟΣ ÑÉ", "[x]", "%s"]
     texts += ['tab\t "q" \\ / \b\f\r\n\x00\x1f\x7f é \u2028 😀 \\uABCD \\\\u00E9 \uabcdABCD', *JSON_TEXTS]
+    labels = [None, "code", "access", ""]
     causes = [None, *(_skewed(random, [0, None, 999, *range(number)]) for number in range(1, 120))]
     causes += [*range(119, 190), 191, 193, 194, 192, 192, 195]
     return [
         (number, cause, "flow0", random.choice(TIMES), number > 119 or random.random() < 0.4)
-        + (random.choice([None, "Stage", "é'"]), texts[number % len(texts)], random.choice([None, "code", "access", ""]))
+        + (random.choice([None, "Stage", "é'"]), texts[number % len(texts)], random.choice(labels))
         for number, cause in enumerate(causes)
     ]

@@ -1,8 +1,7 @@
 """Listing, ingesting and moving real files. The damaged files are made up for these tests."""
 
 import hashlib
-import os
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, count_jobs, settings
+from tests.helpers import assert_rows, count_jobs, put, settings
 from tests.lakes import parquet_bytes
+from weirhouse.operators.ingestion import Validation
 from weirhouse.operators.quarantine import Quarantine
 from weirhouse.plans.directories import ingest_directory
 from weirhouse.sources.csv_files import CsvFormat
@@ -27,15 +27,6 @@ BOUND = datetime(2024, 5, 25)
 NEW = datetime(2024, 5, 29)
 
 
-def put(root, files, changed_at=NEW):
-    for name, content in files.items():
-        path = Path(root, name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-        os.utime(path, (changed_at.replace(tzinfo=UTC).timestamp(),) * 2)
-    return str(root)
-
-
 def files_in(root):
     return {str(path.relative_to(root)): path.read_bytes() for path in Path(root).rglob("*") if path.is_file()}
 
@@ -56,7 +47,7 @@ def test_a_listing_shows_hidden_and_empty_entries(spark, tmp_path):
 
 def test_a_tree_of_more_folders_than_one_task_takes_is_listed_whole(spark, tmp_path):
     files = {f"{outer}/{inner}/deep/file": b"x" for outer in range(40) for inner in range(30)}
-    assert_rows(list_files(spark, put(tmp_path, files)), [(name, 1, NEW) for name in files])
+    assert_rows(list_files(spark, put(tmp_path, files, NEW)), [(name, 1, NEW) for name in files])
 
 
 def test_fetched_files_can_be_checked_strictly(spark, tmp_path):
@@ -128,6 +119,15 @@ def test_a_folder_that_spark_wrote_and_others_spoiled(spark, tmp_path):
     )
 
 
+def test_a_listing_can_be_validated_without_loading(spark, tmp_path):
+    raw = put(tmp_path / "raw", {"good.parquet": parquet_bytes({"id": pa.int64()}, []), "stub.parquet": b"PAR1"})
+    quarantine = Quarantine(spark, f"{tmp_path}/errors")
+    validate = Validation(ParquetFormat(as_struct("id long"), raw), quarantine, f"{tmp_path}/verdicts")
+    for _ in range(2):
+        assert validate(list_files(spark, raw)).counts == {"filesChecked": 2, "filesRejected": 1}
+    assert_rows(quarantine.manifest().select("file_path", "size_bytes"), [("stub.parquet", 4)])
+
+
 def test_a_fault_of_the_storage_is_not_blamed_on_the_file():
     class FailingFile:
         seek = tell = staticmethod(lambda *arguments: 100)
@@ -149,7 +149,7 @@ def test_csv_files_are_judged_in_place_with_sparks_options(spark, tmp_path):
     files |= {"empty.csv": b"", "_hidden/x.csv": good, "x:y.csv": good, "x.CSV": good}
     raw = put(put(tmp_path / "raw", files), {"old.csv": good}, OLD)
     options = {"header": "true", "sep": ";", "dateFormat": "dd/MM/yyyy", "multiLine": "true", "mode": "FAILFAST"}
-    csv = CsvFolderFormat(as_struct("id int, day date, note string"), raw, options)
+    csv = CsvFolderFormat(as_struct("id int, day date, `note.text` string"), raw, options)
 
     loaded = ingest_directory(spark, csv, f"{tmp_path}/out")
     assert_rows(loaded, [("a+b %41/ñ.csv", 1, date(2023, 12, 31), "two\nlines")])

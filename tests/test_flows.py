@@ -97,6 +97,13 @@ def test_resuming_runs_only_what_has_not_succeeded(spark, flow, log, tmp_path):
     assert data_files_in(tmp_path / "numbers") == finished_files
 
 
+def test_resuming_a_run_that_was_cut_short_runs_what_it_never_reached(flow, log):
+    flows = [flow, replace(flow, entity="second")]
+    run_flows(flows, log, run_id=1)
+    run_flows(flows[:1], log, run_id=2)
+    assert_rows(resume_flows(flows, log, since_run_id=2).select("entity"), [("second",)])
+
+
 def test_only_the_named_copies_run(spark, lake, tmp_path):
     summary = run_selected_flows(spark, lake, str(tmp_path))
     sizes = {name: len(records_of(lake, name)) for name in ("messages", "table_rows")}

@@ -1,19 +1,24 @@
 """Streams give the batch result however their input is split, and whenever they crash."""
 
+import time
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
 import pytest
 
 from tests import lakes
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, put
 from weirhouse.operators.flows import Flow, FlowError, run_flow
 from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.run_reports import failure_causes
+from weirhouse.session import run_together
+from weirhouse.sources.csv_files import CsvFormat
 from weirhouse.sources.run_log import RunLog
-from weirhouse.sources.tables import SCHEMAS, stream_parquet, table_path
+from weirhouse.sources.storage import as_struct
+from weirhouse.sources.tables import SCHEMAS, stream_landed_files, stream_parquet, table_path
 from weirhouse.streaming import jobs
-from weirhouse.streaming.loads import append_batch, append_stream, each_batch
+from weirhouse.streaming.loads import append_batch, append_stream, each_batch, ingest_batch
 
 SOURCE_OF_JOB = {
     jobs.stream_etl_chained: "messages",
@@ -108,6 +113,34 @@ def test_a_run_entry_sums_its_micro_batches(spark, awkward_lake, tmp_path, by_ba
     assert run_flow(flow, log).batch_id is None
 
 
+def test_files_that_arrive_in_a_directory_are_ingested_once_however_old(spark, tmp_path):
+    quarantine, log = Quarantine(spark, f"{tmp_path}/errors"), RunLog(spark, f"{tmp_path}/log")
+    ingest = ingest_batch(CsvFormat(as_struct("id int")), quarantine, f"{tmp_path}/trusted")
+    raw = put(tmp_path / "raw", {"a b/x.csv": b"id\n1", "bad.csv": b"id\nx"}, datetime(2024, 5, 1))
+    flow = Flow("files", lambda spark: stream_landed_files(spark, raw), load=each_batch(ingest, f"{tmp_path}/state"))
+    run_flow(flow, log)
+    put(raw, {"late.csv": b"id\n2"}, datetime(2020, 1, 1))
+
+    assert run_flow(flow, log).counts == {"filesChecked": 1, "filesRejected": 0, "rowsWritten": 1}
+    assert_rows(spark.read.parquet(f"{tmp_path}/trusted").drop("micro_batch"), [("a b/x.csv", 1), ("late.csv", 2)])
+    assert_rows(quarantine.manifest().select("file_path", "updated_at"), [("bad.csv", datetime(2024, 5, 1))])
+
+
+def test_a_continuous_stream_is_logged_when_it_is_stopped(spark, awkward_lake, tmp_path):
+    load = append_stream(f"{tmp_path}/trusted", f"{tmp_path}/state", trigger={"processingTime": "100 milliseconds"})
+    flow = Flow("messages", one_file_at_a_time(awkward_lake), load=load)
+
+    def stop_when_idle():
+        while not spark.streams.active and not (tmp_path / "log").exists():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+
+    outcome, _ = run_together(spark, [lambda: run_flow(flow, RunLog(spark, f"{tmp_path}/log")), stop_when_idle])
+    assert outcome.counts["rowsWritten"] == len(lakes.awkward_tables()["messages"])
+
+
 def test_a_failed_micro_batch_fails_the_run_with_its_cause(spark, awkward_lake, tmp_path):
     def refuse(batch):
         raise OSError("no room left")

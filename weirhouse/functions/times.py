@@ -16,6 +16,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def in_utc(timestamp: Column) -> Column:
+    """Return a timestamp with a zone as the lake stores it; a cast would give the session's local time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), instant(datetime(1970, 1, 1)))
+
+
 def look_back_start(today: date, days_back: int, utc_offset: timedelta = timedelta()) -> datetime:
     """Return the UTC time at which a look-back of whole days begins, for a site at ``utc_offset``.
 

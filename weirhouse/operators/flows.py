@@ -107,10 +107,14 @@ def run_flows(
     return log.read(run_id)
 
 
-def resume_flows(flows: Sequence[Flow], log: RunLog, run_id: int | None = None) -> DataFrame:
-    """Run the flows whose latest entry in the log is a failure, or that have none, and leave the others alone."""
+def resume_flows(flows: Sequence[Flow], log: RunLog, since_run_id: int = 0, run_id: int | None = None) -> DataFrame:
+    """Run the flows whose latest entry in the log is a failure, or that have none, and leave the others alone.
+
+    After a run that was cut short, give its id as ``since_run_id``: a flow that it never reached then runs too,
+    however well it did the time before.
+    """
     entities = {flow.entity for flow in flows}
-    return run_flows(flows, log, entities - log.finished(entities), run_id)
+    return run_flows(flows, log, entities - log.finished(entities, since_run_id), run_id)
 
 
 def apply_transforms(rows: DataFrame, transforms: Sequence[Transform]) -> DataFrame:

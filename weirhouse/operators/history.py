@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.parsing import parse_digits
+from weirhouse.functions.times import in_utc
 from weirhouse.operators.groups import join_summary, newest_per_key
 from weirhouse.operators.timelines import Timeline, previous
 
@@ -21,7 +22,7 @@ def from_described(described: DataFrame, table_id: int) -> DataFrame:
     return described.select(
         F.lit(table_id).cast("bigint").alias("table_id"),
         F.col("version").alias("commit_version"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01')").alias("committed_at"),
+        in_utc(F.col("timestamp")).alias("committed_at"),
         "operation",
         F.col("operationMetrics").alias("operation_metrics"),
     )

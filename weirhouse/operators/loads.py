@@ -8,13 +8,14 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.errors import NO_ERRORS, NO_STRATEGY
 from weirhouse.operators.flows import Transform, apply_transforms
 from weirhouse.operators.stored_tables import StoredTable
 from weirhouse.session import run_together
 from weirhouse.sources.run_log import Outcome
-from weirhouse.sources.storage import WriteMode, read_folder, write_folder
+from weirhouse.sources.storage import WriteMode, column_names, read_folder, write_folder
 
 BatchLoad = Callable[[DataFrame], Outcome]
 # Turns a text into a typed value, or into null if it is not acceptable.
@@ -22,9 +23,13 @@ Parser = Callable[[Column], Column]
 
 
 def write_to(
-    path: str, mode: WriteMode = "overwrite", partition_by: Sequence[str] = (), columns: Sequence[str] = ("*",)
+    path: str, mode: WriteMode = "overwrite", partition_by: Sequence[str] = (), schema: StructType | None = None
 ) -> BatchLoad:
-    """Write all rows to a Parquet folder. A write that fails leaves none of its rows there."""
+    """Write all rows to a Parquet folder, with just the columns of ``schema`` if one is given.
+
+    A write that fails leaves none of its rows there.
+    """
+    columns = ["*"] if schema is None else column_names(schema)
 
     def load(rows: DataFrame) -> Outcome:
         written = write_folder(rows.select(*columns), path, mode=mode, partition_by=partition_by)

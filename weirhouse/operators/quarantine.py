@@ -22,7 +22,7 @@ class Quarantine:
     """The quarantine at ``path``: one Parquet table with each file's bytes beside its line of the manifest.
 
     So bytes and manifest are committed together, files of the same name cannot overwrite each other, and millions
-    of small files become a few large ones. The originals are never touched. Files that were checked where they lie
+    of small files become far fewer large ones. The originals are never touched. Files that were checked where they lie
     get only their line of the manifest; ``moves.move_files`` can take them away.
     """
 

@@ -133,6 +133,14 @@ class StoredTable:
         folder, written = self._write(self._rows(previous))
         return self._commit(previous, "OPTIMIZE", [folder], {"numRows": written["rows"]})
 
+    def superseded_folders(self) -> DataFrame:
+        """Return the ``folder``s of earlier versions, which a retention job may remove once nothing reads them."""
+        current = self.last_commit()
+        earlier = self.history().where(F.col("commit_version") < (current.commit_version if current else 0))
+        unused = F.array_except("folders", F.lit(current.folders if current else []))
+        folders = earlier.select(F.explode(unused).alias("folder")).distinct()
+        return folders.select(F.concat(F.lit(f"{self.path}/"), "folder").alias("folder"))
+
     @property
     def _columns(self) -> list[str]:
         return as_struct(self.schema).names

@@ -60,7 +60,7 @@ def _ingest(
     """Overwrite the trusted folder with the records of the valid files, and return them."""
     folders = JobFolders.under(spark, output_dir)
     schema = loaded_schema(file_format)
-    load = Ingestion(file_format, Quarantine(spark, folders.errors), write_to(folders.trusted, columns=schema.names))
+    load = Ingestion(file_format, Quarantine(spark, folders.errors), write_to(folders.trusted, schema=schema))
     _run(spark, data_dir, folders, file_format, load, selection)
     return read_folder(spark, folders.trusted, schema)
 
@@ -172,7 +172,7 @@ def recover_quarantined_rows(spark: SparkSession, data_dir: str, output_dir: str
     schema = loaded_schema(tolerant)
     _run(spark, data_dir, folders, LANDED_PARQUET, ingestion.sweep(LANDED_PARQUET, quarantine))
     transforms = [keep_rows(F.col("file_format") == tolerant.name), tolerant.read_valid]
-    load = write_to(folders.recovered, columns=schema.names)
+    load = write_to(folders.recovered, schema=schema)
     run_flow(Flow("quarantine", lambda _: quarantine.files(), transforms, load), RunLog(spark, folders.run_log))
     return read_folder(spark, folders.recovered, schema)
 

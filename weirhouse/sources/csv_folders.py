@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.errors import NOT_CSV, SCHEMA_MISMATCH, UNREADABLE
 from weirhouse.functions.paths import has_extension
 from weirhouse.session import can_broadcast
-from weirhouse.sources.storage import hadoop_location
+from weirhouse.sources.storage import column_names, scanned_file
 from weirhouse.sources.workspace import checkpoint
 
 _MALFORMED = "_malformed"
@@ -39,7 +39,7 @@ class CsvFolderFormat:
     def check(self, files: DataFrame) -> DataFrame:
         """Add to each file its verdict ``message``, null if it is valid, with ``n_records`` and ``n_bad``."""
         # The reader checks only the columns that a query uses, so the count is made to use them all.
-        bad_record = F.when(F.col(_MALFORMED).isNotNull(), F.to_json(F.struct(*self.schema.names)))
+        bad_record = F.when(F.col(_MALFORMED).isNotNull(), F.to_json(F.struct(*column_names(self.schema))))
         by_file = self._records(files).groupBy("file_path")
         tallies = by_file.agg(F.count("*").alias("n_records"), F.count(bad_record).alias("n_bad"))
 
@@ -60,7 +60,7 @@ class CsvFolderFormat:
         return (
             self._records(wanted)
             .join(F.broadcast(origins) if can_broadcast(origins) else origins, "file_path")
-            .select(*origins.columns, F.lit(None).cast("bigint").alias("line_no"), *self.schema.names)
+            .select(*origins.columns, F.lit(None).cast("bigint").alias("line_no"), *column_names(self.schema))
         )
 
     def _records(self, files: DataFrame) -> DataFrame:
@@ -68,16 +68,12 @@ class CsvFolderFormat:
         spark = files.sparkSession
         oldest = files.agg(F.min("updated_at")).first()[0]
         changed_since = F.lit(oldest.replace(tzinfo=UTC, microsecond=0) if oldest else None)
-        filesystem, root = hadoop_location(spark, self.location)
-        n_root_slashes = filesystem.makeQualified(root).toString().rstrip("/").count("/") + 1
-        # The reader tells a file by its URI, in which a plus is no blank.
-        relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*+/){{{n_root_slashes}}}", "")
         return (
             spark.read.schema(StructType([*self.schema]).add(_MALFORMED, "string"))
             .options(**self.options)
             .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_MALFORMED)
             .csv(self.location, recursiveFileLookup=True, pathGlobFilter=f"*.{self.name}")
             .where(F.col("_metadata.file_modification_time") >= changed_since)
-            .where(~relative.contains(":"))
-            .withColumn("file_path", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
+            .withColumn("file_path", scanned_file(spark, self.location))
+            .where(~F.col("file_path").rlike(_OUT_OF_REACH))
         )

@@ -73,8 +73,8 @@ class RunLog:
         entries = read_folder(self.spark, self.path, ENTRY_SCHEMA)
         return entries if run_id is None else entries.where(F.col("run_id") == run_id)
 
-    def finished(self, entities: Collection[str]) -> set[str]:
-        """Return those of ``entities`` whose latest entry is a success."""
-        entries = self.read().where(F.col("entity").isin(*entities))
+    def finished(self, entities: Collection[str], since_run_id: int = 0) -> set[str]:
+        """Return those of ``entities`` whose latest entry, from the run ``since_run_id`` on, is a success."""
+        entries = self.read().where(F.col("entity").isin(*entities) & (F.col("run_id") >= since_run_id))
         latest = entries.groupBy("entity").agg(latest_run_failed().alias("failed"))
         return {row.entity for row in latest.where("NOT failed").collect()}

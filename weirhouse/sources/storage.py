@@ -23,6 +23,11 @@ def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def column_names(schema: StructType) -> list[str]:
+    """Return the names of a declared schema for use in a select, where an unquoted dot would mean a nested field."""
+    return ["`" + name.replace("`", "``") + "`" for name in schema.names]
+
+
 def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return the Hadoop file system and path behind ``path``, for which PySpark has no API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,13 +46,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def scanned_file(spark: SparkSession, folder: str) -> Column:
+    """Return, for a row of a scan of ``folder``, the path of its file from there."""
+    filesystem, root = hadoop_location(spark, folder)
+    n_slashes = filesystem.makeQualified(root).toString().rstrip("/").count("/") + 1
+    escaped = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*+/){{{n_slashes}}}", "")
+    # Spark tells a file by its URI, in which a plus is no blank.
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def read_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read exactly the columns of ``schema`` from a Parquet folder; one that was never written is empty."""
     declared = as_struct(schema)
     if not exists(spark, path):
         return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in declared))
     stored = spark.read.schema(declared).parquet(path)
-    return stored if stored.columns == declared.names else stored.select(*declared.names)
+    return stored if stored.columns == declared.names else stored.select(*column_names(declared))
 
 
 def write_folder(

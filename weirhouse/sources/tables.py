@@ -3,8 +3,10 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from weirhouse.sources.storage import Schema, as_struct, is_file
+from weirhouse.functions.times import in_utc
+from weirhouse.sources.storage import Schema, as_struct, column_names, is_file, scanned_file
 
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -28,6 +30,8 @@ SCHEMAS = {
         is_captured boolean, error_source string, error_text string, triage string""",
 }
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 # A backlog is worked off in micro-batches of about this size, so that a restart repeats little of it.
 MICRO_BATCH_BYTES = 256 * 1024**3
 
@@ -59,11 +63,28 @@ def stream_parquet(
         parent, slash, name = path.rpartition("/")
         path = parent + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
     declared = as_struct(schema)
-    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    arriving = spark.readStream.schema(declared).options(maxFileAge="36500d", **limits).parquet(path)
-    return arriving.select(*declared.names)
+    return _file_stream(spark, batch_bytes).schema(declared).parquet(path).select(*column_names(declared))
+
+
+def stream_landed_files(spark: SparkSession, folder: str, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
+    """Read the files that arrive under ``folder`` as a stream of landed files, ready to be checked.
+
+    Spark passes over empty files and those whose names start with ``_`` or ``.``.
+    """
+    arriving = _file_stream(spark, batch_bytes).load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    return arriving.select(
+        scanned_file(spark, folder).alias("file_path"),
+        in_utc(arriving["modificationTime"]).alias("updated_at"),
+        arriving["content"].alias("file_bytes"),
+    )
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: Schema | None = None) -> DataFrame:
     """Read a table as a stream, with its declared schema or with ``schema``."""
     return stream_parquet(spark, table_path(data_dir, name), schema or SCHEMAS[name])
+
+
+def _file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

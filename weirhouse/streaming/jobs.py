@@ -16,7 +16,6 @@ from weirhouse.functions.times import month_start
 from weirhouse.operators import history, run_reports
 from weirhouse.operators.flows import Flow, Load, Transform, apply_transforms, run_flow
 from weirhouse.operators.groups import join_summary
-from weirhouse.operators.ingestion import Ingestion, Validation
 from weirhouse.operators.loads import merge_into, write_to
 from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.stored_tables import StoredTable
@@ -24,7 +23,6 @@ from weirhouse.operators.transforms import add_constant, drop_columns
 from weirhouse.plans.changes import MESSAGE_KEY
 from weirhouse.plans.defaults import DESCRIPTION, LANDED_CSV, LANDED_PARQUET, MESSAGE_SCHEMA, RECORD_SCHEMA, RUN_TIME
 from weirhouse.plans.feed import stamping
-from weirhouse.session import spread
 from weirhouse.sources.landed import loaded_schema
 from weirhouse.sources.run_log import Outcome, RunLog
 from weirhouse.sources.storage import read_folder
@@ -129,24 +127,15 @@ def stream_merge_messages(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_csv_validated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate CSV files as they land, quarantine the invalid ones and append the others; return the records."""
     folders = JobFolders.under(spark, output_dir)
-    schema = loaded_schema(LANDED_CSV)
-
-    def ingest(batch: MicroBatch) -> Outcome:
-        append = write_to(batch.folder(folders.trusted), columns=schema.names)
-        return Ingestion(LANDED_CSV, Quarantine(spark, folders.errors), append)(spread(batch.rows))
-
+    ingest = loads.ingest_batch(LANDED_CSV, Quarantine(spark, folders.errors), folders.trusted)
     _run("csv_files", stream_table(spark, data_dir, "csv_files"), each_batch(ingest, folders.checkpoint), folders)
-    return read_folder(spark, folders.trusted, schema)
+    return read_folder(spark, folders.trusted, loaded_schema(LANDED_CSV))
 
 
 def stream_parquet_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge Parquet files as they land and quarantine the invalid ones; return the growing table of verdicts."""
     folders = JobFolders.under(spark, output_dir)
-
-    def validate(batch: MicroBatch) -> Outcome:
-        validation = Validation(LANDED_PARQUET, Quarantine(spark, folders.errors), batch.folder(folders.verdicts))
-        return validation(spread(batch.rows))
-
+    validate = loads.validate_batch(LANDED_PARQUET, Quarantine(spark, folders.errors), folders.verdicts)
     arriving = stream_table(spark, data_dir, "parquet_files")
     _run("parquet_files", arriving, each_batch(validate, folders.checkpoint), folders)
     return read_folder(spark, folders.verdicts, "file_path string, message string")

@@ -17,8 +17,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from weirhouse.functions.errors import NO_ERRORS
 from weirhouse.operators.flows import Load
-from weirhouse.operators.loads import merge_into
+from weirhouse.operators.ingestion import Ingestion, Validation
+from weirhouse.operators.loads import merge_into, write_to
+from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.stored_tables import StoredTable
+from weirhouse.session import spread
+from weirhouse.sources.landed import FileFormat, loaded_schema
 from weirhouse.sources.run_log import Outcome, RunLog, new_run_id
 from weirhouse.sources.storage import exists, read_folder, write_folder
 from weirhouse.streaming.queries import OBSERVED_COUNTS, run_to_end
@@ -131,6 +135,21 @@ def merge_batch(table: StoredTable) -> Handler:
     return lambda batch: merge_into(table, replay_key=batch.key)(batch.rows)
 
 
+def ingest_batch(file_format: FileFormat, quarantine: Quarantine, path: str) -> Handler:
+    """Quarantine the invalid files of each micro-batch of landed files, and append the records of the others."""
+
+    def handle(batch: MicroBatch) -> Outcome:
+        append = write_to(batch.folder(path), schema=loaded_schema(file_format))
+        return Ingestion(file_format, quarantine, append)(spread(batch.rows))
+
+    return handle
+
+
+def validate_batch(file_format: FileFormat, quarantine: Quarantine, verdicts: str) -> Handler:
+    """Quarantine the invalid files of each micro-batch of landed files, and append the verdicts on all."""
+    return lambda batch: Validation(file_format, quarantine, batch.folder(verdicts))(spread(batch.rows))
+
+
 def logged(handle: Handler, log: RunLog, entity: str) -> Handler:
     """Give each micro-batch a run entry of its own, which a replay of the batch replaces."""
 
