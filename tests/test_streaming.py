@@ -75,7 +75,7 @@ def test_a_delivery_that_is_sent_again_adds_nothing(spark, tmp_path, job):
 
 def test_scheduled_runs_load_only_new_files(spark, tmp_path):
     rows = lakes.awkward_tables()["messages"]
-    raw = table_path(str(tmp_path), "messages")
+    raw = str(tmp_path)
     for load_run, delivery in enumerate([rows[:10], rows[10:30]], start=1):
         lakes.append_rows(tmp_path, "messages", delivery)
         jobs.load_new_deliveries(spark, raw, f"{tmp_path}/out", load_run)
@@ -86,7 +86,7 @@ def test_scheduled_runs_load_only_new_files(spark, tmp_path):
 
 def test_a_replayed_batch_replaces_its_entry(spark, tmp_path):
     rows = lakes.awkward_tables()["messages"]
-    raw = table_path(str(tmp_path), "messages")
+    raw = str(tmp_path)
     expected = []
     for batch_id, month in enumerate([3, 5]):
         delivery = [row for row in rows if row[-1].month == month]
@@ -141,6 +141,12 @@ def test_a_continuous_stream_is_logged_when_it_is_stopped(spark, awkward_lake, t
     assert outcome.counts["rowsWritten"] == len(lakes.awkward_tables()["messages"])
 
 
+def test_a_missing_source_is_logged_as_a_failed_extract(spark, tmp_path):
+    with pytest.raises(FlowError):
+        jobs.stream_etl_chained(spark, f"{tmp_path}/nowhere", str(tmp_path))
+    assert failure_causes(RunLog(spark, f"{tmp_path}/run_log").read()).first().failed_stage == "extract"
+
+
 def test_a_failed_micro_batch_fails_the_run_with_its_cause(spark, awkward_lake, tmp_path):
     def refuse(batch):
         raise OSError("no room left")

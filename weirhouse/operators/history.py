@@ -14,6 +14,11 @@ from weirhouse.operators.timelines import Timeline, previous
 # Operations that change a table's files but none of its rows.
 MAINTENANCE = ("OPTIMIZE", "VACUUM START", "VACUUM END")
 
+NEWEST_COMMITS_SCHEMA = """table_id bigint,
+    commit struct<committed_at: timestamp_ntz, commit_version: bigint, operation: string, num_rows_updated: bigint,
+        num_rows_inserted: bigint, num_output_rows: bigint>,
+    deletion struct<committed_at: timestamp_ntz, commit_version: bigint, n_rows: bigint>"""
+
 _COMMIT_ORDER = ["committed_at", "commit_version"]
 
 

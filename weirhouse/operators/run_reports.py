@@ -10,6 +10,7 @@ from weirhouse.functions.json_text import labelled_lists, string_members
 from weirhouse.functions.times import hour_start, seconds_text
 from weirhouse.operators.history import daily_rows_committed
 from weirhouse.operators.timelines import Timeline, count_before, previous, stretches
+from weirhouse.sources.run_log import logged_counts
 
 HOURLY_FAILURES_SCHEMA = "hour_start timestamp_ntz, n_runs bigint, n_failed bigint, n_failed_flows bigint"
 
@@ -69,8 +70,7 @@ def flat_report(run_log: DataFrame) -> DataFrame:
         errors.execution_error(F.col("errors")).alias("execution_error"),
         F.coalesce("batch_id", F.lit(0)).alias("batch_id"),
         F.coalesce("duration_s", F.lit(0.0)).alias("duration_s"),
-        F.col("operation_metrics")["rowsRead"].alias("rows_read"),
-        F.col("operation_metrics")["rowsWritten"].alias("rows_written"),
+        *logged_counts("rowsRead", "rowsWritten"),
     )
     timeline = Timeline.of(flat, ["run_id"], ["finished_at", "entity"]).scan(n_earlier=count_before()).distinct()
     return timeline.rows().select(

@@ -19,6 +19,11 @@ def add_ingestion_time(name: str, run_time: datetime | None = None) -> Transform
     return lambda rows: rows.withColumn(name, instant(run_time or utc_now()))
 
 
+def keep_columns(*names: str) -> Transform:
+    """Leave all other columns out."""
+    return lambda rows: rows.select(*names)
+
+
 def drop_columns(*names: str) -> Transform:
     """Leave columns out."""
     return lambda rows: rows.drop(*names)

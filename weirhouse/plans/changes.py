@@ -1,22 +1,20 @@
 """Jobs that change stored tables by merge or delete, or tell what a change would do."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import instant
-from weirhouse.operators.flows import Flow, run_flow
 from weirhouse.operators.groups import newest_per_key
 from weirhouse.operators.loads import merge_into
 from weirhouse.operators.snapshots import changed_keys
 from weirhouse.operators.stored_tables import StoredTable
 from weirhouse.operators.transforms import keep_rows
 from weirhouse.plans.defaults import CUTOVER
-from weirhouse.sources.run_log import RunLog, new_run_id
+from weirhouse.plans.job import Job
+from weirhouse.sources.run_log import logged_counts
 from weirhouse.sources.tables import SCHEMAS, read_table
-from weirhouse.sources.workspace import JobFolders
 
 RETENTION_START = datetime(2024, 4, 1)
 
@@ -31,11 +29,13 @@ def trusted_messages_table(spark: SparkSession, data_dir: str, path: str) -> Sto
 
 
 def merge_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the feed into the trusted table, so that each message has its newest status; return the table."""
-    folders = JobFolders.under(spark, output_dir)
-    table = trusted_messages_table(spark, data_dir, folders.trusted)
-    extract = partial(read_table, data_dir=data_dir, name="messages")
-    run_flow(Flow("messages", extract, load=merge_into(table, ["record_id"])), RunLog(spark, folders.run_log))
+    """Upsert the feed into the trusted table, so that each message has its newest status; return the table.
+
+    Of rows received at the same time the stored one wins, and otherwise that with the highest record id.
+    """
+    job = Job(spark, data_dir, output_dir)
+    table = trusted_messages_table(spark, data_dir, job.trusted)
+    job.run("messages", [], merge_into(table, tie_break=["record_id"]))
     return table.read()
 
 
@@ -46,35 +46,21 @@ def merge_run_metrics(
 
     The third merge shows that a delivery which is loaded twice changes nothing.
     """
-    folders = JobFolders.under(spark, output_dir)
-    table = trusted_messages_table(spark, data_dir, folders.trusted)
-    log = RunLog(spark, folders.run_log)
-    extract = partial(read_table, data_dir=data_dir, name="messages")
-    load = merge_into(table, ["record_id"])
+    job = Job(spark, data_dir, output_dir)
+    merge = merge_into(trusted_messages_table(spark, data_dir, job.trusted), tie_break=["record_id"])
     is_early = F.col("received_at") < instant(cutover)
-    run_ids = []
-    for delivery in (is_early, ~is_early, ~is_early):
-        run_ids.append(new_run_id())
-        run_flow(Flow("messages", extract, [keep_rows(delivery)], load), log, run_ids[-1])
-
-    counts = F.col("operation_metrics")
-    return (
-        log.read()
-        .where(F.col("run_id").isin(run_ids))
-        .select(
-            F.array_position(F.lit(run_ids), F.col("run_id")).cast("int").alias("merge_no"),
-            counts["numRowsUpdated"].alias("num_rows_updated"),
-            counts["numRowsInserted"].alias("num_rows_inserted"),
-            counts["numRows"].alias("num_rows"),
-        )
-    )
+    run_ids = [job.run("messages", [keep_rows(delivery)], merge) for delivery in (is_early, ~is_early, ~is_early)]
+
+    merge_no = F.array_position(F.lit(run_ids), F.col("run_id")).cast("int").alias("merge_no")
+    entries = job.log.read().where(F.col("run_id").isin(run_ids))
+    return entries.select(merge_no, *logged_counts("numRowsUpdated", "numRowsInserted", "numRows"))
 
 
 def delete_expired_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_from: datetime = RETENTION_START
 ) -> DataFrame:
     """Delete the rows loaded before ``keep_from`` from a stored copy of ``table_rows``; return each table's counts."""
-    table = StoredTable(spark, JobFolders.under(spark, output_dir).trusted, SCHEMAS["table_rows"])
+    table = StoredTable(spark, Job(spark, data_dir, output_dir).trusted, SCHEMAS["table_rows"])
     table.create(read_table(spark, data_dir, "table_rows"))
     before = table.read()
     is_expired = F.col("loaded_at") < instant(keep_from)

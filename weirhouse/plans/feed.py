@@ -1,110 +1,112 @@
 """Batch loads of the raw message feed into trusted folders."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.parsing import parse_date, parse_digits
 from weirhouse.functions.times import instant, look_back_start, month_start
-from weirhouse.operators.flows import Flow, Transform, apply_transforms, run_flow
+from weirhouse.operators.flows import Transform
 from weirhouse.operators.loads import StrategyLoad, TypedLoad, write_to
 from weirhouse.operators.profiles import profile_texts
 from weirhouse.operators.snapshots import DailySummary, validity_periods
-from weirhouse.operators.transforms import add_constant, add_ingestion_time, drop_columns
+from weirhouse.operators.transforms import add_constant, add_ingestion_time, drop_columns, keep_columns, keep_rows
 from weirhouse.plans.defaults import CUTOVER, DAYS_BACK, DESCRIPTION, MESSAGE_SCHEMA, RECORD_SCHEMA, RUN_TIME, TODAY
-from weirhouse.sources.run_log import RunLog, new_run_id
-from weirhouse.sources.storage import read_folder
+from weirhouse.plans.job import Job
+from weirhouse.sources.run_log import logged_counts
 from weirhouse.sources.tables import read_table
-from weirhouse.sources.workspace import JobFolders
 
+DESCRIBED_SCHEMA = StructType([*MESSAGE_SCHEMA]).add("descripcion", "string")
+STAMPED_SCHEMA = StructType([*DESCRIBED_SCHEMA]).add("fecha_ingreso", "timestamp_ntz")
+
+_BOTH_LAYOUTS_SCHEMA = StructType([*MESSAGE_SCHEMA]).add("fecha_actualizacion", "date").add("descripcion", "string")
+_CHANNEL_SCHEMA = "record_id bigint, canal string, comunicacion_id string, user_id string, fecha string, estado string"
 _TYPED_SCHEMA = """record_id bigint, comunicacion_id bigint, user_id bigint, fecha date, estado string,
     received_at timestamp_ntz"""
+_PERIOD_SCHEMA = """comunicacion_id string, version_no int, estado string, valid_from timestamp_ntz,
+    valid_to timestamp_ntz, n_records bigint"""
+_SUMMARY_SCHEMA = "fecha date, estado string, n_records bigint, n_users bigint, refreshed boolean"
+
+# What a record needs to be accepted: two ids of plain digits and a real date, with nothing but spaces around them.
 _PARSERS = {
     "comunicacion_id": lambda text: parse_digits(F.trim(text)),
     "user_id": lambda text: parse_digits(F.trim(text)),
     "fecha": lambda text: parse_date(F.trim(text)),
 }
-_PERIOD_SCHEMA = """comunicacion_id string, version_no int, estado string, valid_from timestamp_ntz,
-    valid_to timestamp_ntz, n_records bigint"""
-_SUMMARY_SCHEMA = "fecha date, estado string, n_records bigint, n_users bigint, refreshed boolean"
+
+add_description = add_constant("descripcion", DESCRIPTION)
 
 
 def stamping(run_time: datetime) -> list[Transform]:
     """Return the feed's chain of transforms, for batch and stream: the description, then the ingestion time."""
-    return [add_constant("descripcion", DESCRIPTION), add_ingestion_time("fecha_ingreso", run_time)]
-
-
-def _overwrite_trusted(
-    spark: SparkSession, data_dir: str, output_dir: str | None, transforms: Sequence[Transform]
-) -> DataFrame:
-    """Run a flow from the feed to the trusted folder, and return what the folder holds afterwards."""
-    folders = JobFolders.under(spark, output_dir)
-    extract = partial(read_table, data_dir=data_dir, name="messages", schema=MESSAGE_SCHEMA)
-    run_flow(Flow("messages", extract, transforms, write_to(folders.trusted)), RunLog(spark, folders.run_log))
-    return read_folder(spark, folders.trusted, apply_transforms(extract(spark), transforms).schema)
+    return [add_description, add_ingestion_time("fecha_ingreso", run_time)]
 
 
 def batch_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the trusted folder with the feed's declared columns and a description; return its rows."""
-    return _overwrite_trusted(spark, data_dir, output_dir, [add_constant("descripcion", DESCRIPTION)])
+    job = Job(spark, data_dir, output_dir)
+    job.run("messages", [add_description], write_to(job.trusted), MESSAGE_SCHEMA)
+    return job.read(job.trusted, DESCRIBED_SCHEMA)
 
 
 def batch_etl_chained(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Like ``batch_etl``, with a second transform that stamps each row with the time of the run."""
-    return _overwrite_trusted(spark, data_dir, output_dir, stamping(run_time))
+    job = Job(spark, data_dir, output_dir)
+    job.run("messages", stamping(run_time), write_to(job.trusted), MESSAGE_SCHEMA)
+    return job.read(job.trusted, STAMPED_SCHEMA)
 
 
 def batch_etl_no_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the feed's declared columns to the trusted folder as they are; return its rows."""
-    return _overwrite_trusted(spark, data_dir, output_dir, [])
+    job = Job(spark, data_dir, output_dir)
+    job.run("messages", [], write_to(job.trusted), MESSAGE_SCHEMA)
+    return job.read(job.trusted, MESSAGE_SCHEMA)
 
 
 def message_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return every status that each message has had, with the period in which it held."""
-    folders = JobFolders.under(spark, output_dir)
-    extract = partial(read_table, data_dir=data_dir, name="messages")
+    """Write and return every status that each message has had, with the period in which it held.
+
+    Consecutive reports of the same status are one period. A message's last period has no ``valid_to``.
+    """
+    job = Job(spark, data_dir, output_dir)
     periods = partial(validity_periods, key="comunicacion_id", value="estado", order=["received_at", "record_id"])
-    run_flow(Flow("messages", extract, [periods], write_to(folders.trusted)), RunLog(spark, folders.run_log))
-    return read_folder(spark, folders.trusted, _PERIOD_SCHEMA)
+    job.run("messages", [periods], write_to(job.trusted))
+    return job.read(job.trusted, _PERIOD_SCHEMA)
 
 
 def entity_strategy_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Load each channel with its own transforms; return all rows, those of unknown channels with an ``error``."""
-    folders = JobFolders.under(spark, output_dir)
-    strategies = {"sms": [add_constant("descripcion", DESCRIPTION)], "correo": stamping(run_time), "push": []}
-    load = StrategyLoad(folders.trusted, folders.errors, "canal", strategies)
-    feed = read_table(spark, data_dir, "messages").select("record_id", "canal", *MESSAGE_SCHEMA.names)
-    run_flow(Flow("messages", lambda _: feed, load=load), RunLog(spark, folders.run_log))
-    return load.read_back(feed)
+    job = Job(spark, data_dir, output_dir)
+    strategies = {"sms": [add_description], "correo": stamping(run_time), "push": []}
+    load = StrategyLoad(job.trusted, job.errors, "canal", strategies)
+    job.run("messages", [], load, _CHANNEL_SCHEMA)
+    return load.read_back(read_table(spark, data_dir, "messages", _CHANNEL_SCHEMA))
 
 
 def typed_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each record once, typed and divided by day, and quarantine those that do not parse; return the table."""
-    folders = JobFolders.under(spark, output_dir)
-    load = TypedLoad(folders.trusted, RECORD_SCHEMA.names, _PARSERS, folders.errors, partition_by=["fecha"])
-    extract = partial(read_table, data_dir=data_dir, name="messages")
-    run_flow(Flow("messages", extract, load=load), RunLog(spark, folders.run_log))
-    return read_folder(spark, folders.trusted, _TYPED_SCHEMA)
+    job = Job(spark, data_dir, output_dir)
+    job.run("messages", [], TypedLoad(job.trusted, RECORD_SCHEMA.names, _PARSERS, job.errors, partition_by=["fecha"]))
+    return job.read(job.trusted, _TYPED_SCHEMA)
 
 
 def load_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the records that parse, and return from the run entry how many were read, repeated, rejected and written."""
-    folders = JobFolders.under(spark, output_dir)
-    log, run_id = RunLog(spark, folders.run_log), new_run_id()
-    extract = partial(read_table, data_dir=data_dir, name="messages")
-    run_flow(Flow("messages", extract, load=TypedLoad(folders.trusted, RECORD_SCHEMA.names, _PARSERS)), log, run_id)
-    counts = F.col("operation_metrics")
-    return log.read(run_id).select(
-        *(counts[f"rows{kind.title()}"].alias(f"rows_{kind}") for kind in ("read", "repeated", "rejected", "written")),
-        *(counts[f"bad_{name}"].alias(f"bad_{name}") for name in _PARSERS),
-    )
+    """Load the records that parse, and return from the run entry how many were read, repeated, rejected and written.
+
+    The last three add up to the first. A rejected record counts once for each column in which it is bad.
+    """
+    job = Job(spark, data_dir, output_dir)
+    run_id = job.run("messages", [], TypedLoad(job.trusted, RECORD_SCHEMA.names, _PARSERS))
+    faults = (f"bad_{name}" for name in _PARSERS)
+    counts = logged_counts("rowsRead", "rowsRepeated", "rowsRejected", "rowsWritten", *faults)
+    return job.log.read(run_id).select(*counts)
 
 
 def append_reshaped_messages(
@@ -115,17 +117,18 @@ def append_reshaped_messages(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Write the rows before ``cutover`` in the old layout, append the rest in a new one, and read both as one table."""
-    folders = JobFolders.under(spark, output_dir)
-    feed = read_table(spark, data_dir, "messages")
+    job = Job(spark, data_dir, output_dir)
     is_early = F.col("received_at") < instant(cutover)
-    early, late = (feed.where(period).select(*MESSAGE_SCHEMA.names) for period in (is_early, ~is_early))
-    added = [add_constant("fecha_actualizacion", run_time.date()), add_constant("descripcion", "Prueba")]
-    reshaping = [drop_columns("user_id"), *added]
-
-    log = RunLog(spark, folders.run_log)
-    run_flow(Flow("messages", lambda _: early, load=write_to(folders.trusted)), log)
-    run_flow(Flow("messages", lambda _: late, reshaping, write_to(folders.trusted, "append")), log)
-    return read_folder(spark, folders.trusted, apply_transforms(early, added).schema)
+    old_layout = [keep_columns(*MESSAGE_SCHEMA.names)]
+    new_layout = [
+        *old_layout,
+        drop_columns("user_id"),
+        add_constant("fecha_actualizacion", run_time.date()),
+        add_constant("descripcion", "Prueba"),
+    ]
+    job.run("messages", [keep_rows(is_early), *old_layout], write_to(job.trusted))
+    job.run("messages", [keep_rows(~is_early), *new_layout], write_to(job.trusted, "append"))
+    return job.read(job.trusted, _BOTH_LAYOUTS_SCHEMA)
 
 
 def _count_by_day_and_status(records: DataFrame) -> DataFrame:
@@ -141,15 +144,15 @@ def reload_recent_days(
 
     If none is stored yet, it is first built from the rows received before the look-back.
     """
-    folders = JobFolders.under(spark, output_dir)
+    job = Job(spark, data_dir, output_dir)
     feed = read_table(spark, data_dir, "messages").withColumn("fecha", parse_date(F.col("fecha")))
     dated = feed.where(F.col("fecha").isNotNull())
     is_recent = F.col("received_at") >= instant(look_back_start(today, days_back))
 
-    summary = DailySummary(folders.trusted, "fecha", _count_by_day_and_status)
+    summary = DailySummary(job.trusted, "fecha", _count_by_day_and_status)
     summary.create(dated.where(~is_recent))
     summary.refresh(dated, arrivals=dated.where(is_recent))
-    return read_folder(spark, folders.trusted, _SUMMARY_SCHEMA)
+    return job.read(job.trusted, _SUMMARY_SCHEMA)
 
 
 def message_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs over the two landing folders, ``csv_files`` and ``parquet_files``: validation, quarantine and loading."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -12,57 +11,40 @@ from weirhouse.operators import ingestion, schema_reports
 from weirhouse.operators.flows import Flow, Load, Transform, run_flow
 from weirhouse.operators.ingestion import Ingestion, TolerantIngestion, Validation
 from weirhouse.operators.loads import merge_into, write_to
-from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.transforms import keep_rows
 from weirhouse.plans.changes import trusted_messages_table
 from weirhouse.plans.defaults import DAYS_BACK, LANDED_CSV, LANDED_FORMATS, LANDED_PARQUET, MESSAGE_SCHEMA, TODAY
+from weirhouse.plans.job import Job
 from weirhouse.session import run_together, spread
 from weirhouse.sources.landed import FileFormat, loaded_schema
 from weirhouse.sources.parquet_files import DriftingParquetFormat
-from weirhouse.sources.run_log import RunLog
-from weirhouse.sources.storage import read_folder
 from weirhouse.sources.tables import read_table
-from weirhouse.sources.workspace import JobFolders
 
 SITE_UTC_OFFSET = timedelta(hours=-5)
 
 
+def _table(file_format: FileFormat) -> str:
+    return f"{file_format.name}_files"
+
+
 def _landed(spark: SparkSession, data_dir: str, file_format: FileFormat) -> DataFrame:
-    return read_table(spark, data_dir, f"{file_format.name}_files")
+    return read_table(spark, data_dir, _table(file_format))
 
 
-def _run(
-    spark: SparkSession,
-    data_dir: str,
-    folders: JobFolders,
-    file_format: FileFormat,
-    load: Load,
-    transforms: Sequence[Transform] = (),
-) -> None:
-    """Run a flow from the landing folder of a format."""
-    extract = partial(_landed, data_dir=data_dir, file_format=file_format)
-    run_flow(Flow(f"{file_format.name}_files", extract, [spread, *transforms], load), RunLog(spark, folders.run_log))
-
-
-def _validate(
-    spark: SparkSession, data_dir: str, output_dir: str | None, file_format: FileFormat, with_report: bool = False
-) -> JobFolders:
-    folders = JobFolders.under(spark, output_dir)
-    report = folders.report if with_report else None
-    validation = Validation(file_format, Quarantine(spark, folders.errors), folders.verdicts, report)
-    _run(spark, data_dir, folders, file_format, validation)
-    return folders
-
-
-def _ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None, file_format: FileFormat, *selection: Transform
-) -> DataFrame:
+def _run(job: Job, file_format: FileFormat, load: Load, *transforms: Transform) -> None:
+    job.run(_table(file_format), [spread, *transforms], load)
+
+
+def _report(job: Job, file_format: FileFormat) -> DataFrame:
+    _run(job, file_format, Validation(file_format, job.quarantine, job.verdicts, job.report))
+    return job.read(job.report, ingestion.REPORT_SCHEMA).orderBy("message")
+
+
+def _ingest(job: Job, file_format: FileFormat, *selection: Transform) -> DataFrame:
     """Overwrite the trusted folder with the records of the valid files, and return them."""
-    folders = JobFolders.under(spark, output_dir)
     schema = loaded_schema(file_format)
-    load = Ingestion(file_format, Quarantine(spark, folders.errors), write_to(folders.trusted, schema=schema))
-    _run(spark, data_dir, folders, file_format, load, selection)
-    return read_folder(spark, folders.trusted, schema)
+    _run(job, file_format, Ingestion(file_format, job.quarantine, write_to(job.trusted, schema=schema)), *selection)
+    return job.read(job.trusted, schema)
 
 
 def _recent(today: date, days_back: int) -> Transform:
@@ -71,46 +53,46 @@ def _recent(today: date, days_back: int) -> Transform:
 
 def csv_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every landed CSV file by its extension, its encoding and all its records; quarantine the invalid ones."""
-    verdicts = _validate(spark, data_dir, output_dir, LANDED_CSV).verdicts
-    return read_folder(spark, verdicts, "file_path string, message string, n_records bigint, n_bad bigint")
+    job = Job(spark, data_dir, output_dir)
+    _run(job, LANDED_CSV, Validation(LANDED_CSV, job.quarantine, job.verdicts))
+    return job.read(job.verdicts, "file_path string, message string, n_records bigint, n_bad bigint")
 
 
 def parquet_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every landed Parquet file by its extension, footer, nested schema and data; quarantine the invalid ones."""
-    verdicts = _validate(spark, data_dir, output_dir, LANDED_PARQUET).verdicts
-    stored = read_folder(spark, verdicts, "file_path string, message string, n_records bigint, detail string")
+    job = Job(spark, data_dir, output_dir)
+    _run(job, LANDED_PARQUET, Validation(LANDED_PARQUET, job.quarantine, job.verdicts))
+    stored = job.read(job.verdicts, "file_path string, message string, n_records bigint, detail string")
     return stored.withColumnRenamed("n_records", "n_rows")
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ``csv_validation`` and return its report: the invalid files, grouped by what is wrong with them."""
-    report = _validate(spark, data_dir, output_dir, LANDED_CSV, with_report=True).report
-    return read_folder(spark, report, ingestion.REPORT_SCHEMA).orderBy("message")
+    return _report(Job(spark, data_dir, output_dir), LANDED_CSV)
 
 
 def parquet_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ``parquet_validation`` and return its report, whose messages name the columns that differ."""
-    report = _validate(spark, data_dir, output_dir, LANDED_PARQUET, with_report=True).report
-    return read_folder(spark, report, ingestion.REPORT_SCHEMA).orderBy("message")
+    return _report(Job(spark, data_dir, output_dir), LANDED_PARQUET)
 
 
 def csv_validated_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, days_back: int = DAYS_BACK
 ) -> DataFrame:
     """Load the recent CSV files that are wholly valid as typed rows, quarantine the others, and return the rows."""
-    return _ingest(spark, data_dir, output_dir, LANDED_CSV, _recent(today, days_back))
+    return _ingest(Job(spark, data_dir, output_dir), LANDED_CSV, _recent(today, days_back))
 
 
 def parquet_validated_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY, days_back: int = DAYS_BACK
 ) -> DataFrame:
     """Load the recent Parquet files that are wholly valid, quarantine the others, and return the rows."""
-    return _ingest(spark, data_dir, output_dir, LANDED_PARQUET, _recent(today, days_back))
+    return _ingest(Job(spark, data_dir, output_dir), LANDED_PARQUET, _recent(today, days_back))
 
 
 def parquet_declared_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite Parquet files of drifting layouts as one table of the declared columns, and return it."""
-    return _ingest(spark, data_dir, output_dir, DriftingParquetFormat(MESSAGE_SCHEMA))
+    return _ingest(Job(spark, data_dir, output_dir), DriftingParquetFormat(MESSAGE_SCHEMA))
 
 
 def parquet_ingest_and_merge(
@@ -120,30 +102,30 @@ def parquet_ingest_and_merge(
 
     A row counts as received when its file last changed. Among equals the later path wins, then the later row.
     """
-    folders = JobFolders.under(spark, output_dir)
-    table = trusted_messages_table(spark, data_dir, folders.trusted)
+    job = Job(spark, data_dir, output_dir)
+    table = trusted_messages_table(spark, data_dir, job.trusted)
     merge = merge_into(table, tie_break=["file_path", "line_no"])
     load = Ingestion(
         LANDED_PARQUET,
-        Quarantine(spark, folders.errors),
+        job.quarantine,
         lambda rows: merge(rows.withColumnRenamed("file_updated_at", "received_at")),
     )
-    _run(spark, data_dir, folders, LANDED_PARQUET, load, [_recent(today, days_back)])
+    _run(job, LANDED_PARQUET, load, _recent(today, days_back))
     return table.read()
 
 
 def csv_tolerant_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every good CSV record, even from files that also hold bad ones, which are quarantined; return the good."""
-    folders = JobFolders.under(spark, output_dir)
-    _run(spark, data_dir, folders, LANDED_CSV, TolerantIngestion(LANDED_CSV, folders.trusted, folders.errors))
-    return read_folder(spark, folders.trusted, loaded_schema(LANDED_CSV, origin=["file_path", "line_no"]))
+    job = Job(spark, data_dir, output_dir)
+    _run(job, LANDED_CSV, TolerantIngestion(LANDED_CSV, job.trusted, job.errors))
+    return job.read(job.trusted, loaded_schema(LANDED_CSV, origin=["file_path", "line_no"]))
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine and return every bad CSV record with its place, text and fault, so that it can be sent again."""
-    folders = JobFolders.under(spark, output_dir)
-    _run(spark, data_dir, folders, LANDED_CSV, write_to(folders.errors), [LANDED_CSV.read_bad])
-    return read_folder(spark, folders.errors, "file_path string, line_no bigint, raw_line string, reason string")
+    job = Job(spark, data_dir, output_dir)
+    _run(job, LANDED_CSV, write_to(job.errors), LANDED_CSV.read_bad)
+    return job.read(job.errors, "file_path string, line_no bigint, raw_line string, reason string")
 
 
 def csv_first_record_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +135,11 @@ def csv_first_record_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the invalid files of both landing folders; return what is kept, with a checksum of its bytes."""
-    folders = JobFolders.under(spark, output_dir)
-    quarantine = Quarantine(spark, folders.errors)
-    sweeps = [partial(_run, spark, data_dir, folders, one, ingestion.sweep(one, quarantine)) for one in LANDED_FORMATS]
+    job = Job(spark, data_dir, output_dir)
+    sweeps = [partial(_run, job, one, ingestion.sweep(one, job.quarantine)) for one in LANDED_FORMATS]
     run_together(spark, sweeps)
     sha256 = F.sha2("file_bytes", 256).alias("sha256")
-    return quarantine.files().select("file_format", "file_path", "size_bytes", sha256, "reason")
+    return job.quarantine.files().select("file_format", "file_path", "size_bytes", sha256, "reason")
 
 
 def recover_quarantined_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -166,15 +147,14 @@ def recover_quarantined_rows(spark: SparkSession, data_dir: str, output_dir: str
 
     Many files are rejected for a drift or for damage in columns that the message tables do not need.
     """
-    folders = JobFolders.under(spark, output_dir)
+    job = Job(spark, data_dir, output_dir)
     tolerant = DriftingParquetFormat(MESSAGE_SCHEMA)
-    quarantine = Quarantine(spark, folders.errors)
     schema = loaded_schema(tolerant)
-    _run(spark, data_dir, folders, LANDED_PARQUET, ingestion.sweep(LANDED_PARQUET, quarantine))
+    _run(job, LANDED_PARQUET, ingestion.sweep(LANDED_PARQUET, job.quarantine))
     transforms = [keep_rows(F.col("file_format") == tolerant.name), tolerant.read_valid]
-    load = write_to(folders.recovered, schema=schema)
-    run_flow(Flow("quarantine", lambda _: quarantine.files(), transforms, load), RunLog(spark, folders.run_log))
-    return read_folder(spark, folders.recovered, schema)
+    load = write_to(job.recovered, schema=schema)
+    run_flow(Flow("quarantine", lambda _: job.quarantine.files(), transforms, load), job.log)
+    return job.read(job.recovered, schema)
 
 
 def landing_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

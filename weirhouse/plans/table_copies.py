@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.operators.flows import Flow
 from weirhouse.operators.loads import write_to
+from weirhouse.plans.job import Job
 from weirhouse.runner import run_environment
 from weirhouse.settings import Settings
 from weirhouse.sources.tables import read_table, stream_table
-from weirhouse.sources.workspace import JobFolders
 from weirhouse.streaming.loads import append_stream
 
 STREAMED_TABLES = ("messages",)
@@ -49,8 +49,8 @@ def run_selected_flows(
     Unless ``environments`` are given, there is just ``development``, from ``data_dir`` to ``output_dir``.
     """
     if environments is None:
-        folders = JobFolders.under(spark, output_dir)
-        outputs = {"trusted_path": folders.trusted, "checkpoint_path": folders.checkpoint}
-        environments = {"development": {"raw_path": data_dir, "run_log_path": folders.run_log, **outputs}}
+        job = Job(spark, data_dir, output_dir)
+        outputs = {"trusted_path": job.trusted, "checkpoint_path": job.checkpoint}
+        environments = {"development": {"raw_path": data_dir, "run_log_path": job.log.path, **outputs}}
     summary = run_environment(spark, copy_flows, environments, environment, entities)
     return summary.select("entity", "status", "is_stream", "num_rows", "duration_s")

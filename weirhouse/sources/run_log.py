@@ -1,11 +1,12 @@
 """The run log: a Parquet table with one entry for each run of a flow."""
 
 import hashlib
+import re
 import time
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.errors import DATA_ERROR_KEY, EXECUTION_ERROR_KEY, NO_ERRORS, latest_run_failed
@@ -35,6 +36,11 @@ def new_run_id() -> int:
     return time.time_ns() // 1000
 
 
+def logged_counts(*names: str) -> list[Column]:
+    """Return counts of run entries as columns in snake case: ``rowsRead`` becomes ``rows_read``."""
+    return [F.col("operation_metrics")[name].alias(re.sub("(?=[A-Z])", "_", name).lower()) for name in names]
+
+
 @dataclass(frozen=True)
 class RunLog:
     """The log kept at ``path``. Each entry is a file of its own, so several applications may write at once."""

@@ -79,9 +79,15 @@ def stream_landed_files(spark: SparkSession, folder: str, batch_bytes: int | Non
     )
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: Schema | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: Schema | None = None,
+    batch_bytes: int | None = MICRO_BATCH_BYTES,
+) -> DataFrame:
     """Read a table as a stream, with its declared schema or with ``schema``."""
-    return stream_parquet(spark, table_path(data_dir, name), schema or SCHEMAS[name])
+    return stream_parquet(spark, table_path(data_dir, name), schema or SCHEMAS[name], batch_bytes)
 
 
 def _file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:

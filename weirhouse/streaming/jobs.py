@@ -4,7 +4,6 @@ Each loads what has arrived and then stops. Called again with the same ``output_
 checkpoint and handles only the files that are new.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,85 +13,72 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.errors import execution_error
 from weirhouse.functions.times import month_start
 from weirhouse.operators import history, run_reports
-from weirhouse.operators.flows import Flow, Load, Transform, apply_transforms, run_flow
 from weirhouse.operators.groups import join_summary
 from weirhouse.operators.loads import merge_into, write_to
-from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.stored_tables import StoredTable
-from weirhouse.operators.transforms import add_constant, drop_columns
+from weirhouse.operators.transforms import add_constant
 from weirhouse.plans.changes import MESSAGE_KEY
-from weirhouse.plans.defaults import DESCRIPTION, LANDED_CSV, LANDED_PARQUET, MESSAGE_SCHEMA, RECORD_SCHEMA, RUN_TIME
-from weirhouse.plans.feed import stamping
+from weirhouse.plans.defaults import LANDED_CSV, LANDED_PARQUET, MESSAGE_SCHEMA, RECORD_SCHEMA, RUN_TIME
+from weirhouse.plans.feed import DESCRIBED_SCHEMA, STAMPED_SCHEMA, add_description, stamping
+from weirhouse.plans.job import Job
 from weirhouse.sources.landed import loaded_schema
-from weirhouse.sources.run_log import Outcome, RunLog
-from weirhouse.sources.storage import read_folder
-from weirhouse.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
-from weirhouse.sources.workspace import JobFolders
+from weirhouse.sources.run_log import Outcome, logged_counts
+from weirhouse.sources.tables import read_table
 from weirhouse.streaming import loads
 from weirhouse.streaming.loads import MicroBatch, each_batch
 
 
-def _run(entity: str, stream: DataFrame, load: Load, folders: JobFolders, transforms: Sequence[Transform] = ()) -> None:
-    run_flow(Flow(entity, lambda _: stream, transforms, load), RunLog(stream.sparkSession, folders.run_log))
-
-
 def stream_etl_micro_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each micro-batch of the feed to the trusted folder with a description and its id; return the folder."""
-    folders = JobFolders.under(spark, output_dir)
+    job = Job(spark, data_dir, output_dir)
 
     def describe_and_append(batch: MicroBatch) -> Outcome:
-        added = {"descripcion": F.lit(DESCRIPTION), "batch_id": F.lit(batch.batch_id).cast("bigint")}
-        return write_to(batch.folder(folders.trusted))(batch.rows.withColumns(added))
+        rows = add_description(batch.rows).withColumn("batch_id", F.lit(batch.batch_id).cast("bigint"))
+        return write_to(batch.folder(job.trusted))(rows)
 
-    feed = stream_table(spark, data_dir, "messages", MESSAGE_SCHEMA)
-    _run("messages", feed, each_batch(describe_and_append, folders.checkpoint), folders)
-    stored = StructType([*MESSAGE_SCHEMA]).add("descripcion", "string").add("batch_id", "long")
-    return read_folder(spark, folders.trusted, stored)
+    job.run_stream("messages", [], each_batch(describe_and_append, job.checkpoint), MESSAGE_SCHEMA)
+    return job.read(job.trusted, StructType([*DESCRIBED_SCHEMA]).add("batch_id", "long"))
 
 
 def stream_etl_chained(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Apply the batch load's own transforms to the feed as a stream; return the trusted folder."""
-    folders = JobFolders.under(spark, output_dir)
-    transforms = stamping(run_time)
-    feed = stream_table(spark, data_dir, "messages", MESSAGE_SCHEMA)
-    _run("messages", feed, loads.append_stream(folders.trusted, folders.checkpoint), folders, transforms)
-    return read_folder(spark, folders.trusted, apply_transforms(feed, transforms).schema)
+    job = Job(spark, data_dir, output_dir)
+    job.run_stream("messages", stamping(run_time), loads.append_stream(job.trusted, job.checkpoint), MESSAGE_SCHEMA)
+    return job.read(job.trusted, STAMPED_SCHEMA)
 
 
-def load_new_deliveries(spark: SparkSession, raw_dir: str, output_dir: str, load_run: int) -> DataFrame:
-    """One scheduled run: append the files of ``raw_dir`` that no earlier run has loaded, marked with ``load_run``.
+def load_new_deliveries(spark: SparkSession, data_dir: str, output_dir: str, load_run: int) -> DataFrame:
+    """One scheduled run: append the feed's files that no earlier run has loaded, marked with ``load_run``.
 
     Returns the trusted folder.
     """
-    folders = JobFolders.under(spark, output_dir)
-    feed = stream_parquet(spark, raw_dir, RECORD_SCHEMA)
-    transforms = [drop_columns("received_at"), add_constant("load_run", load_run)]
-    _run("messages", feed, loads.append_stream(folders.trusted, folders.checkpoint), folders, transforms)
-    return read_folder(spark, folders.trusted, apply_transforms(feed, transforms).schema)
+    job = Job(spark, data_dir, output_dir)
+    declared = StructType([RECORD_SCHEMA["record_id"], *MESSAGE_SCHEMA])
+    append = loads.append_stream(job.trusted, job.checkpoint)
+    job.run_stream("messages", [add_constant("load_run", load_run)], append, declared)
+    return job.read(job.trusted, StructType([*declared]).add("load_run", "integer"))
 
 
-def load_delivery_with_entry(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
-    """Append what is new in ``raw_dir`` as one micro-batch, rejecting the rows that name no message.
+def load_delivery_with_entry(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Append all that is new in the feed as one micro-batch, rejecting the rows that name no message.
 
     Returns the log of all micro-batches so far, in which each has exactly one entry, even after a replay.
     """
-    folders = JobFolders.under(spark, output_dir)
-    batch_log = RunLog(spark, folders.batch_log)
+    job = Job(spark, data_dir, output_dir)
     append = loads.append_batch(
-        folders.trusted,
+        job.trusted,
         accept=F.col("comunicacion_id").isNotNull(),
         labels={"delivery_month": month_start(F.min("received_at"))},
     )
-    feed = stream_parquet(spark, raw_dir, SCHEMAS["messages"], batch_bytes=None)
-    _run("messages", feed, each_batch(loads.logged(append, batch_log, "messages"), folders.checkpoint), folders)
-    counts = F.col("operation_metrics")
-    return batch_log.read().select(
+    load = each_batch(loads.logged(append, job.batch_log, "messages"), job.checkpoint)
+    job.run_stream("messages", [], load, batch_bytes=None)
+    return job.batch_log.read().select(
         "entity",
         "batch_id",
         F.col("labels")["delivery_month"].cast("date").alias("delivery_month"),
-        *(counts[f"rows{kind.title()}"].alias(f"rows_{kind}") for kind in ("read", "written", "rejected")),
+        *logged_counts("rowsRead", "rowsWritten", "rowsRejected"),
         execution_error(F.col("errors")).alias("execution_error"),
         "duration_s",
     )
@@ -100,10 +86,10 @@ def load_delivery_with_entry(spark: SparkSession, raw_dir: str, output_dir: str)
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed so that each record is stored once, however often and late it is sent; return the folder."""
-    folders = JobFolders.under(spark, output_dir)
-    load = each_batch(loads.append_unseen(folders.trusted, ["record_id"]), folders.checkpoint)
-    _run("messages", stream_table(spark, data_dir, "messages", RECORD_SCHEMA), load, folders)
-    return read_folder(spark, folders.trusted, RECORD_SCHEMA)
+    job = Job(spark, data_dir, output_dir)
+    append = loads.append_unseen(job.trusted, ["record_id"])
+    job.run_stream("messages", [], each_batch(append, job.checkpoint), RECORD_SCHEMA)
+    return job.read(job.trusted, RECORD_SCHEMA)
 
 
 def stream_merge_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,33 +98,31 @@ def stream_merge_messages(spark: SparkSession, data_dir: str, output_dir: str |
     The table remembers which record each row came from. So a tie in time is settled alike within and between
     micro-batches: for a row that the table started with, and otherwise for the highest record id.
     """
-    folders = JobFolders.under(spark, output_dir)
+    job = Job(spark, data_dir, output_dir)
     schema = StructType([*RECORD_SCHEMA]).add("is_initial", "boolean")
-    table = StoredTable(spark, folders.trusted, schema, MESSAGE_KEY, order=["received_at", "is_initial", "record_id"])
+    table = StoredTable(spark, job.trusted, schema, MESSAGE_KEY, order=["received_at", "is_initial", "record_id"])
     initial = read_table(spark, data_dir, "trusted_messages")
-    table.create(initial.withColumns({"record_id": F.lit(None).cast("bigint"), "is_initial": F.lit(True)}))
+    table.create(initial.withColumns({"record_id": F.lit(None), "is_initial": F.lit(True)}))
 
-    merge = loads.logged(loads.merge_batch(table), RunLog(spark, folders.batch_log), "messages")
-    feed = stream_table(spark, data_dir, "messages", RECORD_SCHEMA)
-    _run("messages", feed, each_batch(merge, folders.checkpoint), folders, [add_constant("is_initial", False)])
+    merge = loads.logged(loads.merge_batch(table), job.batch_log, "messages")
+    job.run_stream("messages", [add_constant("is_initial", False)], each_batch(merge, job.checkpoint), RECORD_SCHEMA)
     return table.read().select(*initial.columns)
 
 
 def stream_csv_validated_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate CSV files as they land, quarantine the invalid ones and append the others; return the records."""
-    folders = JobFolders.under(spark, output_dir)
-    ingest = loads.ingest_batch(LANDED_CSV, Quarantine(spark, folders.errors), folders.trusted)
-    _run("csv_files", stream_table(spark, data_dir, "csv_files"), each_batch(ingest, folders.checkpoint), folders)
-    return read_folder(spark, folders.trusted, loaded_schema(LANDED_CSV))
+    job = Job(spark, data_dir, output_dir)
+    ingest = loads.ingest_batch(LANDED_CSV, job.quarantine, job.trusted)
+    job.run_stream("csv_files", [], each_batch(ingest, job.checkpoint))
+    return job.read(job.trusted, loaded_schema(LANDED_CSV))
 
 
 def stream_parquet_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge Parquet files as they land and quarantine the invalid ones; return the growing table of verdicts."""
-    folders = JobFolders.under(spark, output_dir)
-    validate = loads.validate_batch(LANDED_PARQUET, Quarantine(spark, folders.errors), folders.verdicts)
-    arriving = stream_table(spark, data_dir, "parquet_files")
-    _run("parquet_files", arriving, each_batch(validate, folders.checkpoint), folders)
-    return read_folder(spark, folders.verdicts, "file_path string, message string")
+    job = Job(spark, data_dir, output_dir)
+    validate = loads.validate_batch(LANDED_PARQUET, job.quarantine, job.verdicts)
+    job.run_stream("parquet_files", [], each_batch(validate, job.checkpoint))
+    return job.read(job.verdicts, "file_path string, message string")
 
 
 def stream_table_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,11 +130,10 @@ def stream_table_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The stream's state is one row per table, and only the tables that a micro-batch has changed are written.
     """
-    folders = JobFolders.under(spark, output_dir)
-    newest = history.newest_commits(stream_table(spark, data_dir, "table_history"))
-    table = StoredTable(spark, folders.report, newest.schema, ["table_id"], order=["commit", "deletion"])
-    load = each_batch(loads.merge_batch(table), folders.checkpoint, output_mode="update")
-    _run("table_history", newest, load, folders)
+    job = Job(spark, data_dir, output_dir)
+    table = StoredTable(spark, job.report, history.NEWEST_COMMITS_SCHEMA, ["table_id"], order=["commit", "deletion"])
+    load = each_batch(loads.merge_batch(table), job.checkpoint, output_mode="update")
+    job.run_stream("table_history", [history.newest_commits], load)
     return history.last_operation_metrics(table.read())
 
 
@@ -160,20 +143,19 @@ def stream_run_failures_hourly(spark: SparkSession, data_dir: str, output_dir: s
     Entries may come late or twice without limit, so there is no watermark. A slim copy of each is kept instead,
     and the hours that a micro-batch touches are counted again from these.
     """
-    folders = JobFolders.under(spark, output_dir)
-    entries = run_reports.entries_by_hour(stream_table(spark, data_dir, "run_log"))
-    remember = loads.append_unseen(folders.trusted, ["hour_start", "run_id", "entity"])
+    job = Job(spark, data_dir, output_dir)
+    remember = loads.append_unseen(job.trusted, ["hour_start", "run_id", "entity"])
     # An hour only ever gains runs, so of two counts the higher is the newer.
-    table = StoredTable(spark, folders.report, run_reports.HOURLY_FAILURES_SCHEMA, ["hour_start"], order=["n_runs"])
+    table = StoredTable(spark, job.report, run_reports.HOURLY_FAILURES_SCHEMA, ["hour_start"], order=["n_runs"])
 
     def recount(batch: MicroBatch) -> Outcome:
         remember(batch)
-        touched = read_folder(spark, folders.trusted, entries.schema)
+        touched = job.read(job.trusted, batch.rows.schema)
         # Until counts have been stored, every hour is touched.
         if table.last_commit():
             hours = batch.rows.select("hour_start").distinct()
             touched = join_summary(touched.where(batch.covers("hour_start")), hours, ["hour_start"], "left_semi")
         return merge_into(table, replay_key=batch.key)(run_reports.hourly_failures(touched))
 
-    _run("run_log", entries, each_batch(recount, folders.checkpoint), folders)
+    job.run_stream("run_log", [run_reports.entries_by_hour], each_batch(recount, job.checkpoint))
     return table.read()
