@@ -72,7 +72,8 @@ def test_archiving_finishes_an_interrupted_move_and_then_moves_nothing(spark, tm
         archive_older_than(spark, raw, f"{raw}/archive", BOUND, deleting())
 
 
-def test_parquet_files_are_ingested_in_place_and_bad_ones_leave(spark, tmp_path):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_parquet_files_are_ingested_and_bad_ones_leave(spark, tmp_path, in_place):
     n_rows = BATCH_ROWS + 10
     large = parquet_bytes({"id": pa.int64()}, [{"id": n} for n in range(n_rows)], write_page_checksum=True)
     bad = {
@@ -84,7 +85,8 @@ def test_parquet_files_are_ingested_in_place_and_bad_ones_leave(spark, tmp_path)
     good = {"a b/large.parquet": large, "a/_SUCCESS": b""}
     raw = put(put(tmp_path / "raw", good | bad), {"old.parquet": large}, OLD)
 
-    loaded = ingest_directory(spark, ParquetFormat(as_struct("id long"), raw), f"{tmp_path}/out", release=deleting())
+    parquet = ParquetFormat(as_struct("id long"), raw if in_place else None)
+    loaded = ingest_directory(spark, raw, parquet, f"{tmp_path}/out", release=deleting())
     assert_rows(loaded, [("a b/large.parquet", n) for n in range(n_rows)])
     assert files_in(tmp_path / "out" / "rejected_files") == bad
     assert files_in(raw) == good | {"old.parquet": large}
@@ -111,7 +113,7 @@ def test_a_folder_that_spark_wrote_and_others_spoiled(spark, tmp_path):
     messages.drop("user").selectExpr("*", "current_date() AS day", "'x' AS note").write.mode("append").parquet(raw)
     put(raw, {"plain.txt": b"text", "stub.parquet": b"PAR1"})
 
-    loaded = ingest_directory(spark, ParquetFormat(messages.schema, raw), f"{tmp_path}/out")
+    loaded = ingest_directory(spark, raw, ParquetFormat(messages.schema, raw), f"{tmp_path}/out")
     assert_rows(loaded.drop("file_path"), messages.collect())
     assert_rows(
         Quarantine(spark, f"{tmp_path}/out/errors").manifest().groupBy("reason").count(),
@@ -151,7 +153,7 @@ def test_csv_files_are_judged_in_place_with_sparks_options(spark, tmp_path):
     options = {"header": "true", "sep": ";", "dateFormat": "dd/MM/yyyy", "multiLine": "true", "mode": "FAILFAST"}
     csv = CsvFolderFormat(as_struct("id int, day date, `note.text` string"), raw, options)
 
-    loaded = ingest_directory(spark, csv, f"{tmp_path}/out")
+    loaded = ingest_directory(spark, raw, csv, f"{tmp_path}/out")
     assert_rows(loaded, [("a+b %41/ñ.csv", 1, date(2023, 12, 31), "two\nlines")])
     assert_rows(
         csv.check(list_files(spark, raw)).select("file_path", "message", "n_records", "n_bad"),
@@ -177,6 +179,6 @@ def test_more_files_need_no_more_jobs(spark, tmp_path):
         contents = [parquet_bytes({"id": pa.int64()}, [{"id": 1}]), b"PAR1"]
         raw = put(tmp_path / str(n_files), {f"{n}.parquet": contents[n % 2] for n in range(n_files)})
         parquet = ParquetFormat(as_struct("id long"), raw)
-        return count_jobs(spark, lambda: ingest_directory(spark, parquet, f"{raw}-out"))
+        return count_jobs(spark, lambda: ingest_directory(spark, raw, parquet, f"{raw}-out"))
 
     assert n_jobs(1000) <= n_jobs(10) + 1

@@ -1,7 +1,8 @@
 """Checking and reading CSV files where they lie, with Spark's own reader and any of its options.
 
 Unlike ``csv_files`` this takes files of any size, which Spark splits among tasks, and records that span lines. In
-exchange a file is only as strictly judged as that reader judges it, and records have no line numbers.
+exchange a file is only as strictly judged as that reader judges it, records have no line numbers, and every file
+costs some milliseconds, which adds up over very many small ones.
 """
 
 from collections.abc import Mapping

@@ -34,6 +34,7 @@ _ENTRY = pa.schema(
 )
 _LANDED_FILE = pa.schema([("file_path", pa.string()), ("updated_at", pa.timestamp("us")), ("file_bytes", pa.binary())])
 _ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 * 1024**2
 _SUBFOLDERS_PER_TASK = 200
 _FILES_PER_TASK = 2_000
 _BYTES_PER_TASK = 1024**3
@@ -156,14 +157,23 @@ def fetch_files(listed: DataFrame, location: str) -> DataFrame:
     """
     filesystem, root = locate(location)
 
+    def content_of(path: str) -> bytes | None:
+        try:
+            with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_bytes = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            try:
-                with filesystem.open_input_stream(f"{root}/{file['file_path']}", compression=None) as stream:
-                    content = stream.read()
-            except FileNotFoundError:
-                content = None
-            yield pa.RecordBatch.from_pylist([{**file, "file_bytes": content}], _LANDED_FILE)
+            content = content_of(file["file_path"])
+            waiting.append({**file, "file_bytes": content})
+            n_bytes += len(content or b"")
+            if len(waiting) >= _ENTRIES_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(waiting, _LANDED_FILE)
+                waiting, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, _LANDED_FILE)
 
     paths = listed.select("file_path", "updated_at")
     return paths.mapInArrow(fetch, from_arrow_schema(_LANDED_FILE, prefer_timestamp_ntz=True))

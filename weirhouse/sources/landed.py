@@ -21,6 +21,7 @@ class FileFormat(Protocol):
 
     name: ClassVar[str]
     schema: StructType
+    location: str | None
 
     def check(self, files: DataFrame) -> DataFrame:
         """Add to each file its verdict ``message``, null if it is valid, and ``n_records``."""
