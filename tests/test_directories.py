@@ -149,7 +149,7 @@ def test_csv_files_are_judged_in_place_with_sparks_options(spark, tmp_path):
     good = b'id;day;note\n1;31/12/2023;"two\nlines"\n'
     files = {"a+b %41/ñ.csv": good, "late.csv": good + b"2;31/13/2023;x\n", "short.csv": good + b"3\n"}
     files |= {"empty.csv": b"", "_hidden/x.csv": good, "x:y.csv": good, "x.CSV": good}
-    raw = put(put(tmp_path / "raw", files), {"old.csv": good}, OLD)
+    raw = put(put(tmp_path / "año 24%", files), {"old.csv": good}, OLD)
     options = {"header": "true", "sep": ";", "dateFormat": "dd/MM/yyyy", "multiLine": "true", "mode": "FAILFAST"}
     csv = CsvFolderFormat(as_struct("id int, day date, `note.text` string"), raw, options)
 

@@ -76,5 +76,5 @@ class CsvFolderFormat:
             .csv(self.location, recursiveFileLookup=True, pathGlobFilter=f"*.{self.name}")
             .where(F.col("_metadata.file_modification_time") >= changed_since)
             .withColumn("file_path", scanned_file(spark, self.location))
-            .where(~F.col("file_path").rlike(_OUT_OF_REACH))
+            .where(~F.col("file_path").contains(":"))
         )

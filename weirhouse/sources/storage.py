@@ -50,9 +50,11 @@ def scanned_file(spark: SparkSession, folder: str) -> Column:
     """Return, for a row of a scan of ``folder``, the path of its file from there."""
     filesystem, root = hadoop_location(spark, folder)
     n_slashes = filesystem.makeQualified(root).toString().rstrip("/").count("/") + 1
-    escaped = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*+/){{{n_slashes}}}", "")
-    # Spark tells a file by its URI, in which a plus is no blank.
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    escaped = F.substr(uri, F.length(F.substring_index(uri, "/", n_slashes)) + 2)
+    # Spark tells a file by its URI, in which a plus is no blank. This runs for every row, so decode only if needed.
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped.contains("%"), decoded).otherwise(escaped)
 
 
 def read_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
