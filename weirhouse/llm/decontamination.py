@@ -85,8 +85,8 @@ def _with_overlap(docs: DataFrame, benchmark: Benchmark, id_col: str, text_col:
     n_scans = max(1, math.ceil(measured["rows"] / benchmark.hashes_per_scan))
 
     def scan(block: int) -> DataFrame:
-        hashes = grams.select(F.xxhash64("gram").alias("hash")).where(F.pmod("hash", F.lit(n_scans)) == block)
-        return store(windows.join(F.broadcast(hashes), F.xxhash64("gram") == F.col("hash"), "left_semi"))[0]
+        hashes = grams.select(_gram_hash().alias("hash")).where(F.pmod("hash", F.lit(n_scans)) == block)
+        return store(windows.join(F.broadcast(hashes), _gram_hash() == F.col("hash"), "left_semi"))[0]
 
     hits = reduce(DataFrame.union, map(scan, range(n_scans))).join(side_table(grams), "gram")
     runs = F.collect_set(F.struct("start", (F.col("start") + F.size("gram") - 1).alias("last")))
@@ -100,6 +100,10 @@ def _with_overlap(docs: DataFrame, benchmark: Benchmark, id_col: str, text_col:
     return attach(docs, row_key(id_col, text_col), findings, name), name
 
 
+def _gram_hash() -> Column:
+    return F.xxhash64("gram")
+
+
 def _sorted_union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(arrays)))
 

@@ -7,17 +7,76 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.decontamination import Benchmark, mark_contamination
 from weirhouse.llm.exact_duplicates import mark_exact_duplicates
+from weirhouse.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup, starter_pages
+from weirhouse.llm.language import fit_language_model, identify_language
 from weirhouse.llm.licenses import find_licenses
+from weirhouse.llm.minhash import TensoredMinHash
 from weirhouse.llm.mixing import plan_curriculum, repeating_schedules
+from weirhouse.llm.near_duplicates import near_duplicate_components
 from weirhouse.llm.personal_data import find_personal_data
+from weirhouse.llm.secret_scan import FORMS, find_secrets
 from weirhouse.llm.spans import list_spans
 from weirhouse.llm.tables import read_corpus
 from weirhouse.llm.text import text_of, without_blanks, word_count
+from weirhouse.llm.url_filter import judge_urls, mine_block_rules
+from weirhouse.llm.urls import SiteRule, fitting_rule, url_host, url_path
+from weirhouse.session import spread
 from weirhouse.sources.workspace import store
 
 # Weights at the start and the end of training. All sources start level, and average 5, 2 and 1 in turn.
 SOURCE_SCHEDULES = ((1, 9), (1, 3), (1, 1))
 
+SITE_RULES = (
+    SiteRule("allow", "com", "/"),
+    SiteRule("block", "example.com", "/en/"),
+    SiteRule("allow", "www.example.com", "/en/"),
+    SiteRule("block", "net", "/es/"),
+    SiteRule("block", "net", "/fr/"),
+)
+# Words in a host name that make a URL an example of what to block.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each page, with a model that learns from common layouts and from the pages' own markup."""
+    pages = read_corpus(spark, data_dir, "pages")
+    model = fit_content_model(starter_pages(spark).union(label_by_markup(pages)))
+    extracted = extract_main_text(spread(pages), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 80 percent of their four-word shingles; the least id stays."""
+    docs = spread(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    return near_duplicate_components(docs, TensoredMinHash(shingle_words=4))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of each document. A quarter of them is ``held_out`` from training, to measure accuracy."""
+    docs = read_corpus(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_language(spread(docs), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the secrets in each document."""
+    return _span_report(find_secrets(spread(read_corpus(spark, data_dir, "documents"))), tuple(FORMS))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the site rules, and where none fits by rules mined from the crawl itself.
+
+    A URL counts as an example of what to block if a site rule blocks it or its host has an unwanted word.
+    """
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    host, path = F.col("host"), F.col("path")
+    is_unwanted = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
+    blocked = is_unwanted | fitting_rule(host, path, SITE_RULES)["verdict"].eqNullSafe("block")
+    parts = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    judged = judge_urls(pages, mine_block_rules(parts.withColumn("blocked", blocked)), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data in each document."""

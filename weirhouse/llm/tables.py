@@ -58,3 +58,12 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> Data
     side = side_table(findings.toDF(found_key, found))
     joined = rows.join(side, key == F.col(found_key), "left").withColumn(name, F.col(found))
     return joined.drop(*{found_key, found} - {name})
+
+
+def bounded_sample(rows: DataFrame, limit: int, draw: Column, group: Column | None = None) -> DataFrame:
+    """Return at most ``limit`` rows, picked by the hash ``draw`` and shared evenly among the values of ``group``."""
+    group = F.lit(True) if group is None else group
+    (size,) = unused_names(rows, 1)
+    expected_rank = (draw / 2.0**64 + 0.5) * F.col(size)
+    sized = attach(rows, group, rows.groupBy(group).count(), size)
+    return sized.where(expected_rank < 2 * limit).orderBy(expected_rank, group).limit(limit).drop(size)
