@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, records_of
 from tests.lakes import JSON_TEXTS, write_lake
 from weirhouse.functions.error_wording import error_wording
-from weirhouse.functions.json_text import json_literal, string_members
-from weirhouse.plans import errors
+from weirhouse.functions.json_text import json_literal, load_object, string_members
+from weirhouse.plans import errors, runs
 
 
 def test_chains_are_encoded_as_the_json_module_would(spark, lake):
@@ -64,6 +64,22 @@ def test_strict_json_agrees_with_the_json_module_on_mutated_texts(spark):
     assert_rows(results, [(one, members(one), json.dumps(one)) for one in texts])
 
 
+def test_a_failure_is_unwrapped_at_any_depth(spark, tmp_path):
+    failure = '{"message": "[{", "original_error": ' * 12_000 + '"root"' + "}" * 12_000
+    entries = [
+        (run_id, "flow", None, {"PipelineExecution": text}, 0, 0.0, datetime(2024, 5, 1))
+        for run_id, text in enumerate([failure, failure[:-1]])
+    ]
+    causes = runs.run_failure_causes(spark, write_lake(tmp_path, {"run_log": entries}))
+    assert_rows(causes.select("run_id", "n_levels", "root_error"), [(0, 12_000, "root"), (1, 0, failure[:-1])])
+
+
+def test_depth_does_not_change_what_counts_as_json():
+    for text in mutated_texts(60):
+        shallow, deep = (load_object(f'{{"pad": {"[" * depth}{"]" * depth}, "value": {text}}}') for depth in (1, 11_000))
+        assert (shallow and shallow | {"pad": None}) == (deep and deep | {"pad": None})
+
+
 @pytest.mark.parametrize(
     "text",
     [

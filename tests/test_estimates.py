@@ -97,3 +97,14 @@ def test_models_learn_from_one_row_and_predict_null_from_none(spark, tmp_path):
     assert_rows(errors.error_triage_model(spark, lake), [(1, "code", 1.0)])
     assert_rows(runs.run_duration_forecast(spark, lake, before), [(1, "a", 2.0, None), (2, "b", 3.0, None)])
     assert_rows(errors.error_triage_model(spark, lake, before), [(0, None, None), (1, None, None)])
+
+
+def test_triage_takes_any_number_of_classes(spark, tmp_path):
+    words = ["".join(chr(ord("a") + int(digit)) for digit in f"{number:03}") for number in range(600)]
+    raised = [
+        (2 * number + is_later, None, None, at, False, None, f"Fault {word}", word)
+        for number, word in enumerate(words)
+        for is_later, at in enumerate([TRAINING_END.replace(day=1), TRAINING_END])
+    ]
+    predicted = errors.error_triage_model(spark, write_lake(tmp_path, {"raised_errors": raised}))
+    assert_rows(predicted.drop("confidence"), [(2 * number + 1, word) for number, word in enumerate(words)])

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from tests.brute_force import all_fields, differences, type_from_json
 from tests.helpers import assert_rows, records_of
+from tests.lakes import write_lake
 from weirhouse.plans import lake_tables
 
 
@@ -44,3 +45,13 @@ def test_schema_evolution(spark, lake):
         for difference in differences(old, new, "dropped", "added")
     ]
     assert_rows(lake_tables.schema_evolution(spark, lake), expected)
+
+
+def test_a_schema_is_listed_at_any_depth(spark, tmp_path):
+    def schema(depth):
+        nested = '{"type": "array", "containsNull": true, "elementType": ' * depth + '"long"' + "}" * depth
+        return f'{{"type": "struct", "fields": [{{"name": "a", "type": {nested}, "nullable": true, "metadata": {{}}}}]}}'
+
+    lake = write_lake(tmp_path, {"table_schemas": [(1, 0, schema(1500)), (1, 1, schema(12_000))]})
+    assert_rows(lake_tables.schema_field_catalog(spark, lake), [(1, 1, "a", 1, "array", True)])
+    assert_rows(lake_tables.schema_evolution(spark, lake), [(1, 1, 0, "a", "retyped")])

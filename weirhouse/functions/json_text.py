@@ -6,6 +6,7 @@ string in it, keys included, gets a tag in front that no other kind of value can
 """
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ from weirhouse.functions.binding import let
 
 _TAG = "s"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_BRACKET_OR_TEXT = re.compile(r'[][{}]|(?:[^][{}"]++|"(?:[^"\\]++|\\.)*+"?)++', re.DOTALL)
 _NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "columnNameOfCorruptRecord": "fault",
@@ -89,15 +91,45 @@ def _lower_hex(escape: Column) -> Column:
     return F.translate(escape, "ABCDEF", "abcdef")
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _load(text: str, constants: list) -> Any:
+    """Parse JSON in which each ``NaN`` stands for the next of ``constants``; without them it is an error."""
+    remaining = constants[::-1]
+
+    def next_constant(name: str) -> Any:
+        if not remaining:
+            raise ValueError(f"{name} is not JSON")
+        return remaining.pop()
+
+    return json.loads(text, parse_int=float, parse_constant=next_constant)
+
+
+def _load_inside_out(text: str) -> Any:
+    """Parse JSON of any depth: each object or array alone, with placeholders for those inside it."""
+    open_levels = [([], [])]
+    for piece in _BRACKET_OR_TEXT.findall(text):
+        if piece in ("{", "["):
+            open_levels[-1][0].append("NaN")
+            open_levels.append(([], []))
+        open_levels[-1][0].append(piece)
+        if piece in ("}", "]") and len(open_levels) > 1:
+            pieces, inner = open_levels.pop()
+            open_levels[-1][1].append(_load("".join(pieces), inner))
+    pieces, inner = open_levels[-1]
+    return _load("".join(pieces), inner)
+
+
+def _load_any_depth(text: str) -> Any:
+    try:
+        return _load(text, [])
+    except RecursionError:
+        return _load_inside_out(text)
 
 
 def load_object(text: str | None) -> dict[str, Any] | None:
-    """Return the JSON object that ``text`` wholly is, or None. For tasks that follow nesting of unknown depth."""
+    """Return the JSON object that ``text`` wholly is, however deeply it is nested, or None."""
     try:
-        value = json.loads(text or "", parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        value = _load_any_depth(text or "")
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 

@@ -67,16 +67,26 @@ def _sql_name(name: str) -> str:
     return name if name.isidentifier() else "`" + name.replace("`", "``") + "`"
 
 
-def _type_text(data_type: str | dict) -> str:
+def _spelling(data_type: dict) -> list[str | dict]:
+    """The texts and inner types that a type is written with."""
     match _kind(data_type):
-        case "struct":
-            members = (f"{_sql_name(field['name'])}:{_type_text(field['type'])}" for field in _fields(data_type))
-            return f"struct<{','.join(members)}>"
         case "array":
-            return f"array<{_type_text(data_type['elementType'])}>"
+            return ["array<", data_type["elementType"], ">"]
         case "map":
-            return f"map<{_type_text(data_type['keyType'])},{_type_text(data_type['valueType'])}>"
-    return data_type
+            return ["map<", data_type["keyType"], ",", data_type["valueType"], ">"]
+    members = [part for field in _fields(data_type) for part in (",", f"{_sql_name(field['name'])}:", field["type"])]
+    return ["struct<", *members[1:], ">"]
+
+
+def _type_text(data_type: str | dict) -> str:
+    written, waiting = [], [data_type]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            written.append(part)
+        else:
+            waiting += reversed(_spelling(part))
+    return "".join(written)
 
 
 def flatten(schema: dict) -> list[tuple]:
@@ -110,7 +120,7 @@ def flatten(schema: dict) -> list[tuple]:
 def _flatten_text(text: str | None) -> list[tuple] | None:
     try:
         return flatten(load_object(text) or {})
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
 
 

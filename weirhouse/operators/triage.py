@@ -1,62 +1,62 @@
-"""Sorting errors into the classes that operators have given to earlier ones."""
+"""Sorting errors into the classes that operators have given to earlier ones, by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+The model is a table with a row for each term of each class, so it holds any number of both. Naive Bayes only counts:
+it shrugs off some wrong labels, and gives the same model however the rows are partitioned.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.binding import let
 from weirhouse.functions.error_wording import error_wording
-from weirhouse.sources.workspace import checkpoint
+from weirhouse.operators.groups import join_summary
+from weirhouse.sources.workspace import store
 
-# Terms are hashed, so the model, which every task gets, has at most this many weights for this many classes.
-_N_FEATURES = 2**15
-_MAX_CLASSES = 500
-# Small, because nearly all features never occur and would otherwise outweigh those that do.
+# Each class is taken to have seen this many different terms, each this often, besides those that it did see.
+_IMAGINED_TERMS = 2**15
 _SMOOTHING = 0.02
+# A term that every error has. Its rows carry what is known of a class as a whole.
+_ANY = "*"
+# Sums of decimals do not depend on their order, so reruns agree.
+_EXACT = "decimal(24,12)"
 
 
-def _terms(error_text: Column) -> Column:
-    """The words of an error's wording, and each pair of neighbours."""
+def _terms(wording: Column) -> Column:
+    """The distinct words of a wording, each pair of neighbours, and ``_ANY``."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, other: F.concat_ws(" ", one, other))
-        return F.concat(words, pairs)
+        return F.array_distinct(F.concat(words, pairs, F.lit([_ANY])))
+
+    return let(F.split(wording, r"(?U)[^\w<>]++"), with_pairs)
+
 
-    return let(F.split(error_wording(error_text), r"(?U)[^\w<>]++"), with_pairs)
+def fit_triage(labelled: DataFrame) -> DataFrame:
+    """Learn ``triage`` from ``error_text``, neither of which may be null.
+
+    An error scores for a class the ``weight`` of each term that they share, and ``per_term`` for each of its terms.
+    """
+    examples = labelled.select("triage", _terms(error_wording(F.col("error_text"))).alias("terms"))
+    uses = examples.select("triage", F.size("terms").alias("n_terms"), F.explode_outer("terms").alias("term"))
+    n_errors, is_class = F.count("*"), F.col("term") == _ANY
+    weight = F.when(is_class, F.log(n_errors)).otherwise(F.log1p(n_errors / _SMOOTHING))
+    per_term = F.when(is_class, -F.log(F.sum("n_terms") / _SMOOTHING + _IMAGINED_TERMS)).otherwise(0.0)
+    return store(uses.groupBy("term", "triage").agg(weight.alias("weight"), per_term.alias("per_term")))[0]
 
 
-def fit_triage(labelled: DataFrame) -> PipelineModel | None:
-    """Learn ``triage`` from ``error_text``, neither of which may be null; None if there are no rows.
+def predict_triage(model: DataFrame, errors: DataFrame) -> DataFrame:
+    """Add the likeliest class as ``predicted_triage`` and its probability as ``confidence``; null without a class.
 
-    Naive Bayes only counts. It needs one aggregation rather than many passes, shrugs off some wrong labels, and
-    gives the same model however the rows are partitioned.
+    Each wording is scored once, however many errors have it.
     """
-    examples, counts = checkpoint(
-        labelled.select("triage", _terms(F.col("error_text")).alias("terms")), classes=F.approx_count_distinct("triage")
-    )
-    if not counts["rows"]:
-        return None
-    if counts["classes"] > _MAX_CLASSES:
-        raise ValueError(f"About {counts['classes']} different labels are too many to be classes")
-    stages = [
-        StringIndexer(inputCol="triage", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def predict_triage(model: PipelineModel | None, errors: DataFrame) -> DataFrame:
-    """Add the likeliest class as ``predicted_triage`` and its probability as ``confidence``; null without a model."""
-    if model is None:
-        return errors.selectExpr("*", "string(NULL) AS predicted_triage", "double(NULL) AS confidence")
-    indexer, hashing, classifier = model.stages
-    scored = classifier.transform(hashing.transform(errors.withColumn("terms", _terms(F.col("error_text")))))
-    return scored.select(
-        *errors.columns,
-        F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("predicted_triage"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    worded, _ = store(errors.withColumn("wording", error_wording(F.col("error_text"))))
+    wordings = worded.select("wording").distinct().withColumn("terms", _terms(F.col("wording")))
+    uses = wordings.select("wording", (F.size("terms") - 1).alias("n_terms"), F.explode_outer("terms").alias("term"))
+    score = F.sum((F.col("weight") + F.col("n_terms") * F.col("per_term")).cast(_EXACT))
+    scores = uses.join(model, "term").groupBy("wording", "triage").agg(score.alias("score"))
+
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("wording"))).cast(_EXACT)
+    likeliest = F.min_by("triage", F.struct(-F.col("score"), "triage")).alias("predicted_triage")
+    confidence = (1 / F.sum("odds").cast("double")).alias("confidence")
+    best = scores.withColumn("odds", odds).groupBy("wording").agg(likeliest, confidence)
+    return join_summary(worded, best, ["wording"], "left").select(*errors.columns, "predicted_triage", "confidence")
