@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, count_jobs
+from weirhouse.operators import chains
 from weirhouse.operators.chains import fold_chains
+from weirhouse.operators.error_reports import encoded_chains
 from weirhouse.operators.lineage import downstream_of
 
 
@@ -43,3 +45,33 @@ def test_downstream_flows_match_a_search_step_by_step(spark, seed, n_folders):
 
     table = spark.createDataFrame(flows, "entity string, raw_path string, trusted_path string, is_cause boolean")
     assert_rows(downstream_of(table, F.col("is_cause")), [(entity, *route) for entity, route in reached.items()])
+
+
+def test_junctions_with_dead_side_feeds_cost_no_pass_of_their_own(spark):
+    def measure(length):
+        flows = [(f"main{step}", str(step - 1), str(step), step == 0) for step in range(length)]
+        flows += [(f"side{step}", f"nowhere{step}", str(step), False) for step in range(length)]
+        table = spark.createDataFrame(flows, "entity string, raw_path string, trusted_path string, is_cause boolean")
+        assert_rows(downstream_of(table, F.col("is_cause")), [(f"main{step}", step, "main0") for step in range(length)])
+
+    assert count_jobs(spark, lambda: measure(200)) <= 2 * count_jobs(spark, lambda: measure(20))
+
+
+def test_errors_that_end_in_a_loop_carry_no_text(spark, monkeypatch):
+    stored, checkpoint = [], chains.checkpoint
+
+    def watching(rows, **measures):
+        stored.append(checkpoint(rows, **measures))
+        return stored[-1]
+
+    monkeypatch.setattr(chains, "checkpoint", watching)
+    errors = spark.range(60).selectExpr(
+        "id AS error_id",
+        "IF(id < 10, nullif(id - 1, -1), 10) AS cause_id",
+        "true AS is_captured",
+        "'source' AS error_source",
+        "IF(id < 10, 'finite', 'endless') AS error_text",
+    )
+    levels = encoded_chains(errors).select("error_id", "n_levels")
+    assert_rows(levels, [(number, number + 1 if number < 10 else None) for number in range(60)])
+    assert stored and all("endless" not in str(rows.collect()) for rows, _ in stored)

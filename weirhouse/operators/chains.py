@@ -47,3 +47,9 @@ def fold_chains(links: DataFrame, combine: Combine) -> DataFrame:
             return everything.selectExpr("node", "IF(next IS NULL, value, NULL) AS value")
         finished.append(advanced.where("next IS NULL"))
         unfinished = advanced.where("next IS NOT NULL")
+
+
+def nodes_before_loops(links: DataFrame) -> DataFrame:
+    """Return each ``node`` of ``links(node, next)`` whose chain runs into a loop."""
+    folded = fold_chains(links.select("node", "next", F.lit(True).alias("value")), lambda near, far: far)
+    return folded.where("value IS NULL").select("node")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.errors import csv_reason, parquet_reason
 from weirhouse.functions.json_text import json_literal, string_members
-from weirhouse.operators.chains import fold_chains
+from weirhouse.operators.chains import fold_chains, nodes_before_loops
 from weirhouse.operators.groups import join_summary
+from weirhouse.sources.workspace import store
 
 # How an absent source or cause is spelled in an encoded error.
 _ABSENT = "None"
@@ -68,7 +69,8 @@ def encoded_chains(errors: DataFrame) -> DataFrame:
     """Encode each captured error as JSON with its causes nested inside. In a loop the result is null.
 
     Nested objects are their openings in a row, then the innermost value, then the closing braces; and putting
-    openings in a row is associative, so the chains can be folded in parallel.
+    openings in a row is associative, so the chains can be folded in parallel. The ids alone are folded first, to find
+    the errors that end in a loop, whose text would grow with every pass.
     """
 
     def link(openings: Column, innermost: Column, n_levels: Column) -> Column:
@@ -87,7 +89,7 @@ def encoded_chains(errors: DataFrame) -> DataFrame:
     )
     as_object = link(opening, F.lit(f'"{_ABSENT}"'), F.lit(1))
     as_text = link(F.lit(""), json_literal(text), F.lit(0))
-    links = (
+    links, _ = store(
         errors.select("error_id", "cause_id", "is_captured", "error_source", "error_text")
         .distinct()
         .select(
@@ -96,9 +98,11 @@ def encoded_chains(errors: DataFrame) -> DataFrame:
             F.when(is_captured, as_object).otherwise(as_text).alias("value"),
         )
     )
+    endless = nodes_before_loops(links)
     encoded = F.concat("openings", "innermost", F.repeat(F.lit("}"), F.col("n_levels")))
     return (
-        fold_chains(links, nest)
+        fold_chains(links.join(endless, "node", "left_anti"), nest)
+        .unionByName(endless, allowMissingColumns=True)
         .select(F.col("node").alias("error_id"), "value.*")
         .where(~F.col("n_levels").eqNullSafe(0))
         .select("error_id", encoded.alias("error_json"), "n_levels")

@@ -1,12 +1,19 @@
 """Which flows depend on which: a flow reads another if its ``raw_path`` is the other's ``trusted_path``."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.errors import latest_run_failed
 from weirhouse.operators.chains import fold_chains
 from weirhouse.operators.groups import join_summary
-from weirhouse.sources.workspace import checkpoint
+from weirhouse.sources.workspace import checkpoint, store
+
+# Chains are folded yet again only while that drops this share of the flows, so it happens logarithmically often.
+_LIVE_PER_DEAD_FLOW = 10
+# The improved routes of this many passes are merged into one table.
+_PASSES_PER_TABLE = 8
 
 
 def with_failing(flows: DataFrame, run_log: DataFrame) -> DataFrame:
@@ -22,22 +29,16 @@ def downstream_of(flows: DataFrame, is_cause: Column) -> DataFrame:
 
     A search step by step would take one job per step of the longest chain. But most folders are fed from just one
     other folder, and such chains are folded in a few joins. That leaves each flow a known number of steps behind a
-    cause, a dead end, or a junction: a folder that is fed from several. Only junctions are then searched.
+    cause, a dead end, or a junction: a folder that is fed from several. The flows behind dead ends are dropped, which
+    turns the junctions that they fed into plain links, and the chains are folded again. Only the junctions that
+    remain are searched.
     """
-    cause = F.when(is_cause, F.col("entity")).alias("cause")
-    marked, _ = checkpoint(flows.select("entity", "raw_path", "trusted_path", cause))
-    upstream = _trace_folders(marked).select(F.col("node").alias("raw_path"), "value")
-    is_own = F.col("cause").isNotNull()
-    traced, counts = checkpoint(
-        marked.join(upstream, "raw_path", "left").select(
-            "entity",
-            "trusted_path",
-            F.when(is_own, 0).otherwise(F.col("value.steps") + 1).alias("steps"),
-            F.coalesce("cause", "value.cause").alias("cause"),
-            F.when(~is_own, F.col("value.junction")).alias("junction"),
-        ),
-        behind_junctions=F.count("junction"),
-    )
+    own_cause = F.when(is_cause, F.col("entity")).alias("own_cause")
+    traced, counts = _trace_flows(store(flows.select("entity", "raw_path", "trusted_path", own_cause))[0])
+    worth_folding = counts["dead"] and counts["behind_junctions"]
+    while worth_folding:
+        traced, counts = _trace_flows(traced.where(~_is_dead()))
+        worth_folding = 0 < counts["behind_junctions"] <= _LIVE_PER_DEAD_FLOW * counts["dead"]
     reached = traced.where(F.col("cause").isNotNull()).withColumn("route", _route(F.col("steps"), F.col("cause")))
     if counts["behind_junctions"]:
         waiting = traced.where(F.col("junction").isNotNull())
@@ -45,6 +46,26 @@ def downstream_of(flows: DataFrame, is_cause: Column) -> DataFrame:
     return reached.select("entity", "route.*")
 
 
+def _is_dead() -> Column:
+    return F.col("cause").isNull() & F.col("junction").isNull()
+
+
+def _trace_flows(marked: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Tell for each flow how many ``steps`` it is behind which ``cause`` or ``junction``; both null at a dead end."""
+    upstream = _trace_folders(marked).select(F.col("node").alias("raw_path"), "value")
+    is_own = F.col("own_cause").isNotNull()
+    traced = marked.join(upstream, "raw_path", "left").select(
+        "entity",
+        "raw_path",
+        "trusted_path",
+        "own_cause",
+        F.when(is_own, 0).otherwise(F.col("value.steps") + 1).alias("steps"),
+        F.coalesce("own_cause", "value.cause").alias("cause"),
+        F.when(~is_own, F.col("value.junction")).alias("junction"),
+    )
+    return store(traced, behind_junctions=F.count("junction"), dead=F.count_if(_is_dead()))
+
+
 def _route(distance: Column, cause: Column) -> Column:
     """A way from a cause; of two routes the smaller is the better."""
     return F.struct(distance.alias("distance"), cause.alias("cause_entity"))
@@ -55,7 +76,7 @@ def _trace_folders(marked: DataFrame) -> DataFrame:
     folders = (
         marked.where(F.col("trusted_path").isNotNull())
         .groupBy(F.col("trusted_path").alias("node"))
-        .agg(F.min("cause").alias("cause"), F.min("raw_path").alias("feed"), F.max("raw_path").alias("other_feed"))
+        .agg(F.min("own_cause").alias("cause"), F.min("raw_path").alias("feed"), F.max("raw_path").alias("other_feed"))
     )
     is_open = F.col("cause").isNull()
     has_one_feed = F.col("feed") == F.col("other_feed")
@@ -83,10 +104,18 @@ def _junction_routes(reached: DataFrame, waiting: DataFrame) -> DataFrame:
 
     connectors, _ = checkpoint(join_summary(waiting, junctions, ["trusted_path"], "left_semi"))
     candidates = offers(join_summary(reached, junctions, ["trusted_path"], "left_semi"))
+    known = []
     while True:
-        best = candidates.groupBy("junction").agg(F.min(F.struct("route", "is_new")).alias("best"))
-        routes, counts = checkpoint(best.select("junction", "best.*"), improved=F.count_if("is_new"))
-        if not counts["improved"]:
-            return routes
-        onward = offers(_continue_routes(connectors, routes.where("is_new")))
-        candidates = routes.withColumn("is_new", F.lit(False)).unionByName(onward)
+        offered = reduce(DataFrame.unionByName, (part.withColumn("is_new", F.lit(False)) for part in known), candidates)
+        best = offered.groupBy("junction").agg(F.min(F.struct("route", "is_new")).alias("best"))
+        improved, counts = store(best.where("best.is_new").select("junction", "best.route"))
+        known.append(improved)
+        if not counts["rows"]:
+            return _best_routes(known)
+        if len(known) > _PASSES_PER_TABLE:
+            known = [store(_best_routes(known))[0]]
+        candidates = offers(_continue_routes(connectors, improved))
+
+
+def _best_routes(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts).groupBy("junction").agg(F.min("route").alias("route"))
