@@ -2,11 +2,13 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, data_files_in, records_of
+from tests.lakes import write_lake
 from weirhouse.operators.flows import Flow, FlowError, resume_flows, run_flow, run_flows
 from weirhouse.operators.loads import write_to
 from weirhouse.operators.run_reports import failure_causes, flat_report, run_summary
@@ -113,6 +115,14 @@ def test_only_the_named_copies_run(spark, lake, tmp_path):
     assert {folder.name: spark.read.parquet(str(folder)).count() for folder in written} == sizes
 
 
+def test_a_second_run_counts_what_the_folders_hold(spark, tmp_path):
+    message = (1, "a", None, None, None, None, None, datetime(2024, 5, 1))
+    lake = write_lake(tmp_path / "lake", {"messages": [message] * 3, "table_rows": [(1, None, "{}")]})
+    run_selected_flows(spark, lake, f"{tmp_path}/out")
+    again = run_selected_flows(spark, lake, f"{tmp_path}/out")
+    assert_rows(again.select("entity", "num_rows"), [("messages", 3), ("table_rows", 1)])
+
+
 def test_nothing_starts_without_settings(spark, awkward_lake, tmp_path, monkeypatch):
     with pytest.raises(ValueError, match="no settings for the environment 'production'"):
         run_selected_flows(spark, awkward_lake, str(tmp_path), environment="production")

@@ -87,7 +87,9 @@ def input_sizes(flows: DataFrame, listing: DataFrame) -> DataFrame:
 def outside_all_flows(flows: DataFrame, listing: DataFrame) -> DataFrame:
     """Return the folders with data that lie under no input, output or error folder of any flow."""
     place = ["bucket_name", "parent"]
-    claimed = path_parts(flows).where("is_valid").selectExpr("bucket_name", "concat(object_key, '/') AS enclosing")
+    # An input prefix is matched as it is written, but a folder that is written to is the same with a final slash.
+    key = F.when(F.col("path_role") == "raw", F.col("object_key")).otherwise(F.rtrim("object_key", F.lit("/")))
+    claimed = path_parts(flows).where("is_valid").select("bucket_name", F.concat(key, F.lit("/")).alias("enclosing"))
     folders, _ = checkpoint(usage_by_parent(listing))
     candidates = folders.select(*place, F.explode(paths.enclosing_folders(F.col("parent"))).alias("enclosing"))
     owned = join_summary(candidates, claimed.distinct(), ["bucket_name", "enclosing"], "left_semi")

@@ -62,12 +62,11 @@ def delete_expired_rows(
     """Delete the rows loaded before ``keep_from`` from a stored copy of ``table_rows``; return each table's counts."""
     table = StoredTable(spark, Job(spark, data_dir, output_dir).trusted, SCHEMAS["table_rows"])
     table.create(read_table(spark, data_dir, "table_rows"))
-    before = table.read()
-    is_expired = F.col("loaded_at") < instant(keep_from)
-    table.delete(is_expired)
-    n_deleted = F.count_if(is_expired)
-    n_left = F.count("*") - n_deleted
-    return before.groupBy("table_id").agg(n_deleted.alias("num_deleted_rows"), n_left.alias("num_rows"))
+    before = table.read().select("table_id", F.lit(False).alias("is_left"))
+    table.delete(F.col("loaded_at") < instant(keep_from))
+    both = before.union(table.read().select("table_id", F.lit(True)))
+    n_before, n_left = F.count_if(~F.col("is_left")), F.count_if("is_left")
+    return both.groupBy("table_id").agg((n_before - n_left).alias("num_deleted_rows"), n_left.alias("num_rows"))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

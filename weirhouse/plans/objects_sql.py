@@ -76,7 +76,8 @@ SELECT bucket_name, regexp_extract(object_name, '(?s)^.*/') AS folder, count(*)
        sum(size_bytes)::BIGINT AS total_bytes, max(updated_at) AS newest_at
 FROM objects o
 WHERE is_data AND NOT EXISTS (
-    FROM ({PATH_PARTS}) p WHERE p.bucket_name = o.bucket_name AND starts_with(o.object_name, p.object_key || '/')
+    FROM ({PATH_PARTS}) p WHERE p.bucket_name = o.bucket_name
+     AND starts_with(o.object_name, if(path_role = 'raw', object_key, rtrim(object_key, '/')) || '/')
 )
 GROUP BY ALL
 """

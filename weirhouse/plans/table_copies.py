@@ -3,14 +3,16 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirhouse.operators.flows import Flow
 from weirhouse.operators.loads import write_to
 from weirhouse.plans.job import Job
 from weirhouse.runner import run_environment
-from weirhouse.settings import Settings
-from weirhouse.sources.tables import read_table, stream_table
+from weirhouse.settings import Settings, settings_for
+from weirhouse.sources.storage import read_folder
+from weirhouse.sources.tables import SCHEMAS, read_table, stream_table
 from weirhouse.streaming.loads import append_stream
 
 STREAMED_TABLES = ("messages",)
@@ -46,6 +48,7 @@ def run_selected_flows(
 ) -> DataFrame:
     """Run those copies that the comma-separated list ``entities`` names, or all; return how each one went.
 
+    ``num_rows`` counts all that a copy's folder holds afterwards, also from earlier runs.
     Unless ``environments`` are given, there is just ``development``, from ``data_dir`` to ``output_dir``.
     """
     if environments is None:
@@ -53,4 +56,11 @@ def run_selected_flows(
         outputs = {"trusted_path": job.trusted, "checkpoint_path": job.checkpoint}
         environments = {"development": {"raw_path": data_dir, "run_log_path": job.log.path, **outputs}}
     summary = run_environment(spark, copy_flows, environments, environment, entities)
-    return summary.select("entity", "status", "is_stream", "num_rows", "duration_s")
+    trusted = settings_for(environment, environments)["trusted_path"]
+
+    def size_if_copied(name: str) -> Column:
+        n_rows = read_folder(spark, f"{trusted}/{name}", SCHEMAS[name]).agg(F.count("*")).scalar()
+        return F.when((F.col("entity") == name) & (F.col("status") == "ok"), n_rows)
+
+    num_rows = F.coalesce(*map(size_if_copied, (*STREAMED_TABLES, *BATCH_TABLES)))
+    return summary.select("entity", "status", "is_stream", num_rows.alias("num_rows"), "duration_s")
