@@ -4,8 +4,11 @@ import time
 from datetime import datetime
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import lakes
 from tests.helpers import assert_rows, put
@@ -18,7 +21,15 @@ from weirhouse.sources.run_log import RunLog
 from weirhouse.sources.storage import as_struct
 from weirhouse.sources.tables import SCHEMAS, stream_landed_files, stream_parquet, table_path
 from weirhouse.streaming import jobs
-from weirhouse.streaming.loads import append_batch, append_stream, each_batch, ingest_batch
+from weirhouse.streaming.loads import (
+    MicroBatch,
+    SeenRows,
+    append_batch,
+    append_stream,
+    append_unseen,
+    each_batch,
+    ingest_batch,
+)
 
 SOURCE_OF_JOB = {
     jobs.stream_etl_chained: "messages",
@@ -73,6 +84,22 @@ def test_a_delivery_that_is_sent_again_adds_nothing(spark, tmp_path, job):
     assert_rows(job(spark, lake, f"{tmp_path}/out"), first)
 
 
+def test_an_old_repeat_does_not_reopen_the_history(spark, tmp_path, monkeypatch):
+    n_read, near = [], SeenRows.near
+
+    def counting(seen, rows):
+        opened = near(seen, rows)
+        n_read.append(sum(pq.read_metadata(urlparse(file).path).num_rows for file in opened.inputFiles()))
+        return opened
+
+    monkeypatch.setattr(SeenRows, "near", counting)
+    append = append_unseen(str(tmp_path), ["id"], shelf=F.floor(F.col("id") / 100))
+    for number in range(50):
+        rows = spark.range(101, numPartitions=1).selectExpr(f"IF(id < 100, id + {100 * number}, 0) AS id")
+        assert append(MicroBatch(rows, number, "stream")).counts == {"rowsWritten": 100}
+    assert n_read == [0] + [100] * 49
+
+
 def test_scheduled_runs_load_only_new_files(spark, tmp_path):
     rows = lakes.awkward_tables()["messages"]
     raw = str(tmp_path)

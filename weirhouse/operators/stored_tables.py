@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import utc_now
 from weirhouse.operators.groups import newest_per_key
-from weirhouse.session import can_broadcast
+from weirhouse.session import BROADCAST_BYTES, broadcast_size, can_broadcast
 from weirhouse.sources.storage import Schema, as_struct, exists, read_folder, read_record, write_folder, write_record
 from weirhouse.sources.tables import SCHEMAS
 
-# The lake's table history with two more columns, so every report on that table also works on a history kept here.
-HISTORY_SCHEMA = SCHEMAS["table_history"] + ", folders array<string>, replay_key string"
+# The lake's table history with three more columns, so every report on that table also works on a history kept here.
+HISTORY_SCHEMA = SCHEMAS["table_history"] + ", folders array<string>, replay_key string, pending_bytes bigint"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One row of a table's history. The first of ``folders`` is a whole table; each merge since adds another."""
+    """One row of a table's history.
+
+    The first of ``folders`` is a whole table; each merge since adds another, and their keys take ``pending_bytes``.
+    """
 
     table_id: int
     commit_version: int
@@ -36,6 +39,7 @@ class Commit:
     operation_metrics: dict[str, str]
     folders: list[str]
     replay_key: str | None
+    pending_bytes: int | None = None
 
     def count(self, metric: str) -> int:
         """Return one of the commit's metrics as a number."""
@@ -46,7 +50,8 @@ class Commit:
 class StoredTable:
     """The table at ``path``. To be merged into it needs a ``key``, and the ``order`` that tells the newer row.
 
-    A merge writes only the rows that it changes. After ``max_merges`` of them the table is rewritten as one folder.
+    A merge writes only the rows that it changes. After ``max_merges`` of them the table is rewritten as one folder,
+    and also as soon as their keys outgrow a broadcast of ``max_pending_bytes``, so reading never shuffles the table.
     From ``large_rows`` on, a merge first looks whether its source is small, to spare the table's keys a shuffle.
     """
 
@@ -57,6 +62,7 @@ class StoredTable:
     order: Sequence[str] = ()
     table_id: int = 0
     max_merges: int = 24
+    max_pending_bytes: int = BROADCAST_BYTES
     large_rows: int = 20_000_000
 
     def read(self) -> DataFrame:
@@ -77,7 +83,7 @@ class StoredTable:
         while not is_free(bound):
             bound *= 2
         n_commits = bisect_left(range(bound), True, key=is_free)
-        return Commit(**read_record(self.spark, self._commit_path(n_commits - 1))) if n_commits else None
+        return self._commit_at(n_commits - 1) if n_commits else None
 
     def create(self, rows: DataFrame) -> Commit:
         """Start the table as a copy of ``rows``, unless it exists already."""
@@ -101,7 +107,7 @@ class StoredTable:
         """Insert the new keys of ``source``, and replace the stored rows for which it has a strictly newer one.
 
         Of a key's source rows the last by ``order`` and then ``tie_break`` counts. Rows with a null key are
-        ignored. A merge that repeats the last commit, as told by ``replay_key``, returns that commit.
+        ignored. A merge that repeats the last one, as told by ``replay_key``, returns that one's commit.
         """
         if not self.key or not self.order:
             raise ValueError("A table needs a key and an order to be merged into")
@@ -116,22 +122,28 @@ class StoredTable:
         if n_rows >= self.large_rows and can_broadcast(source_keys):
             stored = stored.join(F.broadcast(source_keys), list(self.key), "left_semi")
         changes = self._changes(source, tie_break, stored)
-        folder, written = self._write(changes, measures={"inserted": F.count_if("_is_new")}, drop=["_is_new"])
+        measures = {"inserted": F.count_if("_is_new"), "key_bytes": broadcast_size(self.key)}
+        folder, written = self._write(changes, measures=measures, drop=["_is_new"])
         # Only now: a stream saves its state as its rows are computed, so even a replay has to compute them.
         if is_replay and not written["rows"]:
-            return previous
+            return previous if previous.operation == "MERGE" else self._commit_at(previous.commit_version - 1)
         metrics = {
             "numTargetRowsUpdated": written["rows"] - written["inserted"],
             "numTargetRowsInserted": written["inserted"],
             "numRows": n_rows + written["inserted"],
         }
-        return self._commit(previous, "MERGE", [*folders, folder] if written["rows"] else folders, metrics, replay_key)
+        pending_bytes = (previous.pending_bytes or 0) + written["key_bytes"] if folders else 0
+        folders = [*folders, folder] if written["rows"] else folders
+        commit = self._commit(previous, "MERGE", folders, metrics, replay_key, pending_bytes)
+        if pending_bytes > self.max_pending_bytes:
+            self.compact(replay_key)
+        return commit
 
-    def compact(self) -> Commit:
-        """Rewrite the current rows as one folder."""
+    def compact(self, replay_key: str | None = None) -> Commit:
+        """Rewrite the current rows as one folder. ``replay_key`` is that of the merge which this completes."""
         previous = self.last_commit()
         folder, written = self._write(self._rows(previous))
-        return self._commit(previous, "OPTIMIZE", [folder], {"numRows": written["rows"]})
+        return self._commit(previous, "OPTIMIZE", [folder], {"numRows": written["rows"]}, replay_key)
 
     def superseded_folders(self) -> DataFrame:
         """Return the ``folder``s of earlier versions, which a retention job may remove once nothing reads them."""
@@ -174,7 +186,9 @@ class StoredTable:
             return whole
         merged = self._scan(folders[1:])
         newest = merged if len(folders) == 2 else newest_per_key(merged, self.key, self.order)
-        return newest.unionByName(whole.join(merged, list(self.key), "left_anti"))
+        keys = merged.select(*self.key)
+        is_small = commit.pending_bytes is not None and commit.pending_bytes <= self.max_pending_bytes
+        return newest.unionByName(whole.join(F.broadcast(keys) if is_small else keys, list(self.key), "left_anti"))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -186,6 +200,9 @@ class StoredTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/history/{version:020}.parquet"
 
+    def _commit_at(self, version: int) -> Commit:
+        return Commit(**read_record(self.spark, self._commit_path(version)))
+
     def _commit(
         self,
         previous: Commit | None,
@@ -193,9 +210,10 @@ class StoredTable:
         folders: list[str],
         metrics: Mapping[str, int],
         replay_key: str | None = None,
+        pending_bytes: int = 0,
     ) -> Commit:
         version = previous.commit_version + 1 if previous else 0
         as_text = {name: str(value) for name, value in metrics.items()}
-        commit = Commit(self.table_id, version, utc_now(), operation, as_text, folders, replay_key)
+        commit = Commit(self.table_id, version, utc_now(), operation, as_text, folders, replay_key, pending_bytes)
         write_record(self.spark, self._commit_path(version), HISTORY_SCHEMA, asdict(commit), replace=False)
         return commit

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
@@ -20,8 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+BROADCAST_BYTES = 64 * 1024**2
+
 _MAX_CONCURRENT_ACTIONS = 8
-_BROADCAST_BYTES = 64 * 1024**2
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -45,13 +46,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+def broadcast_size(columns: Sequence[str]) -> Column:
+    """Return, as an aggregate, about how many bytes a broadcast of these columns would take."""
+    as_text = F.concat_ws(",", *(F.col(name).cast("string") for name in columns))
+    return F.coalesce(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES), F.lit(0))
+
+
 def can_broadcast(keys: DataFrame) -> bool:
     """Tell whether a table of keys is small enough to broadcast, by measuring it; this costs a scan but no shuffle.
 
     Spark's own estimate goes by the size of files, which says little about one narrow column or a filtered part.
     """
-    as_text = F.concat_ws(",", *(F.col(name).cast("string") for name in keys.columns))
-    return (keys.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= _BROADCAST_BYTES
+    return keys.agg(broadcast_size(keys.columns)).first()[0] <= BROADCAST_BYTES
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.errors import execution_error
 from weirhouse.functions.times import month_start
 from weirhouse.operators import history, run_reports
-from weirhouse.operators.groups import join_summary
 from weirhouse.operators.loads import merge_into, write_to
 from weirhouse.operators.stored_tables import StoredTable
 from weirhouse.operators.transforms import add_constant
@@ -25,7 +24,10 @@ from weirhouse.sources.landed import loaded_schema
 from weirhouse.sources.run_log import Outcome, logged_counts
 from weirhouse.sources.tables import read_table
 from weirhouse.streaming import loads
-from weirhouse.streaming.loads import MicroBatch, each_batch
+from weirhouse.streaming.loads import MicroBatch, SeenRows, each_batch
+
+# Record ids are remembered in ranges of about 17 million.
+_SHELF_BITS = 24
 
 
 def stream_etl_micro_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def load_delivery_with_entry(spark: SparkSession, data_dir: str, output_dir: str
 def stream_dedup_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed so that each record is stored once, however often and late it is sent; return the folder."""
     job = Job(spark, data_dir, output_dir)
-    append = loads.append_unseen(job.trusted, ["record_id"])
+    append = loads.append_unseen(job.trusted, ["record_id"], shelf=F.shiftright("record_id", _SHELF_BITS))
     job.run_stream("messages", [], each_batch(append, job.checkpoint), RECORD_SCHEMA)
     return job.read(job.trusted, RECORD_SCHEMA)
 
@@ -141,21 +143,16 @@ def stream_run_failures_hourly(spark: SparkSession, data_dir: str, output_dir: s
     """Keep the runs, failures and failing flows of every hour counted as run entries arrive; return the counts.
 
     Entries may come late or twice without limit, so there is no watermark. A slim copy of each is kept instead,
-    and the hours that a micro-batch touches are counted again from these.
+    and the days that a micro-batch touches are counted again from these.
     """
     job = Job(spark, data_dir, output_dir)
-    remember = loads.append_unseen(job.trusted, ["hour_start", "run_id", "entity"])
+    seen = SeenRows(job.trusted, ["hour_start", "run_id", "entity"], F.unix_date(F.col("hour_start").cast("date")))
     # An hour only ever gains runs, so of two counts the higher is the newer.
     table = StoredTable(spark, job.report, run_reports.HOURLY_FAILURES_SCHEMA, ["hour_start"], order=["n_runs"])
 
     def recount(batch: MicroBatch) -> Outcome:
-        remember(batch)
-        touched = job.read(job.trusted, batch.rows.schema)
-        # Until counts have been stored, every hour is touched.
-        if table.last_commit():
-            hours = batch.rows.select("hour_start").distinct()
-            touched = join_summary(touched.where(batch.covers("hour_start")), hours, ["hour_start"], "left_semi")
-        return merge_into(table, replay_key=batch.key)(run_reports.hourly_failures(touched))
+        seen.add(batch, seen.new_in(batch))
+        return merge_into(table, replay_key=batch.key)(run_reports.hourly_failures(seen.near(batch.rows)))
 
     job.run_stream("run_log", [run_reports.entries_by_hour], each_batch(recount, job.checkpoint))
     return table.read()

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.errors import NO_ERRORS
 from weirhouse.operators.flows import Load
@@ -30,6 +31,9 @@ from weirhouse.streaming.queries import OBSERVED_COUNTS, run_to_end
 # Arguments of DataStreamWriter.trigger: load what is there, then stop.
 RUN_ONCE = MappingProxyType({"availableNow": True})
 
+# Shelf numbers wrap around here, which bounds how many a batch can name.
+_MAX_SHELVES = 4096
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -48,11 +52,41 @@ class MicroBatch:
         """Return this batch's own partition of a table. Overwriting it appends to the table, once."""
         return f"{table}/micro_batch={self.key}"
 
-    def covers(self, column: str) -> Column:
-        """Return the condition that ``column`` lies in this batch's range, by which a scan can skip files."""
-        # As text, because a timestamp that has passed through Python would come back with the machine's zone.
-        bounds = self.rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        return F.col(column).between(*(F.lit(bound).cast(self.rows.schema[column].dataType) for bound in bounds))
+
+@dataclass(frozen=True)
+class SeenRows:
+    """What a stream remembers at ``path`` of the rows that it has handled. Rows of one ``key`` must be copies.
+
+    No watermark lets an old repeat through, and no state store grows. The memory is filed by ``shelf``, a whole number
+    that follows from the key and is equal for rows that arrive together, such as a range of ids or a day. A batch
+    opens only the shelves that it names, so its cost does not grow with the history.
+    """
+
+    path: str
+    key: Sequence[str]
+    shelf: Column
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Return all that is on the shelves of ``rows``, with their columns and the ``micro_batch`` that added it."""
+        spark = rows.sparkSession
+        shelves = rows.select(self._shelf).distinct().collect() if exists(spark, self.path) else []
+        folders = [folder for (shelf,) in shelves if exists(spark, folder := f"{self.path}/shelf={shelf}")]
+        reader = spark.read.schema(StructType([*rows.schema]).add("micro_batch", "string"))
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders).drop("shelf")
+
+    def new_in(self, batch: MicroBatch) -> DataFrame:
+        """Return one row for each key of the batch that no other batch has had."""
+        seen = self.near(batch.rows.select(*self.key)).where(F.col("micro_batch") != batch.key)
+        return batch.rows.distinct().join(seen, list(self.key), "left_anti")
+
+    def add(self, batch: MicroBatch, rows: DataFrame) -> None:
+        """Remember ``rows`` as the batch's, in place of what an earlier attempt at it has left."""
+        filed = rows.withColumns({"shelf": self._shelf, "micro_batch": F.lit(batch.key)})
+        write_folder(filed, self.path, mode="overwrite_partitions", partition_by=["shelf", "micro_batch"])
+
+    @property
+    def _shelf(self) -> Column:
+        return F.coalesce(F.pmod(self.shelf, F.lit(_MAX_SHELVES)), F.lit(0))
 
 
 Handler = Callable[[MicroBatch], Outcome | None]
@@ -111,21 +145,14 @@ def append_batch(path: str, accept: Column | None = None, labels: Mapping[str, C
     return handle
 
 
-def append_unseen(path: str, key: Sequence[str]) -> Handler:
-    """Append one row for each ``key`` that the table at ``path`` does not hold yet. Rows of one key must be copies.
-
-    The table itself is the memory, so no watermark lets an old repeat through and no state store grows. Only its
-    key columns are read, and only where the first of them lies in the batch's range. Copies within a batch are
-    dropped before they are shuffled.
-    """
+def append_unseen(path: str, key: Sequence[str], shelf: Column) -> Handler:
+    """Append one row for each ``key`` that the table at ``path`` does not hold yet; ``SeenRows`` keeps its keys."""
+    seen = SeenRows(f"{path}/_keys", key, shelf)
 
     def handle(batch: MicroBatch) -> Outcome:
-        spark, unseen = batch.rows.sparkSession, batch.rows.distinct()
-        if exists(spark, path):
-            stored = read_folder(spark, path, batch.rows.select(*key).schema.add("micro_batch", "string"))
-            seen = stored.where((F.col("micro_batch") != batch.key) & batch.covers(key[0]))
-            unseen = unseen.join(seen, list(key), "left_anti")
-        return Outcome({"rowsWritten": write_folder(unseen, batch.folder(path))["rows"]})
+        written = write_folder(seen.new_in(batch), batch.folder(path))
+        seen.add(batch, read_folder(batch.rows.sparkSession, batch.folder(path), batch.rows.select(*key).schema))
+        return Outcome({"rowsWritten": written["rows"]})
 
     return handle
 
