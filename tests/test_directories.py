@@ -2,29 +2,33 @@
 
 import hashlib
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, count_jobs, put, settings
+from tests.helpers import assert_rows, count_jobs, put
 from tests.lakes import parquet_bytes
 from weirhouse.operators.ingestion import Validation
 from weirhouse.operators.quarantine import Quarantine
-from weirhouse.plans.directories import ingest_directory
+from weirhouse.plans.directories import ingest_directory, validate_paths
 from weirhouse.sources.csv_files import CsvFormat
 from weirhouse.sources.csv_folders import CsvFolderFormat
 from weirhouse.sources.directories import fetch_files, list_directory, list_files
+from weirhouse.sources.locations import ANYWHERE, locate, mounted
 from weirhouse.sources.moves import archive_older_than, locate_files
-from weirhouse.sources.parquet_decoding import BATCH_ROWS, OpenedFile, StorageFault, from_folder
+from weirhouse.sources.parquet_decoding import BATCH_ROWS, OpenedFile, StorageFault, from_storage
 from weirhouse.sources.parquet_files import ParquetFormat
 from weirhouse.sources.storage import as_struct
 
 OLD = datetime(2024, 5, 1)
 BOUND = datetime(2024, 5, 25)
 NEW = datetime(2024, 5, 29)
+TODAY = date(2024, 5, 30)
 
 
 def files_in(root):
@@ -50,6 +54,52 @@ def test_a_tree_of_more_folders_than_one_task_takes_is_listed_whole(spark, tmp_p
     assert_rows(list_files(spark, put(tmp_path, files, NEW)), [(name, 1, NEW) for name in files])
 
 
+def test_a_large_flat_folder_is_shared_among_tasks(spark, tmp_path):
+    files = {str(number): b"x" for number in range(3000)}
+    listed = list_directory(spark, put(tmp_path, files), recursive=False)
+    assert_rows(listed.select("entry_name", "size_bytes"), [(name, 1) for name in files])
+    assert listed.groupBy(F.spark_partition_id()).count().count() > 2
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop, store = spark._jsc.hadoopConfiguration(), fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    default = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./lake", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        with mounted("viewfs", store):
+            assert locate(spark, "/lake/raw") == (store, "cluster/lake/raw")
+    finally:
+        hadoop.set("fs.defaultFS", default)
+
+
+def test_a_directory_in_an_object_store_is_listed_and_ingested(spark, tmp_path):
+    files = {"a b/%41.csv": b"id\n1", "_bad.csv": b"id\nx"}
+    put(tmp_path / "store" / "bucket" / "raw", files, NEW)
+    with mounted("gs", fs.SubTreeFileSystem(f"{tmp_path}/store", fs.LocalFileSystem())):
+        assert_rows(list_files(spark, "gs://bucket/raw"), [(name, 4, NEW) for name in files])
+        loaded = ingest_directory(spark, "gs://bucket/raw", CsvFormat(as_struct("id int")), str(tmp_path), today=TODAY)
+    assert_rows(loaded, [("a b/%41.csv", 1)])
+    assert files_in(tmp_path / "rejected_files") == {"_bad.csv": b"id\nx"}
+
+
+def test_listed_paths_are_validated_across_roots_and_stores(spark, tmp_path):
+    good = parquet_bytes({"id": pa.int64()}, [])
+    near = put(tmp_path / "near", {"x.parquet": b"near", "good.parquet": good, "unlisted.parquet": b""})
+    put(tmp_path / "store" / "bucket", {"x.parquet": b"far"})
+    verdicts = dict.fromkeys([f"{near}/x.parquet", "gs://bucket/x.parquet", "/gone.txt"], "They are not Parquet files")
+    verdicts |= {f"file://{near}/good.parquet": None, "gs://other/gone.parquet": "Unknown error"}
+
+    paths = spark.createDataFrame([*verdicts, *verdicts, None, f"{near}/_SUCCESS"], "string").toDF("file_path")
+    with mounted("gs", fs.SubTreeFileSystem(f"{tmp_path}/store", fs.LocalFileSystem())):
+        for _ in range(2):
+            judged = validate_paths(paths, ParquetFormat(as_struct("id long"), ANYWHERE), f"{tmp_path}/out")
+    assert_rows(judged, verdicts.items())
+    assert Quarantine(spark, f"{tmp_path}/out/errors").manifest().count() == 4
+    copies = {f"default{near}/x.parquet": b"near", "gs/bucket/x.parquet": b"far"}
+    assert files_in(tmp_path / "out" / "rejected_files") == copies
+
+
 def test_fetched_files_can_be_checked_strictly(spark, tmp_path):
     listed = list_files(spark, put(tmp_path, {"good.csv": b"id\n1\n", "gone.csv": b"id\n2\n"}))
     (tmp_path / "gone.csv").unlink()
@@ -86,7 +136,7 @@ def test_parquet_files_are_ingested_and_bad_ones_leave(spark, tmp_path, in_place
     raw = put(put(tmp_path / "raw", good | bad), {"old.parquet": large}, OLD)
 
     parquet = ParquetFormat(as_struct("id long"), raw if in_place else None)
-    loaded = ingest_directory(spark, raw, parquet, f"{tmp_path}/out", release=deleting())
+    loaded = ingest_directory(spark, raw, parquet, f"{tmp_path}/out", today=TODAY, release=deleting())
     assert_rows(loaded, [("a b/large.parquet", n) for n in range(n_rows)])
     assert files_in(tmp_path / "out" / "rejected_files") == bad
     assert files_in(raw) == good | {"old.parquet": large}
@@ -113,7 +163,7 @@ def test_a_folder_that_spark_wrote_and_others_spoiled(spark, tmp_path):
     messages.drop("user").selectExpr("*", "current_date() AS day", "'x' AS note").write.mode("append").parquet(raw)
     put(raw, {"plain.txt": b"text", "stub.parquet": b"PAR1"})
 
-    loaded = ingest_directory(spark, raw, ParquetFormat(messages.schema, raw), f"{tmp_path}/out")
+    loaded = ingest_directory(spark, raw, ParquetFormat(messages.schema, raw), f"{tmp_path}/out", today=TODAY)
     assert_rows(loaded.drop("file_path"), messages.collect())
     assert_rows(
         Quarantine(spark, f"{tmp_path}/out/errors").manifest().groupBy("reason").count(),
@@ -142,7 +192,7 @@ def test_a_fault_of_the_storage_is_not_blamed_on_the_file():
             return FailingFile()
 
     with pytest.raises(StorageFault):
-        OpenedFile(from_folder(FailingStorage(), "root"), pa.scalar("a.parquet"))
+        OpenedFile(partial(from_storage, lambda path: (FailingStorage(), path)), pa.scalar("a.parquet"))
 
 
 def test_csv_files_are_judged_in_place_with_sparks_options(spark, tmp_path):
@@ -153,25 +203,47 @@ def test_csv_files_are_judged_in_place_with_sparks_options(spark, tmp_path):
     options = {"header": "true", "sep": ";", "dateFormat": "dd/MM/yyyy", "multiLine": "true", "mode": "FAILFAST"}
     csv = CsvFolderFormat(as_struct("id int, day date, `note.text` string"), raw, options)
 
-    loaded = ingest_directory(spark, raw, csv, f"{tmp_path}/out")
-    assert_rows(loaded, [("a+b %41/ñ.csv", 1, date(2023, 12, 31), "two\nlines")])
+    loaded = ingest_directory(spark, raw, csv, f"{tmp_path}/out", today=TODAY)
+    sound = ["a+b %41/ñ.csv", "_hidden/x.csv", "x:y.csv"]
+    assert_rows(loaded, [(name, 1, date(2023, 12, 31), "two\nlines") for name in sound])
     assert_rows(
         csv.check(list_files(spark, raw)).select("file_path", "message", "n_records", "n_bad"),
         [
-            *((name, None, 1, 0) for name in ("a+b %41/ñ.csv", "old.csv")),
+            *((name, None, 1, 0) for name in (*sound, "old.csv")),
             ("empty.csv", None, 0, 0),
             *((name, "Schema does not match", 2, 1) for name in ("late.csv", "short.csv")),
-            *((name, "Error while reading file", None, None) for name in ("_hidden/x.csv", "x:y.csv")),
             ("x.CSV", "They are not CSV files", None, None),
         ],
     )
 
 
-def test_a_csv_file_that_is_split_among_tasks_has_one_verdict(spark, tmp_path):
-    raw = put(tmp_path, {"large.csv": b"1\n" * 20_000 + b"x\n"})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        checked = CsvFolderFormat(as_struct("id int"), raw).check(list_files(spark, raw))
-        assert_rows(checked.select("message", "n_records", "n_bad"), [("Schema does not match", 20_001, 1)])
+def test_both_csv_formats_agree_on_names_encodings_and_quotes(spark, tmp_path):
+    files = {"_good.csv": '1,"ñ, ""x"""'.encode(), "latin.csv": "1,ñ".encode("latin-1"), "open.csv": b'1,"x'}
+    verdicts = zip(files, [None, "Error while reading file", "Schema does not match"])
+    schema, raw, expected = as_struct("id int, note string"), put(tmp_path, files), list(verdicts)
+    listed = list_files(spark, raw)
+    in_place, in_rows = CsvFolderFormat(schema, raw, {"escape": '"'}), CsvFormat(schema, header=False)
+    for sifted in (in_place.sift(listed), in_rows.sift(fetch_files(listed, raw))):
+        assert_rows(sifted.verdicts.select("file_path", "message"), expected)
+        assert_rows(sifted.records.select("file_path", "note"), [("_good.csv", 'ñ, "x"')])
+
+
+def test_a_csv_file_that_is_split_among_tasks_has_one_verdict_and_each_record_once(spark, tmp_path):
+    content = "\ufeffid,mark\r\n" + "".join(f"{number},ñ\r\n" for number in range(20_000))
+    raw = put(tmp_path, {"whole.csv": content.encode(), "spoiled.csv": f"{content}x".encode()})
+    csv = CsvFolderFormat(as_struct("id int, mark string"), raw, {"header": "true"}, part_bytes=1000)
+    verdicts, records = csv.sift(list_files(spark, raw))
+    assert_rows(verdicts.select("message", "n_records", "n_bad"), [(None, 20_000, 0), ("Schema does not match", 20_001, 1)])
+    assert_rows(records.select("id", "mark"), [(number, "ñ") for number in range(20_000)])
+    assert records.groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_records_that_span_lines_stay_whole_across_blocks(spark, tmp_path):
+    note = 'a "quoted"\nline\n' * 300
+    escaped = note.replace('"', '\\"')
+    raw = put(tmp_path, {"long.csv": "".join(f'{number},"{escaped}"\n' for number in range(500)).encode("utf-16")})
+    csv = CsvFolderFormat(as_struct("id int, note string"), raw, {"multiLine": "true", "encoding": "UTF-16"})
+    assert_rows(csv.read_valid(list_files(spark, raw)).select("id", "note"), [(number, note) for number in range(500)])
 
 
 def test_more_files_need_no_more_jobs(spark, tmp_path):
@@ -179,6 +251,6 @@ def test_more_files_need_no_more_jobs(spark, tmp_path):
         contents = [parquet_bytes({"id": pa.int64()}, [{"id": 1}]), b"PAR1"]
         raw = put(tmp_path / str(n_files), {f"{n}.parquet": contents[n % 2] for n in range(n_files)})
         parquet = ParquetFormat(as_struct("id long"), raw)
-        return count_jobs(spark, lambda: ingest_directory(spark, raw, parquet, f"{raw}-out"))
+        return count_jobs(spark, lambda: ingest_directory(spark, raw, parquet, f"{raw}-out", today=TODAY))
 
     assert n_jobs(1000) <= n_jobs(10) + 1

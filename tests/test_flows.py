@@ -16,7 +16,8 @@ from weirhouse.operators.transforms import add_constant
 from weirhouse.plans.table_copies import run_selected_flows
 from weirhouse.runner import main
 from weirhouse.settings import read_environments, settings_for
-from weirhouse.sources.run_log import RunLog
+from weirhouse.sources import storage
+from weirhouse.sources.run_log import Outcome, RunLog
 
 
 @pytest.fixture
@@ -82,6 +83,28 @@ def test_a_run_goes_on_after_failures_and_returns_only_its_own_entries(flow, log
     assert log.read().count() == 6
 
 
+def test_reading_one_run_opens_only_its_own_entries(flow, log):
+    for run_id in (1, 11, 10**15):
+        run_flow(flow, log, run_id)
+    assert (len(log.read(1).inputFiles()), len(log.read().inputFiles())) == (1, 3)
+
+
+def test_an_entry_is_replaced_whole_or_not_at_all(log, monkeypatch):
+    def record(n_rows):
+        log.record(1, "flow", Outcome({"rows": n_rows}), duration_s=0, is_stream=False)
+
+    def crash(stream):
+        stream.close()
+        raise OSError("killed")
+
+    record(1)
+    record(2)
+    monkeypatch.setattr(storage, "closing", crash)
+    with pytest.raises(OSError, match="killed"):
+        record(3)
+    assert [entry.operation_metrics for entry in log.read().collect()] == [{"rows": 2}]
+
+
 def test_flows_must_have_different_names(flow, log):
     with pytest.raises(ValueError, match="same name"):
         run_flows([flow, flow], log)

@@ -2,13 +2,15 @@
 
 import json
 from calendar import monthrange
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.helpers import assert_rows
+from tests.lakes import write_lake
 from weirhouse.operators import ingestion
+from weirhouse.operators.flows import Flow, FlowError, run_flow, run_flows
 from weirhouse.operators.loads import write_to
 from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.run_reports import bad_file_register
@@ -37,6 +39,16 @@ def test_csv_options_and_types(spark):
     assert_rows(csv.read_good(files).select(*schema.names), [expected])
 
 
+def test_csv_escape_date_format_and_null_text(spark):
+    schema = as_struct("id int, day date, note string")
+    csv = CsvFormat(schema, delimiter=";", header=False, escape="\\", date_format="dd/MM/yyyy", null_value="N/D")
+    good = {r'1;29/02/2024;"a\"b\c;"': (1, date(2024, 2, 29), r'a"b\c;'), 'N/D;"N/D";n/d': (None, None, "n/d")}
+    bad = {"2;29/02/2023;": "day", "3;2024-01-02;": "day", '4;;"a""b"': "structure", r'5;;"open\"': "structure"}
+    files = landed(spark, {"a.csv": "\n".join([*good, *bad]).encode()})
+    assert_rows(csv.read_good(files).select(*schema.names), good.values())
+    assert_rows(csv.read_bad(files).select("raw_line", "reason"), bad.items())
+
+
 def test_the_quick_check_lets_no_impossible_date_through(spark):
     days = [(year, month, day) for year in (1900, 2024) for month in range(14) for day in range(33)]
     lines = {day: "{}-{:02}-{:02}".format(*day) for day in days}
@@ -76,8 +88,11 @@ def test_a_quarantined_file_is_left_out_until_it_is_sent_again(spark, tmp_path):
 
     first = ingest(files)
     assert first.counts == {"filesChecked": 3, "filesRejected": 2, "rowsWritten": 1}
-    assert json.loads(first.data_error) == [{"message": "Schema does not match", "files": ["a/x.csv", "b/x.csv"]}]
+    (group,) = json.loads(first.data_error)
+    assert (group["message"], group["n_files"]) == ("Schema does not match", 2)
+    assert_rows(spark.read.parquet(group["listed_under"]).select("file_path"), [("a/x.csv",), ("b/x.csv",)])
     assert ingest(files).counts == {"filesChecked": 1, "filesRejected": 0, "rowsWritten": 1}
+    assert ingest(landed(spark, {"a/x.csv": b"id\n2\n3"})).counts["rowsWritten"] == 0
     assert ingest(landed(spark, {"a/x.csv": b"id\n2\n3"}, day=2)).counts["rowsWritten"] == 2
     assert dict(quarantine.files().select("file_path", "file_bytes").collect()) == {
         "a/x.csv": b"id\nbad",
@@ -99,14 +114,48 @@ def test_the_run_entry_reports_just_the_quarantined_files(spark, awkward_lake, t
     job(spark, awkward_lake, str(tmp_path))
     kept = Quarantine(spark, f"{tmp_path}/errors").manifest().select("file_path", "reason").collect()
     assert kept
-    assert_rows(bad_file_register(RunLog(spark, f"{tmp_path}/run_log").read()).select("file_path", "message"), kept)
-
-
-def test_a_long_report_is_divided_but_stays_whole(spark):
-    n_files = ingestion.FILES_PER_RUN_ENTRY + 1
-    verdicts = spark.range(n_files).selectExpr("string(id) AS file_path", "'bad' AS message")
-    rows = ingestion.validation_report(verdicts, n_files, files_per_row=1000).collect()
-    assert sorted(int(path) for row in rows for path in row.files) == list(range(n_files))
-    assert max(row.n_files for row in rows) < 1100
-    note = json.loads(ingestion.report_text(verdicts, n_files, Quarantine(spark, "errors")))
-    assert note == [{"message": f"{n_files} invalid files are kept under errors", "files": []}]
+    log = RunLog(spark, f"{tmp_path}/run_log")
+    assert_rows(bad_file_register(log.read(), log.bad_files()).select("file_path", "message"), kept)
+
+
+@pytest.mark.parametrize("n_files", [10, 10_001])
+def test_a_report_of_any_length_comes_back_whole_from_the_log(spark, tmp_path, n_files):
+    files = landed(spark, {f"{number:05}.txt": b"" for number in range(n_files)})
+    quarantine, log = Quarantine(spark, f"{tmp_path}/errors"), RunLog(spark, f"{tmp_path}/log")
+    validate = ingestion.Validation(CsvFormat(as_struct("id int")), quarantine, f"{tmp_path}/v", f"{tmp_path}/report")
+    run_flow(Flow("files", lambda _: files, load=validate), log)
+
+    paths = [row.file_path for row in files.collect()]
+    assert_rows(bad_file_register(log.read(), log.bad_files()).select("file_path"), zip(paths))
+    assert [group["n_files"] for group in json.loads(log.read().first().errors["DataProcessing"])] == [n_files]
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [("They are not CSV files", n_files, paths)])
+
+
+def test_the_report_outlasts_a_failed_load(spark, tmp_path):
+    def refuse(records):
+        raise OSError("no room left")
+
+    files = landed(spark, {"good.csv": b"id\n1", "bad.csv": b"id\nx"})
+    quarantine, log = Quarantine(spark, f"{tmp_path}/errors"), RunLog(spark, f"{tmp_path}/log")
+    for run_id, load in enumerate([refuse, write_to(f"{tmp_path}/trusted")]):
+        ingest = ingestion.Ingestion(CsvFormat(as_struct("id int")), quarantine, load)
+        run_flows([Flow("files", lambda _: files, load=ingest)], log, run_id=run_id)
+
+    assert_rows(log.bad_files().select("run_id", "entity", "file_path"), [(0, "files", "bad.csv")])
+    failed = log.read(0).first().errors
+    assert "no room left" in failed["PipelineExecution"] and "Schema does not match" in failed["DataProcessing"]
+    assert set(log.read(1).first().errors.values()) == {"No errors"}
+
+
+def test_scheduled_runs_load_each_file_once_despite_a_failure_midway(spark, tmp_path):
+    files = [("a.csv", 1, b"h\n1,,,,\n2,,,,"), ("empty.csv", 1, b""), ("bad.csv", 2, b"h\nx"), ("later.csv", 3, b"h\n3,,,,")]
+    lake = write_lake(tmp_path / "lake", {"csv_files": [(name, datetime(2024, 5, day), data) for name, day, data in files]})
+    output, fails_midway = f"{tmp_path}/out", [lambda rows: rows.where("assert_true(comunicacion_id < 2) IS NULL")]
+    with pytest.raises(FlowError):
+        landing.ingest_new_files(spark, lake, output, date(2024, 5, 2), transforms=fails_midway)
+    for day in (3, 3, 4):
+        landing.ingest_new_files(spark, lake, output, date(2024, 5, day))
+
+    loaded = [(name, date(2024, 5, 3), None, n_rows) for name, n_rows in [("a.csv", 2), ("empty.csv", 0), ("later.csv", 1)]]
+    assert_rows(landing.ingestion_history(spark, output), [*loaded, ("bad.csv", date(2024, 5, 2), "Schema does not match", 0)])
+    assert spark.read.parquet(f"{output}/trusted").count() == 3

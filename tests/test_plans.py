@@ -1,10 +1,16 @@
 """The physical plans have the shapes that large data needs."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import executed_plan, settings
+from tests.helpers import assert_rows, executed_plan, settings
+from weirhouse import session
+from weirhouse.operators.ingestion import Ingestion, data_files
+from weirhouse.operators.loads import write_to
+from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.snapshots import validity_periods
 from weirhouse.plans import lake_tables, landing, objects, runs
 from weirhouse.plans.defaults import LANDED_FORMATS
@@ -38,6 +44,33 @@ def test_files_are_judged_without_a_shuffle_and_decoded_once(spark, awkward_lake
         assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == (file_format.name == "parquet")
 
 
+@pytest.mark.parametrize("file_format", LANDED_FORMATS, ids=lambda file_format: file_format.name)
+def test_an_ingestion_reads_each_file_once_and_shuffles_none(
+    spark, awkward_lake, as_if_large, tmp_path, monkeypatch, file_format
+):
+    files = data_files(read_table(spark, awkward_lake, f"{file_format.name}_files"))
+    ingest = Ingestion(file_format, Quarantine(spark, f"{tmp_path}/errors"), write_to(f"{tmp_path}/trusted"))
+    assert ingest(files).counts["filesRejected"]
+    n_fetched, plans, write = spark.sparkContext.accumulator(0), [], DataFrameWriter.parquet
+
+    def fetch_counted(batches):
+        for batch in batches:
+            n_fetched.add(len(batch))
+            yield batch
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(session, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    ingest(files.mapInArrow(fetch_counted, files.schema))
+    shapes = Counter(("fetch_counted" in plan, "Exchange" in plan) for plan in plans)
+    assert n_fetched.value == files.count()
+    assert shapes[True, False] == 1 and not shapes[True, True] and shapes[False, True]
+    assert_rows(spark.read.parquet(f"{tmp_path}/trusted"), file_format.read_valid(files).collect())
+
+
 def test_schemas_are_parsed_once(spark, awkward_lake):
     assert executed_plan(lake_tables.schema_evolution(spark, awkward_lake)).count("ArrowEvalPython") == 1
 

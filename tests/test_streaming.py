@@ -153,6 +153,16 @@ def test_files_that_arrive_in_a_directory_are_ingested_once_however_old(spark, t
     assert_rows(quarantine.manifest().select("file_path", "updated_at"), [("bad.csv", datetime(2024, 5, 1))])
 
 
+def test_the_log_names_the_bad_files_of_every_micro_batch(spark, tmp_path):
+    quarantine, log = Quarantine(spark, f"{tmp_path}/errors"), RunLog(spark, f"{tmp_path}/log")
+    load = each_batch(ingest_batch(CsvFormat(as_struct("id int")), quarantine, f"{tmp_path}/out"), f"{tmp_path}/state")
+    files = {f"{number}.csv": b"id\nx" for number in range(3)}
+    raw = put(tmp_path / "raw", files)
+    outcome = run_flow(Flow("files", lambda spark: stream_landed_files(spark, raw, batch_bytes=1), load=load), log, 7)
+    assert outcome.batch_id == 2 and '"n_files": 3' in log.read(7).first().errors["DataProcessing"]
+    assert_rows(log.bad_files().select("run_id", "file_path"), [(7, name) for name in files])
+
+
 def test_a_continuous_stream_is_logged_when_it_is_stopped(spark, awkward_lake, tmp_path):
     load = append_stream(f"{tmp_path}/trusted", f"{tmp_path}/state", trigger={"processingTime": "100 milliseconds"})
     flow = Flow("messages", one_file_at_a_time(awkward_lake), load=load)

@@ -3,10 +3,14 @@
 A plain cast forgives too much for a check: it trims blanks and reads ``2024-5-1 x`` as a date.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ISO_DATE = "yyyy-MM-dd"
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DATE_TIME = _DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -53,8 +57,25 @@ def everyday_form(data_type: T.DataType) -> str:
     return _EVERYDAY_FORMS.get(data_type, "(?!)")
 
 
-def parse_date(text: Column) -> Column:
-    """Return the real date written as ``yyyy-MM-dd``, from year 1 on."""
+def _date_form(date_format: str, **parts: str) -> str:
+    pieces = re.split("(yyyy|MM|dd|[A-Za-z0-9])", date_format)
+    if sorted(pieces[1::2]) != sorted(parts):
+        raise ValueError("A date format has yyyy, MM and dd once each, and only punctuation between them")
+    return "".join(parts.get(piece) or re.escape(piece) for piece in pieces)
+
+
+def everyday_date_form(date_format: str) -> str:
+    """Like ``everyday_form``, for the dates that ``parse_date`` accepts."""
+    if date_format == ISO_DATE:
+        return everyday_form(T.DateType())
+    return _date_form(date_format, yyyy="[12][0-9]{3}", MM="(?:0[1-9]|1[0-2])", dd="(?:0[1-9]|1[0-9]|2[0-8])")
+
+
+def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
+    """Return the real date, from year 1 on, that is written in a format of ``yyyy``, ``MM`` and ``dd``."""
+    if date_format != ISO_DATE:
+        form = rf"\A{_date_form(date_format, yyyy='(?<y>....)', MM='(?<m>..)', dd='(?<d>..)')}\z"
+        text = F.when(text.rlike(form), F.regexp_replace(text, form, "${y}-${m}-${d}"))
     return parse_as(text, T.DateType())
 
 

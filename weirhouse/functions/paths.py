@@ -19,6 +19,12 @@ def has_extension(path: Column, file_format: Column | str) -> Column:
     return path.endswith(F.concat(F.lit("."), F.lit(file_format)))
 
 
+def has_plain_segments(path: Column) -> Column:
+    """Tell whether a path or URI means the same on every file system: no segment of it is empty, ``.`` or ``..``."""
+    rest = F.regexp_replace(path, r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:(?=/)(?://)?)?/?", "")
+    return ~rest.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")
+
+
 def last_segment(path: Column) -> Column:
     """Return the text after the last slash, or the whole path if it has none."""
     return F.substring_index(path, "/", -1)

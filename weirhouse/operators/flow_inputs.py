@@ -6,7 +6,7 @@ enclosing folders, at just those depths at which some flow reads, and the match
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions import paths
@@ -14,6 +14,7 @@ from weirhouse.functions.errors import INVALID_SOURCE, has_failed
 from weirhouse.operators.groups import join_summary, with_group_totals
 from weirhouse.operators.listings import current_objects, data_objects, listed_uri, usage_by_parent
 from weirhouse.operators.timelines import Timeline, following, sum_after
+from weirhouse.sources.directories import list_locations
 from weirhouse.sources.workspace import checkpoint
 
 DEFAULT_DAYS_BACK = 5
@@ -28,6 +29,10 @@ def _with_input(flows: DataFrame) -> DataFrame:
     return flows.withColumns({"bucket_name": paths.uri_bucket(raw_path), "prefix": paths.uri_key(raw_path)})
 
 
+def _invalid_source() -> Column:
+    return F.concat_ws("", F.lit(INVALID_SOURCE), "raw_path")
+
+
 def _readers(flows: DataFrame) -> DataFrame:
     return _with_input(flows.where(paths.is_storage_uri(F.col("raw_path"))))
 
@@ -78,12 +83,25 @@ def input_sizes(flows: DataFrame, listing: DataFrame) -> DataFrame:
     is_valid = F.col("prefix").isNotNull()
     return join_summary(_with_input(flows), sizes, _INPUT, "left").select(
         "entity",
-        F.when(~is_valid, F.concat_ws("", F.lit(INVALID_SOURCE), "raw_path")).alias("error"),
+        F.when(~is_valid, _invalid_source()).alias("error"),
         *(F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in ("n_objects", "total_bytes")),
         "newest_at",
     )
 
 
+def stored_inputs(flows: DataFrame) -> DataFrame:
+    """List in the store itself what lies under each valid ``raw_path``. A folder that many flows read is listed once."""
+    readers = _readers(flows).withColumnRenamed("raw_path", "location")
+    name = F.concat_ws("/", "prefix", "file_path").alias("object_name")
+    listed = list_locations(readers).join(readers, "location")
+    return listed.select("entity", "bucket_name", name, "size_bytes", "updated_at")
+
+
+def unreadable_flows(flows: DataFrame) -> DataFrame:
+    """Return the flows whose ``raw_path`` is no storage URI, with an ``error`` that says so."""
+    return flows.where(~paths.is_storage_uri(F.col("raw_path"))).select("entity", _invalid_source().alias("error"))
+
+
 def outside_all_flows(flows: DataFrame, listing: DataFrame) -> DataFrame:
     """Return the folders with data that lie under no input, output or error folder of any flow."""
     place = ["bucket_name", "parent"]

@@ -3,9 +3,9 @@
 import json
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,16 @@ Load = Callable[[DataFrame], Outcome | DataStreamWriter | StreamingQuery | None]
 
 @dataclass(frozen=True)
 class Flow:
-    """The stages that load one entity. The flow is a streaming one if ``extract`` returns a stream."""
+    """The stages that load one entity. The flow is a streaming one if ``extract`` returns a stream.
+
+    ``labels`` go into its run entry, however the run ends.
+    """
 
     entity: str
     extract: Extract | None = None
     transforms: Sequence[Transform] = ()
     load: Load | None = None
+    labels: Mapping[str, str] = field(default_factory=dict)
 
 
 class FlowError(Exception):
@@ -54,35 +58,35 @@ class FlowError(Exception):
 
 
 def run_flow(flow: Flow, log: RunLog, run_id: int | None = None) -> Outcome:
-    """Run a flow to its end and log an entry, also if it fails; a failure is then raised as a FlowError."""
-    started = time.monotonic()
+    """Run a flow to its end and log an entry, also if it fails; a failure is then raised as a FlowError.
+
+    The entry's data error covers all invalid files that the run has reported, in any micro-batch and before a failure.
+    """
+    run_id, started = new_run_id() if run_id is None else run_id, time.monotonic()
     outcome, is_stream, execution_error = Outcome(), False, "Interrupted"
-    try:
-        if flow.extract is None or flow.load is None:
-            raise FlowError("A flow needs an extract and a load", flow.entity)
-        with _stage(flow, "extract"):
-            rows = _require_table(flow.extract(log.spark))
-            is_stream = rows.isStreaming
-        with _stage(flow, "transform"):
-            rows = apply_transforms(rows, flow.transforms)
-        with _stage(flow, "load"):
-            result = flow.load(rows)
-        with _stage(flow, "stream"):
-            outcome = _finish(result)
-        execution_error = NO_ERRORS
-        return outcome
-    except FlowError as error:
-        execution_error = str(error)
-        raise
-    finally:
-        log.record(
-            new_run_id() if run_id is None else run_id,
-            flow.entity,
-            outcome,
-            duration_s=time.monotonic() - started,
-            is_stream=is_stream,
-            execution_error=execution_error,
-        )
+    with log.reporting(run_id, flow.entity) as report:
+        try:
+            if flow.extract is None or flow.load is None:
+                raise FlowError("A flow needs an extract and a load", flow.entity)
+            with _stage(flow, "extract"):
+                rows = _require_table(flow.extract(log.spark))
+                is_stream = rows.isStreaming
+            with _stage(flow, "transform"):
+                rows = apply_transforms(rows, flow.transforms)
+            with _stage(flow, "load"):
+                result = flow.load(rows)
+            with _stage(flow, "stream"):
+                outcome = _finish(result)
+            execution_error = NO_ERRORS
+        except FlowError as error:
+            execution_error = str(error)
+            raise
+        finally:
+            data_error, labels = report.data_error() or outcome.data_error, {**flow.labels, **outcome.labels}
+            outcome = replace(outcome, data_error=data_error, labels=labels)
+            ending = {"duration_s": time.monotonic() - started, "execution_error": execution_error}
+            log.record(run_id, flow.entity, outcome, is_stream=is_stream, **ending)
+    return outcome
 
 
 def run_flows(

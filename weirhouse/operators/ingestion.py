@@ -1,36 +1,34 @@
-"""From landed files to trusted rows: select, validate, quarantine, report and load.
+"""From landed files to trusted rows: select, validate, report, quarantine and load.
 
-All files of a data set are handled in the same few jobs, however many there are, and no file's bytes are shuffled
-to judge it.
+All files of a data set are handled in the same few jobs, however many there are. Each is read once, where it lies,
+and only the bytes of invalid files go any further.
 """
 
-import json
-import math
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.errors import NO_ERRORS
+from weirhouse.functions.errors import SCHEMA_MISMATCH
 from weirhouse.functions.paths import is_marker
 from weirhouse.functions.times import instant, look_back_start
-from weirhouse.operators.loads import BatchLoad, set_aside_note
+from weirhouse.operators.flows import Transform, apply_transforms
+from weirhouse.operators.loads import BatchLoad
 from weirhouse.operators.quarantine import Quarantine
 from weirhouse.session import run_together
 from weirhouse.sources.csv_files import CsvFormat
-from weirhouse.sources.landed import FileFormat
-from weirhouse.sources.run_log import Outcome
-from weirhouse.sources.storage import write_folder
+from weirhouse.sources.landed import FileFormat, Sifted, without_files
+from weirhouse.sources.run_log import Outcome, report_invalid_files
+from weirhouse.sources.storage import read_folder, read_matching, rename, write_folder
 
 REPORT_SCHEMA = "message string, n_files bigint, files array<string>"
 
-# A run entry holds a report of up to this many files itself, and points to the quarantine beyond that.
-FILES_PER_RUN_ENTRY = 10_000
-# More paths than this would not fit into one row.
-FILES_PER_REPORT_ROW = 2_000_000
+_LEDGER = "_files"
+_LEDGER_SCHEMA = "file_path string, updated_at timestamp_ntz, run_date date"
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -49,28 +47,13 @@ def by_format(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def validation_report(verdicts: DataFrame, n_invalid: int, files_per_row: int = FILES_PER_REPORT_ROW) -> DataFrame:
-    """Group the ``n_invalid`` invalid files by message, as ``(message, n_files, files)`` with sorted paths.
+def validation_report(verdicts: DataFrame) -> DataFrame:
+    """Present the invalid files as one row for each message, ``(message, n_files, files)``, with sorted paths.
 
-    Beyond ``files_per_row`` each message's files are shared among several rows, so no task gathers them all.
+    A row has to hold all paths of its message. Nothing is built on this form: the run log has a row for each file.
     """
-    part = F.pmod(F.xxhash64("file_path"), F.lit(max(1, math.ceil(n_invalid / files_per_row))))
-    return (
-        verdicts.where(F.col("message").isNotNull())
-        .groupBy("message", part.alias("part"))
-        .agg(F.count("*").alias("n_files"), F.sort_array(F.collect_list("file_path")).alias("files"))
-        .drop("part")
-    )
-
-
-def report_text(verdicts: DataFrame, n_invalid: int, quarantine: Quarantine) -> str:
-    """Return the data error for a run entry: the report as JSON, ``[{message, files}]`` sorted by message."""
-    if not n_invalid:
-        return NO_ERRORS
-    if n_invalid > FILES_PER_RUN_ENTRY:
-        return set_aside_note(n_invalid, "invalid files", quarantine.path)
-    groups = sorted(validation_report(verdicts, n_invalid).collect())
-    return json.dumps([{"message": group.message, "files": group.files} for group in groups])
+    by_message = verdicts.where(F.col("message").isNotNull()).groupBy("message")
+    return by_message.agg(F.count("*").alias("n_files"), F.sort_array(F.collect_list("file_path")).alias("files"))
 
 
 @dataclass(frozen=True)
@@ -86,37 +69,30 @@ class Validation:
     report: str | None = None
 
     def __call__(self, files: DataFrame) -> Outcome:
-        name, is_invalid = self.file_format.name, F.col("message").isNotNull()
-        checked = self.file_format.check(data_files(files))
-        if "file_bytes" in checked.columns:
-            checked = checked.withColumn("file_bytes", F.when(is_invalid, F.col("file_bytes")))
+        name = self.file_format.name
         # Cached so that each file is decoded once. What an executor takes with it is simply computed again.
-        checked.persist()
+        checked = _judge(data_files(files), self.file_format).persist()
         try:
             written = write_folder(checked.drop("file_bytes"), self.verdicts, measures={"invalid": F.count("message")})
-            n_invalid = written["invalid"]
-            steps = [
-                partial(report_text, checked, n_invalid, self.quarantine),
-                partial(self.quarantine.keep, self.quarantine.leave_out(checked.where(is_invalid), name), name),
-            ]
+            newly_invalid = self.quarantine.leave_out(checked.where("message IS NOT NULL"), name)
+            steps = [partial(report_invalid_files, checked), partial(self.quarantine.keep, newly_invalid, name)]
             if self.report:
-                steps.append(partial(write_folder, validation_report(checked, n_invalid), self.report))
+                steps.append(partial(write_folder, validation_report(checked), self.report))
             data_error, *_ = run_together(files.sparkSession, steps)
         finally:
             checked.unpersist()
-        return Outcome({"filesChecked": written["rows"], "filesRejected": n_invalid}, data_error)
-
-
-def _quarantine_invalid(candidates: DataFrame, file_format: FileFormat, quarantine: Quarantine) -> Outcome:
-    rejected, counts = quarantine.keep(file_format.check(candidates), file_format.name)
-    return Outcome(counts, report_text(rejected, counts["filesRejected"], quarantine))
+        return Outcome({"filesChecked": written["rows"], "filesRejected": written["invalid"]}, data_error)
 
 
 def sweep(file_format: FileFormat, quarantine: Quarantine) -> BatchLoad:
     """Return a load for landed files that only adds the invalid ones to the quarantine, unless they are there."""
 
     def load(files: DataFrame) -> Outcome:
-        return _quarantine_invalid(quarantine.leave_out(data_files(files), file_format.name), file_format, quarantine)
+        checked = _judge(_worth_opening(files, file_format, quarantine), file_format).persist()
+        try:
+            return _set_aside(quarantine.leave_out(checked, file_format.name), file_format, quarantine)
+        finally:
+            checked.unpersist()
 
     return load
 
@@ -130,22 +106,56 @@ class Ingestion:
     load: BatchLoad
 
     def __call__(self, files: DataFrame) -> Outcome:
-        file_format, quarantine = self.file_format, self.quarantine
-        candidates = quarantine.leave_out(data_files(files), file_format.name)
-        set_aside = partial(_quarantine_invalid, candidates, file_format, quarantine)
-        if "file_bytes" in files.columns:
-            # Judging a file again within its row is cheaper than joining the bytes to their verdicts.
-            load_valid = partial(self.load, file_format.read_valid(candidates))
-            swept, loaded = run_together(files.sparkSession, [set_aside, load_valid])
-        else:
-            swept = set_aside()
-            loaded = self.load(file_format.read_checked(quarantine.leave_out(data_files(files), file_format.name)))
+        verdicts, records = _sift(files, self.file_format, self.quarantine)
+        steps = [partial(_set_aside, verdicts, self.file_format, self.quarantine), partial(self.load, records)]
+        swept, loaded = run_together(files.sparkSession, steps)
         return Outcome({**swept.counts, **loaded.counts}, swept.data_error)
 
 
+@dataclass(frozen=True)
+class ScheduledIngestion:
+    """A load that appends to ``trusted`` those files of ``today`` and its look-back which no earlier run has taken.
+
+    A run's records and its list of files are written into one hidden folder, which a rename then makes part of the
+    table. So a run that fails loads nothing, and the next one takes its valid files again.
+    """
+
+    file_format: FileFormat
+    quarantine: Quarantine
+    trusted: str
+    today: date
+    days_back: int
+    transforms: Sequence[Transform] = ()
+
+    def __call__(self, files: DataFrame) -> Outcome:
+        spark, name = files.sparkSession, uuid.uuid4().hex
+        due = without_files(self._in_window(files), self._in_window(loaded_files(spark, self.trusted)))
+        verdicts, records = _sift(due, self.file_format, self.quarantine)
+        swept = _set_aside(verdicts, self.file_format, self.quarantine)
+
+        draft = f"{self.trusted}/_{name}"
+        written = write_folder(apply_transforms(records, self.transforms), draft, mode="error")
+        ledger = verdicts.where("message IS NULL").select("file_path", "updated_at", F.lit(self.today).alias("run_date"))
+        write_folder(ledger, f"{draft}/{_LEDGER}", mode="error")
+        rename(spark, draft, f"{self.trusted}/load=l{name}")
+        return Outcome({**swept.counts, "rowsWritten": written["rows"]}, swept.data_error)
+
+    def _in_window(self, files: DataFrame) -> DataFrame:
+        tomorrow = instant(look_back_start(self.today, days_back=-1))
+        return recent_files(files, self.today, self.days_back).where(F.col("updated_at") < tomorrow)
+
+
+def loaded_files(spark: SparkSession, trusted: str) -> DataFrame:
+    """Return ``(file_path, updated_at, run_date)`` for the files that ``ScheduledIngestion`` has put into a table."""
+    return read_matching(spark, trusted, f"load=*/{_LEDGER}/part-*", _LEDGER_SCHEMA)
+
+
 @dataclass(frozen=True)
 class TolerantIngestion:
-    """A load for landed CSV files that judges by record: good ones go to ``trusted`` and bad ones to ``errors``."""
+    """A load for landed CSV files that judges by record: good ones go to ``trusted`` and bad ones to ``errors``.
+
+    The files that hold bad records are reported.
+    """
 
     csv: CsvFormat
     trusted: str
@@ -158,7 +168,8 @@ class TolerantIngestion:
         ]
         n_good, n_bad = (written["rows"] for written in run_together(files.sparkSession, writes))
         counts = {"rowsRead": n_good + n_bad, "rowsWritten": n_good, "rowsRejected": n_bad}
-        return Outcome(counts, set_aside_note(n_bad, "bad records", self.errors))
+        spoiled = read_folder(files.sparkSession, self.errors, "file_path string").distinct()
+        return Outcome(counts, report_invalid_files(spoiled.withColumn("message", F.lit(SCHEMA_MISMATCH))))
 
 
 def daily_quality(files: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -175,3 +186,33 @@ def daily_quality(files: DataFrame, file_format: FileFormat) -> DataFrame:
             F.sum(F.when(is_invalid, size).otherwise(0)).alias("invalid_bytes"),
         )
     )
+
+
+def _worth_opening(files: DataFrame, file_format: FileFormat, quarantine: Quarantine) -> DataFrame:
+    """Drop the quarantined files from a listing. Rows with bytes stay, since that join could shuffle them all."""
+    if "file_bytes" in files.columns:
+        return data_files(files)
+    return quarantine.leave_out(data_files(files), file_format.name)
+
+
+def _judge(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Check files, and let go of the bytes of the valid ones."""
+    checked = file_format.check(files)
+    if "file_bytes" not in checked.columns:
+        return checked
+    return checked.withColumn("file_bytes", F.when(F.col("message").isNotNull(), F.col("file_bytes")))
+
+
+def _sift(files: DataFrame, file_format: FileFormat, quarantine: Quarantine) -> Sifted:
+    """Return the verdicts and records of the data files that are not in the quarantine."""
+    verdicts, records = file_format.sift(_worth_opening(files, file_format, quarantine))
+    if "file_bytes" not in files.columns or not quarantine.is_used(file_format.name):
+        return Sifted(verdicts, records)
+    held_back = quarantine.among(verdicts.where("message IS NULL"), file_format.name)
+    return Sifted(quarantine.leave_out(verdicts, file_format.name), without_files(records, held_back))
+
+
+def _set_aside(verdicts: DataFrame, file_format: FileFormat, quarantine: Quarantine) -> Outcome:
+    """Report first: no later run looks at a quarantined file, so a report that a crash cut off would stay lost."""
+    data_error = report_invalid_files(verdicts)
+    return Outcome(quarantine.keep(verdicts, file_format.name), data_error)

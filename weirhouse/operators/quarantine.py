@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import instant, utc_now
-from weirhouse.session import can_broadcast
+from weirhouse.sources.landed import without_files
 from weirhouse.sources.storage import exists, read_folder, write_folder
 
 _SCHEMA = """file_path string, updated_at timestamp_ntz, reason string, checked_at timestamp_ntz, size_bytes bigint,
@@ -37,21 +37,22 @@ class Quarantine:
         """Return what is kept and why, without reading any of it."""
         return self.files().drop("file_bytes")
 
+    def is_used(self, file_format: str) -> bool:
+        """Tell whether files of a format have ever been checked into this quarantine."""
+        return exists(self.spark, self._folder(file_format))
+
     def leave_out(self, files: DataFrame, file_format: str) -> DataFrame:
-        """Drop the quarantined files from landed files, or from a listing before its files are fetched."""
-        if not exists(self.spark, self._folder(file_format)):
-            return files
-        kept = self._entries(file_format).select(*_IDENTITY)
-        return files.join(F.broadcast(kept) if can_broadcast(kept) else kept, _IDENTITY, "left_anti")
+        """Drop the quarantined files from verdicts, or from a listing before its files are fetched."""
+        return without_files(files, self._entries(file_format)) if self.is_used(file_format) else files
 
     def among(self, listed: DataFrame, file_format: str) -> DataFrame:
         """Keep the quarantined files of a listing."""
         return listed.join(self._entries(file_format), _IDENTITY, "left_semi")
 
-    def keep(self, checked: DataFrame, file_format: str) -> tuple[DataFrame, dict[str, int]]:
+    def keep(self, checked: DataFrame, file_format: str) -> dict[str, int]:
         """Add the files whose verdict ``message`` is not null. Use ``leave_out`` first to add none twice.
 
-        Returns their ``(file_path, message)``, and the numbers ``filesChecked`` and ``filesRejected``.
+        Returns the numbers ``filesChecked`` and ``filesRejected``.
         """
         content = ["size_bytes"]
         if "file_bytes" in checked.columns:
@@ -66,8 +67,7 @@ class Quarantine:
             measures={"checked": F.count("file_path")},
             keep=F.col("reason").isNotNull(),
         )
-        added = read_folder(self.spark, folder, "file_path string, reason string").toDF("file_path", "message")
-        return added, {"filesChecked": written["checked"], "filesRejected": written["rows"]}
+        return {"filesChecked": written["checked"], "filesRejected": written["rows"]}
 
     def _entries(self, file_format: str) -> DataFrame:
         return self.manifest().where(F.col("file_format") == file_format)

@@ -132,18 +132,26 @@ def outages(run_log: DataFrame) -> DataFrame:
     )
 
 
-def bad_file_register(run_log: DataFrame) -> DataFrame:
-    """Unpack the validation reports: in how many runs, and from when to when, each file was rejected for what."""
+def bad_file_register(run_log: DataFrame, bad_files: DataFrame | None = None) -> DataFrame:
+    """Unpack the validation reports: in how many runs, and from when to when, each file was rejected for what.
+
+    An entry may list its files itself, or point to rows like those of ``RunLog.bad_files``, given as ``bad_files``.
+    """
     report = errors.data_error(F.col("errors"))
-    return (
+    groups = F.inline(labelled_lists(report, "message", "files"))
+    reported = (
         run_log.where(report != errors.NO_ERRORS)
-        .select("run_id", "entity", "finished_at", F.inline(labelled_lists(report, "message", "files")))
+        .select("run_id", "entity", F.col("finished_at").alias("reported_at"), groups)
         .withColumn("file_path", F.explode("files"))
+        .drop("files")
+    )
+    return (
+        (reported if bad_files is None else reported.unionByName(bad_files))
         .groupBy("entity", "file_path", "message")
         .agg(
             F.count_distinct("run_id").alias("n_runs"),
-            F.min("finished_at").alias("first_reported_at"),
-            F.max("finished_at").alias("last_reported_at"),
+            F.min("reported_at").alias("first_reported_at"),
+            F.max("reported_at").alias("last_reported_at"),
         )
     )
 

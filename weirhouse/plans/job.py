@@ -31,11 +31,13 @@ class Job:
         self.batch_log = RunLog(spark, f"{root}/batch_log")
         self.quarantine = Quarantine(spark, self.errors)
 
-    def run(self, table: str, transforms: Sequence[Transform], load: Load, schema: Schema | None = None) -> int:
+    def run(
+        self, table: str, transforms: Sequence[Transform], load: Load, schema: Schema | None = None, **labels: str
+    ) -> int:
         """Run a batch flow from a table, logged under the table's name, and return the id of the run."""
         extract = partial(read_table, data_dir=self._data_dir, name=table, schema=schema)
         run_id = new_run_id()
-        run_flow(Flow(table, extract, transforms, load), self.log, run_id)
+        run_flow(Flow(table, extract, transforms, load, labels), self.log, run_id)
         return run_id
 
     def run_stream(

@@ -1,5 +1,6 @@
 """Jobs over the two landing folders, ``csv_files`` and ``parquet_files``: validation, quarantine and loading."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from weirhouse.functions.paths import last_segment
 from weirhouse.operators import ingestion, schema_reports
 from weirhouse.operators.flows import Flow, Load, Transform, run_flow
-from weirhouse.operators.ingestion import Ingestion, TolerantIngestion, Validation
+from weirhouse.operators.groups import join_summary
+from weirhouse.operators.ingestion import Ingestion, ScheduledIngestion, TolerantIngestion, Validation
 from weirhouse.operators.loads import merge_into, write_to
 from weirhouse.operators.transforms import keep_rows
 from weirhouse.plans.changes import trusted_messages_table
 from weirhouse.plans.defaults import DAYS_BACK, LANDED_CSV, LANDED_FORMATS, LANDED_PARQUET, MESSAGE_SCHEMA, TODAY
 from weirhouse.plans.job import Job
 from weirhouse.session import run_together, spread
-from weirhouse.sources.landed import FileFormat, loaded_schema
+from weirhouse.sources.csv_files import CsvFormat
+from weirhouse.sources.landed import ORIGIN, FileFormat, loaded_schema
 from weirhouse.sources.parquet_files import DriftingParquetFormat
 from weirhouse.sources.tables import read_table
 
@@ -121,6 +124,49 @@ def csv_tolerant_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return job.read(job.trusted, loaded_schema(LANDED_CSV, origin=["file_path", "line_no"]))
 
 
+def load_csv_feed(files: DataFrame, csv: CsvFormat, output_dir: str | None = None) -> DataFrame:
+    """Load any landed files record by record with the read options of ``csv``; return what became of every record.
+
+    Good records go to the trusted folder and bad ones to the error folder. ``is_bad`` rows have no values, and
+    ``file_valid`` tells whether a record's file has none of them.
+    """
+    job = Job(files.sparkSession, "", output_dir)
+    run_flow(Flow("csv_files", lambda _: files, [spread], TolerantIngestion(csv, job.trusted, job.errors)), job.log)
+    good = job.read(job.trusted, loaded_schema(csv, origin=["file_path", "line_no"])).withColumn("is_bad", F.lit(False))
+    bad = job.read(job.errors, "file_path string, line_no bigint").withColumn("is_bad", F.lit(True))
+    spoiled = bad.select("file_path", F.lit(False).alias("file_valid")).distinct()
+    records = good.unionByName(bad, allowMissingColumns=True)
+    return join_summary(records, spoiled, ["file_path"], "left").fillna(True, "file_valid")
+
+
+def ingest_new_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    today: date,
+    days_back: int = DAYS_BACK,
+    transforms: Sequence[Transform] = (),
+    file_format: FileFormat = LANDED_CSV,
+) -> None:
+    """One scheduled run: quarantine or append the files of the look-back that no earlier run has dealt with."""
+    job = Job(spark, data_dir, output_dir)
+    load = ScheduledIngestion(file_format, job.quarantine, job.trusted, today, days_back, transforms)
+    job.run(_table(file_format), [spread], load, run_date=today.isoformat())
+
+
+def ingestion_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Tell for each file that ``ingest_new_files`` has taken on which day, why it was rejected, or how many rows it gave.
+
+    Rejections come from the run log, and the rows are counted in the trusted folder.
+    """
+    job = Job(spark, "", output_dir)
+    sizes = job.read(job.trusted, ORIGIN).groupBy("file_path", F.col("file_updated_at").alias("updated_at")).count()
+    loaded = ingestion.loaded_files(spark, job.trusted).join(sizes, ["file_path", "updated_at"], "left")
+    runs = job.log.read().select("run_id", "entity", F.col("labels")["run_date"].cast("date").alias("run_date"))
+    taken = job.log.bad_files().join(runs, ["run_id", "entity"], "left").unionByName(loaded, allowMissingColumns=True)
+    return taken.select("file_path", "run_date", "message", F.coalesce("count", F.lit(0)).alias("n_rows"))
+
+
 def csv_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine and return every bad CSV record with its place, text and fault, so that it can be sent again."""
     job = Job(spark, data_dir, output_dir)

@@ -5,7 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.operators import flow_inputs, listings
+from weirhouse.operators.loads import set_aside_note
 from weirhouse.plans.defaults import DAYS_BACK, TODAY
+from weirhouse.plans.job import Job
+from weirhouse.sources.run_log import Outcome
+from weirhouse.sources.storage import write_folder
 from weirhouse.sources.tables import read_table, read_tables
 
 
@@ -39,6 +43,23 @@ def prefix_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_inputs.input_sizes(*read_tables(spark, data_dir, "flows", "object_listing"))
 
 
+def scan_flow_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List every flow's input folder in the object store itself; store and return each flow's objects.
+
+    An absent folder has no objects. Flows whose path is invalid are kept in the error folder and noted in the run log.
+    """
+    job = Job(spark, data_dir, output_dir)
+
+    def scan(flows: DataFrame) -> Outcome:
+        n_objects = write_folder(flow_inputs.stored_inputs(flows), job.report)["rows"]
+        n_invalid = write_folder(flow_inputs.unreadable_flows(flows), job.errors)["rows"]
+        return Outcome({"rowsWritten": n_objects}, set_aside_note(n_invalid, "flows with an invalid path", job.errors))
+
+    job.run("flows", [], scan)
+    columns = "entity string, bucket_name string, object_name string, size_bytes bigint, updated_at timestamp_ntz"
+    return job.read(job.report, columns)
+
+
 def unclaimed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the folders whose data no flow reads or writes: deliveries to a wrong path, or leftovers."""
     return flow_inputs.outside_all_flows(*read_tables(spark, data_dir, "flows", "object_listing"))

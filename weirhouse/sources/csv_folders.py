@@ -1,80 +1,185 @@
-"""Checking and reading CSV files where they lie, with Spark's own reader and any of its options.
+"""Checking and reading CSV files where they lie, with Spark's own parser and its options.
 
-Unlike ``csv_files`` this takes files of any size, which Spark splits among tasks, and records that span lines. In
-exchange a file is only as strictly judged as that reader judges it, records have no line numbers, and every file
-costs some milliseconds, which adds up over very many small ones.
+Unlike ``csv_files`` this takes files of any size and records that span lines. Tasks read just the listed files,
+whatever their names, and decode them strictly into blocks of whole records, which Spark splits and parses. Quotes must
+be in place, but a value is only as strictly judged as Spark judges it, and records have no line numbers.
 """
 
-from collections.abc import Mapping
+import codecs
+import io
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC
-from typing import ClassVar
+from functools import partial
+from typing import BinaryIO, ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse.functions.binding import with_costly_column
 from weirhouse.functions.errors import NOT_CSV, SCHEMA_MISMATCH, UNREADABLE
 from weirhouse.functions.paths import has_extension
-from weirhouse.session import can_broadcast
-from weirhouse.sources.storage import column_names, scanned_file
-from weirhouse.sources.workspace import checkpoint
+from weirhouse.sources.directories import in_parts, visit
+from weirhouse.sources.landed import Sifted, without_files
+from weirhouse.sources.locations import Locator, under
+from weirhouse.sources.workspace import store
 
 _MALFORMED = "_malformed"
-# Paths that Spark skips as hidden or that Hadoop cannot open.
-_OUT_OF_REACH = r"(?:\A|/)(?:\.|_[^=/]*+(?:/|\z))|:"
+_BLOCK_CHARS = 1024**2
+
+
+class _Dialect(NamedTuple):
+    """The read options that tell where records and fields end. Marks are patterns, for Python and Spark alike."""
+
+    encoding: str
+    delimiter: str
+    quote: str
+    escape: str
+    comment: str
+    has_header: bool
+    is_multiline: bool
+
+    @classmethod
+    def of(cls, options: Mapping[str, str]) -> "_Dialect":
+        given = {name.lower(): str(value) for name, value in options.items()}
+        if given.get("linesep", "\n").strip("\r\n"):
+            raise ValueError("Lines must end with CR, LF or both")
+        return cls(
+            codecs.lookup(given.get("encoding", given.get("charset", "UTF-8"))).name,
+            re.escape(given.get("sep", given.get("delimiter", ",")).replace(r"\t", "\t")),
+            re.escape(given.get("quote", '"') or "\0"),
+            re.escape(given.get("escape", "\\") or "\0"),
+            given.get("comment", ""),
+            *(given.get(name, "").lower() == "true" for name in ("header", "multiline")),
+        )
+
+    @property
+    def can_split(self) -> bool:
+        return not self.is_multiline and "\n".encode(self.encoding) == b"\n"
+
+    @property
+    def opened(self) -> str:
+        """A quoted text up to where its closing quote should be."""
+        marks = self.quote + self.escape
+        return f"{self.quote}(?:[^{marks}]++|{self.escape}[{marks}]|{self.quote}{{2}}|[^{self.quote}])*+"
+
+    @property
+    def record(self) -> str:
+        return rf"(?:[^{self.quote}\r\n]++|{self.opened}{self.quote}?)++" if self.is_multiline else r"[^\r\n]++"
+
+    def is_well_quoted(self, record: Column) -> Column:
+        value = f"(?> *+{self.opened}{self.quote}(?:(?!{self.delimiter}) )*+|(?:(?!{self.delimiter})[^{self.quote}])*+)"
+        return ~record.rlike(self.quote) | record.rlike(rf"\A{value}(?:{self.delimiter}{value})*+\z")
 
 
 @dataclass(frozen=True)
 class CsvFolderFormat:
     """The declared schema and Spark's read ``options`` for the CSV files under ``location``.
 
-    The methods take a listing of that directory, which may be filtered.
+    The methods take a listing of that directory, which may be filtered. Unless records may span lines, a file is
+    shared among tasks in parts of about ``part_bytes``.
     """
 
     schema: StructType
     location: str
     options: Mapping[str, str] = field(default_factory=dict)
+    part_bytes: int = 32 * 1024**2
     name: ClassVar[str] = "csv"
 
     def check(self, files: DataFrame) -> DataFrame:
         """Add to each file its verdict ``message``, null if it is valid, with ``n_records`` and ``n_bad``."""
-        # The reader checks only the columns that a query uses, so the count is made to use them all.
-        bad_record = F.when(F.col(_MALFORMED).isNotNull(), F.to_json(F.struct(*column_names(self.schema))))
-        by_file = self._records(files).groupBy("file_path")
-        tallies = by_file.agg(F.count("*").alias("n_records"), F.count(bad_record).alias("n_bad"))
+        return _verdicts(self._parse(files), files.columns)
 
-        path = F.col("file_path")
-        not_read = F.when(~has_extension(path, self.name), NOT_CSV).when(path.rlike(_OUT_OF_REACH), UNREADABLE)
-        counts = {name: F.when(not_read.isNull(), F.coalesce(name, F.lit(0))) for name in ("n_records", "n_bad")}
-        message = not_read.when(F.col("n_bad") > 0, SCHEMA_MISMATCH)
-        return files.join(tallies, "file_path", "left").withColumns({**counts, "message": message})
+    def sift(self, files: DataFrame) -> Sifted:
+        """Judge and read the files in one pass."""
+        parsed, _ = store(self._parse(files))
+        verdicts, _ = store(_verdicts(parsed, files.columns))
+        origin = ["file_path", "updated_at AS file_updated_at", "bigint(NULL) AS line_no"]
+        records = parsed.where("NOT is_bad").selectExpr(*origin, "record.*")
+        return Sifted(verdicts, without_files(records, verdicts.where("message IS NOT NULL")))
 
     def read_valid(self, files: DataFrame) -> DataFrame:
         """Return the typed records of the valid files, after the ``ORIGIN`` columns."""
-        return self.read_checked(self.check(files).where("message IS NULL"))
-
-    def read_checked(self, files: DataFrame) -> DataFrame:
-        """Like ``read_valid``, for files that ``check`` has already found valid."""
-        wanted, _ = checkpoint(files.select("file_path", "updated_at"))
-        origins = wanted.withColumnRenamed("updated_at", "file_updated_at")
-        return (
-            self._records(wanted)
-            .join(F.broadcast(origins) if can_broadcast(origins) else origins, "file_path")
-            .select(*origins.columns, F.lit(None).cast("bigint").alias("line_no"), *column_names(self.schema))
-        )
+        return self.sift(files).records
 
-    def _records(self, files: DataFrame) -> DataFrame:
-        """All records of the ``.csv`` files that are at least as new as the oldest of ``files``."""
-        spark = files.sparkSession
-        oldest = files.agg(F.min("updated_at")).first()[0]
-        changed_since = F.lit(oldest.replace(tzinfo=UTC, microsecond=0) if oldest else None)
-        return (
-            spark.read.schema(StructType([*self.schema]).add(_MALFORMED, "string"))
-            .options(**self.options)
-            .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_MALFORMED)
-            .csv(self.location, recursiveFileLookup=True, pathGlobFilter=f"*.{self.name}")
-            .where(F.col("_metadata.file_modification_time") >= changed_since)
-            .withColumn("file_path", scanned_file(spark, self.location))
-            .where(~F.col("file_path").contains(":"))
-        )
+    def _parse(self, files: DataFrame) -> DataFrame:
+        """Give each file a row for each ``record``, with ``is_bad``, and one without for each block that has none."""
+        dialect = _Dialect.of(self.options)
+        parts = in_parts(files, self.part_bytes if dialect.can_split else None)
+        read = partial(_read_part, under(files.sparkSession, self.location), dialect)
+        blocks = visit(parts, read, StructType([*files.schema]).add("_text", "string").add("_is_first", "boolean"))
+
+        lines = F.regexp_extract_all("_text", F.lit(dialect.record), 0)
+        if dialect.comment:
+            lines = F.filter(lines, lambda line: ~line.startswith(dialect.comment))
+        if dialect.has_header:
+            lines = F.filter(lines, lambda line, index: (index > 0) | ~F.col("_is_first"))
+        split = blocks.select(*files.columns, F.col("_text").isNull().alias("is_unread"), lines.alias("_line"))
+        split = split.withColumn("_line", F.explode_outer("_line"))
+
+        options = {name.lower(): str(value) for name, value in self.options.items()}
+        options |= {"mode": "PERMISSIVE", "columnnameofcorruptrecord": _MALFORMED}
+        declared = StructType([*self.schema.toNullable()]).add(_MALFORMED, "string").toDDL()
+        parsed = with_costly_column(split, "record", F.from_csv("_line", declared, options))
+        is_bad = F.col("record")[_MALFORMED].isNotNull() | ~dialect.is_well_quoted(F.col("_line"))
+        return parsed.withColumns({"is_bad": is_bad, "record": F.col("record").dropFields(_MALFORMED)}).drop("_line")
+
+
+def _verdicts(parsed: DataFrame, file_columns: list[str]) -> DataFrame:
+    is_read = ~F.bool_or("is_unread")
+    message = (
+        F.when(~has_extension(F.col("file_path"), CsvFolderFormat.name), NOT_CSV)
+        .when(~is_read, UNREADABLE)
+        .when(F.bool_or("is_bad"), SCHEMA_MISMATCH)
+    )
+    return parsed.groupBy(*file_columns).agg(
+        F.when(is_read, F.count("is_bad")).alias("n_records"),
+        F.when(is_read, F.count_if("is_bad")).alias("n_bad"),
+        message.alias("message"),
+    )
+
+
+def _read_part(find: Locator, dialect: _Dialect, part: dict) -> Iterator[dict]:
+    """Yield the part with each block of its text, and without a text if it is no CSV file or cannot be decoded."""
+    if part["size_bytes"] is None or not part["file_path"].endswith(f".{CsvFolderFormat.name}"):
+        yield part
+        return
+    filesystem, path = find(part["file_path"])
+    is_first = part["part"] == 0
+    encoding = "utf-8-sig" if is_first and dialect.encoding == "utf-8" else dialect.encoding
+    try:
+        with io.BufferedReader(filesystem.open_input_file(path), _BLOCK_CHARS) as file:
+            for block in _blocks(io.TextIOWrapper(_own_lines(file, part), encoding, newline=""), dialect):
+                yield {**part, "_text": block, "_is_first": is_first}
+                is_first = False
+    except (FileNotFoundError, UnicodeError):
+        yield part
+
+
+def _own_lines(file: BinaryIO, part: dict) -> BinaryIO:
+    """The lines that begin within a part's share of the file's bytes."""
+    if part["n_parts"] == 1:
+        return file
+
+    def first_line_of(number: int) -> int:
+        if not number:
+            return 0
+        file.seek(number * part["size_bytes"] // part["n_parts"] - 1)
+        file.readline()
+        return file.tell()
+
+    start, end = first_line_of(part["part"]), first_line_of(part["part"] + 1)
+    file.seek(start)
+    return io.BytesIO(file.read(end - start))
+
+
+def _blocks(text: io.TextIOBase, dialect: _Dialect) -> Iterator[str]:
+    """Yield a text in one or more blocks that end where a record does."""
+    whole_records, rest = re.compile(rf"(?:(?:{dialect.record})?+[\r\n])*+"), ""
+    while more := text.read(max(_BLOCK_CHARS, len(rest))):
+        rest += more
+        if end := whole_records.match(rest).end():
+            yield rest[:end]
+            rest = rest[end:]
+    yield rest

@@ -1,106 +1,131 @@
-"""Listing and fetching the files of a directory tree, with the file system calls made by the executors.
+"""Listing and fetching the files of directory trees, with the file system calls made by the executors.
 
 Spark's own listing gathers every path in one process and leaves out folders, empty files and names that start
-with ``_`` or ``.``, which are just what an inventory has to show. A location is a URI that pyarrow knows, such as
-``gs://``, ``s3://`` or ``hdfs://``, or a path that is mounted on every executor.
+with ``_`` or ``.``, which are just what an inventory has to show. A location is a path or a URI such as ``gs://``,
+``s3://`` or ``hdfs://``; see ``locations``.
 """
 
 import math
 import os
-import re
 from collections import Counter, deque
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from functools import partial, reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from weirhouse.functions.paths import SUCCESS_MARKER, last_segment
+from weirhouse.functions.paths import SUCCESS_MARKER, has_plain_segments, last_segment
+from weirhouse.session import task_count
+from weirhouse.sources.locations import ANYWHERE, Locator, locate, under
+from weirhouse.sources.storage import Schema, as_struct
 from weirhouse.sources.workspace import checkpoint
 
-_ENTRY = pa.schema(
-    [
-        ("folder", pa.string()),
-        ("entry_name", pa.string()),
-        ("is_folder", pa.bool_()),
-        ("size_bytes", pa.int64()),
-        ("updated_at", pa.timestamp("us")),
-        ("is_pending", pa.bool_()),
-    ]
-)
-_LANDED_FILE = pa.schema([("file_path", pa.string()), ("updated_at", pa.timestamp("us")), ("file_bytes", pa.binary())])
-_ENTRIES_PER_BATCH = 10_000
+# An entry that is pending has only been named so far, and is looked at by the next job.
+_ENTRY = """location string, folder string, entry_name string, is_folder boolean, size_bytes bigint,
+    updated_at timestamp_ntz, is_pending boolean"""
+_ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 * 1024**2
 _SUBFOLDERS_PER_TASK = 200
 _FILES_PER_TASK = 2_000
 _BYTES_PER_TASK = 1024**3
 
 
-def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Return the file system of a path or URI, and the path within it without a final slash."""
-    # Like Spark, take what follows "file:" literally rather than as an escaped URI.
-    location = re.sub(r"\Afile:/+", "/", location)
-    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", location):
-        filesystem, path = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))
-    else:
-        filesystem, path = fs.LocalFileSystem(), os.path.abspath(location)
-    return filesystem, path.rstrip("/")
-
-
-def _walk(filesystem: fs.FileSystem, root: str, folders: Iterable[str], budget: int) -> Iterator[dict]:
-    """List ``folders`` and up to ``budget`` folders below them. Those left unlisted are marked ``is_pending``."""
-    for given in folders:
-        waiting = deque([given])
-        while waiting:
-            folder = waiting.popleft()
-            for info in filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
-                is_folder = info.type == fs.FileType.Directory
-                yield {
-                    "folder": folder,
-                    "entry_name": info.base_name,
-                    "is_folder": is_folder,
-                    "size_bytes": info.size if info.is_file else None,
-                    "updated_at": None if info.mtime_ns is None else info.mtime_ns // 1000,
-                    "is_pending": is_folder and not budget,
-                }
-                if is_folder and budget:
-                    waiting.append(f"{folder}{info.base_name}/")
-                    budget -= 1
+def visit(rows: DataFrame, action: Callable[[dict], Iterable[dict]], schema: Schema) -> DataFrame:
+    """Have the tasks call ``action`` for each row, and pass on the rows that it yields in batches of bounded size."""
+    output = to_arrow_schema(as_struct(schema))
 
+    def visit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_bytes = [], 0
+        for found in chain.from_iterable(action(row) for batch in batches for row in batch.to_pylist()):
+            waiting.append(found)
+            n_bytes += sum(len(value) for value in found.values() if isinstance(value, bytes | str))
+            if len(waiting) >= _ROWS_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(waiting, output)
+                waiting, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, output)
+
+    return rows.mapInArrow(visit_all, schema)
+
+
+def _details(info: fs.FileInfo) -> dict:
+    updated_at = None if info.mtime_ns is None else info.mtime_ns // 1000
+    return {"size_bytes": info.size if info.is_file else None, "updated_at": updated_at}
 
-def _list_tree(spark: SparkSession, location: str, recursive: bool) -> tuple[DataFrame, Counter[str]]:
-    """The entries of a directory, and how many ``files`` and ``bytes`` it holds."""
-    filesystem, root = locate(location)
-    if filesystem.get_file_info(root or "/").type != fs.FileType.Directory:
-        raise ValueError(f"Not a directory: {location}")
-    budget = _SUBFOLDERS_PER_TASK if recursive else 0
 
-    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = (folder for batch in batches for folder in batch.column("folder").to_pylist())
-        entries = _walk(filesystem, root, folders, budget)
-        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, _ENTRY)
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+    """Yield the names in a folder, with their details where those come cheaply.
 
+    An object store sends the details with the names. On a mounted file system they cost a call each, so the names
+    are streamed, and those beyond one task's share are left for other tasks to look at.
+    """
+    if filesystem.type_name != "local":
+        listed = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((info.base_name, info) for info in listed)
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as names:
+        for number, entry in enumerate(names):
+            yield entry.name, filesystem.get_file_info(entry.path) if number < _FILES_PER_TASK else None
+
+
+def _walk(find: Locator, recursive: bool, start: dict) -> Iterator[dict]:
+    """Look at one pending entry, and list a limited number of folders from there. The top has the empty name."""
+    filesystem, root = find(start["location"])
+    first = filesystem.get_file_info(f"{root}/{start['folder']}{start['entry_name']}".rstrip("/") or "/")
+    waiting, budget = deque([(start["folder"], [(start["entry_name"], first)])]), _SUBFOLDERS_PER_TASK
+    while waiting:
+        folder, entries = waiting.popleft()
+        for name, info in entries:
+            entry = {"location": start["location"], "folder": folder, "entry_name": name}
+            entry["is_folder"] = info is not None and info.type == fs.FileType.Directory
+            goes_down = entry["is_folder"] and (recursive or not name)
+            if info is None or goes_down and not budget:
+                yield {**entry, "is_pending": True}
+                continue
+            if name:
+                yield {**entry, **_details(info), "is_pending": False}
+            if goes_down:
+                below = f"{folder}{name}/" if name else ""
+                waiting.append((below, _entries(filesystem, f"{root}/{below}")))
+                budget -= 1
+
+
+def _list_trees(tops: DataFrame, recursive: bool) -> tuple[DataFrame, Counter[str]]:
+    """The entries under each ``location`` of ``tops``, and how many ``files`` and ``bytes`` they are."""
+    walk = partial(_walk, under(tops.sparkSession, ANYWHERE), recursive)
+    work = F.when(F.col("is_folder"), 1 / _SUBFOLDERS_PER_TASK).otherwise(1 / _FILES_PER_TASK)
     measures = {
         "pending": F.count_if("is_pending"),
+        "work": F.coalesce(F.sum(F.when(F.col("is_pending"), work)), F.lit(0)),
         "files": F.count("size_bytes"),
         "bytes": F.coalesce(F.sum("size_bytes"), F.lit(0)),
     }
     parts, totals = [], Counter()
-    pending = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+    pending = tops.selectExpr("location", "'' AS folder", "'' AS entry_name")
     while True:
-        listed = pending.mapInArrow(list_folders, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
-        part, counts = checkpoint(listed, **measures)
-        parts.append(part.drop("is_pending"))
+        part, counts = checkpoint(visit(pending, walk, _ENTRY), **measures)
+        parts.append(part.where("NOT is_pending").drop("is_pending"))
         totals.update(counts)
-        if not recursive or not counts["pending"]:
+        if not counts["pending"]:
             return reduce(DataFrame.unionByName, parts), totals
-        pending = part.where("is_pending").selectExpr("concat(folder, entry_name, '/') AS folder")
-        pending = _share(pending, counts["pending"], counts["pending"] / _SUBFOLDERS_PER_TASK)
+        pending = _share(part.where("is_pending").select(*pending.columns), counts["pending"], counts["work"])
+
+
+def _list_tree(spark: SparkSession, location: str, recursive: bool) -> tuple[DataFrame, Counter[str]]:
+    filesystem, root = locate(spark, location)
+    if filesystem.get_file_info(root or "/").type != fs.FileType.Directory:
+        raise ValueError(f"Not a directory: {location}")
+    entries, totals = _list_trees(spark.range(1, numPartitions=1).withColumn("location", F.lit(location)), recursive)
+    return entries.drop("location"), totals
+
+
+def _only_files(entries: DataFrame) -> DataFrame:
+    files = entries.where("size_bytes IS NOT NULL").withColumn("folder", F.concat("folder", "entry_name"))
+    return files.withColumnRenamed("folder", "file_path").drop("entry_name", "is_folder")
 
 
 def _share(rows: DataFrame, n_rows: int, work: float) -> DataFrame:
@@ -117,7 +142,7 @@ def list_directory(spark: SparkSession, location: str, recursive: bool = True) -
     """List files and folders as ``(folder, entry_name, is_folder, size_bytes, updated_at)``.
 
     ``folder`` is the parent's path from ``location`` with a final slash, or empty at the top. Each task goes a
-    short way down from the folders that it is given; those that it does not reach are shared among the tasks of
+    short way down from the entries that it is given; those that it does not reach are shared among the tasks of
     the next job. The result is stored, so it shows the tree as it was during this call. Raises ValueError if
     ``location`` is not a directory.
     """
@@ -130,9 +155,7 @@ def list_files(spark: SparkSession, location: str, recursive: bool = True) -> Da
     The list is partitioned for opening the files: by their number and size, not by its own.
     """
     entries, totals = _list_tree(spark, location, recursive)
-    path = F.concat("folder", "entry_name").alias("file_path")
-    files = entries.where("size_bytes IS NOT NULL").select(path, "size_bytes", "updated_at")
-    return _share_files(files, totals["files"], totals["bytes"])
+    return _share_files(_only_files(entries), totals["files"], totals["bytes"])
 
 
 def list_data_files(spark: SparkSession, location: str) -> DataFrame:
@@ -141,9 +164,39 @@ def list_data_files(spark: SparkSession, location: str) -> DataFrame:
     return list_files(spark, location).where((name != SUCCESS_MARKER) & ~name.like(".%.crc"))
 
 
-def in_parts(listed: DataFrame, part_bytes: int) -> DataFrame:
-    """Repeat each listed file for every ``part`` of its ``n_parts``, and deal the parts out to the tasks."""
-    divided = listed.withColumn("n_parts", F.greatest(F.ceil(F.col("size_bytes") / part_bytes), F.lit(1)))
+def list_locations(locations: DataFrame) -> DataFrame:
+    """List the files under each ``location`` of a table, as ``(location, file_path, size_bytes, updated_at)``.
+
+    Locations are taken literally, as object stores do. One that names no folder has no files.
+    """
+    tops = locations.select("location").where(has_plain_segments(F.col("location")))
+    shared = tops.repartition(task_count(locations.sparkSession), "location").distinct()
+    return _only_files(_list_trees(shared, recursive=True)[0])
+
+
+def describe_files(paths: DataFrame) -> DataFrame:
+    """Turn a table of ``file_path``, full paths or URIs, into a listing of ``ANYWHERE`` that has each path once.
+
+    Paths are taken literally, as object stores do. Size and time are null for one that names no file.
+    """
+    find = under(paths.sparkSession, ANYWHERE)
+
+    def look_up(row: dict) -> Iterator[dict]:
+        filesystem, path = find(row["file_path"])
+        info = filesystem.get_file_info(path) if row["is_plain"] else None
+        yield {**row, **_details(info)} if info and info.is_file else row
+
+    shared = paths.select("file_path").dropna().repartition(task_count(paths.sparkSession), "file_path").distinct()
+    marked = shared.withColumn("is_plain", has_plain_segments(F.col("file_path")))
+    return checkpoint(visit(marked, look_up, "file_path string, size_bytes bigint, updated_at timestamp_ntz"))[0]
+
+
+def in_parts(listed: DataFrame, part_bytes: int | None) -> DataFrame:
+    """Repeat each listed file for every ``part`` of its ``n_parts``, and deal the parts out to the tasks.
+
+    Without ``part_bytes`` each file is one part.
+    """
+    divided = listed.withColumn("n_parts", F.greatest(F.ceil(F.col("size_bytes") / F.lit(part_bytes)), F.lit(1)))
     n_parts, n_bytes = divided.agg(F.sum("n_parts"), F.sum("size_bytes")).first()
     parts = divided.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
     return _share_files(parts, n_parts or 0, n_bytes or 0)
@@ -155,25 +208,14 @@ def fetch_files(listed: DataFrame, location: str) -> DataFrame:
     Filter the listing first: only what is left is fetched. A file that has gone since it was listed gets null
     bytes. Any other fault fails the task, so that Spark retries it instead of blaming the file.
     """
-    filesystem, root = locate(location)
+    find = under(listed.sparkSession, location)
 
-    def content_of(path: str) -> bytes | None:
-        try:
-            with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            return None
-
-    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n_bytes = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            content = content_of(file["file_path"])
-            waiting.append({**file, "file_bytes": content})
-            n_bytes += len(content or b"")
-            if len(waiting) >= _ENTRIES_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(waiting, _LANDED_FILE)
-                waiting, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(waiting, _LANDED_FILE)
+    def fetch(file: dict) -> Iterator[dict]:
+        filesystem, path = find(file["file_path"])
+        if file["size_bytes"] is not None:
+            with suppress(FileNotFoundError), filesystem.open_input_stream(path, compression=None) as stream:
+                file["file_bytes"] = stream.read()
+        yield file
 
-    paths = listed.select("file_path", "updated_at")
-    return paths.mapInArrow(fetch, from_arrow_schema(_LANDED_FILE, prefer_timestamp_ntz=True))
+    files = listed.select("file_path", "size_bytes", "updated_at")
+    return visit(files, fetch, "file_path string, updated_at timestamp_ntz, file_bytes binary")

@@ -6,16 +6,30 @@ they are: a format with a ``location`` takes their listing, ``(file_path, size_b
 """
 
 from collections.abc import Sequence
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse import session
+
 # Where a record was read. line_no counts from 1: the lines of a text file, or the rows of any other.
 # It is null where a file is split among tasks.
 ORIGIN = StructType().add("file_path", "string").add("file_updated_at", "timestamp_ntz").add("line_no", "long")
 
 
+class Sifted(NamedTuple):
+    """What one pass over landed files has found. It is stored, so using it reads no file again.
+
+    ``verdicts`` has for each file ``file_path``, ``updated_at``, ``message`` and either ``size_bytes`` or, if it is
+    invalid, its ``file_bytes``. ``records`` are those of the valid files, after the ``ORIGIN`` columns.
+    """
+
+    verdicts: DataFrame
+    records: DataFrame
+
+
 class FileFormat(Protocol):
     """Judges and reads landed files. ``name`` is also the extension that they must have."""
 
@@ -29,10 +43,25 @@ class FileFormat(Protocol):
     def read_valid(self, files: DataFrame) -> DataFrame:
         """Return the records of the valid files, after the ``ORIGIN`` columns, and nothing of any other file."""
 
-    def read_checked(self, files: DataFrame) -> DataFrame:
-        """Like ``read_valid``, for files that ``check`` has already found valid."""
+    def sift(self, files: DataFrame) -> Sifted:
+        """Do the work of ``check`` and ``read_valid`` in one pass."""
 
 
 def loaded_schema(file_format: FileFormat, origin: Sequence[str] = ("file_path",)) -> StructType:
     """Return the schema of a table of loaded records that keeps the given ``ORIGIN`` columns."""
     return StructType([*(ORIGIN[name] for name in origin), *file_format.schema])
+
+
+def without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Drop ``files`` from a table of files, or their records from a table of records.
+
+    A file that is sent again under the same path has a new change time, and is another file. The files are measured,
+    and broadcast if they are few.
+    """
+    unwanted = files.select(F.col("file_path").alias("_path"), F.col("updated_at").alias("_time"))
+    size = unwanted.agg(session.broadcast_size(unwanted.columns)).first()[0]
+    if not size:
+        return rows
+    time = F.col("file_updated_at" if "file_updated_at" in rows.columns else "updated_at")
+    is_same = (F.col("file_path") == F.col("_path")) & time.eqNullSafe(F.col("_time"))
+    return rows.join(F.broadcast(unwanted) if size <= session.BROADCAST_BYTES else unwanted, is_same, "left_anti")

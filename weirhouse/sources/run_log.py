@@ -1,21 +1,33 @@
-"""The run log: a Parquet table with one entry for each run of a flow."""
+"""The run log: a Parquet table with one entry for each run of a flow, and one with the invalid files that runs met."""
 
 import hashlib
+import json
 import re
+import threading
 import time
-from collections.abc import Collection, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.errors import DATA_ERROR_KEY, EXECUTION_ERROR_KEY, NO_ERRORS, latest_run_failed
-from weirhouse.functions.times import utc_now
-from weirhouse.sources.storage import read_folder, write_record
+from weirhouse.functions.times import instant, utc_now
+from weirhouse.session import run_together
+from weirhouse.sources.storage import exists, read_folder, read_record, write_folder, write_record
 from weirhouse.sources.tables import SCHEMAS
+from weirhouse.sources.workspace import new_folder
 
 # The lake's run log with two more columns, so every report on that table also works on a log written here.
 ENTRY_SCHEMA = SCHEMAS["run_log"] + ", is_stream boolean, labels map<string,string>"
+BAD_FILE_SCHEMA = "run_id bigint, entity string, reported_at timestamp_ntz, message string, file_path string"
+
+_RUN_IDS_PER_DAY = 24 * 60 * 60 * 10**6
 
 
 @dataclass(frozen=True)
@@ -41,9 +53,56 @@ def logged_counts(*names: str) -> list[Column]:
     return [F.col("operation_metrics")[name].alias(re.sub("(?=[A-Z])", "_", name).lower()) for name in names]
 
 
+class FileReport:
+    """The invalid files of one run. Executors write a row for each under ``folder``; only counts are held here."""
+
+    def __init__(self, folder: str, run_id: int | None = None, entity: str | None = None) -> None:
+        self._folder, self._run_id, self._entity = folder, run_id, entity
+        self._counts, self._lock = Counter(), threading.Lock()
+
+    def add(self, verdicts: DataFrame) -> str:
+        """Store the files whose ``message`` is not null, and return the data error for just these."""
+        invalid = verdicts.where(F.col("message").isNotNull()).select(
+            F.lit(self._run_id).cast("bigint").alias("run_id"),
+            F.lit(self._entity).cast("string").alias("entity"),
+            instant(utc_now()).alias("reported_at"),
+            "message",
+            "file_path",
+        )
+        part = f"{self._folder}/part=p{uuid.uuid4().hex}"
+        steps = [invalid.groupBy("message").count().collect, partial(write_folder, invalid, part, mode="error")]
+        counts = dict(run_together(verdicts.sparkSession, steps)[0])
+        with self._lock:
+            self._counts.update(counts)
+        return _describe(counts, part) or NO_ERRORS
+
+    def data_error(self) -> str | None:
+        """Return ``[{message, n_files, listed_under}]`` as JSON, sorted by message; None if no file was invalid."""
+        return _describe(self._counts, self._folder)
+
+
+def _describe(counts: Mapping[str, int], folder: str) -> str | None:
+    groups = [{"message": message, "n_files": counts[message], "listed_under": folder} for message in sorted(counts)]
+    return json.dumps(groups) if groups else None
+
+
+_current_report: ContextVar[FileReport | None] = ContextVar("current_report", default=None)
+
+
+def report_invalid_files(verdicts: DataFrame) -> str:
+    """Add files to the report of the flow that is running, and return the data error for them.
+
+    The report is stored at once, so it outlasts a later failure. Outside a flow it goes to a new shared folder.
+    """
+    return (_current_report.get() or FileReport(new_folder(verdicts.sparkSession, "report"))).add(verdicts)
+
+
 @dataclass(frozen=True)
 class RunLog:
-    """The log kept at ``path``. Each entry is a file of its own, so several applications may write at once."""
+    """The log kept at ``path``, in a folder for each day on which runs began.
+
+    Each entry is a file of its own, so several applications may write at once.
+    """
 
     spark: SparkSession
     path: str
@@ -57,9 +116,8 @@ class RunLog:
         duration_s: float,
         is_stream: bool,
         execution_error: str = NO_ERRORS,
-        replay_key: str | None = None,
     ) -> None:
-        """Store an entry. It replaces the entity's entry with the same ``replay_key``, by default the run id."""
+        """Store an entry. It replaces, in one step, the entity's entry with the same run id."""
         entry = {
             "run_id": run_id,
             "entity": entity,
@@ -71,16 +129,45 @@ class RunLog:
             "is_stream": is_stream,
             "labels": dict(outcome.labels),
         }
-        name = f"{replay_key or run_id}-{hashlib.sha256(entity.encode()).hexdigest()}"
-        write_record(self.spark, f"{self.path}/{name}.parquet", ENTRY_SCHEMA, entry, replace=True)
+        write_record(self.spark, f"{self.path}/{_name(run_id, entity)}.parquet", ENTRY_SCHEMA, entry, replace=True)
+
+    def run_id_for(self, replay_key: str) -> int:
+        """Return a new run id the first time that a key is given, and the same id whenever it is given again."""
+        path = f"{self.path}/_run_ids/{replay_key}.parquet"
+        if not exists(self.spark, path):
+            write_record(self.spark, path, "run_id bigint", {"run_id": new_run_id()}, replace=False)
+        return read_record(self.spark, path)["run_id"]
+
+    @contextmanager
+    def reporting(self, run_id: int, entity: str) -> Iterator[FileReport]:
+        """Have ``report_invalid_files`` add to the report of this run, for the length of a block."""
+        report = FileReport(f"{self.path}/_bad_files/{_name(run_id, entity)}", run_id, entity)
+        outer = _current_report.set(report)
+        try:
+            yield report
+        finally:
+            _current_report.reset(outer)
 
     def read(self, run_id: int | None = None) -> DataFrame:
-        """Return all entries, or those of one run. Reading removes nothing."""
-        entries = read_folder(self.spark, self.path, ENTRY_SCHEMA)
-        return entries if run_id is None else entries.where(F.col("run_id") == run_id)
+        """Return all entries, or open just those of one run. Reading removes nothing."""
+        if run_id is None:
+            return read_folder(self.spark, self.path, ENTRY_SCHEMA, recursiveFileLookup=True)
+        return read_folder(self.spark, f"{self.path}/{_day(run_id)}", ENTRY_SCHEMA, pathGlobFilter=f"{run_id}-*")
+
+    def bad_files(self) -> DataFrame:
+        """Return a row for each invalid file that a run has reported, also if that run then failed or was killed."""
+        return read_folder(self.spark, f"{self.path}/_bad_files", BAD_FILE_SCHEMA, recursiveFileLookup=True)
 
     def finished(self, entities: Collection[str], since_run_id: int = 0) -> set[str]:
         """Return those of ``entities`` whose latest entry, from the run ``since_run_id`` on, is a success."""
         entries = self.read().where(F.col("entity").isin(*entities) & (F.col("run_id") >= since_run_id))
         latest = entries.groupBy("entity").agg(latest_run_failed().alias("failed"))
         return {row.entity for row in latest.where("NOT failed").collect()}
+
+
+def _day(run_id: int) -> str:
+    return f"day={run_id // _RUN_IDS_PER_DAY}"
+
+
+def _name(run_id: int, entity: str) -> str:
+    return f"{_day(run_id)}/{run_id}-{hashlib.sha256(entity.encode()).hexdigest()}"

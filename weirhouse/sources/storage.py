@@ -1,5 +1,6 @@
 """Parquet folders on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -46,6 +47,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def as_pattern(path: str) -> str:
+    """Return a Hadoop pattern that matches just ``path``."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
+
+
+def rename(spark: SparkSession, draft: str, path: str, *, replace: bool = False) -> None:
+    """Give a finished draft its final path in one step; something that is there is an error unless ``replace``."""
+    filesystem, target = hadoop_location(spark, path)
+    _, source = hadoop_location(spark, draft)
+    if not filesystem.exists(target) and filesystem.rename(source, target):
+        return
+    if not replace:
+        raise FileExistsError(path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(source, target, overwrite)
+
+
 def scanned_file(spark: SparkSession, folder: str) -> Column:
     """Return, for a row of a scan of ``folder``, the path of its file from there."""
     filesystem, root = hadoop_location(spark, folder)
@@ -57,15 +77,27 @@ def scanned_file(spark: SparkSession, folder: str) -> Column:
     return F.when(escaped.contains("%"), decoded).otherwise(escaped)
 
 
-def read_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, schema: Schema, **options: str | bool) -> DataFrame:
     """Read exactly the columns of ``schema`` from a Parquet folder; one that was never written is empty."""
     declared = as_struct(schema)
     if not exists(spark, path):
-        return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in declared))
-    stored = spark.read.schema(declared).parquet(path)
+        return _empty(spark, declared)
+    stored = spark.read.schema(declared).options(**options).parquet(path)
     return stored if stored.columns == declared.names else stored.select(*column_names(declared))
 
 
+def read_matching(spark: SparkSession, folder: str, pattern: str, schema: Schema) -> DataFrame:
+    """Read the Parquet files whose path from ``folder`` matches a Hadoop pattern; there may be none."""
+    filesystem, wanted = hadoop_location(spark, f"{as_pattern(folder)}/{pattern}")
+    if not filesystem.globStatus(wanted):
+        return _empty(spark, as_struct(schema))
+    return spark.read.schema(schema).parquet(wanted.toString())
+
+
+def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def write_folder(
     rows: DataFrame,
     path: str,
@@ -109,21 +141,17 @@ def write_folder(
 def write_record(spark: SparkSession, path: str, schema: Schema, record: Mapping[str, Any], *, replace: bool) -> None:
     """Store one row as the Parquet file ``path``; an existing file is an error unless ``replace`` is set.
 
-    No job is started, so a log entry can still be written when the cluster is the thing that failed. A new file
+    No job is started, so a log entry can still be written when the cluster is the thing that failed. The file
     is written under a hidden name and then renamed, so readers of the folder never see half of it.
     """
     content = pa.BufferOutputStream()
     pq.write_table(pa.Table.from_pylist([record], to_arrow_schema(as_struct(schema))), content)
 
-    filesystem, target = hadoop_location(spark, path)
-    taken = filesystem.exists(target)
-    if taken and not replace:
-        raise FileExistsError(path)
-    _, draft = hadoop_location(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    with closing(filesystem.create(target if taken else draft, True)) as stream:
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    filesystem, location = hadoop_location(spark, draft)
+    with closing(filesystem.create(location)) as stream:
         stream.write(content.getvalue().to_pybytes())
-    if not taken and not filesystem.rename(draft, target):
-        raise FileExistsError(path)
+    rename(spark, draft, path, replace=replace)
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -1,12 +1,10 @@
 """The tables of the lake. Schemas are declared, never inferred, so a column that a file lacks reads as null."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from weirhouse.functions.times import in_utc
-from weirhouse.sources.storage import Schema, as_struct, column_names, is_file, scanned_file
+from weirhouse.sources.storage import Schema, as_pattern, as_struct, column_names, is_file, scanned_file
 
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -61,7 +59,7 @@ def stream_parquet(
     if is_file(spark, path):
         # A stream refuses the plain path of a file, but takes a pattern that matches it.
         parent, slash, name = path.rpartition("/")
-        path = parent + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
+        path = parent + slash + "{" + as_pattern(name) + "}"
     declared = as_struct(schema)
     return _file_stream(spark, batch_bytes).schema(declared).parquet(path).select(*column_names(declared))
 

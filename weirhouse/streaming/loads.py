@@ -7,6 +7,7 @@ called for a batch, so together with the checkpoint each row is loaded exactly o
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 from types import MappingProxyType
 from typing import Any
@@ -24,7 +25,7 @@ from weirhouse.operators.quarantine import Quarantine
 from weirhouse.operators.stored_tables import StoredTable
 from weirhouse.session import spread
 from weirhouse.sources.landed import FileFormat, loaded_schema
-from weirhouse.sources.run_log import Outcome, RunLog, new_run_id
+from weirhouse.sources.run_log import Outcome, RunLog
 from weirhouse.sources.storage import exists, read_folder, write_folder
 from weirhouse.streaming.queries import OBSERVED_COUNTS, run_to_end
 
@@ -109,16 +110,16 @@ def each_batch(
     """Hand every micro-batch to ``handle``.
 
     The run's counts are the sums over the batches, but for ``numRows``, the size of a table, which is the last
-    batch's. Its data error is that of the last batch that had one.
+    batch's. The invalid files of all batches go into the run's report; of other data errors the last one is kept.
     """
 
     def load(stream: DataFrame) -> Outcome:
-        totals, data_error = Counter(), NO_ERRORS
+        totals, data_error, within_run = Counter(), NO_ERRORS, copy_context().run
 
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
             nonlocal data_error
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            outcome = handle(MicroBatch(rows, batch_id, stream_id)) or Outcome()
+            outcome = within_run(handle, MicroBatch(rows, batch_id, stream_id)) or Outcome()
             totals.pop("numRows", None)
             totals.update(outcome.counts)
             if outcome.data_error != NO_ERRORS:
@@ -184,7 +185,7 @@ def logged(handle: Handler, log: RunLog, entity: str) -> Handler:
         started = time.monotonic()
         outcome = replace(handle(batch) or Outcome(), batch_id=batch.batch_id)
         duration_s = time.monotonic() - started
-        log.record(new_run_id(), entity, outcome, duration_s=duration_s, is_stream=True, replay_key=batch.key)
+        log.record(log.run_id_for(batch.key), entity, outcome, duration_s=duration_s, is_stream=True)
         return outcome
 
     return handle_and_log
