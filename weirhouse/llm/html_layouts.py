@@ -26,43 +26,48 @@ class PageMaker:
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
         self._style = self._random.choice(["elements", "classes", "obscure", "bare"])
+        self._is_telling = self._style in ("elements", "classes")
         self._words = [self._word() for _ in range(300)]
         self._content: list[str] = []
 
     def make(self) -> tuple[str, list[str]]:
         """Return the page and the blocks of its article."""
         before = self._some(0.6, "notice", "masthead", "menu", "advert")
-        column = (self._article() if self._chance(0.95) else "") + self._some(0.4, "related", "comments", "form")
+        column = (self._article()) + self._some(0.4, "related", "comments", "form")
         columns = [self._box("main", "main content", column) if self._chance(0.5) else column, self._some(0.6, "sidebar")]
         self._random.shuffle(columns)
         middle = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self._chance(0.1) else "{}{}"
         page = before + middle.format(*columns) + self._some(0.2, "advert", "notice") + self._some(0.8, "footer")
-        if self._chance(0.08):
+        if self._chance(0.15):
             self._content.clear()
-            page = self._passage()
+            page = self._random.choice([self._passage, self._passage, self._paragraph, self._without_article])()
         for _ in range(self._random.choice([0, 0, 1, 2])):
             page = self._box("div", "page wrapper container has-sidebar", page)
         return page, self._content
 
+    def _without_article(self) -> str:
+        return self._some(0.5, *_PARTS) if self._is_telling else self._links()
+
     def _article(self) -> str:
-        headline = self._block("h1", 2, 12, "") if self._chance(0.85) else ""
-        if headline and self._chance(0.2):
-            headline = self._box("header", "entry-header title", headline)
+        headline = self._block("h1", 2, 12, "") if self._chance(0.8) else ""
         passages = [self._passage() for _ in range(self._random.choice([1, 1, 2, 3]))]
         if self._chance(0.2):
             section = self._random.choice(["<section>{}</section>", f'<div class="{self._word()}">{{}}</div>'])
             passages = map(section.format, passages)
-        body = "".join(passage + self._some(0.1, "advert", "related", "form", "notice") for passage in passages)
+        insets = ("related", "form", "advert", "notice") if self._is_telling else ("related", "form")
+        body = "".join(passage + self._some(0.1, *insets) for passage in passages)
         if self._chance(0.25):
             body = self._box("div", "entry-content article-body text", body)
-        ending = self._some(0.15, "comments", "footer") if self._style in ("elements", "classes") else ""
+        ending = self._some(0.15, "comments", "footer") if self._is_telling else ""
         if self._chance(0.1):
             return headline + self._box("article", "post story content", body + ending)
+        if headline and self._chance(0.2):
+            headline = self._box("header", "entry-header title", headline)
         return self._box("article", "post story content", headline + body + ending)
 
     def _passage(self) -> str:
         makers = [
-            lambda: self._block("p", 1, self._random.choice([4, 30, 120])),
+            self._paragraph,
             lambda: self._block("h2", 1, 8, ""),
             lambda: self._block(self._random.choice(["blockquote", "pre"]), 4, 40),
             lambda: f"<ul>{''.join(self._block('li', 1, 15, '') for _ in range(3))}</ul>",
@@ -74,7 +79,10 @@ class PageMaker:
         if self._chance(0.06):
             return "".join(self._block("div", 10, 90) for _ in range(self._random.randint(2, 5)))
         others = self._random.choices(makers, [12, 2, 1, 1, 1], k=self._random.randint(0, 5))
-        return makers[0]() + "".join(make() for make in others)
+        return self._paragraph() + "".join(make() for make in others)
+
+    def _paragraph(self) -> str:
+        return self._block("p", 1, self._random.choice([4, 30, 120, 120]))
 
     def _block(self, tag: str, fewest: int, most: int, stop: str = ".") -> str:
         text = marked_up = self._sentence(fewest, most, stop if self._chance(0.85) else "")
@@ -108,7 +116,8 @@ class PageMaker:
 
     def _comment(self) -> str:
         author = self._random.choice(['<div><a href="/">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", ""])
-        return self._box("div", "comment reply item", f"{author.format(self._word())}<p>{self._sentence(3, 70)}</p>")
+        remark = f"{author.format(self._word())}<p>{self._sentence(3, 70)}</p>"
+        return self._box(self._random.choice(["article", "div"]), "comment reply item", remark)
 
     def _links(self) -> str:
         links = [f'<a href="/">{self._sentence(1, 5, "")}</a>' for _ in range(self._random.randint(2, 6))]

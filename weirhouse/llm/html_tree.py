@@ -34,9 +34,10 @@ _ENDS |= dict.fromkeys(("dd", "dt"), ("dd", "dt")) | dict.fromkeys(("td", "th"),
 
 # Words in the class, id or role of an element that tell what it is for.
 _FURNITURE_HINT = re.compile(
-    r"advert|banner|breadcrumb|byline|comment|complementary|consent|contentinfo|cookie|copyright|discuss|foot|gdpr|legal"
-    r"|login|masthead|menu|nav|newsletter|notice|popup|promo|related|repl[iy]|respon[ds]e|search|share|sidebar|signup"
-    r"|social|sponsor|subscri|toolbar|widget|(?<![a-z])(?:ads?|alert|aside|meta|modal|rail|side|tags|top)(?![a-z])"
+    r"advert|banner|breadcrumb|byline|comment|complementary|consent|contentinfo|cookie|copyright|discuss|footer|gdpr"
+    r"|legal|login|masthead|menu|nav|newsletter|notice|popup|promo|related|repl[iy]|respond|response|(?<!re)search"
+    r"|share|sidebar|signup|social|sponsor|subscri|toolbar|topbar|widget"
+    r"|(?<![a-z])(?:ads?|alert|aside|bottom|foot|meta|modal|rail|side|tags|top)(?![a-z])"
 )
 _HEADER_HINT = re.compile(r"head(?!l|i)")
 _CONTENT_HINT = re.compile(r"article|body|content(?!info)|entry|main|post|story|text")
@@ -176,6 +177,7 @@ class PageTrees:
             below(np.array(["©" in node.text for node in self.nodes])) / n_blocks,
             in_article,
             in_core,
+            above(self._is_furniture & ~holds_core) > 0,
             is_outside & is_late,
             is_outside & ~is_late,
         ]

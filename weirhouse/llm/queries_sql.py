@@ -6,11 +6,21 @@ _LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
+
+def _numbered(words: str, table: str, key: str) -> str:
+    """Return SQL for each word's ``start`` among ``n_words``, with the ``next`` 13 words from it on."""
+    return f"""
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+    FROM (
+        SELECT {key}, row_no, len(w) AS n_words, unnest(w) AS word, generate_subscripts(w, 1) AS start
+        FROM (SELECT {key}, row_number() OVER () AS row_no, {words} AS w FROM {table})
+    )"""
+
+
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(w) - 3, 1))]) AS shingle
-    FROM (SELECT doc_id, {_SPACED_WORDS} AS w FROM documents) WHERE len(w) > 0
+    SELECT DISTINCT doc_id, array_to_string(next[:4], ' ') AS shingle
+    FROM ({_numbered(_SPACED_WORDS, "documents", "doc_id")}) WHERE len(next) >= least(n_words, 4)
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (
@@ -32,22 +42,17 @@ FROM (SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') A
 """
 
 CONTAMINATION = f"""
-WITH texts AS (
-    SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents
-), grams AS (
-    SELECT item_id, least(len(w), 13) AS width,
-           unnest([array_to_string(w[i:i + 12], ' ') FOR i IN generate_series(1, greatest(len(w) - 12, 1))]) AS gram
-    FROM (SELECT item_id, {_PLAIN_WORDS} AS w FROM benchmark) WHERE len(w) > 0
-), runs AS (
-    SELECT doc_id, width, unnest(generate_series(1, len(w) - width + 1)) AS start,
-           unnest([array_to_string(w[i:i + width - 1], ' ') FOR i IN generate_series(1, len(w) - width + 1)]) AS gram
-    FROM texts, (SELECT DISTINCT width FROM grams)
+WITH grams AS (
+    SELECT item_id, next AS gram
+    FROM ({_numbered(_PLAIN_WORDS, "benchmark", "item_id")}) WHERE len(next) = least(n_words, 13)
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word
-    FROM runs JOIN grams USING (width, gram)
+    FROM ({_numbered(_PLAIN_WORDS, "documents", "doc_id")}), (SELECT DISTINCT len(gram) AS width FROM grams), grams
+    WHERE len(next) >= width AND next[:width] = gram
 )
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM (SELECT doc_id, len(w) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+FROM (SELECT doc_id, len({_PLAIN_WORDS}) AS n_words FROM documents) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
 """
