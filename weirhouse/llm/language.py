@@ -46,7 +46,7 @@ def fit_language_model(
     labelled: DataFrame,
     *,
     max_rows: int = 8000,
-    n_hidden: int = 8,
+    n_hidden: int | None = None,
     steps: int = 250,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -56,22 +56,23 @@ def fit_language_model(
     """Train on one random excerpt from each of at most ``max_rows`` rows, shared evenly among the languages.
 
     Rows without a label or without a letter teach nothing; if there are no others, the model knows no language.
-    Give ``n_hidden`` about two units for each language.
+    By default each direction has two hidden units for each language, from 8 to 64.
     """
     text, label = F.col("text"), F.col("label")
     rows = labelled.select(F.xxhash64(F.lit(seed), id_col, text_col), text_col, label_col).toDF("draw", "text", "label")
     start = F.pmod("draw", F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    usable = rows.where(label.isNotNull() & _has_letter(text)).withColumn("text", F.substring(text, start, _EXCERPT_CHARS))
+    usable = rows.where(label.isNotNull() & _has_letter(text))
+    usable = usable.withColumn("text", F.substring(text, start, _EXCERPT_CHARS))
     sample = bounded_sample(usable, max_rows, F.col("draw"), label).collect()
 
     languages = sorted({row.label for row in sample})
     excerpts = [[row.text.encode() for row in sample if row.label == language] for language in languages]
     random = np.random.default_rng(seed)
-    network = Network.random(n_hidden, len(languages), random)
+    network = Network.random(n_hidden or min(max(8, 2 * len(languages)), 64), len(languages), random)
 
     def crop(choices: list[bytes]) -> bytes:
         # Some pieces end early, like the last one of a text.
-        excerpt, length = choices[random.integers(len(choices))], min(random.integers(8, 4 * PIECE_BYTES), PIECE_BYTES)
+        excerpt, length = choices[random.integers(len(choices))], min(random.integers(3, 4 * PIECE_BYTES), PIECE_BYTES)
         first = random.integers(max(1, len(excerpt) - length + 1))
         return excerpt[first : first + length].ljust(PIECE_BYTES, _FILL)
 
