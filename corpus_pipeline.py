@@ -21,7 +21,7 @@ from weirhouse.sources.workspace import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents; drop texts without letters or mostly in none of them."""
+    """Learn the languages of the labelled documents; drop texts without letters or in which none stands out."""
     return keep_identified(spread(docs), fit_language_model(docs))
 
 
