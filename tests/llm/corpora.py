@@ -65,8 +65,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
     """Nulls, blanks, odd letters, ties, a very long text, and a third of all rows in one group and one source."""
     base, item = prose(1, 120), prose(2, 20)
     texts = [None, "", " \t\n\x0b\x0c\r", "123 ...", "one", "One", "ÉTÉ K", "été k", "a b", "a  b", "ab", "😀 x\x00y"]
-    texts += [base] * 30 + [base.upper(), base.replace(" ", "\n"), base + " "] + [edited(base, n, n % 5) for n in range(25)]
-    texts += [item, f"{prose(3, 380)} {item}", f"{prose(4, 381)} {item}", item.upper().replace(" ", ", "), "Short, item!"]
+    texts += [base] * 30 + [base.upper(), base.replace(" ", "\n"), base + " "]
+    texts += [edited(base, seed, seed % 5) for seed in range(25)]
+    texts += [item, f"{prose(3, 380)} {item}", f"{prose(4, 381)} {item}"]
+    texts += [item.upper().replace(" ", ", "), "Short, item!"]
     texts += [" ".join(item.split()[:12]), " ".join(item.split()[7:]), f"{prose(5, 20_000)} {item} bob@mail.example"]
     docs = [
         (7 * number - 20, text, None if number % 9 == 0 else "xx", [None, "hot", "hot", "Z", "é"][number % 5], None)

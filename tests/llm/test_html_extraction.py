@@ -47,7 +47,8 @@ def test_articles_are_extracted_exactly(spark, corpus):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     texts = ((row, article(row["html"] or "")) for row in records_of(corpus, "pages"))
-    assert_rows(queries.main_texts(spark, corpus), [(row["page_id"], row["url"], text, len(text)) for row, text in texts])
+    expected = [(row["page_id"], row["url"], text, len(text)) for row, text in texts]
+    assert_rows(queries.main_texts(spark, corpus), expected)
 
 
 def test_the_same_story_comes_out_of_any_layout(spark, model):

@@ -84,6 +84,6 @@ def test_backpropagation_agrees_with_finite_differences():
 
 
 def test_the_training_sample_is_bounded_and_gives_rare_groups_their_share(spark):
-    rows = spark.range(10_000).withColumn("group", F.expr("CASE WHEN id < 5 THEN 'tiny' WHEN id < 500 THEN 'rare' ELSE '' END"))
+    rows = spark.range(10_000).selectExpr("id", "IF(id < 5, 'tiny', IF(id < 500, 'rare', 'common')) AS group")
     sizes = dict(bounded_sample(rows, 205, F.xxhash64("id"), F.col("group")).groupBy("group").count().collect())
     assert sum(sizes.values()) == 205 and sizes["tiny"] == 5 and 70 < sizes["rare"] < 130

@@ -29,7 +29,11 @@ def test_the_report_equals_comparing_every_text_with_every_template(spark, corpu
 
 
 def test_each_notice_is_told_from_its_relatives_at_every_alignment(spark):
-    cases = [(name, f"{prose(0, lead)}\n# {notice.upper()} {prose(1, 3 * lead)}") for name, notice in NOTICES for lead in range(5)]
+    cases = [
+        (name, f"{prose(0, lead)}\n# {notice.upper()} {prose(1, 3 * lead)}")
+        for name, notice in NOTICES
+        for lead in range(5)
+    ]
     found = find_licenses(documents(spark, enumerate(text for _, text in cases)))
     expected = [(number, [name], [number % 5]) for number, (name, _) in enumerate(cases)]
     assert_rows(found.select("doc_id", "licenses.license", "licenses.first_word"), expected)
@@ -37,9 +41,11 @@ def test_each_notice_is_told_from_its_relatives_at_every_alignment(spark):
 
 def test_altered_notices_are_found_by_bands_of_several_rows(spark):
     templates = [(f"made-up-{seed}", prose(seed, 40 + 30 * seed)) for seed in range(3)]
-    texts = [f"{prose(99, seed)} {edited(templates[seed % 3][1], seed, seed % 10)} {prose(98, 9)}" for seed in range(150)]
+    notices = (edited(templates[seed % 3][1], seed, seed % 10) for seed in range(150))
+    texts = [f"{prose(99, lead)} {notice} {prose(98, 9)}" for lead, notice in enumerate(notices)]
     found = find_licenses(documents(spark, enumerate(texts)), table(spark, templates, "license string, text string"))
-    expected = [(number, *map(list, (by, by.values()))) for number, by in enumerate(contained(t, templates) for t in texts)]
+    shares = (contained(text, templates) for text in texts)
+    expected = [(number, list(by_name), list(by_name.values())) for number, by_name in enumerate(shares)]
     assert 50 < sum(bool(names) for _, names, _ in expected) < 120
     assert Banding.guaranteeing(least_similarity(38, 0.8), 1e-3).rows > 1
     assert_rows(found.select("doc_id", "licenses.license", "licenses.containment"), expected)

@@ -47,7 +47,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, corpus):
 
 
 def test_the_order_follows_the_schedules_however_the_input_is_partitioned(spark):
-    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("string(id % 3) AS source"), F.expr("1 AS size"))
+    docs = spark.range(3000).selectExpr("id AS doc_id", "string(id % 3) AS source", "1 AS size")
     schedules = table(spark, [("0", [0.0, 2.0]), ("1", [1.0]), ("2", [4.0, 0.0, 0.0])], SCHEDULES)
     demands = {"0": lambda t: t * t, "1": lambda t: t, "2": lambda t: 1 - max(0, 1 - 2 * t) ** 2}
 

@@ -38,7 +38,7 @@ def test_crowded_buckets_lose_no_link_and_compare_few_pairs(spark, monkeypatch):
     texts = [base, *(edited(base, seed, seed % 6) for seed in range(200))]
     texts += [passage, *(f"{passage} {prose(seed, 21 + seed % 20)}" for seed in range(10, 210))]
     # Pairs that are alike only by a tail which both add to the shared passage, and a chain of gradual changes.
-    texts += [f"{passage} {prose(seed, 12)} {prose(1000 * side + seed, 10)}" for seed in range(300, 340) for side in (1, 2)]
+    texts += [f"{passage} {prose(300 + seed // 2, 12)} {prose(1000 + seed, 10)}" for seed in range(80)]
     for seed in range(40):
         texts.append(edited(texts[-1] if seed else prose(2, 150), seed, 2))
     by_id = dict(zip(Random(0).sample(range(10_000), len(texts)), texts))
@@ -58,7 +58,8 @@ def test_crowded_buckets_lose_no_link_and_compare_few_pairs(spark, monkeypatch):
 def test_the_threshold_null_ids_repeated_rows_and_clashing_names(spark):
     words, other = prose(3, 14).split(), prose(4, 30)
     whole, at_threshold, below = (" ".join(part) for part in (words, words[:12], words[3:]))
-    rows = [(1, whole), (1, whole), (2, at_threshold), (3, below), (None, whole), (2, other), (4, other), (5, None), (6, "")]
+    rows = [(1, whole), (1, whole), (2, at_threshold), (3, below), (None, whole)]
+    rows += [(2, other), (4, other), (5, None), (6, "")]
     kept = without_clashes(drop_near_duplicates(with_clashes(documents(spark, rows), "size", "component")))
     expected = [row for row in rows if row[0] not in (2, 4)]
     assert sorted(((row["doc_id"], row["text"]) for row in kept), key=repr) == sorted(expected, key=repr)

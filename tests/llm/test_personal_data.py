@@ -32,7 +32,10 @@ PLAIN_RULES = {
 
 def plain_report(corpus: str) -> list[tuple]:
     def report(text: str) -> tuple:
-        found = {kind: [m for m in re.finditer(form, text) if is_good(m[0])] for kind, (form, is_good) in PLAIN_RULES.items()}
+        found = {
+            kind: [match for match in re.finditer(form, text) if is_good(match[0])]
+            for kind, (form, is_good) in PLAIN_RULES.items()
+        }
         spans = sorted(((kind, *match.span()) for kind in found for match in found[kind]), key=lambda span: span[1])
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         return *map(len, found.values()), hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -45,9 +48,9 @@ def test_the_report_has_the_certain_spans_and_leaves_prose_alone(spark, corpus):
 
 
 def test_certain_spans_equal_plain_patterns_on_jumbled_text(spark, tmp_path):
-    pieces = ["a@b.c", "_", "@", ".", "-", " ", "+", "(", "é😀", "\n", "0", "25", "256", "1.2.3.004", "+1 555 0100", "4111 1111"]
-    texts = ["".join(Random(seed).choices([*pieces, "4111111111111111"], k=25)) for seed in range(400)]
-    corpus = write_corpus(tmp_path, {"documents": [(number, text, None, None, None) for number, text in enumerate(texts)]})
+    pieces = [*"_@.- +(é😀\n0", "a@b.c", "25", "256", "1.2.3.004", "+1 555 0100", "4111 1111", "4111111111111111"]
+    texts = ["".join(Random(seed).choices(pieces, k=25)) for seed in range(400)]
+    corpus = write_corpus(tmp_path, {"documents": [(*row, None, None, None) for row in enumerate(texts)]})
     found, expected = sorted(queries.personal_data_report(spark, corpus).collect()), plain_report(corpus)
     assert [row[:-1] for row in found] == [row[:-1] for row in expected]
     assert all({*plain[-1].split(",")} - {""} <= {*row.spans.split(",")} for row, plain in zip(found, expected))
@@ -70,7 +73,8 @@ def test_the_classifier_adds_what_labelers_speak_for_and_no_more(spark):
 
 
 def test_long_runs_null_ids_repeated_rows_and_clashing_names(spark):
-    counts = {"x" * 200_000 + " a@b.c": 1, "7" * 200_000: 0, "a@b" + ".c" * 50_000: 1, "1.2.3.4, " * 3000: 3000, None: 0}
+    counts = {"x" * 200_000 + " a@b.c": 1, "7" * 200_000: 0, "a@b" + ".c" * 50_000: 1}
+    counts |= {"1.2.3.4, " * 3000: 3000, None: 0}
     rows = [(None, text) for text in counts] + [(1, None), (1, None)]
     found = without_clashes(find_personal_data(with_clashes(documents(spark, rows), "spans")))
     assert len(found) == len(rows) and all(len(row["spans"]) == counts[row["text"]] for row in found)

@@ -38,7 +38,7 @@ def test_the_report_has_the_certain_spans(spark, corpus):
 
 
 def test_certain_spans_equal_plain_patterns_on_jumbled_text(spark, tmp_path):
-    pieces = ["Token", "api_key", "APIKEY=", "ſecret", "=", ":", " ", '"', "'", "0123abcd", "AKIA", "ZZZZ999", "é😀", "\n"]
+    pieces = [*"=: \"'é😀\n", "Token", "api_key", "APIKEY=", "ſecret", "0123abcd", "AKIA", "ZZZZ999"]
     docs = [(seed, "".join(Random(seed).choices(pieces, k=60)), None, None, None) for seed in range(500)]
     assert_plain_spans(spark, write_corpus(tmp_path, {"documents": docs}))
 
@@ -56,8 +56,9 @@ def test_literals_are_followed_to_their_names_in_many_syntaxes(spark):
         "Authorization: Bearer m4deUp.t0ken.Value": ["m4deUp.t0ken.Value"],
         'x = "Old!value123"\nx = "New!value456"\ntoken := x': ["New!value456"],
     }
-    clean = ["password = read_password()", 'token = os.environ["TOKEN"]', "password: ${VAULT_PASSWORD}", "secret == other"]
-    clean += ['api_key = "your-key-goes-here"', 'password_file = "/run/Secrets/db1"', "token = self.next_token", "pass: no"]
+    clean = ["password = read_password()", 'token = os.environ["TOKEN"]', "password: ${VAULT_PASSWORD}"]
+    clean += ['api_key = "your-key-goes-here"', 'password_file = "/run/Secrets/db1"', "token = self.next_token"]
+    clean += ["secret == other", "pass: no"]
     for row in find_secrets(documents(spark, enumerate([*secrets, *clean]))).collect():
         literals = [row.text[span.start : span.end] for span in row.spans if span.kind == "literal"]
         assert literals == secrets.get(row.text, [])

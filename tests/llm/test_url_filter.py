@@ -56,7 +56,7 @@ def test_mined_rules_equal_counting_every_combination(spark):
 
     rows = [(f"x:///{'/'.join(path)}/{number}", label) for number, (path, label) in enumerate(zip(paths, labels))]
     labelled = table(spark, [*rows, *rows[:50], (None, True), ("x:///news", None)], LABELLED)
-    expected = [([f"path:{word}" for word in items], blocked[items], blocked[items] / seen[items]) for items in shortest]
+    expected = [([f"path:{word}" for word in rule], blocked[rule], blocked[rule] / seen[rule]) for rule in shortest]
     assert {("pills",), ("chips", "free")} <= {*shortest}
     assert_rows(mine_block_rules(labelled, min_urls=5, min_confidence=0.9).drop("anchor"), expected)
 

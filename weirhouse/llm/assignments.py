@@ -37,7 +37,7 @@ _LONGEST = 2**31 - 1
 
 @dataclass
 class Assignment:
-    """A value given to a name. ``target`` is the most sensitive name that it reaches, as part of ``length`` characters."""
+    """A value given to a name. ``target`` is the most sensitive name that it reaches, in a value of ``length``."""
 
     target: str
     sensitivity: float

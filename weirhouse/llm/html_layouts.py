@@ -34,7 +34,8 @@ class PageMaker:
         """Return the page and the blocks of its article."""
         before = self._some(0.6, "notice", "masthead", "menu", "advert")
         column = (self._article()) + self._some(0.4, "related", "comments", "form")
-        columns = [self._box("main", "main content", column) if self._chance(0.5) else column, self._some(0.6, "sidebar")]
+        column = self._box("main", "main content", column) if self._chance(0.5) else column
+        columns = [column, self._some(0.6, "sidebar")]
         self._random.shuffle(columns)
         middle = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self._chance(0.1) else "{}{}"
         page = before + middle.format(*columns) + self._some(0.2, "advert", "notice") + self._some(0.8, "footer")
@@ -111,7 +112,8 @@ class PageMaker:
             case "footer":
                 return f"© {self._sentence(2, 12)}" * self._chance(0.7) + remark + self._links() * self._chance(0.5)
             case "sidebar":
-                return title + remark * self._chance(0.6) + self._links() * self._chance(0.8) + self._some(0.3, "advert")
+                links = self._links() * self._chance(0.8)
+                return title + remark * self._chance(0.6) + links + self._some(0.3, "advert")
         return title * (part == "related") + self._links()
 
     def _comment(self) -> str:

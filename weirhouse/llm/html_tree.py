@@ -157,7 +157,7 @@ class PageTrees:
         return in_article & (self.forest.sum_above(in_article & self._is_furniture) == 0)
 
     def features(self) -> np.ndarray:
-        """Describe each node by its markup, the text below it and its place. Blocks and elements get separate columns."""
+        """Describe each node by its markup, its text and its place. Blocks and elements get separate columns."""
         below, above = self.forest.sum_below, self.forest.sum_above
         own_chars, own_links = np.array([len(node.text) for node in self.nodes]), self._of_nodes("link_chars")
         chars, n_blocks = below(own_chars), np.maximum(below(self.is_text), 1)

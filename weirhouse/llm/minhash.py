@@ -44,7 +44,7 @@ class TensoredMinHash:
         return math.ceil(math.log(self.miss_rate / 2, half_differs)) if half_differs else 1
 
     def sketch(self, text: Column) -> Column:
-        """Return the ``size`` and 128-bit ``digest`` of a text's set, and the ``halves`` of both collections in a row."""
+        """Return the ``size`` and 128-bit ``digest`` of a text's set, and the ``halves`` of both collections."""
         shape = (2, 2 * self.n_halves * self.half_rows, 1)
         factors, offsets = np.random.default_rng(self.seed).integers(2**32, size=shape, dtype=np.uint32) | np.uint32(1)
         places = np.cumprod(np.full(self.half_rows, _ODD))

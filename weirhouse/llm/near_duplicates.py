@@ -133,7 +133,8 @@ def _pairs_by_rare_shingles(texts: DataFrame, minhash: TensoredMinHash) -> DataF
     uses = {"uses": F.count("*")}
     shared = with_group_totals(shingles, ["shingle"], uses, spread_by=["doc"], having=F.col("uses") > 1)
     remaining = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("uses"), "shingle")).cast("long")
-    firsts = shared.withColumn("remaining", remaining).where(F.col("remaining") * 100 >= F.col("size") * minhash.percent)
+    leaves_enough = F.col("remaining") * 100 >= F.col("size") * minhash.percent
+    firsts = shared.withColumn("remaining", remaining).where(leaves_enough)
     reach = F.floor(F.col("remaining") * (100 + minhash.percent) / minhash.percent) - F.col("size")
     firsts, _ = store(firsts.select("shingle", "doc", "size", "pull", "component", reach.alias("reach")))
 

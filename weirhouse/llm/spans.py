@@ -47,7 +47,8 @@ def find_matches(text: Column, pattern: str) -> Column:
 
 def list_spans(spans: Column) -> Column:
     """Write spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
@@ -56,7 +57,7 @@ def mask_spans(text: Column, spans: Column) -> Column:
     def rewrite(reached: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
             gap = span["start"] - reached[at]
-            return F.when(gap >= 0, F.concat(F.substr(text, reached[at] + 1, gap), F.lit("["), span["kind"], F.lit("]")))
+            return F.when(gap >= 0, F.format_string("%s[%s]", F.substr(text, reached[at] + 1, gap), span["kind"]))
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(reached, -1) + 1))
 
