@@ -233,7 +233,8 @@ def test_a_csv_file_that_is_split_among_tasks_has_one_verdict_and_each_record_on
     raw = put(tmp_path, {"whole.csv": content.encode(), "spoiled.csv": f"{content}x".encode()})
     csv = CsvFolderFormat(as_struct("id int, mark string"), raw, {"header": "true"}, part_bytes=1000)
     verdicts, records = csv.sift(list_files(spark, raw))
-    assert_rows(verdicts.select("message", "n_records", "n_bad"), [(None, 20_000, 0), ("Schema does not match", 20_001, 1)])
+    expected = [(None, 20_000, 0), ("Schema does not match", 20_001, 1)]
+    assert_rows(verdicts.select("message", "n_records", "n_bad"), expected)
     assert_rows(records.select("id", "mark"), [(number, "ñ") for number in range(20_000)])
     assert records.groupBy(F.spark_partition_id()).count().count() > 1
 

@@ -76,7 +76,7 @@ def test_a_failure_is_unwrapped_at_any_depth(spark, tmp_path):
 
 def test_depth_does_not_change_what_counts_as_json():
     for text in mutated_texts(60):
-        shallow, deep = (load_object(f'{{"pad": {"[" * depth}{"]" * depth}, "value": {text}}}') for depth in (1, 11_000))
+        shallow, deep = (load_object(f'{{"pad": {"[" * n}{"]" * n}, "value": {text}}}') for n in (1, 11_000))
         assert (shallow and shallow | {"pad": None}) == (deep and deep | {"pad": None})
 
 

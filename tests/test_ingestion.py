@@ -148,14 +148,17 @@ def test_the_report_outlasts_a_failed_load(spark, tmp_path):
 
 
 def test_scheduled_runs_load_each_file_once_despite_a_failure_midway(spark, tmp_path):
-    files = [("a.csv", 1, b"h\n1,,,,\n2,,,,"), ("empty.csv", 1, b""), ("bad.csv", 2, b"h\nx"), ("later.csv", 3, b"h\n3,,,,")]
-    lake = write_lake(tmp_path / "lake", {"csv_files": [(name, datetime(2024, 5, day), data) for name, day, data in files]})
+    files = [("a.csv", 1, b"h\n1,,,,\n2,,,,"), ("empty.csv", 1, b"")]
+    files += [("bad.csv", 2, b"h\nx"), ("later.csv", 3, b"h\n3,,,,")]
+    rows = [(name, datetime(2024, 5, day), content) for name, day, content in files]
+    lake = write_lake(tmp_path / "lake", {"csv_files": rows})
     output, fails_midway = f"{tmp_path}/out", [lambda rows: rows.where("assert_true(comunicacion_id < 2) IS NULL")]
     with pytest.raises(FlowError):
         landing.ingest_new_files(spark, lake, output, date(2024, 5, 2), transforms=fails_midway)
     for day in (3, 3, 4):
         landing.ingest_new_files(spark, lake, output, date(2024, 5, day))
 
-    loaded = [(name, date(2024, 5, 3), None, n_rows) for name, n_rows in [("a.csv", 2), ("empty.csv", 0), ("later.csv", 1)]]
-    assert_rows(landing.ingestion_history(spark, output), [*loaded, ("bad.csv", date(2024, 5, 2), "Schema does not match", 0)])
+    loaded = [(name, date(2024, 5, 3), None, n) for name, n in [("a.csv", 2), ("empty.csv", 0), ("later.csv", 1)]]
+    rejected = ("bad.csv", date(2024, 5, 2), "Schema does not match", 0)
+    assert_rows(landing.ingestion_history(spark, output), [*loaded, rejected])
     assert spark.read.parquet(f"{output}/trusted").count() == 3

@@ -50,7 +50,8 @@ def test_schema_evolution(spark, lake):
 def test_a_schema_is_listed_at_any_depth(spark, tmp_path):
     def schema(depth):
         nested = '{"type": "array", "containsNull": true, "elementType": ' * depth + '"long"' + "}" * depth
-        return f'{{"type": "struct", "fields": [{{"name": "a", "type": {nested}, "nullable": true, "metadata": {{}}}}]}}'
+        field = f'{{"name": "a", "type": {nested}, "nullable": true, "metadata": {{}}}}'
+        return f'{{"type": "struct", "fields": [{field}]}}'
 
     lake = write_lake(tmp_path, {"table_schemas": [(1, 0, schema(1500)), (1, 1, schema(12_000))]})
     assert_rows(lake_tables.schema_field_catalog(spark, lake), [(1, 1, "a", 1, "array", True)])

@@ -90,7 +90,7 @@ def input_sizes(flows: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def stored_inputs(flows: DataFrame) -> DataFrame:
-    """List in the store itself what lies under each valid ``raw_path``. A folder that many flows read is listed once."""
+    """List in the store itself what lies under each valid ``raw_path``, once however many flows read it."""
     readers = _readers(flows).withColumnRenamed("raw_path", "location")
     name = F.concat_ws("/", "prefix", "file_path").alias("object_name")
     listed = list_locations(readers).join(readers, "location")

@@ -155,7 +155,7 @@ def ingest_new_files(
 
 
 def ingestion_history(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Tell for each file that ``ingest_new_files`` has taken on which day, why it was rejected, or how many rows it gave.
+    """Tell on which day ``ingest_new_files`` took each file, and why it was rejected or how many rows it gave.
 
     Rejections come from the run log, and the rows are counted in the trusted folder.
     """
