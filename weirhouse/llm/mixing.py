@@ -17,9 +17,8 @@ from weirhouse.llm.text import indices
 from weirhouse.session import task_count
 from weirhouse.sources.workspace import store
 
-# Each source is lined up in this many slices, which exchange only their totals, so no task holds a whole source.
-# It is part of the seeded order and hence does not follow the size of the cluster.
-SLICES_PER_SOURCE = 4096
+# Each source is lined up in slices that exchange only their totals, so no task holds a whole source.
+_SLICES_PER_TASK = 4
 
 
 def repeating_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]], source_col: str = "source") -> DataFrame:
@@ -36,7 +35,6 @@ def plan_curriculum(
     budget: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
-    slices: int = SLICES_PER_SOURCE,
     identity: Sequence[str] = ("doc_id",),
     size_col: str = "size",
     source_col: str = "source",
@@ -53,7 +51,8 @@ def plan_curriculum(
     """
     size = F.greatest(F.col(size_col).cast("long"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), *identity)
-    place = F.struct(F.col(source_col).alias("source"), F.pmod(draw, F.lit(slices)).alias("slice"))
+    slice_width = 2.0**64 / (_SLICES_PER_TASK * task_count(docs.sparkSession))
+    place = F.struct(F.col(source_col).alias("source"), F.floor(draw / slice_width).alias("slice"))
 
     totals, _ = store(docs.groupBy(place.alias("place")).agg(F.sum(size).alias("size")))
     sources = totals.groupBy(F.col("place.source").alias("name")).agg(F.sum("size").alias("source_size"))
