@@ -162,3 +162,10 @@ def test_scheduled_runs_load_each_file_once_despite_a_failure_midway(spark, tmp_
     rejected = ("bad.csv", date(2024, 5, 2), "Schema does not match", 0)
     assert_rows(landing.ingestion_history(spark, output), [*loaded, rejected])
     assert spark.read.parquet(f"{output}/trusted").count() == 3
+
+
+def test_a_tolerant_load_keeps_the_bad_records_and_reports_every_invalid_file(spark, awkward_lake, tmp_path):
+    landing.csv_tolerant_load(spark, awkward_lake, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/errors"), landing.csv_rejected_records(spark, awkward_lake).collect())
+    invalid = landing.csv_validation(spark, awkward_lake).select("file_path", "message").dropna()
+    assert_rows(RunLog(spark, f"{tmp_path}/run_log").bad_files().select(*invalid.columns), invalid.collect())

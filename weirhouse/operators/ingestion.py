@@ -13,7 +13,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.errors import SCHEMA_MISMATCH
 from weirhouse.functions.paths import is_marker
 from weirhouse.functions.times import instant, look_back_start
 from weirhouse.operators.flows import Transform, apply_transforms
@@ -23,7 +22,7 @@ from weirhouse.session import run_together
 from weirhouse.sources.csv_files import CsvFormat
 from weirhouse.sources.landed import FileFormat, Sifted, without_files
 from weirhouse.sources.run_log import Outcome, report_invalid_files
-from weirhouse.sources.storage import read_folder, read_matching, rename, write_folder
+from weirhouse.sources.storage import read_matching, rename, write_folder
 
 REPORT_SCHEMA = "message string, n_files bigint, files array<string>"
 
@@ -154,7 +153,7 @@ def loaded_files(spark: SparkSession, trusted: str) -> DataFrame:
 class TolerantIngestion:
     """A load for landed CSV files that judges by record: good ones go to ``trusted`` and bad ones to ``errors``.
 
-    The files that hold bad records are reported.
+    The files that hold bad records or cannot be read are reported.
     """
 
     csv: CsvFormat
@@ -162,14 +161,15 @@ class TolerantIngestion:
     errors: str
 
     def __call__(self, files: DataFrame) -> Outcome:
-        writes = [
-            partial(write_folder, self.csv.read_good(files).drop("file_updated_at"), self.trusted),
-            partial(write_folder, self.csv.read_bad(files), self.errors),
+        good, bad, invalid = self.csv.sift_records(data_files(files))
+        steps = [
+            partial(write_folder, good.drop("file_updated_at"), self.trusted),
+            partial(write_folder, bad, self.errors),
+            partial(report_invalid_files, invalid),
         ]
-        n_good, n_bad = (written["rows"] for written in run_together(files.sparkSession, writes))
-        counts = {"rowsRead": n_good + n_bad, "rowsWritten": n_good, "rowsRejected": n_bad}
-        spoiled = read_folder(files.sparkSession, self.errors, "file_path string").distinct()
-        return Outcome(counts, report_invalid_files(spoiled.withColumn("message", F.lit(SCHEMA_MISMATCH))))
+        loaded, rejected, data_error = run_together(files.sparkSession, steps)
+        n_good, n_bad = loaded["rows"], rejected["rows"]
+        return Outcome({"rowsRead": n_good + n_bad, "rowsWritten": n_good, "rowsRejected": n_bad}, data_error)
 
 
 def daily_quality(files: DataFrame, file_format: FileFormat) -> DataFrame:

@@ -67,7 +67,8 @@ def stream_parquet(
 def stream_landed_files(spark: SparkSession, folder: str, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
     """Read the files that arrive under ``folder`` as a stream of landed files, ready to be checked.
 
-    Spark passes over empty files and those whose names start with ``_`` or ``.``.
+    Spark passes over empty files and those whose names start with ``_`` or ``.``. Where those need a verdict too, give
+    the result of ``list_files`` to a ``ScheduledIngestion`` instead.
     """
     arriving = _file_stream(spark, batch_bytes).load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return arriving.select(
