@@ -27,6 +27,7 @@ LAYOUTS = [
     f'<div class="x1">{MENU}</div><div class="x2">{STORY}</div><div class="x3">&copy; 2020 Someone {MENU}</div>',
     f"<table><tr><td>{MENU}<td>{STORY}</table><div>&copy; Someone</div>",
     f"<body><nav>{MENU}</nav>{STORY}<footer>Bye.</footer></body>",
+    f'<body class="no-sidebar"><main>{STORY}<span class="ad"><span>Buy</span> it.</span><x-comments><p>{REMARK}',
     f'<form id="page"><div role="navigation">{MENU}</div><div>{STORY}</div></form>',
 ]
 
@@ -63,7 +64,8 @@ def test_held_out_pages_keep_their_content_and_little_else(spark, model):
 
 
 def test_references_blanks_and_what_is_not_shown(spark, model):
-    inside = "<p>Fish\n &amp;amp;\t<b>ch</b>ips&#33;<br>&lt;p&gt; a<script>x='</p>'</script>b<!-- <p>no --> 1 < 2"
+    inside = "<p>Fish\n &amp;amp;\t<b>ch<i hidden>no</i></b>ips&#33;<br>&lt;p&gt;"
+    inside += " a<script>x='</p>'</script>b<!-- <p>no --> 1 < 2"
     page = f"<title>No</title><article><p>{FIRST}{inside}<p hidden>No</p><style>p{{}}</style><![odd]></article>"
     assert extracted(spark, model, [page]) == [f"{FIRST} Fish &amp; chips! <p> ab 1 < 2"]
 

@@ -12,7 +12,7 @@ import numpy as np
 from weirhouse.llm.tree_model import Forest
 
 TEXT = "#text"
-# The elements that become nodes, by their role. Any other element is inline and leaves its text in the block.
+# The elements that become nodes, by their role. Any other leaves its text in the block, unless hidden or furniture.
 TAG_GROUPS = {
     "article": "article main",
     "furniture": "aside dialog footer menu nav",
@@ -28,6 +28,8 @@ TAG_GROUPS = {
     "text": TEXT,
 }
 _GROUP_OF = {tag: group for group, tags in TAG_GROUPS.items() for tag in tags.split()}
+# Never nodes: elements without content, and those that stand for the whole page.
+_NO_NODES = frozenset("area base br col embed hr img input link meta source track wbr body head html".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": ("li",), "tr": ("td", "th", "tr")}
 _ENDS |= dict.fromkeys(("dd", "dt"), ("dd", "dt")) | dict.fromkeys(("td", "th"), ("td", "th"))
@@ -72,10 +74,15 @@ class _Builder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("input", "button", "select", "textarea"):
             self._nodes[self._open[-1]].controls += 1
-        if tag in _GROUP_OF:
-            self._begin(tag, {name: value or "" for name, value in attrs})
+        attributes = {name: value or "" for name, value in attrs}
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        # The name of a custom element, which has a hyphen, says as much as a class.
+        names = [attributes[name] for name in ("class", "id", "role") if name in attributes] + [tag] * ("-" in tag)
+        hint = " ".join(names).lower()
+        if tag in _GROUP_OF or tag not in _NO_NODES and (is_hidden or self._n_open[tag] or self._is_inset(tag, hint)):
+            self._begin(tag, hint, is_hidden)
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
 
@@ -99,15 +106,19 @@ class _Builder(HTMLParser):
             self._end()
         self._end_block()
 
-    def _begin(self, tag: str, attributes: dict[str, str]) -> None:
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    def _is_inset(self, tag: str, hint: str) -> bool:
+        """Tell whether an inline element is named like furniture and stands between paragraphs, not within one."""
+        if not hint or tag == "a" or not _FURNITURE_HINT.search(hint):
+            return False
+        return _GROUP_OF.get(self._nodes[self._open[-1]].tag) in ("article", "box")
+
+    def _begin(self, tag: str, hint: str, is_hidden: bool) -> None:
         # What is not shown, such as a script, does not break the text around it.
-        is_silent = is_hidden or _GROUP_OF[tag] == "silent" or self._nodes[self._open[-1]].is_silent
+        is_silent = is_hidden or _GROUP_OF.get(tag) == "silent" or self._nodes[self._open[-1]].is_silent
         if not is_silent:
             self._end_block()
             while tag not in ("button", "label") and self._nodes[self._open[-1]].tag in ("p", *_ENDS.get(tag, ())):
                 self._end()
-        hint = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes).lower()
         self._nodes.append(Node(tag, self._open[-1], len(self._open), hint, is_silent))
         self._open.append(len(self._nodes) - 1)
         self._n_open[tag] += 1
@@ -140,7 +151,7 @@ class PageTrees:
         depths = self._of_nodes("depth")
         self.forest = Forest(self._of_nodes("parent"), depths)
         self.page = np.cumsum(depths == 0) - 1
-        groups = np.array([_GROUP_OF[node.tag] for node in self.nodes])
+        groups = np.array([_GROUP_OF.get(node.tag, "box") for node in self.nodes])
         self._is = {group: groups == group for group in TAG_GROUPS}
         self.is_text = self._is["text"]
 
