@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.tables import side_table, unused_names
+from weirhouse.llm.tables import side_table, unpack, unused_names
 from weirhouse.llm.text import text_of
 from weirhouse.operators.groups import with_group_totals
 from weirhouse.sources.workspace import store
@@ -42,11 +42,9 @@ def mark_exact_duplicates(
     grouped = with_group_totals(store(suspects)[0], ["digest", "content"], totals, spread_by=["rank"])
 
     (marks,) = unused_names(docs, 1)
-    names = ("keep_id", "group_size", "kept")
-    values = (F.col("best.id"), F.col("size"), F.col("rank") == F.col("best"))
-    marked = grouped.select("row.*", F.struct(*(value.alias(name) for name, value in zip(names, values))).alias(marks))
-    marked = marked.withColumns({name: F.col(marks)[name] for name in names}).drop(marks)
-    return marked.union(alone.withColumns(dict(zip(names, (F.col(id_col), F.lit(1), F.lit(True))))))
+    alone = alone.withColumn(marks, _marks(F.col(id_col), F.lit(1), F.lit(True)))
+    grouped = grouped.select("row.*", _marks(F.col("best.id"), F.col("size"), F.col("rank") == F.col("best")))
+    return unpack(alone.union(grouped), marks)
 
 
 def drop_exact_duplicates(
@@ -64,6 +62,10 @@ def drop_exact_duplicates(
     return alone.union(suspects.groupBy("digest", "content").agg(first.alias("row")).select("row.*"))
 
 
+def _marks(keep_id: Column, group_size: Column, kept: Column) -> Column:
+    return F.struct(keep_id.alias("keep_id"), group_size.cast("long").alias("group_size"), kept.alias("kept"))
+
+
 def _split_by_hash(
     docs: DataFrame,
     normalise: TextFunction | None,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.binding import with_costly_column
 from weirhouse.llm.optimiser import minimise
 from weirhouse.llm.recurrent import PADDING, Network
-from weirhouse.llm.tables import bounded_sample, unused_names
+from weirhouse.llm.tables import bounded_sample, unpack, unused_names
 
 UNDETERMINED = "und"
 PIECE_BYTES = 64
@@ -104,8 +104,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     (found,) = unused_names(docs, 1)
     text = F.col(text_col)
-    judged = with_costly_column(docs, found, classify(F.when(_has_letter(text), text.cast("binary"))))
-    return judged.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
+    return unpack(with_costly_column(docs, found, classify(F.when(_has_letter(text), text.cast("binary")))), found)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text_col: str = "text") -> DataFrame:

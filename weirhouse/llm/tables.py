@@ -37,6 +37,11 @@ def unused_names(rows: DataFrame, how_many: int) -> list[str]:
     return list(islice((name for index in count() if (name := f"_work{index}") not in taken), how_many))
 
 
+def unpack(rows: DataFrame, name: str) -> DataFrame:
+    """Turn the fields of a struct column into columns, in place of any that have their names."""
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
 def row_key(id_col: str, value_col: str) -> Column:
     """Return a narrow key that is never null, and tells rows apart even where their id is missing or repeated."""
     return F.struct(F.xxhash64(id_col).alias("id"), F.xxhash64(value_col).alias("value"))
@@ -54,10 +59,9 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> Data
 
     Both sides come straight from storage, so adaptive execution can split a hot key if they have to be shuffled.
     """
-    found_key, found = unused_names(rows, 2)
+    found_key, found = unused_names(rows.withColumn(name, F.lit(None)), 2)
     side = side_table(findings.toDF(found_key, found))
-    joined = rows.join(side, key == F.col(found_key), "left").withColumn(name, F.col(found))
-    return joined.drop(*{found_key, found} - {name})
+    return rows.join(side, key == F.col(found_key), "left").withColumn(name, F.col(found)).drop(found_key, found)
 
 
 def bounded_sample(rows: DataFrame, limit: int, draw: Column, group: Column | None = None) -> DataFrame:
