@@ -37,8 +37,15 @@ def test_crowded_buckets_lose_no_link_and_compare_few_pairs(spark, monkeypatch):
     base, passage = prose(0, 150), prose(1, 80)
     texts = [base, *(edited(base, seed, seed % 6) for seed in range(200))]
     texts += [passage, *(f"{passage} {prose(seed, 21 + seed % 20)}" for seed in range(10, 210))]
-    # Pairs that are alike only by a tail which both add to the shared passage, and a chain of gradual changes.
+    # Pairs that are alike only by a tail which both add to the shared passage.
     texts += [f"{passage} {prose(300 + seed // 2, 12)} {prose(1000 + seed, 10)}" for seed in range(80)]
+    # Variants of an original that is not there, nearly all just too far from one another.
+    for seed in range(300):
+        words = prose(5, 150).split()
+        for place in Random(seed).sample(range(150), 3):
+            words[place] = f"edit{seed}"
+        texts.append(" ".join(words))
+    # A chain of gradual changes.
     for seed in range(40):
         texts.append(edited(texts[-1] if seed else prose(2, 150), seed, 2))
     by_id = dict(zip(Random(0).sample(range(10_000), len(texts)), texts))

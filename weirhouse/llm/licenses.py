@@ -7,6 +7,7 @@ up within the scan, and only the passages that retrieved a template are compared
 
 import math
 from dataclasses import dataclass
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from weirhouse.sources.workspace import store
 SHINGLE_WORDS = 3
 WINDOW = 8
 _STRIDE = WINDOW // 2
+_HASH_MASK = 2**31 - 1
 _MAX_ROWS = 4
 _AFFORDABLE_HASHES = 96
 
@@ -104,21 +106,21 @@ def _band_keys(split: DataFrame, starts: Column, banding: Banding) -> DataFrame:
 
     This is written with generators rather than lambdas, which Spark would interpret instead of compiling them.
     """
-    placed = split.withColumn("start", F.explode(starts))
-    # A window that reaches past the end repeats the last shingle, which leaves its minimum hashes alone.
-    offsets = (F.least(F.col("start") + step, _n_shingles("words") - 1) for step in range(WINDOW))
-    hashes = (F.xxhash64(*(F.get("words", at + word) for word in range(SHINGLE_WORDS))) for at in offsets)
-    names = [f"shingle{step}" for step in range(WINDOW)]
-    windows = placed.select("*", F.inline(F.array(F.struct(*hashes))).alias(*names)).drop("words")
-
-    banded = windows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(banding.bands - 1))))
-    seeds = (F.xxhash64(F.col("band") * banding.rows + row) for row in range(banding.rows))
-    seeded = banded.withColumns({f"seed{row}": seed for row, seed in enumerate(seeds)})
-    minima = (
-        F.least(*(F.xxhash64(F.col(name).bitwiseXOR(F.col(f"seed{row}"))) for name in names))
-        for row in range(banding.rows)
-    )
-    return seeded.withColumn("band_key", F.xxhash64(*minima))
+    start, placed = F.col("start"), split.withColumn("start", F.explode(starts))
+    words = [f"word{step}" for step in range(WINDOW + SHINGLE_WORDS - 1)]
+    hashed = placed.withColumns({name: F.xxhash64(F.get("words", start + step)) for step, name in enumerate(words)})
+    hashes = [F.xxhash64(*words[step : step + SHINGLE_WORDS]).bitwiseAND(_HASH_MASK) for step in range(WINDOW)]
+    # A window that reaches past the end repeats its first shingle, which leaves its minimum hashes alone.
+    hashes = [F.when(start + at < _n_shingles("words"), one).otherwise(hashes[0]) for at, one in enumerate(hashes)]
+    window = [f"shingle{step}" for step in range(WINDOW)]
+    windows = hashed.select(*placed.drop("words").columns, F.inline(F.array(F.struct(*hashes))).alias(*window))
+
+    # Multiplying by an odd number permutes the hashes.
+    random, factors = Random(0), [f"factor{row}" for row in range(banding.rows)]
+    bands = ([F.lit(random.randrange(1, _HASH_MASK, 2)).cast("long") for _ in factors] for _ in range(banding.bands))
+    banded = windows.select("*", F.inline(F.array(*(F.struct(*band) for band in bands))).alias(*factors))
+    minima = (F.least(*((F.col(one) * F.col(factor)).bitwiseAND(_HASH_MASK) for one in window)) for factor in factors)
+    return banded.withColumn("band_key", F.xxhash64(factors[0], *minima))
 
 
 def _retrieve(split: DataFrame, known: DataFrame, banding: Banding) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+PARITY_WORDS = 16
+
 _SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("halves", pa.list_(pa.int64()))])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1024
@@ -76,6 +78,22 @@ class TensoredMinHash:
 
         return hash_all(text.cast("binary"))
 
+    def parity_bits(self, text: Column) -> Column:
+        """Return ``PARITY_WORDS`` numbers in which each shingle has flipped one bit.
+
+        So two texts differ in at least as many shingles as bits (Sandes et al., 2020).
+        """
+
+        def bits_of(content: bytes) -> np.ndarray:
+            places = (self._hashes(content) >> 32).astype(np.intp) % (64 * PARITY_WORDS)
+            return np.packbits(np.bincount(places, minlength=64 * PARITY_WORDS) % 2).view(np.int64)
+
+        @F.arrow_udf("array<bigint>")
+        def flip_all(texts: pa.Array) -> pa.Array:
+            return pa.array([bits_of(content.as_py()) for content in texts], pa.list_(pa.int64()))
+
+        return flip_all(text.cast("binary"))
+
     def are_alike(self, text: Column, other: Column) -> Column:
         """Compare the full sets of two texts, by their words and not by hashes."""
 

@@ -7,14 +7,14 @@
    are settled exactly, by the rarest shingles that they share (prefix and position filters; Xiao et al., 2008).
 
 So the components are those that comparing all pairs of every bucket would give. A group of copies of any size ends in
-step 1 or 3, and texts that merely share a passage fail the bounds of step 4 before any pair of them is formed.
+step 1 or 3. Texts that merely share a passage, or an original, fail the bounds of step 4 without becoming pairs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.llm.components import connected_components
-from weirhouse.llm.minhash import TensoredMinHash
+from weirhouse.llm.minhash import PARITY_WORDS, TensoredMinHash
 from weirhouse.llm.tables import side_table, unused_names
 from weirhouse.llm.text import text_of
 from weirhouse.operators.groups import with_group_totals
@@ -141,11 +141,14 @@ def _pairs_by_rare_shingles(texts: DataFrame, minhash: TensoredMinHash) -> DataF
     # Every pair has a text outside a shingle's main component, so the main one is never joined with itself.
     totals = {"smallest": F.min("size"), "main": F.max(F.struct("pull", "component"))["component"]}
     within_reach = F.col("reach") >= F.col("smallest")
-    open_, _ = store(with_group_totals(firsts, ["shingle"], totals, spread_by=["doc"]).where(within_reach))
+    open_ = with_group_totals(firsts, ["shingle"], totals, spread_by=["doc"]).where(within_reach)
+    open_, _ = store(open_.join(texts.select("doc", minhash.parity_bits(F.col("text")).alias("bits")), "doc"))
     outsiders = open_.where(F.col("component") != F.col("main"))
-    pairs = outsiders.alias("a").join(open_.alias("b"), "shingle").where(_could_be_alike())
+    pairs = outsiders.alias("a").join(open_.alias("b"), "shingle").where(_could_be_alike(minhash.percent))
     return pairs.select(F.least("a.doc", "b.doc").alias("doc"), F.greatest("a.doc", "b.doc").alias("other")).distinct()
 
 
-def _could_be_alike() -> Column:
-    return F.expr("a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
+def _could_be_alike(percent: int) -> Column:
+    is_due = F.expr("(a.component < b.component OR b.component = b.main) AND a.size <= b.reach AND b.size <= a.reach")
+    differing = sum(F.expr(f"bit_count(a.bits[{word}] ^ b.bits[{word}])") for word in range(PARITY_WORDS))
+    return is_due & (differing * (100 + percent) <= F.expr("a.size + b.size") * (100 - percent))
