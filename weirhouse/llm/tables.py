@@ -65,9 +65,12 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> Data
 
 
 def bounded_sample(rows: DataFrame, limit: int, draw: Column, group: Column | None = None) -> DataFrame:
-    """Return at most ``limit`` rows, picked by the hash ``draw`` and shared evenly among the values of ``group``."""
+    """Return at most ``limit`` rows, picked by the hash ``draw`` and shared evenly among the values of ``group``.
+
+    The sample is stored, so that collecting it fetches these rows only and not the best ones of every task.
+    """
     group = F.lit(True) if group is None else group
     (size,) = unused_names(rows, 1)
     expected_rank = (draw / 2.0**64 + 0.5) * F.col(size)
     sized = attach(rows, group, rows.groupBy(group).count(), size)
-    return sized.where(expected_rank < 2 * limit).orderBy(expected_rank, group).limit(limit).drop(size)
+    return store(sized.where(expected_rank < 2 * limit).orderBy(expected_rank, group).limit(limit).drop(size))[0]
