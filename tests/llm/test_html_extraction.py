@@ -25,6 +25,8 @@ LAYOUTS = [
         <form><p>Get our letter.</p><input name=mail></form></div><div class="sidebar"><p>{REMARK}</p></div></div>
         <div class="comments"><div class="comment"><p>{REMARK}</p></div></div><div class="footer">Imprint.</div>""",
     f'<div class="x1">{MENU}</div><div class="x2">{STORY}</div><div class="x3">&copy; 2020 Someone {MENU}</div>',
+    f"<main><article>{STORY}</article><section><h3>Said</h3><div><b>Ann</b><p>{REMARK}</p></div></section></main>",
+    f"<div><h1>Site</h1></div><div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div><div>&copy; Someone</div>",
     f"<table><tr><td>{MENU}<td>{STORY}</table><div>&copy; Someone</div>",
     f"<body><nav>{MENU}</nav>{STORY}<footer>Bye.</footer></body>",
     f'<body class="no-sidebar"><main>{STORY}<span class="ad"><span>Buy</span> it.</span><x-comments><p>{REMARK}',

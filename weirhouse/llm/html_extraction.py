@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from weirhouse.llm.html_features import PageTrees
 from weirhouse.llm.html_layouts import PageMaker
-from weirhouse.llm.html_tree import PageTrees
 from weirhouse.llm.tables import bounded_sample
 from weirhouse.llm.text import text_of
 from weirhouse.llm.tree_model import TreeModel

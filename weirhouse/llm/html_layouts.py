@@ -21,12 +21,11 @@ _PARTS = {
 
 
 class PageMaker:
-    """Makes one page. It is marked up with HTML's own elements, with telling class names, or with neither."""
+    """Makes one page. It is marked up with HTML's own elements, with telling class names, with both or neither."""
 
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
-        self._style = self._random.choice(["elements", "classes", "obscure", "bare"])
-        self._is_telling = self._style in ("elements", "classes")
+        self._has_elements, self._is_telling, self._is_bare = self._chance(0.4), self._chance(0.5), self._chance(0.4)
         self._words = [self._word() for _ in range(300)]
         self._content: list[str] = []
 
@@ -50,7 +49,7 @@ class PageMaker:
         return self._some(0.5, *_PARTS) if self._is_telling else self._links()
 
     def _article(self) -> str:
-        headline = self._block("h1", 2, 12, "") if self._chance(0.8) else ""
+        headline = self._block("h1" if self._chance(0.8) else "h2", 2, 12, "") if self._chance(0.85) else ""
         passages = [self._passage() for _ in range(self._random.choice([1, 1, 2, 3]))]
         if self._chance(0.2):
             section = self._random.choice(["<section>{}</section>", f'<div class="{self._word()}">{{}}</div>'])
@@ -101,7 +100,7 @@ class PageMaker:
         remark = self._random.choice(["<p>{}</p>", "{}"]).format(self._sentence(2, self._random.choice([12, 50])))
         match part:
             case "masthead":
-                name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<div>{}</div>", "{}"])
+                name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>", "{}"])
                 return name.format(self._sentence(1, 3, "")) + remark * self._chance(0.3) + self._some(0.4, "menu")
             case "notice" | "advert":
                 return remark + self._random.choice(["", "", "<button>OK</button>", ' <a href="/">More</a>'])
@@ -126,11 +125,10 @@ class PageMaker:
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else " | ".join(links)
 
     def _box(self, element: str, classes: str, inside: str) -> str:
-        if self._style == "elements" and element not in ("div", "section"):
-            return f"<{element}>{inside}</{element}>"
-        name = {"obscure": self._word(), "bare": ""}.get(self._style, self._random.choice(classes.split()))
-        tag = element if self._style == "elements" else "div"
-        return f'<{tag} class="{name}">{inside}</{tag}>'
+        tag = element if self._has_elements else "div"
+        if self._is_telling and tag in ("div", "section"):
+            return f'<{tag} class="{self._random.choice(classes.split())}">{inside}</{tag}>'
+        return f"<{tag}>{inside}</{tag}>" if self._is_bare else f'<{tag} class="{self._word()}">{inside}</{tag}>'
 
     def _sentence(self, fewest: int, most: int, stop: str = ".") -> str:
         return " ".join(self._random.choices(self._words, k=self._random.randint(fewest, most))) + stop

@@ -1,16 +1,11 @@
-"""Pages as trees of block elements and text blocks, and what the content model sees of each node."""
+"""Pages as trees of block elements and text blocks."""
 
 import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 from html.parser import HTMLParser
 
-import numpy as np
-
-from weirhouse.llm.tree_model import Forest
-
 TEXT = "#text"
 # The elements that become nodes, by their role. Any other leaves its text in the block, unless hidden or furniture.
 TAG_GROUPS = {
@@ -35,14 +30,12 @@ _ENDS = {"li": ("li",), "tr": ("td", "th", "tr")}
 _ENDS |= dict.fromkeys(("dd", "dt"), ("dd", "dt")) | dict.fromkeys(("td", "th"), ("td", "th"))
 
 # Words in the class, id or role of an element that tell what it is for.
-_FURNITURE_HINT = re.compile(
+FURNITURE_HINT = re.compile(
     r"advert|banner|breadcrumb|byline|comment|complementary|consent|contentinfo|cookie|copyright|discuss|footer|gdpr"
     r"|legal|login|masthead|menu|nav|newsletter|notice|popup|promo|related|repl[iy]|respond|response|(?<!re)search"
     r"|share|sidebar|signup|social|sponsor|subscri|toolbar|topbar|widget"
     r"|(?<![a-z])(?:ads?|alert|aside|bottom|foot|meta|modal|rail|side|tags|top)(?![a-z])"
 )
-_HEADER_HINT = re.compile(r"head(?!l|i)")
-_CONTENT_HINT = re.compile(r"article|body|content(?!info)|entry|main|post|story|text")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # The standard parser raises on numeric references of thousands of digits and on unknown marked sections.
 _UNPARSABLE = re.compile(r"&#[0-9]{100,};?|<!\[")
@@ -61,6 +54,11 @@ class Node:
     link_chars: int = 0
     controls: int = 0
 
+    @property
+    def group(self) -> str:
+        """The node's key in ``TAG_GROUPS``."""
+        return _GROUP_OF.get(self.tag, "box")
+
 
 class _Builder(HTMLParser):
     """Appends the nodes of one page in page order, mending unclosed and stray tags."""
@@ -108,9 +106,9 @@ class _Builder(HTMLParser):
 
     def _is_inset(self, tag: str, hint: str) -> bool:
         """Tell whether an inline element is named like furniture and stands between paragraphs, not within one."""
-        if not hint or tag == "a" or not _FURNITURE_HINT.search(hint):
+        if not hint or tag == "a" or not FURNITURE_HINT.search(hint):
             return False
-        return _GROUP_OF.get(self._nodes[self._open[-1]].tag) in ("article", "box")
+        return self._nodes[self._open[-1]].group in ("article", "box")
 
     def _begin(self, tag: str, hint: str, is_hidden: bool) -> None:
         # What is not shown, such as a script, does not break the text around it.
@@ -139,93 +137,11 @@ class _Builder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-class PageTrees:
-    """The nodes of one or more pages as one forest. ``page`` tells for each node which page it is from."""
-
-    def __init__(self, pages: Iterable[str]) -> None:
-        self.nodes: list[Node] = []
-        for html in pages:
-            builder = _Builder(self.nodes)
-            builder.feed(_UNPARSABLE.sub(lambda found: "<! " if found[0] == "<![" else "�", html))
-            builder.close()
-        depths = self._of_nodes("depth")
-        self.forest = Forest(self._of_nodes("parent"), depths)
-        self.page = np.cumsum(depths == 0) - 1
-        groups = np.array([_GROUP_OF.get(node.tag, "box") for node in self.nodes])
-        self._is = {group: groups == group for group in TAG_GROUPS}
-        self.is_text = self._is["text"]
-
-    def blocks(self, chosen: np.ndarray) -> list[list[str]]:
-        """Return for each page the texts of its ``chosen`` blocks."""
-        texts = [[] for _ in self.forest.roots]
-        for index in np.flatnonzero(chosen & self.is_text):
-            texts[self.page[index]].append(self.nodes[index].text)
-        return texts
-
-    def marked_as_content(self) -> np.ndarray:
-        """Tell which nodes the markup itself calls content: those in an ``article`` and in no furniture within it."""
-        in_article = self.forest.sum_above(self._of_nodes("tag") == "article") > 0
-        return in_article & (self.forest.sum_above(in_article & self._is_furniture) == 0)
-
-    def features(self) -> np.ndarray:
-        """Describe each node by its markup, its text and its place. Blocks and elements get separate columns."""
-        below, above = self.forest.sum_below, self.forest.sum_above
-        own_chars, own_links = np.array([len(node.text) for node in self.nodes]), self._of_nodes("link_chars")
-        chars, n_blocks = below(own_chars), np.maximum(below(self.is_text), 1)
-        link_share = below(own_links) / np.maximum(chars, 1)
-        has_headline, in_article = below(self._is["headline"]) > 0, above(self._is["article"]) > 0
-        is_header = self._is["header"] | self._hints(_HEADER_HINT)
-        is_core, is_like_core = self._core(own_chars - own_links, has_headline | in_article)
-        holds_core, in_core = below(is_core) > 0, above(is_like_core) > 0
-        is_outside, is_late = ~holds_core & ~in_core, np.cumsum(is_core) > self.page
-
-        shared = [
-            np.ones(len(chars)),
-            np.log1p(np.minimum(chars / n_blocks, 400)) / 3,
-            link_share,
-            link_share > 0.6,
-            below(np.array([node.text.endswith((".", "!", "?")) for node in self.nodes])) / n_blocks,
-            below(np.array(["©" in node.text for node in self.nodes])) / n_blocks,
-            in_article,
-            in_core,
-            above(self._is_furniture & ~holds_core) > 0,
-            is_outside & is_late,
-            is_outside & ~is_late,
-        ]
-        of_elements = [
-            *(self._is[group] for group in TAG_GROUPS),
-            self._is_furniture & ~holds_core,
-            self._is_furniture & holds_core,
-            self._hints(_CONTENT_HINT),
-            is_header & ~in_article,
-            has_headline,
-            holds_core,
-            chars == 0,
-            (below(self._of_nodes("controls")) > 0) & ~holds_core,
-        ]
-        columns = [column * self.is_text for column in shared]
-        columns += [column * ~self.is_text for column in shared + of_elements]
-        return np.array(columns, np.float32).T
-
-    def _core(self, prose_chars: np.ndarray, is_favoured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Find each page's core, the container with most prose of its own, and the siblings that look like it."""
-        parents, everyone = self.forest.parents, np.arange(len(self.nodes))
-        passes_up = self.is_text | self._is["paragraph"] | self._is["list"] | self._is["heading"] | self._is["headline"]
-        container = everyone.copy()
-        for level in self.forest.levels:
-            container[level] = np.where(passes_up[level], container[parents[level]], level)
-        prose = np.bincount(container, prose_chars, len(everyone))
-        merit = prose * np.where(is_favoured, 8, 1) * 0.02 ** np.minimum(self.forest.sum_above(self._is_furniture), 3)
-        core = np.lexsort((-merit, self.page))[self.forest.roots][self.page]
-        looks = np.array([hash((node.tag, node.hint)) for node in self.nodes])
-        return core == everyone, (parents == parents[core]) & (looks == looks[core]) & (prose > 0)
-
-    @cached_property
-    def _is_furniture(self) -> np.ndarray:
-        return self._is["furniture"] | self._is["form"] | self._hints(_FURNITURE_HINT)
-
-    def _hints(self, pattern: re.Pattern) -> np.ndarray:
-        return np.array([bool(node.hint and pattern.search(node.hint)) for node in self.nodes])
-
-    def _of_nodes(self, name: str) -> np.ndarray:
-        return np.array([getattr(node, name) for node in self.nodes])
+def parse_pages(pages: Iterable[str]) -> list[Node]:
+    """Return the nodes of all pages in a row. Each page begins with its root, and ``parent`` is an index into this."""
+    nodes = []
+    for html in pages:
+        builder = _Builder(nodes)
+        builder.feed(_UNPARSABLE.sub(lambda found: "<! " if found[0] == "<![" else "\N{REPLACEMENT CHARACTER}", html))
+        builder.close()
+    return nodes
