@@ -4,9 +4,7 @@ import time
 from datetime import datetime
 from pathlib import Path
 from random import Random
-from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,11 +87,14 @@ def test_an_old_repeat_does_not_reopen_the_history(spark, tmp_path, monkeypatch)
 
     def counting(seen, rows):
         opened = near(seen, rows)
-        n_read.append(sum(pq.read_metadata(urlparse(file).path).num_rows for file in opened.inputFiles()))
+        opened.collect()
+        scan = opened._jdf.queryExecution().executedPlan().collectLeaves().head()
+        n_read.append(scan.metrics().apply("numOutputRows").value())
+        assert len(opened.inputFiles()) <= 20
         return opened
 
     monkeypatch.setattr(SeenRows, "near", counting)
-    append = append_unseen(str(tmp_path), ["id"], shelf=F.floor(F.col("id") / 100))
+    append = append_unseen(str(tmp_path), ["id"], position=F.col("id"), shelf_size=1000)
     for number in range(50):
         rows = spark.range(101, numPartitions=1).selectExpr(f"IF(id < 100, id + {100 * number}, 0) AS id")
         assert append(MicroBatch(rows, number, "stream")).counts == {"rowsWritten": 100}

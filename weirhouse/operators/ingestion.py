@@ -134,7 +134,7 @@ class ScheduledIngestion:
 
         draft = f"{self.trusted}/_{name}"
         written = write_folder(apply_transforms(records, self.transforms), draft, mode="error")
-        ledger = verdicts.where("message IS NULL").select("file_path", "updated_at")
+        ledger = verdicts.where("message IS NULL").select("file_path", "updated_at").hint("rebalance")
         write_folder(ledger.withColumn("run_date", F.lit(self.today)), f"{draft}/{_LEDGER}", mode="error")
         rename(spark, draft, f"{self.trusted}/load=l{name}")
         return Outcome({**swept.counts, "rowsWritten": written["rows"]}, swept.data_error)

@@ -26,9 +26,6 @@ from weirhouse.sources.tables import read_table
 from weirhouse.streaming import loads
 from weirhouse.streaming.loads import MicroBatch, SeenRows, each_batch
 
-# Record ids are remembered in ranges of about 17 million.
-_SHELF_BITS = 24
-
 
 def stream_etl_micro_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each micro-batch of the feed to the trusted folder with a description and its id; return the folder."""
@@ -89,7 +86,7 @@ def load_delivery_with_entry(spark: SparkSession, data_dir: str, output_dir: str
 def stream_dedup_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed so that each record is stored once, however often and late it is sent; return the folder."""
     job = Job(spark, data_dir, output_dir)
-    append = loads.append_unseen(job.trusted, ["record_id"], shelf=F.shiftright("record_id", _SHELF_BITS))
+    append = loads.append_unseen(job.trusted, ["record_id"], position=F.col("record_id"))
     job.run_stream("messages", [], each_batch(append, job.checkpoint), RECORD_SCHEMA)
     return job.read(job.trusted, RECORD_SCHEMA)
 
@@ -143,10 +140,11 @@ def stream_run_failures_hourly(spark: SparkSession, data_dir: str, output_dir: s
     """Keep the runs, failures and failing flows of every hour counted as run entries arrive; return the counts.
 
     Entries may come late or twice without limit, so there is no watermark. A slim copy of each is kept instead,
-    and the days that a micro-batch touches are counted again from these.
+    and the hours that a micro-batch touches are counted again from these.
     """
     job = Job(spark, data_dir, output_dir)
-    seen = SeenRows(job.trusted, ["hour_start", "run_id", "entity"], F.unix_date(F.col("hour_start").cast("date")))
+    hour_number = F.unix_date(F.col("hour_start").cast("date")) * 24 + F.hour("hour_start")
+    seen = SeenRows(job.trusted, ["hour_start", "run_id", "entity"], hour_number, shelf_size=7 * 24)
     # An hour only ever gains runs, so of two counts the higher is the newer.
     table = StoredTable(spark, job.report, run_reports.HOURLY_FAILURES_SCHEMA, ["hour_start"], order=["n_runs"])
 

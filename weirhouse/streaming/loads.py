@@ -9,6 +9,9 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from contextvars import copy_context
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 from types import MappingProxyType
 from typing import Any
 
@@ -32,8 +35,10 @@ from weirhouse.streaming.queries import OBSERVED_COUNTS, run_to_end
 # Arguments of DataStreamWriter.trigger: load what is there, then stop.
 RUN_ONCE = MappingProxyType({"availableNow": True})
 
-# Shelf numbers wrap around here, which bounds how many a batch can name.
+# Bounds on what is collected about a batch. Shelf numbers wrap around.
 _MAX_SHELVES = 4096
+_MAX_CELLS = 4096
+_MAX_STRETCHES = 16
 
 
 @dataclass(frozen=True)
@@ -58,22 +63,27 @@ class MicroBatch:
 class SeenRows:
     """What a stream remembers at ``path`` of the rows that it has handled. Rows of one ``key`` must be copies.
 
-    No watermark lets an old repeat through, and no state store grows. The memory is filed by ``shelf``, a whole number
-    that follows from the key and is equal for rows that arrive together, such as a range of ids or a day. A batch
-    opens only the shelves that it names, so its cost does not grow with the history.
+    No watermark lets an old repeat through, and no state store grows. ``position`` is a whole number that follows from
+    the key and is close for rows that arrive together, such as an id or an hour. The memory is filed on shelves of
+    ``shelf_size`` positions. A batch lists only the shelves that it names, and reads only the files that reach into
+    one of its own stretches of positions, so its cost does not grow with the history.
     """
 
     path: str
     key: Sequence[str]
-    shelf: Column
+    position: Column
+    shelf_size: int
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """Return all that is on the shelves of ``rows``, with their columns and the ``micro_batch`` that added it."""
+        """Return at least all that has the position of one of ``rows``, with their columns and its ``micro_batch``."""
         spark = rows.sparkSession
-        shelves = rows.select(self._shelf).distinct().collect() if exists(spark, self.path) else []
-        folders = [folder for (shelf,) in shelves if exists(spark, folder := f"{self.path}/shelf={shelf}")]
-        reader = spark.read.schema(StructType([*rows.schema]).add("micro_batch", "string"))
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders).drop("shelf")
+        reader = spark.read.schema(StructType([*rows.schema]).add("position", "long").add("micro_batch", "string"))
+        shelves, stretches = self._reach(rows) if exists(spark, self.path) else ([], [])
+        folders = [folder for shelf in shelves if exists(spark, folder := f"{self.path}/shelf={shelf}")]
+        if not folders:
+            return reader.parquet()
+        is_near = reduce(or_, (F.col("position").between(*stretch) for stretch in stretches))
+        return reader.option("basePath", self.path).parquet(*folders).where(is_near).drop("shelf")
 
     def new_in(self, batch: MicroBatch) -> DataFrame:
         """Return one row for each key of the batch that no other batch has had."""
@@ -82,12 +92,25 @@ class SeenRows:
 
     def add(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Remember ``rows`` as the batch's, in place of what an earlier attempt at it has left."""
-        filed = rows.withColumns({"shelf": self._shelf, "micro_batch": F.lit(batch.key)})
+        filed = self._filed(rows).withColumn("micro_batch", F.lit(batch.key))
         write_folder(filed, self.path, mode="overwrite_partitions", partition_by=["shelf", "micro_batch"])
 
-    @property
-    def _shelf(self) -> Column:
-        return F.coalesce(F.pmod(self.shelf, F.lit(_MAX_SHELVES)), F.lit(0))
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        position = F.coalesce(self.position.cast("long"), F.lit(0))
+        shelf = F.pmod(F.floor(position / self.shelf_size), F.lit(_MAX_SHELVES))
+        return rows.withColumns({"position": position, "shelf": shelf})
+
+    def _reach(self, rows: DataFrame) -> tuple[list[int], list[tuple[int, int]]]:
+        """The shelves of ``rows``, and a few stretches that cover their positions and leave out the widest gaps."""
+        filed, bounds = self._filed(rows), [F.min("position").alias("low"), F.max("position").alias("high")]
+        shelves, low, high = filed.agg(F.collect_set("shelf"), *bounds).first()
+        if not shelves:
+            return [], []
+        cell = F.floor((F.col("position") - float(low)) / max(1.0, (high - low) / _MAX_CELLS))
+        cells = sorted(filed.groupBy(cell).agg(*bounds).collect())
+        gaps = sorted(((one.high, other.low) for one, other in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
+        ends = sorted([low, high, *chain.from_iterable(gaps[: _MAX_STRETCHES - 1])])
+        return shelves, list(zip(ends[::2], ends[1::2]))
 
 
 Handler = Callable[[MicroBatch], Outcome | None]
@@ -146,9 +169,9 @@ def append_batch(path: str, accept: Column | None = None, labels: Mapping[str, C
     return handle
 
 
-def append_unseen(path: str, key: Sequence[str], shelf: Column) -> Handler:
+def append_unseen(path: str, key: Sequence[str], position: Column, shelf_size: int = 2**24) -> Handler:
     """Append one row for each ``key`` that the table at ``path`` does not hold yet; ``SeenRows`` keeps its keys."""
-    seen = SeenRows(f"{path}/_keys", key, shelf)
+    seen = SeenRows(f"{path}/_keys", key, position, shelf_size)
 
     def handle(batch: MicroBatch) -> Outcome:
         written = write_folder(seen.new_in(batch), batch.folder(path))
