@@ -133,7 +133,8 @@ def _retrieve(split: DataFrame, known: DataFrame, banding: Banding) -> DataFrame
     # Neighbouring windows name the same passage, which extends a template's length to either side of them.
     first = F.greatest(F.col("start") - F.col("start") % F.col("reach") - F.col("reach"), F.lit(0))
     passages = collisions.select("key", "template", first.alias("first"), (3 * F.col("reach")).alias("length"))
-    return passages.distinct().groupBy("key").agg(F.collect_list(F.struct("template", "first", "length")).alias("leads"))
+    leads = F.collect_list(F.struct("template", "first", "length")).alias("leads")
+    return passages.distinct().groupBy("key").agg(leads)
 
 
 def _verify(texts: DataFrame, known: DataFrame, containment: float) -> DataFrame:
