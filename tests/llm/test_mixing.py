@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import records_of
 from tests.llm.corpora import table, with_clashes, without_clashes
