@@ -66,6 +66,13 @@ def test_long_fields_and_wide_records_are_read_whole(spark):
     assert_rows(read.select("file_path", "n119", "note"), [("a.csv", 7, note)])
 
 
+def test_a_file_of_many_lines_is_sifted_whole(spark):
+    files = landed(spark, {"a.csv": b"id,note\n" + b"7,some twenty characters\n" * 300_000})
+    verdicts, records = CsvFormat(as_struct("id int, note string")).sift(files)
+    assert_rows(verdicts.select("message", "file_bytes"), [(None, None)])
+    assert_rows(records.selectExpr("sum(id)", "max(line_no)"), [(7 * 300_000, 300_001)])
+
+
 def test_a_byte_order_mark_is_no_part_of_the_first_record(spark):
     csv = CsvFormat(as_struct("id int"), header=False)
     assert_rows(csv.read_valid(landed(spark, {"a.csv": b"\xef\xbb\xbf7\n"})).select("line_no", "id"), [(1, 7)])

@@ -37,7 +37,7 @@ def fit_triage(labelled: DataFrame) -> DataFrame:
     An error scores for a class the ``weight`` of each term that they share, and ``per_term`` for each of its terms.
     """
     examples = labelled.select("triage", _terms(error_wording(F.col("error_text"))).alias("terms"))
-    uses = examples.select("triage", F.size("terms").alias("n_terms"), F.explode_outer("terms").alias("term"))
+    uses = examples.withColumn("n_terms", F.size("terms")).withColumn("term", F.explode_outer("terms"))
     n_errors, is_class = F.count("*"), F.col("term") == _ANY
     weight = F.when(is_class, F.log(n_errors)).otherwise(F.log1p(n_errors / _SMOOTHING))
     per_term = F.when(is_class, -F.log(F.sum("n_terms") / _SMOOTHING + _IMAGINED_TERMS)).otherwise(0.0)
@@ -49,14 +49,15 @@ def predict_triage(model: DataFrame, errors: DataFrame) -> DataFrame:
 
     Each wording is scored once, however many errors have it.
     """
-    worded, _ = store(errors.withColumn("wording", error_wording(F.col("error_text"))))
-    wordings = worded.select("wording").distinct().withColumn("terms", _terms(F.col("wording")))
-    uses = wordings.select("wording", (F.size("terms") - 1).alias("n_terms"), F.explode_outer("terms").alias("term"))
+    worded = errors.withColumn("wording", error_wording(F.col("error_text")))
+    worded, _ = store(worded.withColumn("digest", F.sha2("wording", 256)))
+    terms = worded.select("digest", "wording").distinct().withColumn("terms", _terms(F.col("wording")))
+    uses = terms.withColumn("n_terms", F.size("terms") - 1).withColumn("term", F.explode_outer("terms"))
     score = F.sum((F.col("weight") + F.col("n_terms") * F.col("per_term")).cast(_EXACT))
-    scores = uses.join(model, "term").groupBy("wording", "triage").agg(score.alias("score"))
+    scores = uses.join(model, "term").groupBy("digest", "triage").agg(score.alias("score"))
 
-    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("wording"))).cast(_EXACT)
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("digest"))).cast(_EXACT)
     likeliest = F.min_by("triage", F.struct(-F.col("score"), "triage")).alias("predicted_triage")
     confidence = (1 / F.sum("odds").cast("double")).alias("confidence")
-    best = scores.withColumn("odds", odds).groupBy("wording").agg(likeliest, confidence)
-    return join_summary(worded, best, ["wording"], "left").select(*errors.columns, "predicted_triage", "confidence")
+    best = scores.withColumn("odds", odds).groupBy("digest").agg(likeliest, confidence)
+    return join_summary(worded, best, ["digest"], "left").select(*errors.columns, "predicted_triage", "confidence")
