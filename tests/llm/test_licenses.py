@@ -1,6 +1,7 @@
 """Finding licence notices."""
 
 import re
+from functools import cache
 
 import pytest
 
@@ -11,6 +12,7 @@ from weirhouse.llm.license_templates import NOTICES
 from weirhouse.llm.licenses import Banding, find_licenses, least_similarity
 
 
+@cache
 def trigrams(text: str | None) -> set[tuple]:
     words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
     return set(zip(words, words[1:], words[2:]))
@@ -22,9 +24,13 @@ def contained(text: str | None, templates: list[tuple[str, str]]) -> dict[str, f
     return {name: share for name, share in shares if share >= 0.8}
 
 
-def test_the_report_equals_comparing_every_text_with_every_template(spark, corpus):
-    found = ((row["doc_id"], contained(row["text"], NOTICES)) for row in records_of(corpus, "documents"))
-    expected = [(doc_id, len(by), ",".join(sorted(by)), max(by.values(), default=None)) for doc_id, by in found]
+def test_the_report_names_the_template_that_fits_each_line_best(spark, corpus):
+    def report(text: str) -> tuple:
+        fitting = (contained(line, NOTICES) for line in text.split("\n"))
+        best = [max(by_name.items(), key=lambda match: match[1]) for by_name in fitting if by_name]
+        return len(best), ",".join(sorted(dict(best))), max(dict(best).values(), default=None)
+
+    expected = [(row["doc_id"], *report(row["text"] or "")) for row in records_of(corpus, "documents")]
     assert_rows(queries.license_report(spark, corpus), expected)
 
 
