@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
-from tests.helpers import assert_rows, records_of
+from tests.helpers import records_of
 from tests.llm.corpora import table, with_clashes, without_clashes, write_corpus
 from weirhouse.llm import queries
 from weirhouse.llm.url_filter import judge_urls, mine_block_rules
@@ -58,7 +58,8 @@ def test_mined_rules_equal_counting_every_combination(spark):
     labelled = table(spark, [*rows, *rows[:50], (None, True), ("x:///news", None)], LABELLED)
     expected = [([f"path:{word}" for word in rule], blocked[rule], blocked[rule] / seen[rule]) for rule in shortest]
     assert {("pills",), ("chips", "free")} <= {*shortest}
-    assert_rows(mine_block_rules(labelled, min_urls=5, min_confidence=0.9).drop("anchor"), expected)
+    mined = mine_block_rules(labelled, min_urls=5, min_confidence=0.9)
+    assert sorted((sorted(tokens), *figures) for tokens, *figures in mined) == sorted(expected)
 
 
 def test_long_urls_null_ids_repeated_rows_and_clashing_names(spark):

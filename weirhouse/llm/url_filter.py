@@ -1,22 +1,35 @@
 """Filter URLs by association rules: combinations of tokens that, among labelled URLs, nearly always mean "block".
 
-FP-growth finds the combinations that are frequent among the blocked URLs. They are matched through an inverted index
-that lists each under its rarest token, first to count their confidence over all labelled URLs and later to judge.
+FP-growth finds the combinations that are frequent among the blocked URLs. They are matched through an inverted index,
+first to count their confidence over all labelled URLs and later to judge. Least support bounds their number whatever
+the size of the data, to 87,500 by default, so the index travels with the tasks and judging shuffles nothing.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import combinations
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.tables import attach, row_key, side_table, unused_names
+from weirhouse.llm.tables import side_table, unused_names
 from weirhouse.llm.urls import SiteRule, fitting_rule, url_host, url_path, url_tokens
-from weirhouse.session import task_count
+from weirhouse.session import spread, task_count
 from weirhouse.sources.workspace import store
 
 
+class BlockRule(NamedTuple):
+    """Block what has all ``tokens``, rarest first. Of such URLs ``support`` were blocked, the share ``confidence``."""
+
+    tokens: tuple[str, ...]
+    support: int
+    confidence: float
+
+
 def mine_block_rules(
     labelled: DataFrame,
     *,
@@ -27,77 +40,90 @@ def mine_block_rules(
     tokens_per_url: int = 10,
     url_col: str = "url",
     label_col: str = "blocked",
-) -> DataFrame:
-    """Return rules as ``(items, anchor, support, confidence)``: sorted tokens, the rarest of them, and their figures.
+) -> list[BlockRule]:
+    """Return the rules, the most confident first, then the best supported, then by their tokens.
 
     A rule covers the share ``min_support`` of the blocked URLs and at least ``min_urls`` of them, and holds no shorter
     rule. FP-growth lists all subsets of a frequent set, so each blocked URL gives it only its ``tokens_per_url`` most
-    telling tokens; confidence is counted on all tokens of all URLs. A repeated row counts once, one with a null URL or
-    label not at all, and without blocked URLs there are no rules.
+    telling tokens; support and confidence are counted on all tokens of all URLs. A repeated row counts once, one with
+    a null URL or label not at all, and without blocked URLs there are no rules.
     """
     examples = labelled.select(url_col, label_col).toDF("url", "blocked").dropna().distinct()
-    examples, measured = store(examples.withColumn("tokens", url_tokens(F.col("url"))), blocked=F.count_if("blocked"))
+    examples = examples.select(F.md5("url").alias("key"), "blocked", url_tokens(F.col("url")).alias("tokens"))
+    examples, measured = store(examples, blocked=F.count_if("blocked"))
     least = max(min_urls, math.ceil(min_support * measured["blocked"]))
-    figures = [F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")]
+    itemsets = _frequent_itemsets(examples, least, tokens_per_url, max_rule_tokens)
 
-    by_token = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    frequent = side_table(by_token.groupBy("token").agg(*figures).where(F.col("support") >= least))
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = by_token.where("blocked").join(frequent, "token").groupBy("url")
-    baskets, filled = store(baskets.agg(F.slice(most_telling, 1, tokens_per_url).alias("items")).select("items"))
+    matched = spread(examples).withColumn("rule", _matching(F.col("tokens"), itemsets))
+    counted = matched.withColumn("rule", F.explode_outer("rule")).groupBy("rule").agg(*_figures())
+    confident = counted.where(F.col("confidence") >= min_confidence).collect()
+    rules = [BlockRule(itemsets[number], *figures) for number, *figures in confident if number is not None]
+    known = {rule.tokens for rule in rules}
 
-    itemsets = _frequent_itemsets(baskets, filled["rows"], least).where(F.size("items") <= max_rule_tokens)
-    rarity = F.struct(F.col("support") / F.col("confidence"), "token")
-    candidates = itemsets.withColumn("token", F.explode("items")).join(frequent, "token")
-    candidates = candidates.groupBy("items").agg(F.min_by("token", rarity).alias("anchor"))
+    def holds_shorter(rule: BlockRule) -> bool:
+        return any(part in known for size in range(1, len(rule.tokens)) for part in combinations(rule.tokens, size))
 
-    counted = _match(examples, candidates).groupBy("items", "anchor").agg(*figures)
-    confident, _ = store(counted.where(F.col("confidence") >= min_confidence))
-    redundant = _match(confident.select(F.col("items").alias("tokens")), confident).where("tokens != items")
-    return store(confident.join(redundant.select(F.col("tokens").alias("items")), "items", "left_anti"))[0]
+    shortest = (rule for rule in rules if not holds_shorter(rule))
+    return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def judge_urls(
-    pages: DataFrame,
-    mined: DataFrame,
-    site_rules: Sequence[SiteRule] = (),
-    *,
-    id_col: str = "page_id",
-    url_col: str = "url",
+    pages: DataFrame, mined: Sequence[BlockRule], site_rules: Sequence[SiteRule] = (), url_col: str = "url"
 ) -> DataFrame:
-    """Add ``host``, ``path``, the site ``rule`` and the ``mined_rule`` that fit, if any, and the ``verdict``.
+    """Add ``host``, ``path``, the site ``rule`` and the first ``mined_rule`` that fit, if any, and the ``verdict``.
 
-    A site rule decides; without one, a URL is blocked if it has all tokens of a mined rule. Of several such rules the
-    most confident is named, then the best supported, then the first by its tokens. A URL that is null, empty or
-    without ``://`` has no host, path or token and is allowed, and one of any length is read whole. Each row is judged
-    by its own URL, whether its id is null or repeated. An empty table gives no rows; input columns with the added
+    A site rule decides; without one, a URL is blocked if it has all tokens of a mined rule. A URL that is null, empty
+    or without ``://`` has no host, path or token and is allowed, and one of any length is read whole. No other column
+    is read, so null ids and repeated rows need no care. An empty table gives no rows; input columns with the added
     names are replaced.
     """
-    url, key = F.col(url_col), row_key(id_col, url_col)
-    matched = _match(pages.select(key.alias("key"), url_tokens(url).alias("tokens")), mined)
-    best = F.min_by("items", F.struct(-F.col("confidence"), -F.col("support"), "items"))
-    found, host, path, rule = unused_names(pages, 4)
-    judged = attach(pages, key, matched.groupBy("key").agg(F.array_join(best, " ")), found)
-    judged = judged.withColumns({host: url_host(url), path: url_path(url)})
+    url, (numbers, host, path, rule) = F.col(url_col), unused_names(pages, 4)
+    matching = _matching(url_tokens(url), [one.tokens for one in mined])
+    judged = pages.withColumns({numbers: matching, host: url_host(url), path: url_path(url)})
     judged = judged.withColumn(rule, fitting_rule(F.col(host), F.col(path), site_rules))
+    names = F.split(F.lit("\n".join(" ".join(sorted(one.tokens)) for one in mined)), "\n")
     columns = {
         "host": F.col(host),
         "path": F.col(path),
         "rule": F.col(rule)["rule"],
-        "mined_rule": F.col(found),
-        "verdict": F.coalesce(F.col(rule)["verdict"], F.when(F.col(found).isNull(), "allow").otherwise("block")),
+        "mined_rule": F.get(names, F.array_min(numbers)),
+        "verdict": F.coalesce(F.col(rule)["verdict"], F.when(F.size(numbers) > 0, "block").otherwise("allow")),
     }
-    return judged.withColumns(columns).drop(found, host, path, rule)
+    return judged.withColumns(columns).drop(numbers, host, path, rule)
+
+
+def _figures() -> list[Column]:
+    return [F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")]
+
+
+def _frequent_itemsets(examples: DataFrame, least: int, tokens_per_url: int, max_tokens: int) -> list[tuple[str, ...]]:
+    """Return the sets of tokens that ``least`` blocked URLs have, each with its rarest token first."""
+    by_token = examples.withColumn("token", F.explode("tokens"))
+    frequent = side_table(by_token.groupBy("token").agg(*_figures()).where(F.col("support") >= least))
+    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
+    baskets = by_token.where("blocked").join(frequent, "token").groupBy("key")
+    baskets, filled = store(baskets.agg(F.slice(most_telling, 1, tokens_per_url).alias("items")).select("items"))
+    if not filled["rows"]:
+        return []
+
+    miner = FPGrowth(minSupport=(least - 0.5) / filled["rows"], numPartitions=task_count(examples.sparkSession))
+    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
+    rarest_first = F.sort_array(F.collect_list(F.struct(F.col("support") / F.col("confidence"), "token")))["token"]
+    members = itemsets.withColumn("token", F.explode("items")).join(frequent, "token")
+    return sorted(tuple(tokens) for _, tokens in members.groupBy("items").agg(rarest_first).collect())
+
 
+def _matching(tokens: Column, itemsets: Sequence[tuple[str, ...]]) -> Column:
+    """Return the numbers of the itemsets that lie wholly within ``tokens``. Each is indexed by its first token."""
+    index = defaultdict(list)
+    for number, itemset in enumerate(itemsets):
+        index[itemset[0]].append((number, frozenset(itemset)))
 
-def _frequent_itemsets(baskets: DataFrame, n_baskets: int, least: int) -> DataFrame:
-    if not n_baskets:
-        return baskets
-    miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=task_count(baskets.sparkSession))
-    return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"))
+    def look_up(present: set[str]) -> list[int]:
+        return [number for token in present for number, needed in index.get(token, ()) if needed <= present]
 
+    @F.arrow_udf("array<int>")
+    def look_up_all(urls: pa.Array) -> pa.Array:
+        return pa.array([sorted(look_up(set(present))) for present in urls.to_pylist()], pa.list_(pa.int32()))
 
-def _match(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each row with the rules whose ``items`` are all among its ``tokens``."""
-    looked_up = rows.withColumn("anchor", F.explode_outer("tokens")).join(side_table(rules), "anchor")
-    return looked_up.where(F.size(F.array_except("items", "tokens")) == 0)
+    return look_up_all(tokens)
