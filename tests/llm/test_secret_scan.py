@@ -58,7 +58,7 @@ def test_literals_are_followed_to_their_names_in_many_syntaxes(spark):
     }
     clean = ["password = read_password()", 'token = os.environ["TOKEN"]', "password: ${VAULT_PASSWORD}"]
     clean += ['api_key = "your-key-goes-here"', 'password_file = "/run/Secrets/db1"', "token = self.next_token"]
-    clean += ["secret == other", "pass: no"]
+    clean += ["secret == other", "pass: no", "token = " + "😀" * 20]
     for row in find_secrets(documents(spark, enumerate([*secrets, *clean]))).collect():
         literals = [row.text[span.start : span.end] for span in row.spans if span.kind == "literal"]
         assert literals == secrets.get(row.text, [])

@@ -24,7 +24,8 @@ FORMS = {
 _LONG_VALUE = r"""^[^:=]++. *+["']?+.{12}"""
 LITERAL = "literal"
 
-_PLACEHOLDER = r"(?i)change.?me|dummy|example|placeholder|redacted|your[_ -]|x{4}|\*{3}|\.{3}|^[<%]|\{\{|^(.)\1*+$"
+# The back reference minds case, because Java 17 fails on one that does not when it meets an emoji.
+_PLACEHOLDER = r"(?i:change.?me|dummy|example|placeholder|redacted|your[_ -]|x{4})|\*{3}|\.{3}|^[<%]|\{\{|^(.)\1*+$"
 _NAME_OR_PROSE = r"^(?:[A-Za-z]++[_. -]++)++[A-Za-z]*+$"
 _CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")
 _FULL_LENGTH = 12
