@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 PIECE_BYTES = 64
 _EXCERPT_CHARS = 256
 _LANES = 512
+_TEXTS_AT_ONCE = 500
 _TRAINING_LANES = 64
 _FILL = bytes([PADDING])
 
@@ -95,11 +96,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     @F.arrow_udf("lang_pred string, score double")
     def classify(texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        readable = texts.is_valid().to_numpy(zero_copy_only=False)
-        if model.languages and readable.any():
-            pooled = model.pool(texts.drop_null().to_pylist())
-            names[readable] = np.array(model.languages, object)[pooled.argmax(axis=1)]
-            scores[readable] = pooled.max(axis=1).round(4)
+        readable = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False) & bool(model.languages))
+        for first in range(0, len(readable), _TEXTS_AT_ONCE):
+            some = readable[first : first + _TEXTS_AT_ONCE]
+            pooled = model.pool(texts.take(some).to_pylist())
+            names[some] = np.array(model.languages, object)[pooled.argmax(axis=1)]
+            scores[some] = pooled.max(axis=1).round(4)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     (found,) = unused_names(docs, 1)
