@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 from tests.helpers import records_of
@@ -63,7 +63,7 @@ def test_mined_rules_equal_counting_every_combination(spark):
 
 
 def test_long_urls_null_ids_repeated_rows_and_clashing_names(spark):
-    wordy = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    wordy = "/".join(map("".join, product("abcdefgh", repeat=4)))
     examples = [(f"x://{host}.test/{wordy}/{n}", host == "bad") for host in ("bad", "good") for n in range(5)]
     mined = mine_block_rules(table(spark, examples, LABELLED))
     verdicts = {"x://m.bad.test/" + "z/" * 50_000: "block", "x://bad.test/ok/": "allow", "x://good.test/bad": "allow"}
@@ -72,3 +72,12 @@ def test_long_urls_null_ids_repeated_rows_and_clashing_names(spark):
     pages = with_clashes(table(spark, rows, "page_id bigint, url string"), "host", "tokens")
     judged = without_clashes(judge_urls(pages, mined, [SiteRule("allow", "bad.test", "/ok/")]))
     assert len(judged) == len(rows) and all(row["verdict"] == verdicts[row["url"]] for row in judged)
+
+
+def test_a_rule_is_found_behind_any_number_of_more_telling_tokens(spark):
+    decoys = [a + b for a in "abcd" for b in "abcd"]
+    paths = [([*decoys, "free", "chips"], True), (decoys, False), *(([decoy], False) for decoy in decoys)]
+    paths += [([*decoys, word], False) for word in ("free", "chips")] + [(["free"], False), (["chips"], False)] * 9
+    rows = [(f"x:///{'/'.join(path)}/{number}", label) for number, (path, label) in enumerate(paths * 5)]
+    ((tokens, *figures),) = mine_block_rules(table(spark, rows, LABELLED))
+    assert (sorted(tokens), figures) == (["path:chips", "path:free"], [5, 1.0])

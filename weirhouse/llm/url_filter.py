@@ -1,8 +1,9 @@
 """Filter URLs by association rules: combinations of tokens that, among labelled URLs, nearly always mean "block".
 
 FP-growth finds the combinations that are frequent among the blocked URLs. They are matched through an inverted index,
-first to count their confidence over all labelled URLs and later to judge. Least support bounds their number whatever
-the size of the data, to 87,500 by default, so the index travels with the tasks and judging shuffles nothing.
+first to count their support and confidence over all labelled URLs and later to judge. However many URLs there are,
+the index holds at most ``2 / min_support`` times the combinations of an average blocked one. So it travels with the
+tasks, and judging shuffles nothing.
 """
 
 import math
@@ -12,13 +13,13 @@ from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.llm.itemsets import candidate_itemsets
 from weirhouse.llm.tables import side_table, unused_names
 from weirhouse.llm.urls import SiteRule, fitting_rule, url_host, url_path, url_tokens
-from weirhouse.session import spread, task_count
+from weirhouse.session import spread
 from weirhouse.sources.workspace import store
 
 
@@ -37,26 +38,25 @@ def mine_block_rules(
     min_urls: int = 3,
     min_confidence: float = 0.95,
     max_rule_tokens: int = 3,
-    tokens_per_url: int = 10,
     url_col: str = "url",
     label_col: str = "blocked",
 ) -> list[BlockRule]:
     """Return the rules, the most confident first, then the best supported, then by their tokens.
 
     A rule covers the share ``min_support`` of the blocked URLs and at least ``min_urls`` of them, and holds no shorter
-    rule. FP-growth lists all subsets of a frequent set, so each blocked URL gives it only its ``tokens_per_url`` most
-    telling tokens; support and confidence are counted on all tokens of all URLs. A repeated row counts once, one with
-    a null URL or label not at all, and without blocked URLs there are no rules.
+    rule. All tokens of a URL of any length are mined. Tokens that occur in the very same URLs would give the same
+    combinations again, so in rules of several tokens the first by name stands for them. A repeated row counts once,
+    one with a null URL or label not at all, and without blocked URLs there are no rules.
     """
     examples = labelled.select(url_col, label_col).toDF("url", "blocked").dropna().distinct()
     examples = examples.select(F.md5("url").alias("key"), "blocked", url_tokens(F.col("url")).alias("tokens"))
     examples, measured = store(examples, blocked=F.count_if("blocked"))
     least = max(min_urls, math.ceil(min_support * measured["blocked"]))
-    itemsets = _frequent_itemsets(examples, least, tokens_per_url, max_rule_tokens)
+    itemsets = _candidates(examples, least, min_confidence, max_rule_tokens)
 
     matched = spread(examples).withColumn("rule", _matching(F.col("tokens"), itemsets))
     counted = matched.withColumn("rule", F.explode_outer("rule")).groupBy("rule").agg(*_figures())
-    confident = counted.where(F.col("confidence") >= min_confidence).collect()
+    confident = counted.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)).collect()
     rules = [BlockRule(itemsets[number], *figures) for number, *figures in confident if number is not None]
     known = {rule.tokens for rule in rules}
 
@@ -96,18 +96,19 @@ def _figures() -> list[Column]:
     return [F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")]
 
 
-def _frequent_itemsets(examples: DataFrame, least: int, tokens_per_url: int, max_tokens: int) -> list[tuple[str, ...]]:
-    """Return the sets of tokens that ``least`` blocked URLs have, each with its rarest token first."""
+def _candidates(examples: DataFrame, least: int, min_confidence: float, max_tokens: int) -> list[tuple[str, ...]]:
+    """Return the sets of tokens that could be rules, each with its rarest token first."""
     by_token = examples.withColumn("token", F.explode("tokens"))
-    frequent = side_table(by_token.groupBy("token").agg(*_figures()).where(F.col("support") >= least))
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = by_token.where("blocked").join(frequent, "token").groupBy("key")
-    baskets, filled = store(baskets.agg(F.slice(most_telling, 1, tokens_per_url).alias("items")).select("items"))
-    if not filled["rows"]:
-        return []
-
-    miner = FPGrowth(minSupport=(least - 0.5) / filled["rows"], numPartitions=task_count(examples.sparkSession))
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
+    counted = by_token.groupBy("token").agg(*_figures(), F.bit_xor(F.xxhash64("key", "blocked")).alias("urls"))
+    frequent = side_table(counted.where(F.col("support") >= least))
+
+    # A token that is a rule by itself is part of no longer one.
+    undecided = frequent.where(F.col("confidence") < min_confidence)
+    combinable = side_table(undecided.groupBy("urls", "support").agg(F.min("token").alias("token")).select("token"))
+    baskets = by_token.where("blocked").join(combinable, "token").groupBy("key")
+    combined = candidate_itemsets(baskets.agg(F.collect_list("token").alias("items")), least, max_tokens)
+    itemsets = combined.where(F.size("items") > 1).union(frequent.select(F.array("token")))
+
     rarest_first = F.sort_array(F.collect_list(F.struct(F.col("support") / F.col("confidence"), "token")))["token"]
     members = itemsets.withColumn("token", F.explode("items")).join(frequent, "token")
     return sorted(tuple(tokens) for _, tokens in members.groupBy("items").agg(rarest_first).collect())
