@@ -13,6 +13,7 @@ step 1 or 3. Texts that merely share a passage, or an original, fail the bounds
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirhouse.llm.block_join import block_join
 from weirhouse.llm.components import connected_components
 from weirhouse.llm.minhash import PARITY_WORDS, TensoredMinHash
 from weirhouse.llm.tables import side_table, unused_names
@@ -103,10 +104,10 @@ def _stars(shared: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, pool: DataFrame, minhash: TensoredMinHash) -> DataFrame:
-    """Return the ids of those pairs ``(doc, other)`` that are alike. Spark splits the pairs of a hot leader."""
-    others = pool.select("doc", "id", "text").toDF("other", "other_id", "other_text")
-    with_texts = pairs.select("doc", "other").join(pool, "doc").join(others, "other")
-    return with_texts.where(minhash.are_alike(F.col("text"), F.col("other_text"))).select("id", "other_id")
+    """Return the ids of those pairs ``(doc, other)`` that are alike. Many tasks share the pairs of a hot leader."""
+    pairs, _ = store(pairs.select("doc", "other"))
+    with_texts = block_join(pairs.join(pool, "doc"), pool.withColumn("other", F.col("doc")), "other", spread_by="doc")
+    return with_texts.where(minhash.are_alike(F.col("a.text"), F.col("b.text"))).selectExpr("a.id", "b.id AS other_id")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def _pairs_by_rare_shingles(texts: DataFrame, minhash: TensoredMinHash) -> DataF
     open_ = with_group_totals(firsts, ["shingle"], totals, spread_by=["doc"]).where(within_reach)
     open_, _ = store(open_.join(texts.select("doc", minhash.parity_bits(F.col("text")).alias("bits")), "doc"))
     outsiders = open_.where(F.col("component") != F.col("main"))
-    pairs = outsiders.alias("a").join(open_.alias("b"), "shingle").where(_could_be_alike(minhash.percent))
+    pairs = block_join(outsiders, open_, "shingle", spread_by="doc").where(_could_be_alike(minhash.percent))
     return pairs.select(F.least("a.doc", "b.doc").alias("doc"), F.greatest("a.doc", "b.doc").alias("other")).distinct()
 
 
