@@ -2,8 +2,11 @@
 
 import hashlib
 import re
+import time
 from random import Random
 
+import pytest
+
 from tests.helpers import assert_rows, records_of
 from tests.llm.corpora import documents, with_clashes, without_clashes, write_corpus
 from weirhouse.llm import queries
@@ -55,10 +58,22 @@ def test_literals_are_followed_to_their_names_in_many_syntaxes(spark):
         "connect(host='h', password='p@ss w0rd, made up')": ["p@ss w0rd, made up"],
         "Authorization: Bearer m4deUp.t0ken.Value": ["m4deUp.t0ken.Value"],
         'x = "Old!value123"\nx = "New!value456"\ntoken := x': ["New!value456"],
+        '#define DB_PASSWORD "M4de!up-in-C"\nENV API_TOKEN M4de!up-in-image': ["M4de!up-in-C", "M4de!up-in-image"],
+        'String s = "M4de!up-in-Java"; source.setPassword(s); source.setUser("M4de!up-user");': ["M4de!up-in-Java"],
+        'props.setProperty("db.password", "M4de!up-property")': ["M4de!up-property"],
+        'found = os.getenv("API_KEY", "M4de!up-default")': ["M4de!up-default"],
+        '<add key="Smtp2Password" value="M4de!up-in-XML"/>': ["M4de!up-in-XML"],
+        "- name: DB_PASSWORD\n  value: M4de!up-in-pod\n- name: HOST\n  value: M4de!up-host": ["M4de!up-in-pod"],
+        "tls:\n  private_key: |\n    M4deUp+line1\n    M4deUp/line2\n  port: 1": ["M4deUp+line1\n    M4deUp/line2"],
+        'signing_key = """\nM4deUp+line1\nM4deUp/line2\n"""': ["M4deUp+line1\nM4deUp/line2"],
+        'a = "M4de!u"\na += "p-P1ece"\nsecret <- a': ["M4de!u", "p-P1ece"],
+        'config = """\nhost = h\npassword = M4de!up-within\n"""': ["M4de!up-within"],
+        'client.set_options(password="M4de!up-keyword")': ["M4de!up-keyword"],
     }
     clean = ["password = read_password()", 'token = os.environ["TOKEN"]', "password: ${VAULT_PASSWORD}"]
     clean += ['api_key = "your-key-goes-here"', 'password_file = "/run/Secrets/db1"', "token = self.next_token"]
     clean += ["secret == other", "pass: no", "token = " + "😀" * 20]
+    clean += ['fields("password", "Display_Name2")', "user.setPassword(read_password())"]
     for row in find_secrets(documents(spark, enumerate([*secrets, *clean]))).collect():
         literals = [row.text[span.start : span.end] for span in row.spans if span.kind == "literal"]
         assert literals == secrets.get(row.text, [])
@@ -79,3 +94,10 @@ def test_long_texts_null_ids_repeated_rows_and_clashing_names(spark):
 def test_a_value_that_doubles_with_every_line_is_never_built():
     ((_, _, value, target, _, _),) = sensitive_literals('a = "x1"\n' + "a = a + a\n" * 5000 + "secret = a")
     assert (value, target) == ("x1", "secret")
+
+
+@pytest.mark.parametrize("piece", ['a="""', "a=` ", "a= \\`", "a: |\n ", "setA( ", "name: a value: ", " ", "\n"])
+def test_unclosed_and_repeated_syntax_takes_linear_time(piece):
+    started = time.process_time()
+    assert sensitive_literals("a='''x" + piece * 100_000) == []
+    assert time.process_time() - started < 10

@@ -1,11 +1,12 @@
 """A lexer for the assignments of source and configuration files, and the flow of constants between them.
 
-It reads ``name = value`` and its relatives in programs, shell scripts, JSON, YAML, TOML, INI, XML and query strings.
-A value is a quoted or bare literal, a reference to an earlier name, or several of these joined together.
+It reads ``name = value`` and its relatives in programs, shell scripts, JSON, YAML, TOML, INI, XML and query strings,
+as well as definitions, setter calls, and records that give a ``name`` and then its ``value``. A value is a quoted or
+bare literal, a reference to an earlier name, or several of these joined together. It may also be a fenced or indented
+block of lines, which is searched as well, since it often holds a whole file.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 # How strongly a name says that it holds a secret. The first pattern that fits its snake-case form counts.
@@ -18,10 +19,16 @@ _SENSITIVITIES = (
 _SENSITIVE_NAMES = [(re.compile(pattern), weight) for pattern, weight in _SENSITIVITIES]
 _WORD_BREAK = re.compile(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])")
 
+# A text without any of these has no assignment.
+SIGNS = ("=", ":", "<", "(", "#define", "ENV")
 _TARGET = re.compile(
     r"""(?<![\w.-]) (?P<name>[\w.-]++) ["']?\]? [ \t]*+
-            (?: :[ \t]*+[\w&.\[\]]++[ \t]++=(?=[ \t]) | := | => | =(?![=~]) | :(?![:/]) ) [ \t]*+
-            (?: (?:Bearer|Basic)[ ] )?
+            (?: :[ \t]*+[\w&.\[\]]++[ \t]++=(?=[ \t]) | [:?]= | (?P<append>[+.]=) | => | <- | =(?![=~]) | :(?![:/]) )
+            [ \t]*+ (?: (?:Bearer|Basic)[ ] )?
+        | (?:\#define|\bENV) [ \t]++ (?P<defined>\w++) [ \t]++ (?![:?+]?=)
+        | \b(?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w*+) \( \s*+ (?! ["'][\w.-]++["'], | \w++[ \t]*+[=:] )
+        | (?i:define|env|environ\.get|header|property|setdefault) \( ["'] (?P<argument>[\w.-]++) ["'], \s*+
+            (?:default=)?
         | <(?P<tag>[\w.-]++)>(?=[^<\s]++</)""",
     re.VERBOSE,
 )
@@ -30,6 +37,11 @@ _TERM = re.compile(
         | (?P<bare> \$\{[\w.]++\} | [^\s"'`,;&<>(){}\[\]]++(?![(\[]) )""",
     re.VERBOSE,
 )
+_BLOCK = re.compile(
+    r"""[bfru]{0,2} (?P<fence>"{3}|'{3}|`) \s*+ (?P<fenced>(?s:\s*+(?:\\.|(?!(?P=fence))[^\\]))++) \s*+ (?P=fence)
+        | [|>][+-]? \r?\n (?P<indent>[ ]++) (?P<indented> [^\r\n]++ (?:[\r\n]++(?P=indent)[^\r\n]++)*+ )""",
+    re.VERBOSE,
+)
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\|)\s*+|[ \t]++\.[ \t]++|[ \t]*+(?=["'])|(?=\$\{)""")
 _REFERENCE = re.compile(r"\$?\{([\w.]++)\}|\$(\w++)")
 _LONGEST = 2**31 - 1
@@ -54,7 +66,7 @@ def sensitivity(name: str) -> float:
 
 def sensitive_literals(text: str) -> list[tuple[int, int, str, str, float, int]]:
     """Return ``(start, end, value, target, sensitivity, length)`` for each literal that reaches a sensitive name."""
-    assignments = list(_lex(text))
+    assignments = _lex(text)
     # A value only flows to later assignments, so one backward pass tells each where it ends up.
     for assignment in reversed(assignments):
         for source in assignment.sources:
@@ -69,23 +81,44 @@ def sensitive_literals(text: str) -> list[tuple[int, int, str, str, float, int]]
     ]
 
 
-def _lex(text: str) -> Iterator[Assignment]:
+def _lex(text: str) -> list[Assignment]:
+    assignments: list[Assignment] = []
     latest: dict[str, Assignment] = {}
-    at = 0
+    at = block_end = 0
     while target := _TARGET.search(text, at):
-        name, at = target["name"] or target["tag"], target.end()
+        name, at = next(filter(None, target.group("name", "defined", "setter", "argument", "tag"))), target.end()
+        if name.lower() == "value" and assignments and _names_a_record(assignments[-1]):
+            name = text[slice(*assignments.pop().literals[0])]
         assignment = Assignment(name, sensitivity(name))
-        term = _TERM.match(text, at)
-        while term:
-            part = "bare" if term["bare"] else "quoted"
-            names = [term["bare"], *map("".join, _REFERENCE.findall(term[part]))]
-            if sources := [latest[used] for used in names if used in latest]:
-                assignment.sources += sources
-            elif term[part] and not _REFERENCE.fullmatch(term[part]):
-                assignment.literals.append(term.span(part))
-            at = term.end()
-            term = (joiner := _JOINER.match(text, at)) and _TERM.match(text, joiner.end())
+        if target["append"] and name in latest:
+            assignment.sources.append(latest[name])
+        # Blocks do not nest, which keeps the work linear.
+        if at >= block_end and (block := _BLOCK.match(text, at)) and "\n" in block[0]:
+            assignment.literals.append(block.span("fenced" if block["fence"] else "indented"))
+            block_end = block.end()
+        else:
+            at = _read_terms(text, at, assignment, latest)
         lengths = [end - start for start, end in assignment.literals] + [one.length for one in assignment.sources]
         assignment.length = min(sum(lengths), _LONGEST)
         latest[name] = assignment
-        yield assignment
+        assignments.append(assignment)
+    return assignments
+
+
+def _read_terms(text: str, at: int, assignment: Assignment, latest: dict[str, Assignment]) -> int:
+    """Give an assignment the terms that start at ``at``, and return where they end."""
+    term = _TERM.match(text, at)
+    while term:
+        part = "bare" if term["bare"] else "quoted"
+        names = [term["bare"], *map("".join, _REFERENCE.findall(term[part]))]
+        if sources := [latest[used] for used in names if used in latest]:
+            assignment.sources += sources
+        elif term[part] and not _REFERENCE.fullmatch(term[part]):
+            assignment.literals.append(term.span(part))
+        at = term.end()
+        term = (joiner := _JOINER.match(text, at)) and _TERM.match(text, joiner.end())
+    return at
+
+
+def _names_a_record(assignment: Assignment) -> bool:
+    return assignment.target.lower() in ("key", "name") and len(assignment.literals) == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from weirhouse.functions.binding import with_costly_column
-from weirhouse.llm.assignments import sensitive_literals
+from weirhouse.llm.assignments import SIGNS, sensitive_literals
 from weirhouse.llm.spans import find_matches, mask_spans
 from weirhouse.llm.tables import unused_names
 from weirhouse.llm.text import text_of
@@ -68,7 +68,7 @@ def _with_spans(docs: DataFrame, name: str, min_score: float, text_col: str) ->
         return pa.array([sensitive_literals(text.as_py()) for text in texts], _LITERALS)
 
     text = F.make_valid_utf8(text_of(text_col))
-    if_assigning = F.when(text.contains("=") | text.contains(":") | text.contains("</"), text).otherwise("")
+    if_assigning = F.when(F.greatest(*map(text.contains, SIGNS)), text).otherwise("")
 
     def by_form(kind: str) -> Column:
         matches = find_matches(if_assigning if kind == "assign" else text, FORMS[kind])
