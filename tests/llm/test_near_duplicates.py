@@ -1,5 +1,6 @@
 """Near copies, against a comparison of all pairs."""
 
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -57,6 +58,7 @@ def test_crowded_buckets_lose_no_link_and_compare_few_pairs(spark, monkeypatch):
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    monkeypatch.setattr(near_duplicates, "block_join", partial(near_duplicates.block_join, block_rows=20))
     found = near_duplicate_components(documents(spark, by_id.items()))
     assert_rows(found.select("doc_id", "component_id"), all_pairs_components(by_id).items())
     assert n_compared[1] > 0 and sum(n_compared) < 8 * len(texts)
