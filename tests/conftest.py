@@ -11,6 +11,7 @@ from tests import lakes
 from tests.helpers import settings
 from weirhouse.operators.groups import HOT_KEY_ROWS_SETTING
 from weirhouse.session import build_session
+from weirhouse.sources import workspace
 
 # With these a few rows take the paths that large data takes: hot keys are split and nothing is small enough to be
 # broadcast.
@@ -43,6 +44,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def working_folder(tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A shared folder that only this test writes to."""
+    root = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(root))
+    return root / "weirhouse"
+
+
 @pytest.fixture(scope="session")
 def sample_lake() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -1,7 +1,7 @@
 """From landed files to trusted rows: select, validate, report, quarantine and load.
 
 All files of a data set are handled in the same few jobs, however many there are. Each is read once, where it lies,
-and only the bytes of invalid files go any further.
+and only the bytes of invalid files go any further. What that pass has stored is removed when the load ends.
 """
 
 import uuid
@@ -23,6 +23,7 @@ from weirhouse.sources.csv_files import CsvFormat
 from weirhouse.sources.landed import FileFormat, Sifted, without_files
 from weirhouse.sources.run_log import Outcome, report_invalid_files
 from weirhouse.sources.storage import read_matching, rename, write_folder
+from weirhouse.sources.workspace import scratch
 
 REPORT_SCHEMA = "message string, n_files bigint, files array<string>"
 
@@ -105,9 +106,10 @@ class Ingestion:
     load: BatchLoad
 
     def __call__(self, files: DataFrame) -> Outcome:
-        verdicts, records = _sift(files, self.file_format, self.quarantine)
-        steps = [partial(_set_aside, verdicts, self.file_format, self.quarantine), partial(self.load, records)]
-        swept, loaded = run_together(files.sparkSession, steps)
+        with scratch(files.sparkSession):
+            verdicts, records = _sift(files, self.file_format, self.quarantine)
+            steps = [partial(_set_aside, verdicts, self.file_format, self.quarantine), partial(self.load, records)]
+            swept, loaded = run_together(files.sparkSession, steps)
         return Outcome({**swept.counts, **loaded.counts}, swept.data_error)
 
 
@@ -129,13 +131,13 @@ class ScheduledIngestion:
     def __call__(self, files: DataFrame) -> Outcome:
         spark, name = files.sparkSession, uuid.uuid4().hex
         due = without_files(self._in_window(files), self._in_window(loaded_files(spark, self.trusted)))
-        verdicts, records = _sift(due, self.file_format, self.quarantine)
-        swept = _set_aside(verdicts, self.file_format, self.quarantine)
-
         draft = f"{self.trusted}/_{name}"
-        written = write_folder(apply_transforms(records, self.transforms), draft, mode="error")
-        ledger = verdicts.where("message IS NULL").select("file_path", "updated_at").hint("rebalance")
-        write_folder(ledger.withColumn("run_date", F.lit(self.today)), f"{draft}/{_LEDGER}", mode="error")
+        with scratch(spark):
+            verdicts, records = _sift(due, self.file_format, self.quarantine)
+            swept = _set_aside(verdicts, self.file_format, self.quarantine)
+            written = write_folder(apply_transforms(records, self.transforms), draft, mode="error")
+            ledger = verdicts.where("message IS NULL").select("file_path", "updated_at").hint("rebalance")
+            write_folder(ledger.withColumn("run_date", F.lit(self.today)), f"{draft}/{_LEDGER}", mode="error")
         rename(spark, draft, f"{self.trusted}/load=l{name}")
         return Outcome({**swept.counts, "rowsWritten": written["rows"]}, swept.data_error)
 
@@ -161,13 +163,14 @@ class TolerantIngestion:
     errors: str
 
     def __call__(self, files: DataFrame) -> Outcome:
-        good, bad, invalid = self.csv.sift_records(data_files(files))
-        steps = [
-            partial(write_folder, good.drop("file_updated_at"), self.trusted),
-            partial(write_folder, bad, self.errors),
-            partial(report_invalid_files, invalid),
-        ]
-        loaded, rejected, data_error = run_together(files.sparkSession, steps)
+        with scratch(files.sparkSession):
+            good, bad, invalid = self.csv.sift_records(data_files(files))
+            steps = [
+                partial(write_folder, good.drop("file_updated_at"), self.trusted),
+                partial(write_folder, bad, self.errors),
+                partial(report_invalid_files, invalid),
+            ]
+            loaded, rejected, data_error = run_together(files.sparkSession, steps)
         n_good, n_bad = loaded["rows"], rejected["rows"]
         return Outcome({"rowsRead": n_good + n_bad, "rowsWritten": n_good, "rowsRejected": n_bad}, data_error)
 

@@ -3,14 +3,23 @@
 Intermediate results are written there rather than cached, so they outlive a lost executor.
 """
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.sources.storage import write_folder
+from weirhouse.sources.storage import hadoop_location, write_folder
+
+logger = logging.getLogger(__name__)
+
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,5 +52,27 @@ def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
 def store(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``checkpoint``, but as a Parquet table: later steps can prune its columns and know its true size."""
     path = new_folder(rows.sparkSession, "step")
+    _scratch_tables.get([]).append(path)
     measured = write_folder(rows, path, mode="error", measures=measures)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``store`` makes within the block when it ends, also if it fails, and nothing else.
+
+    Results read from those tables lazily, so write them before the block ends. A table that cannot be removed is only
+    logged: the work is done by then, and must not be repeated for its sake.
+    """
+    made: list[str] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in made:
+            try:
+                filesystem, location = hadoop_location(spark, path)
+                filesystem.delete(location, True)
+            except Py4JError as error:
+                logger.warning("The working table %s was not removed: %s", path, error)

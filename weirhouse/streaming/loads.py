@@ -30,6 +30,7 @@ from weirhouse.session import spread
 from weirhouse.sources.landed import FileFormat, loaded_schema
 from weirhouse.sources.run_log import Outcome, RunLog
 from weirhouse.sources.storage import exists, read_folder, write_folder
+from weirhouse.sources.workspace import scratch
 from weirhouse.streaming.queries import OBSERVED_COUNTS, run_to_end
 
 # Arguments of DataStreamWriter.trigger: load what is there, then stop.
@@ -130,19 +131,23 @@ def append_stream(path: str, checkpoint: str, trigger: Mapping[str, Any] = RUN_O
 def each_batch(
     handle: Handler, checkpoint: str, trigger: Mapping[str, Any] = RUN_ONCE, output_mode: str = "append"
 ) -> Load:
-    """Hand every micro-batch to ``handle``.
+    """Hand every micro-batch to ``handle``, and then remove the working tables that it has stored.
 
     The run's counts are the sums over the batches, but for ``numRows``, the size of a table, which is the last
     batch's. The invalid files of all batches go into the run's report; of other data errors the last one is kept.
     """
 
+    def handle_and_tidy(batch: MicroBatch) -> Outcome:
+        with scratch(batch.rows.sparkSession):
+            return handle(batch) or Outcome()
+
     def load(stream: DataFrame) -> Outcome:
         totals, data_error, within_run = Counter(), NO_ERRORS, copy_context().run
 
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
             nonlocal data_error
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            outcome = within_run(handle, MicroBatch(rows, batch_id, stream_id)) or Outcome()
+            outcome = within_run(handle_and_tidy, MicroBatch(rows, batch_id, stream_id))
             totals.pop("numRows", None)
             totals.update(outcome.counts)
             if outcome.data_error != NO_ERRORS:
