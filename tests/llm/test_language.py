@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import records_of
+from tests.helpers import assert_rows, records_of
 from tests.llm.corpora import documents, table, with_clashes, without_clashes, write_corpus
 from weirhouse.llm import queries
 from weirhouse.llm.language import fit_language_model, identify_language, keep_identified
@@ -68,6 +68,12 @@ def test_texts_without_a_main_language_are_dropped(spark, model):
     assert kept == [{"doc_id": 0, "text": texts[0], "score": "mine"}]
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    rows = [(1, speech("up", 80), None), (None, speech("other", 81), None), (2, "...", None), (3, None, "ghost")]
+    docs = table(spark, rows, "doc_id bigint, text string, lang string")
+    assert_rows(keep_identified(docs, fit_language_model(docs)), rows[:2])
+
+
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     network = Network(*(weights.astype(float) for weights in Network.random(3, 2, random)))

@@ -112,8 +112,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text_col: str = "text") -> DataFrame:
     """Keep, unchanged, the rows to which ``identify_language`` gives a language with at least ``min_score``.
 
-    By default a text in two languages stays, and one in which no language stands out goes.
+    By default a text in two languages stays, and one in which no language stands out goes. A model that knows no
+    language, because no row had a label, has no ground to reject one: then every text with a letter stays.
     """
+    if not model.languages:
+        return docs.where(_has_letter(F.col(text_col)))
     judged = identify_language(docs.select(F.col(text_col).alias("text"), F.struct("*").alias("row")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
