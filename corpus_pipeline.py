@@ -14,10 +14,10 @@ from weirhouse.llm.language import fit_language_model, keep_identified
 from weirhouse.llm.mixing import plan_curriculum, repeating_schedules, training_order
 from weirhouse.llm.near_duplicates import drop_near_duplicates
 from weirhouse.llm.queries import SOURCE_SCHEDULES
+from weirhouse.llm.stages import run_stages
 from weirhouse.llm.tables import read_corpus
 from weirhouse.llm.text import text_of, without_blanks, word_count
 from weirhouse.session import spread
-from weirhouse.sources.workspace import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a corpus, writing each result as Parquet in the shared folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of a corpus, writing each result as Parquet and reading it for the next.
+
+    Results go to the shared folder, or under ``output_dir``, where a second run goes on after the last finished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir)
