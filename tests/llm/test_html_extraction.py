@@ -72,6 +72,12 @@ def test_references_blanks_and_what_is_not_shown(spark, model):
     assert extracted(spark, model, [page]) == [f"{FIRST} Fish &amp; chips! <p> ab 1 < 2"]
 
 
+def test_a_hidden_element_without_an_end_tag_hides_nothing_after_it(spark, model):
+    items = f'<ul><li style="display: none">No<li>{REMARK}</ul>'
+    page = f"<article><p>{FIRST}<p hidden>No<p>{SECOND}{items}<noscript><p>No<p>No</noscript></article>"
+    assert extracted(spark, model, [page]) == [f"{FIRST} {SECOND} {REMARK}"]
+
+
 def test_long_deep_and_broken_pages_null_ids_repeated_rows_and_clashing_names(spark, model):
     texts = {
         "<article>" + f"<p>{FIRST}" * 5000: " ".join([FIRST] * 5000),

@@ -112,11 +112,13 @@ class _Builder(HTMLParser):
 
     def _begin(self, tag: str, hint: str, is_hidden: bool) -> None:
         # What is not shown, such as a script, does not break the text around it.
-        is_silent = is_hidden or _GROUP_OF.get(tag) == "silent" or self._nodes[self._open[-1]].is_silent
+        is_silent = is_hidden or _GROUP_OF.get(tag) == "silent"
+        if not is_silent and tag in _GROUP_OF and tag not in ("button", "label"):
+            while self._nodes[self._open[-1]].tag in ("p", *_ENDS.get(tag, ())):
+                self._end()
+        is_silent |= self._nodes[self._open[-1]].is_silent
         if not is_silent:
             self._end_block()
-            while tag not in ("button", "label") and self._nodes[self._open[-1]].tag in ("p", *_ENDS.get(tag, ())):
-                self._end()
         self._nodes.append(Node(tag, self._open[-1], len(self._open), hint, is_silent))
         self._open.append(len(self._nodes) - 1)
         self._n_open[tag] += 1
