@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JError
+from pyspark import cloudpickle
 
 from tests.test_ingestion import landed
 from weirhouse import CsvFormat, Quarantine
@@ -42,6 +43,11 @@ def test_a_table_that_cannot_be_removed_fails_nothing(spark, working_folder, mon
     assert str(left) in caplog.text
 
 
+def test_code_that_refers_to_storing_can_travel_with_a_task(spark):
+    with scratch(spark):
+        assert cloudpickle.loads(cloudpickle.dumps(store)).__name__ == "store"
+
+
 @pytest.mark.parametrize("kind", ["whole", "scheduled", "tolerant"])
 def test_an_ingestion_leaves_no_second_copy_of_its_records(spark, working_folder, tmp_path, kind):
     csv, trusted, errors = CsvFormat(as_struct("id int")), f"{tmp_path}/trusted", f"{tmp_path}/errors"

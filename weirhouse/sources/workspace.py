@@ -19,7 +19,18 @@ from weirhouse.sources.storage import hadoop_location, write_folder
 
 logger = logging.getLogger(__name__)
 
-_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
+class _ScratchState:
+    """The tables of the innermost ``scratch`` block. Unlike a bare context variable, this can travel with a task."""
+
+    def __init__(self) -> None:
+        self.tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        return type(self), ()
+
+
+_state = _ScratchState()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,7 +63,7 @@ def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
 def store(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``checkpoint``, but as a Parquet table: later steps can prune its columns and know its true size."""
     path = new_folder(rows.sparkSession, "step")
-    _scratch_tables.get([]).append(path)
+    _state.tables.get([]).append(path)
     measured = write_folder(rows, path, mode="error", measures=measures)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
@@ -65,11 +76,11 @@ def scratch(spark: SparkSession) -> Iterator[None]:
     logged: the work is done by then, and must not be repeated for its sake.
     """
     made: list[str] = []
-    token = _scratch_tables.set(made)
+    token = _state.tables.set(made)
     try:
         yield
     finally:
-        _scratch_tables.reset(token)
+        _state.tables.reset(token)
         for path in made:
             try:
                 filesystem, location = hadoop_location(spark, path)
