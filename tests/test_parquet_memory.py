@@ -8,6 +8,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 
 from tests.helpers import assert_rows
 from tests.lakes import REQUIRED, parquet_bytes, write_lake
+from weirhouse.operators.quarantine import Quarantine
 from weirhouse.plans import landing
 
 LANDED_AT = datetime(2024, 5, 29)
@@ -49,3 +50,20 @@ def test_a_load_holds_no_more_decoded_for_many_files_than_for_few(spark, tmp_pat
         return max(held.value)
 
     assert most_held(4_400) < 1.5 * most_held(1_100)
+
+
+def test_a_merge_of_many_files_sends_back_only_the_bytes_of_the_invalid_ones(spark, tmp_path, watch):
+    def content(number):
+        return parquet_bytes(REQUIRED, [{"comunicacion_id": str(number % 700), "estado": str(number)}])
+
+    valid = {f"{number:04}.parquet": content(number) for number in range(1_200)}
+    invalid = {f"{number:04}_cut.parquet": content(number)[:-9] for number in range(0, 1_200, 45)}
+    invalid |= {"0600.txt": content(9_999), "0700_empty.parquet": b"", "0800_unfetched.parquet": None}
+    files = [(path, LANDED_AT, data) for path, data in sorted((valid | invalid).items())]
+    lake = write_lake(tmp_path / "lake", {"parquet_files": files})
+
+    sent = watch(lambda batch: batch["file_bytes"].total_values_length)
+    merged = landing.parquet_ingest_and_merge(spark, lake, f"{tmp_path}/out")
+    assert_rows(merged.select("comunicacion_id", "estado"), [(str(n % 700), str(n)) for n in range(500, 1_200)])
+    assert_rows(Quarantine(spark, f"{tmp_path}/out/errors").files().select("file_path", "file_bytes"), invalid.items())
+    assert sum(sent.value) == sum(len(data) for data in invalid.values() if data)
