@@ -1,4 +1,4 @@
-"""What a task holds and sends while it decodes many small Parquet files. The files are made up for these tests."""
+"""What a task holds and sends while it decodes many or large Parquet files. The files are made up for these tests."""
 
 from datetime import datetime
 
@@ -10,6 +10,7 @@ from tests.helpers import assert_rows
 from tests.lakes import REQUIRED, parquet_bytes, write_lake
 from weirhouse.operators.quarantine import Quarantine
 from weirhouse.plans import landing
+from weirhouse.sources.parquet_decoding import OpenedFile, from_bytes
 
 LANDED_AT = datetime(2024, 5, 29)
 
@@ -67,3 +68,50 @@ def test_a_merge_of_many_files_sends_back_only_the_bytes_of_the_invalid_ones(spa
     assert_rows(merged.select("comunicacion_id", "estado"), [(str(n % 700), str(n)) for n in range(500, 1_200)])
     assert_rows(Quarantine(spark, f"{tmp_path}/out/errors").files().select("file_path", "file_bytes"), invalid.items())
     assert sum(sent.value) == sum(len(data) for data in invalid.values() if data)
+
+
+def long_valued(n_rows, length, n_different):
+    """Return a file whose rows each have one attempt, with one of ``n_different`` codes of ``length`` characters."""
+    attempts = [[{"numero": 1, "codigo": str(number).ljust(length)}] for number in range(n_different)]
+    rows = [
+        {"comunicacion_id": str(n % 50), "estado": str(n), "intentos": attempts[n % n_different]} for n in range(n_rows)
+    ]
+    return parquet_bytes(REQUIRED, rows, compression="zstd", write_batch_size=8)
+
+
+def test_a_merge_holds_no_more_decoded_for_a_large_file_than_for_a_smaller_one(spark, tmp_path, watch):
+    def most_held(n_rows):
+        files = [("long.parquet", LANDED_AT, long_valued(n_rows, length=8_000, n_different=3))]
+        lake = write_lake(tmp_path / str(n_rows), {"parquet_files": files})
+        held = watch(lambda _: pa.total_allocated_bytes())
+        merged = landing.parquet_ingest_and_merge(spark, lake).select("comunicacion_id", "estado")
+        assert_rows(merged, [(str(n % 50), str(n)) for n in range(n_rows - 50, n_rows)])
+        return max(held.value)
+
+    assert most_held(36_000) < 1.5 * most_held(12_000)
+
+
+@pytest.mark.parametrize("read", [OpenedFile.read, OpenedFile.read_whole])
+@pytest.mark.parametrize(("n_rows", "length", "n_different"), [(20_000, 8_000, 3), (800, 200_000, 800)])
+def test_long_values_are_decoded_a_few_at_a_time(read, n_rows, length, n_different):
+    file = OpenedFile(from_bytes, pa.scalar(long_valued(n_rows, length, n_different)))
+    before, statuses = pa.total_allocated_bytes(), []
+    for batch in read(file, list(REQUIRED)):
+        assert pa.total_allocated_bytes() - before < n_rows * length / 4
+        statuses += batch["estado"].to_pylist()
+    assert statuses == [str(n) for n in range(n_rows)]
+
+
+def test_a_file_that_is_damaged_in_its_last_row_gives_no_rows(spark, tmp_path):
+    rows = [{"comunicacion_id": str(number), "estado": "ok"} for number in range(3_000)]
+    sound = parquet_bytes(REQUIRED, [*rows, {"comunicacion_id": "last"}], compression="none", write_statistics=False)
+    files = [
+        ("bad.parquet", LANDED_AT, sound.replace(b"last", b"la\xff\xff")),
+        ("good.parquet", LANDED_AT, parquet_bytes(REQUIRED, rows[:1])),
+    ]
+    lake = write_lake(tmp_path / "lake", {"parquet_files": files})
+
+    merged = landing.parquet_ingest_and_merge(spark, lake, f"{tmp_path}/out")
+    assert_rows(merged.select("comunicacion_id", "estado"), [("0", "ok")])
+    assert_rows(Quarantine(spark, f"{tmp_path}/out/errors").files().select("file_path"), [("bad.parquet",)])
+    assert_rows(landing.recover_quarantined_rows(spark, lake), [])
