@@ -75,22 +75,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """Run a query and return the operators of its final physical plan, one to a line, without subqueries."""
-
-    def describe(node: Any) -> Iterator[str]:
+def _executed_operators(rows: DataFrame) -> Iterator[Any]:
+    def walk(node: Any) -> Iterator[Any]:
         name, children = node.nodeName(), node.children()
         if name == "AdaptiveSparkPlan":
-            yield from describe(node.executedPlan())
+            yield from walk(node.executedPlan())
         elif name.endswith("QueryStage"):
-            yield from describe(node.plan())
+            yield from walk(node.plan())
         else:
-            yield node.simpleString(100)
+            yield node
             for index in range(children.size()):
-                yield from describe(children.apply(index))
+                yield from walk(children.apply(index))
 
     rows.collect()
-    return "\n".join(describe(rows._jdf.queryExecution().executedPlan()))
+    return walk(rows._jdf.queryExecution().executedPlan())
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the operators of its final physical plan, one to a line, without subqueries."""
+    return "\n".join(node.simpleString(100) for node in _executed_operators(rows))
+
+
+def count_shuffled_rows(rows: DataFrame) -> int:
+    """Run a query and return how many rows the shuffles of its final physical plan wrote."""
+    shuffles = (node for node in _executed_operators(rows) if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
 
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:

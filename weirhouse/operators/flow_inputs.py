@@ -90,11 +90,20 @@ def input_sizes(flows: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def stored_inputs(flows: DataFrame) -> DataFrame:
-    """List in the store itself what lies under each valid ``raw_path``, once however many flows read it."""
-    readers = _readers(flows).withColumnRenamed("raw_path", "location")
+    """List in the store itself what lies under each valid ``raw_path``, once however many flows read it.
+
+    The objects of a folder with one reader get its name as they are listed. Only those of shared folders are
+    shuffled, to be joined with their flows.
+    """
+    readers = _readers(flows).select("entity", F.col("raw_path").alias("location"))
+    location, only_reader = F.col("location"), F.when(F.count("*") == 1, F.min("entity"))
+    listed = list_locations(
+        readers, entity=only_reader, bucket_name=paths.uri_bucket(location), prefix=paths.uri_key(location)
+    )
+    shared = listed.where("entity IS NULL").drop("entity").join(readers, "location")
+    paired = listed.where("entity IS NOT NULL").unionByName(shared)
     name = F.concat_ws("/", "prefix", "file_path").alias("object_name")
-    listed = list_locations(readers).join(readers, "location")
-    return listed.select("entity", "bucket_name", name, "size_bytes", "updated_at")
+    return paired.select("entity", "bucket_name", name, "size_bytes", "updated_at")
 
 
 def unreadable_flows(flows: DataFrame) -> DataFrame:
