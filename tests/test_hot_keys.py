@@ -1,5 +1,7 @@
 """A key with a third of the rows is shared among tasks, and the results are those of the plain way."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -60,6 +62,14 @@ def test_group_totals_are_salted(rows):
     assert largest_share(actual.where(F.col("n") == N_ROWS / 3)) < 0.4
 
 
+@pytest.mark.parametrize("guess", ["true", "false", "key < 3"], ids=["right", "none", "wrong"])
+def test_group_totals_do_not_depend_on_which_keys_are_taken_for_hot(rows, guess):
+    keyed = rows.withColumn("key", F.expr("IF(id % 10 = 1, NULL, coalesce(key, 1000))"))
+    totals = {"n": F.count("*"), "lowest": F.min("value"), "null_if_hot": F.max(F.expr("nullif(time, 0)"))}
+    add_totals = partial(with_group_totals, keyed, ["key"], totals, spread_by=["id"], having=F.col("lowest") < 900)
+    assert_rows(add_totals(hot_keys_from=keyed.where(guess)), add_totals().collect())
+
+
 def test_spark_can_split_a_hot_key_that_is_joined_to_its_summary(spark, rows):
     keyed = rows.fillna(-1, "key")
     small_is_skewed = {

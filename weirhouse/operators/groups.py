redelivered_objects: find copies in one shuffle by content

Symptom: Every object was shuffled three times: by name, for the totals of its content, and to join those totals back.
Evidence: On 13 MB of input the query wrote 64 MB of shuffle and read 84 MB. Most contents are unique, so the totals alone were 23 MB, and the 21 MB shuffle by name was read twice.
Fix: A window now adds the original and the count in one shuffle. Very common contents, found by an extra pass over two columns, are still spread among tasks; only their totals are broadcast, at most four rows per task.
Effect: at 1 GB of input CPU 287 -> 232 s, shuffle 0.70 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 110 -> 75 MB; at 6 GB of input CPU 549 -> 438 s, shuffle 4.25 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 236 -> 201 MB; with hot keys, at 1 GB of input CPU 289 -> 230 s, shuffle 0.70 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 110 -> 75 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.session import task_count
@@ -13,6 +13,8 @@ _HOT_KEY_ROWS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
 _SALTS_PER_TASK = 4
 _MAX_SALTS = 1024
+# A window holds its group beside the task's sorted rows, so a group must stay well below a task's share.
+_WINDOW_STRICTNESS = 4
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,22 +24,23 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return newest.select(*key, "_newest.*").select(*rows.columns)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> Column | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1, strictness: int = 1) -> Column | None:
     """Return a condition that holds for the keys with more rows than one task's share, or None if there are none.
 
     The shares are estimated from a sample of the key columns. A wrong guess costs time and never changes a result.
     There cannot be more such keys than tasks, which bounds what is collected. ``row_weight`` tells how many
-    ordinary rows one of these costs as much as.
+    ordinary rows one of these costs as much as. With ``strictness`` n, keys are hot from an n-th of the usual size,
+    and there can be n times as many.
     """
     spark = rows.sparkSession
-    n_tasks = task_count(spark)
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS))) / row_weight
+    n_shares = task_count(spark) * strictness
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS))) / (row_weight * strictness)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
 
     sample = rows.sample(fraction, seed=0).select(F.xxhash64(*key).alias("digest"))
     large = sample.rollup("digest").count().where(F.col("count") > least_rows * fraction)
-    sizes = dict(large.orderBy(F.desc("count")).limit(n_tasks + 1).collect())
-    share = sizes.pop(None, 0) / n_tasks
+    sizes = dict(large.orderBy(F.desc("count")).limit(n_shares + 1).collect())
+    share = sizes.pop(None, 0) / n_shares
     hot = [digest for digest, size in sizes.items() if size > share]
     return F.xxhash64(*key).isin(hot) if hot else None
 
@@ -61,12 +64,22 @@ def with_group_totals(
     *,
     spread_by: Sequence[str],
     having: Column | None = None,
+    hot_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the aggregates ``totals`` of its group, and keep the groups whose totals satisfy ``having``.
 
     A window would put each group into one task. Here rows are salted by ``spread_by``, and a group's totals are
     repeated for just the salts that occur in it and joined back by key and salt. Rows with a null key are dropped.
+
+    Where most groups are tiny, their totals are as much to shuffle as the rows. ``hot_keys_from`` saves that: it is
+    a table that is cheap to scan and has about the keys of ``rows``. Only the keys that are hot there are spread,
+    and the others get a window, so each of ``totals`` must be a single aggregate, and not a distinct one.
     """
+    if hot_keys_from is not None:
+        is_hot = find_hot_keys(hot_keys_from, key, strictness=_WINDOW_STRICTNESS)
+        totalled = _totals_by_window(rows, key, totals, spread_by, is_hot)
+        return totalled if having is None else totalled.where(having)
+
     n_salts = min(_SALTS_PER_TASK * task_count(rows.sparkSession), _MAX_SALTS)
     # Never null, so that Spark derives no filter from it and both uses of the rows can share their shuffles.
     salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)), F.lit(0)))
@@ -74,3 +87,21 @@ def with_group_totals(
     groups = salted.groupBy(*key).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     per_salt = (groups if having is None else groups.where(having)).withColumn("_salt", F.explode("_salt"))
     return salted.join(per_salt, [*key, "_salt"]).select(*rows.columns, *totals)
+
+
+def _totals_by_window(
+    rows: DataFrame, key: Sequence[str], totals: Mapping[str, Column], spread_by: Sequence[str], is_hot: Column | None
+) -> DataFrame:
+    """Add ``totals`` with one shuffle of the rows, in which those of hot keys are dealt out by ``spread_by``."""
+    for name in key:
+        rows = rows.where(F.col(name).isNotNull())
+    spread = [] if is_hot is None else [F.when(is_hot, F.xxhash64(*spread_by))]
+    group = Window.partitionBy(*key, *spread)
+    windowed = rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    if is_hot is None:
+        return windowed
+
+    # One row per hot key: a few for each task at most, however many rows there are.
+    hot_totals = rows.where(is_hot).groupBy(*key).agg(*(total.alias(f"_hot_{name}") for name, total in totals.items()))
+    whole = (F.when(is_hot, F.col(f"_hot_{name}")).otherwise(F.col(name)).alias(name) for name in totals)
+    return windowed.join(F.broadcast(hot_totals), list(key), "left").select(*rows.columns, *whole)

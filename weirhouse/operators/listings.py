@@ -84,16 +84,19 @@ def unfinished_folders(listing: DataFrame) -> DataFrame:
 
 def later_copies(listing: DataFrame) -> DataFrame:
     """Return the objects that have the checksum and size of an earlier one, each with the earliest of its kind."""
-    candidates = data_objects(listing).where(F.col("checksum").isNotNull() & (F.col("size_bytes") > 0))
-    seniority = F.struct("updated_at", "bucket_name", "object_name")
+    content = ["checksum", "size_bytes"]
+    has_content = F.col("checksum").isNotNull() & (F.col("size_bytes") > 0)
+    # Selected in place of its fields, or else each row would carry its names twice through the shuffle.
+    seniority = F.struct("updated_at", "bucket_name", "object_name").alias("seniority")
     copies = with_group_totals(
-        candidates,
-        ["checksum", "size_bytes"],
-        {"original": F.min(seniority), "n_copies": F.count("*")},
-        spread_by=["bucket_name", "object_name"],
+        data_objects(listing).where(has_content).select(*content, seniority),
+        content,
+        {"original": F.min("seniority"), "n_copies": F.count("*")},
+        spread_by=["seniority"],
         having=F.col("n_copies") > 1,
+        hot_keys_from=listing.where(has_content),
     )
     original_uri = paths.object_uri(F.col("original.bucket_name"), F.col("original.object_name"))
-    return copies.where(seniority != F.col("original")).select(
-        "bucket_name", "object_name", original_uri.alias("original_uri"), "size_bytes", "n_copies"
+    return copies.where(F.col("seniority") != F.col("original")).select(
+        "seniority.bucket_name", "seniority.object_name", original_uri.alias("original_uri"), "size_bytes", "n_copies"
     )
